@@ -1,0 +1,52 @@
+"""Multi-row statements that run one after another, each accepted or refused as a whole."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewarden.operators import screening
+from tablewarden.operators.constraints import repeated_keys, unique_rule
+from tablewarden.operators.graphs import losing_claimants
+from tablewarden.operators.relational import lookup, missing, union_all, with_match
+from tablewarden.plans.staging import stage
+
+
+def reject_whole_statements(
+    rows: DataFrame,
+    statement: str,
+    unique: Sequence[str],
+    stored: DataFrame,
+    inserts: Column | None = None,
+) -> DataFrame:
+    """Extend the verdicts on screened rows to their statements, and enforce unique columns.
+
+    Statements run in ascending order of the whole-number column ``statement``. One is refused
+    if a row of it is rejected, or if a ``unique`` value repeats within it, is in ``stored``, or
+    belongs to an earlier statement that was accepted. Rows without a fault of their own get
+    the status ``refused``. Only rows under ``inserts`` bring new values; by default all do.
+    """
+    inserts = F.lit(True) if inserts is None else inserts
+    new = rows.filter(inserts)
+    for column in unique:
+        repeats = repeated_keys(new, [statement, column])
+        rows = with_match(rows, stored, column, "_stored", unique=True)
+        rows = with_match(rows, repeats, [statement, column], "_repeats", unique=True)
+        clashes = inserts & F.expr("_stored OR _repeats")
+        rows = screening.reject_where(rows, clashes, "duplicate", unique_rule(column))
+        rows = rows.drop("_stored", "_repeats")
+    rows = stage(screening.screened(rows))
+
+    faulty = screening.rejected(rows).select(statement).distinct()
+    items = F.array(*[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in unique])
+    sound = missing(rows.filter(inserts), faulty, statement, unique=True)
+    claims = sound.select(F.col(statement).alias("claimant"), F.explode(items).alias("item"))
+    losers = losing_claimants(claims.dropna()).toDF(statement)
+    refusals = union_all([
+        faulty.withColumn("_refusal", F.lit("fault_in_statement")),
+        losers.withColumn("_refusal", F.lit("taken_by_earlier_statement")),
+    ])
+    judged = screening.reject_for(lookup(rows, refusals, statement), "refused", F.col("_refusal"))
+    return judged.drop("_refusal")
