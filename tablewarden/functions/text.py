@@ -15,7 +15,7 @@ _CASED_PLANES_END = 0x20000
 def _changed_by_upper_casing() -> str:
     beyond_ascii = map(chr, range(0x80, _CASED_PLANES_END))
     letters = "".join(letter for letter in beyond_ascii if letter.upper() != letter)
-    return rf"[a-z]|(?=\P{{ASCII}})[{letters}]"
+    return rf"[a-z]|(?![\p{{ASCII}}\p{{Lu}}\p{{Lo}}])[{letters}]"
 
 
 def is_upper(text: Column) -> Column:

@@ -99,15 +99,14 @@ class ColumnFragments:
         """Update whole rows, and return only the parts that hold an assigned column."""
         fixed_key = Guard("key", (self.key,), f"{self.key} ties the parts together.")
         check_guards([*self.guards, fixed_key], assignments)
-        changed = mutations.update(self.assemble(parts), where, assignments).after_update
+        touched = mutations.update(self.assemble(parts), where, assignments).transitions
+        new = touched.select(F.col("after")[self.key].alias(self.key), "after")
         written = {}
         for name, group in self.groups.items():
-            if own := [column for column in group if column in assignments]:
-                new = changed.select(self.key, F.struct(*own).alias("_new"))
-                values = {column: F.col("_new")[column] for column in own}
+            if values := {own: F.col("after")[own] for own in group if own in assignments}:
                 paired = parts[name].join(new, self.key, "left")
-                written[name] = mutations.update(paired, F.isnotnull("_new"), values).rows
-        return {name: rows.drop("_new") for name, rows in written.items()}
+                written[name] = mutations.update(paired, F.isnotnull("after"), values).rows
+        return {name: rows.drop("after") for name, rows in written.items()}
 
     def delete(self, parts: Parts, where: Column) -> Parts:
         """Delete whole rows, taking the same keys from every part."""

@@ -61,24 +61,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give the nodes of the undirected edges ``a``-``b`` one ``label`` per component.
 
     The label is some node of the component. Nodes whose only edges are loops are left out.
-    Each pass merges every node into the lowest-ranked one within a few steps, under a ranking
-    that is hashed anew. The graph shrinks by a constant factor on average, whatever its shape
-    or numbering, and so even one long chain takes a logarithmic number of passes.
+    In each pass every node points to its lowest-ranked neighbour, under a ranking that is hashed
+    anew. Pointers soon end in a pair that point at each other, and all nodes that reach the same
+    pair merge. A star collapses at once, and a chain shrinks to about a quarter however it is
+    numbered, so the number of passes is logarithmic.
     """
     merges = []
     edges = _simple(edges)
     while not edges.isEmpty():
-        rank = f"struct(xxhash64({len(merges)}, near), near)"
-        sides = "inline(array(struct(a AS node, b AS near), struct(b AS node, a AS near)))"
-        hooks = stage(
-            edges.selectExpr(sides)
-            .selectExpr("node", "explode(array(node, near)) AS near")
-            .groupBy("node")
-            .agg(F.expr(f"min({rank}).near AS label"))
-        )
-        merge = _relabel(_relabel(hooks, "label", hooks), "label", hooks)
-        merges.append(merge)
-        edges = _simple(_relabel(_relabel(edges, "a", merge), "b", merge))
+        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, near)")
+        lowest = F.expr(f"min_by(near, xxhash64({len(merges)}, near)) AS label")
+        pointers = stage(both_ways.groupBy("node").agg(lowest))
+        walked = _relabel(_relabel(pointers, "label", pointers), "label", pointers)
+        paired = _relabel(walked.withColumn("partner", F.col("label")), "partner", pointers)
+        merges.append(stage(paired.selectExpr("node", "least(label, partner) AS label")))
+        edges = _simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
 
     labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS label")
     for merge in reversed(merges):

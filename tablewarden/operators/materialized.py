@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.errors import StatementRefused
+from tablewarden.functions.conditions import choose
 from tablewarden.operators.constraints import enforce, repeated_keys
-from tablewarden.operators.mutations import Write
-from tablewarden.operators.relational import union_all, with_match
+from tablewarden.operators.mutations import CHANGE_TYPE, Write
+from tablewarden.operators.relational import with_match
 from tablewarden.operators.spec import TableSpec
 
 
@@ -56,11 +57,10 @@ def grouped_counts(rows: DataFrame, group: str, counted: str) -> DataFrame:
 
 def refresh_counts(counts: DataFrame, write: Write, group: str, counted: str) -> DataFrame:
     """Bring ``grouped_counts`` up to date from a write's images, without reading the table."""
-    lost = grouped_counts(write.old_images(), group, counted)
-    terms = union_all([
-        counts,
-        grouped_counts(write.new_images(), group, counted),
-        lost.selectExpr(f"`{group}`", "-row_count AS row_count", "-count AS count"),
-    ])
+    images = write.changes()
+    sign = choose(F.col(CHANGE_TYPE).isin("insert", "update_after"), 1, -1)
+    terms = images.select(
+        group, sign.alias("row_count"), choose(F.isnull(counted), 0, sign).alias("count")
+    )
     sums = [F.sum(name).alias(name) for name in ("row_count", "count")]
-    return terms.groupBy(group).agg(*sums).filter("row_count > 0")
+    return counts.unionByName(terms).groupBy(group).agg(*sums).filter("row_count > 0")

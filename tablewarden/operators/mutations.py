@@ -15,65 +15,52 @@ from tablewarden.operators.defaults import fill_absent
 from tablewarden.operators.relational import Keys, as_list, latest, lookup, union_all, with_match
 from tablewarden.operators.rules import check_guards
 from tablewarden.operators.spec import Guard, TableSpec
-from tablewarden.plans.staging import stage
 
 CHANGE_TYPE = "change_type"
 
 _HIT = "_hit"
-_IMAGE_LABELS = {
-    "inserted": "insert",
-    "deleted": "delete",
-    "before_update": "update_before",
-    "after_update": "update_after",
-}
 
 
 @dataclass(frozen=True)
 class Write:
-    """A table after a statement, and the images of the rows that the statement touched.
+    """A table's ``rows`` after a statement, and what happened to each row that it touched.
 
-    All are lazy, so an image that nobody reads costs nothing. None stands for a kind of image
-    that the statement can't produce.
+    ``transitions`` has the structs ``before`` and ``after``, null where the row is absent. Both
+    DataFrames are lazy, so images that nobody reads cost nothing.
     """
 
     rows: DataFrame
-    inserted: DataFrame | None = None
-    deleted: DataFrame | None = None
-    before_update: DataFrame | None = None
-    after_update: DataFrame | None = None
+    transitions: DataFrame
+
+    @property
+    def inserted(self) -> DataFrame:
+        """The rows that are new."""
+        return self._image("after", "before IS NULL AND after IS NOT NULL")
+
+    @property
+    def deleted(self) -> DataFrame:
+        """The rows that are gone, as they were."""
+        return self._image("before", "before IS NOT NULL AND after IS NULL")
 
     def changes(self) -> DataFrame:
-        """Return all images as one change table, labelled by ``change_type``."""
-        return union_all(
-            getattr(self, image).withColumn(CHANGE_TYPE, F.lit(label))
-            for image, label in _IMAGE_LABELS.items()
-            if getattr(self, image) is not None
-        )
-
-    def staged(self) -> Write:
-        """Compute the images once, for several rules to read."""
-        changes = stage(self.changes())
-        images = {
-            image: changes.filter(F.col(CHANGE_TYPE) == label).drop(CHANGE_TYPE)
-            for image, label in _IMAGE_LABELS.items()
-        }
-        return Write(self.rows, **images)
-
-    def old_images(self) -> DataFrame:
-        """Return the deleted rows, and the updated ones as they were."""
-        return self._stacked(self.deleted, self.before_update)
-
-    def new_images(self) -> DataFrame:
-        """Return the inserted rows, and the updated ones as they are now."""
-        return self._stacked(self.inserted, self.after_update)
+        """Return all row images as a change table.
+
+        ``change_type`` is insert, delete, update_before or update_after.
+        """
+        images = f"""inline(array(
+            struct(IF(after IS NULL, 'delete', 'update_before') AS {CHANGE_TYPE}, before AS image),
+            struct(IF(before IS NULL, 'insert', 'update_after') AS {CHANGE_TYPE}, after AS image)
+        ))"""
+        found = self.transitions.selectExpr(images).filter("image IS NOT NULL")
+        return found.select(*[f"image.`{name}`" for name in self.rows.columns], CHANGE_TYPE)
 
     def select(self, columns: Sequence[str]) -> Write:
-        """Narrow the table and all images to some columns."""
-        parts = vars(self).items()
-        return Write(**{name: rows.select(*columns) for name, rows in parts if rows is not None})
+        """Narrow the table and its images to some columns."""
+        return Write(self.rows.select(*columns), self.transitions)
 
-    def _stacked(self, *images: DataFrame | None) -> DataFrame:
-        return union_all([rows for rows in images if rows is not None] or [self.rows.limit(0)])
+    def _image(self, side: str, where: str) -> DataFrame:
+        columns = [f"{side}.`{name}`" for name in self.rows.columns]
+        return self.transitions.filter(where).select(columns)
 
 
 def insert(table: DataFrame, batch: DataFrame, spec: TableSpec, as_of: date | None = None) -> Write:
@@ -87,7 +74,8 @@ def insert(table: DataFrame, batch: DataFrame, spec: TableSpec, as_of: date | No
     for key in spec.keys:
         taken = new.select(*key).intersect(table.select(*key))
         enforce(taken, "duplicate", f"{spec.name} holds these values of {', '.join(key)} already.")
-    return Write(table.unionByName(new), inserted=new)
+    arrivals = new.selectExpr("IF(false, struct(*), NULL) AS before", "struct(*) AS after")
+    return Write(table.unionByName(new), arrivals)
 
 
 def require_columns(table: DataFrame, names: Iterable[str]) -> None:
@@ -108,8 +96,9 @@ def update(
     types = dict(table.dtypes)
     values = {name: F.lit(value).cast(types[name]) for name, value in assignments.items()}
     rows = table.withColumns({name: choose(where, values[name], F.col(name)) for name in values})
-    before = table.filter(where)
-    return Write(rows, before_update=before, after_update=before.withColumns(values))
+    after = F.struct([values[name].alias(name) if name in values else name for name in types])
+    touched = table.filter(where).select(F.struct("*").alias("before"), after.alias("after"))
+    return Write(rows, touched)
 
 
 def update_from(
@@ -143,7 +132,8 @@ def update_from(
 def delete(table: DataFrame, where: Column | None = None) -> Write:
     """Remove the rows where a condition holds, or all rows. An unknown condition keeps a row."""
     hit = F.lit(True) if where is None else where
-    return Write(table.filter(~holds(hit)), deleted=table.filter(hit))
+    gone = table.filter(hit).selectExpr("struct(*) AS before", "IF(false, struct(*), NULL) AS after")
+    return Write(table.filter(~holds(hit)), gone)
 
 
 def delete_matching(table: DataFrame, targets: DataFrame, on: Keys) -> Write:

@@ -13,10 +13,15 @@ from tablewarden.plans.staging import stage
 
 HELD = "held"
 LIMIT = "quota"
+FULL_AT = "full_at"
+EXCEEDED = "quota_exceeded"
 
 # The most runs of one owner that a single task folds in one pass.
 RUNS_PER_PASS = 10_000
 
+# The place of an owner's stored state among its requests.
+_BEFORE_ALL = f"{-(2**63)}L"
+
 # Walks an owner's runs in order. Each run takes what its room leaves, and is noted if it does.
 _FOLD_RUNS = """
     aggregate(
@@ -47,18 +52,35 @@ def reject_over_quota(
     nothing; an unknown owner starts empty, with the default. Each request gets its owner's
     ``quota``, and ``held`` as it stands after the request.
     """
-    asks = Running(F.sum, screening.is_accepted().cast("long"))
-    ranked = with_preceding(screening.screened(requests), [owner], [order], _earlier=asks)
-    found = lookup(ranked, usage.select(owner, HELD, LIMIT), owner).withColumns({
+    openings = usage.selectExpr(owner, f"{_BEFORE_ALL} AS `{order}`", HELD, LIMIT, "0 AS _kind")
+    timeline = union_all([screening.screened(requests).withColumn("_kind", F.lit(1)), openings])
+    own = screening.is_accepted().cast("long") * F.col("_kind")
+    opening = {name: Running(F.max, F.col(name)) for name in (HELD, LIMIT)}
+    scanned = with_preceding(
+        timeline, [owner], [order, "_kind"], _earlier=Running(F.sum, own), **opening
+    )
+    found = scanned.filter("_kind = 1").withColumns({
         LIMIT: F.expr(f"IF({HELD} IS NULL, {int(default_limit)}, {LIMIT})"),
         HELD: F.expr(f"coalesce({HELD}, 0L)"),
         "_earlier": F.expr("coalesce(_earlier, 0L)"),
     })
     free = f"greatest(coalesce({LIMIT}, 0) - {HELD}, 0L)"
-    decided = screening.reject_where(found, F.expr(f"_earlier >= {free}"), "quota_exceeded")
-    own = screening.is_accepted().cast("long")
+    decided = screening.reject_where(found, F.expr(f"_earlier >= {free}"), EXCEEDED)
     after = F.expr(f"{HELD} + least(_earlier, {free})") + own
-    return decided.withColumn(HELD, after).drop("_earlier")
+    return decided.withColumn(HELD, after).drop("_earlier", "_kind")
+
+
+def quota_cutoffs(
+    requests: DataFrame, usage: DataFrame, owner: str, order: str, default_limit: int
+) -> DataFrame:
+    """Return ``full_at``, the first request that finds it full, for each owner that fills up.
+
+    A full owner stays full, so that one value decides all its requests. Only owner and order go
+    through the scan, however wide the requests are.
+    """
+    asking = screening.accepted(requests).select(owner, order)
+    refused = screening.rejected(reject_over_quota(asking, usage, owner, order, default_limit))
+    return refused.groupBy(owner).agg(F.min(order).alias(FULL_AT))
 
 
 def admit_while_changing(
@@ -79,10 +101,9 @@ def admit_while_changing(
     Everything but the number admitted so far is a running aggregate. That number is settled per
     *run*, the requests between two changes, and then spread back over the requests.
     """
-    start = -(2**63)
     events = stage(
         union_all([
-            usage.selectExpr(owner, f"{start}L AS {SEQ}", "0 AS _kind", HELD, LIMIT),
+            usage.selectExpr(owner, f"{_BEFORE_ALL} AS {SEQ}", "0 AS _kind", HELD, LIMIT),
             limit_changes.selectExpr(owner, SEQ, "1 AS _kind", LIMIT),
             releases.selectExpr(owner, SEQ, "2 AS _kind", f"-1L AS {HELD}"),
             requests.selectExpr(owner, SEQ, "3 AS _kind"),

@@ -20,6 +20,7 @@ from tablewarden.operators.spec import ForeignKey
 from tablewarden.plans.staging import stage
 
 NEW_KEY = "new_key"
+REMOVED = "removed"
 
 _HIT = "_hit"
 
@@ -181,13 +182,20 @@ def rekey_parents(
     return Family(next_parents, follow_key_changes(children, next_parents, link, key_map, action))
 
 
-def _split(rows: DataFrame, tests: Sequence[tuple[str, DataFrame, str]]) -> Write:
-    """Delete the rows that fail a test: a column, a set of keys, and a condition on ``_found``."""
-    marked = rows.withColumn(_HIT, F.lit(False))
+class _Test(NamedTuple):
+    """A row fails if the condition holds; ``_found`` tells whether ``column`` is among ``keys``."""
+
+    column: str
+    keys: DataFrame
+    fails: str = "NOT _found"
+
+
+def _marked(rows: DataFrame, tests: Sequence[_Test]) -> DataFrame:
+    marked = rows.withColumn(REMOVED, F.lit(False))
     for column, keys, fails in tests:
         marked = with_match(marked, keys, column, "_found", unique=True)
-        marked = marked.withColumn(_HIT, F.expr(f"{_HIT} OR ({fails})")).drop("_found")
-    return delete(marked, F.col(_HIT)).select(rows.columns)
+        marked = marked.withColumn(REMOVED, F.expr(f"{REMOVED} OR ({fails})")).drop("_found")
+    return marked
 
 
 def cascade(
@@ -203,14 +211,17 @@ def cascade(
     for name in TopologicalSorter(parents).static_order():
         reached = [link for link in links if link.child == name and link.parent in gone]
         if reached and name not in removed:
-            tests = [(to.column, to.parent_keys(gone[to.parent]), "_found") for to in reached]
-            writes[name] = _split(tables[name], tests)
+            tests = [_Test(up.column, up.parent_keys(gone[up.parent]), "_found") for up in reached]
+            marked = _marked(tables[name], tests)
+            writes[name] = delete(marked, F.col(REMOVED)).select(tables[name].columns)
             gone[name] = writes[name].deleted
     return writes
 
 
-def repair(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> dict[str, Write]:
-    """Remove as few rows as it takes for every link to hold.
+def mark_for_repair(
+    tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]
+) -> dict[str, DataFrame]:
+    """Flag as ``removed`` the fewest rows that must go for every link to hold.
 
     Removing a row can orphan others or leave a parent childless, yet no loop is needed. A parent
     with a mandatory child stays exactly if its own links hold and some child's *other* links
@@ -224,27 +235,27 @@ def repair(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> dict
     def needed(name: str) -> list[ForeignKey]:
         return [link for link in links if link.parent == name and link.mandatory]
 
-    def link_test(link: ForeignKey) -> tuple[str, DataFrame, str]:
+    def link_test(link: ForeignKey) -> _Test:
         fails = "NOT _found" if link.required else f"NOT _found AND `{link.column}` IS NOT NULL"
-        return link.column, link.parent_keys(staying[link.parent]), fails
+        return _Test(link.column, link.parent_keys(staying[link.parent]), fails)
 
-    def sources(name: str) -> set[str]:
-        through_children = [up for link in needed(name) for up in upward(link.child, but=link)]
-        return {link.parent for link in upward(name) + through_children}
+    def child_test(link: ForeignKey) -> _Test:
+        sound = _marked(tables[link.child], tests(link.child, but=link)).filter(~F.col(REMOVED))
+        held = sound.select(F.col(link.column).alias(link.parent_column)).distinct()
+        return _Test(link.parent_column, held)
 
-    staying: dict[str, DataFrame] = {}
-    writes = {}
+    def tests(name: str, but: ForeignKey | None = None) -> list[_Test]:
+        return [*map(link_test, upward(name, but)), *map(child_test, needed(name))]
+
+    def sources(name: str, but: ForeignKey | None = None) -> set[str]:
+        below = [sources(link.child, but=link) for link in needed(name)]
+        return {link.parent for link in upward(name, but)}.union(*below)
+
+    staying, marked = dict(tables), {}
     for name in TopologicalSorter({name: sources(name) for name in tables}).static_order():
-        tests = [link_test(link) for link in upward(name)]
-        for link in needed(name):
-            others = [link_test(other) for other in upward(link.child, but=link)]
-            sound = _split(tables[link.child], others).rows
-            held = sound.select(F.col(link.column).alias(link.parent_column)).distinct()
-            tests.append((link.parent_column, held, "NOT _found"))
-        writes[name] = _split(tables[name], tests)
-        staying[name] = writes[name].rows
-        keys = sorted({link.parent_column for link in links if link.parent == name})
-        if tests and keys:
-            staying[name] = stage(staying[name].select(keys))
-            writes[name] = _split(tables[name], [(keys[0], staying[name], "NOT _found")])
-    return writes
+        own_tests = tests(name)
+        marked[name] = _marked(tables[name], own_tests)
+        if own_tests and any(link.parent == name for link in links):
+            marked[name] = stage(marked[name])
+            staying[name] = marked[name].filter(~F.col(REMOVED))
+    return marked

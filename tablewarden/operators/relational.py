@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.plans.skew import join_many_to_one
+from tablewarden.session import keep_unions_exact
 
 Keys = str | Sequence[str]
 
@@ -20,7 +21,9 @@ def as_list(keys: Keys) -> list[str]:
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. Repeats stay, and absent columns become null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    keep_unions_exact(stacked.sparkSession)
+    return stacked
 
 
 def distinct_keys(rows: DataFrame, keys: Keys) -> DataFrame:

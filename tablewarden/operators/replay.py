@@ -57,15 +57,11 @@ class NetChanges:
         present = f"({survives}) OR _created IS NOT NULL" if creates else survives
         values = [f"{self._value(name, survives)} AS `{name}`" for name in table.columns]
         paired = stored.join(self.rows, self.key, "full" if creates else "left")
+        before = f"IF(_stored, struct({', '.join(f'`{name}`' for name in table.columns)}), NULL)"
+        after = f"IF({present}, struct({', '.join(values)}), NULL)"
         named = self.rows.join(stored, self.key, "left")
-        updated = named.filter(f"_stored AND ({present})")
-        return Write(
-            paired.filter(present).selectExpr(values),
-            inserted=named.filter(f"_stored IS NULL AND ({present})").selectExpr(values),
-            deleted=named.filter(f"_stored AND NOT ({present})").select(table.columns),
-            before_update=updated.select(table.columns),
-            after_update=updated.selectExpr(values),
-        )
+        transitions = named.selectExpr(f"{before} AS before", f"{after} AS after")
+        return Write(paired.filter(present).selectExpr(values), transitions)
 
     def _value(self, name: str, survives: str) -> str:
         kept, born, last = f"`{name}`", f"_created.row.`{name}`", f"`_set_{name}`"

@@ -89,15 +89,22 @@ def reject_orphans(rows: DataFrame, parents: DataFrame, link: ForeignKey) -> Dat
 
 
 def reject_duplicates(
-    rows: DataFrame, keys: Sequence[Keys], order: str, stored: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[Keys],
+    order: str,
+    stored: DataFrame | None = None,
+    redelivered: bool = False,
 ) -> DataFrame:
     """Reject rows that share a key with ``stored`` or with an earlier row, as ``duplicate``.
 
     Every row that is still in claims all its keys, even if it loses another one. The first
     claim per key comes from an aggregate and is joined back on the unique ``order``, so no
-    task ever holds the copies of one key.
+    task ever holds the copies of one key. With ``redelivered``, rows of equal order are copies
+    of one row, which is returned once and is no duplicate of itself.
     """
     claims = accepted(rows)
+    if redelivered:
+        rows = rows.dropDuplicates([order])
     for key in map(as_list, keys):
         first = claims.groupBy(key).agg(F.min(order).alias(order))
         if stored is not None:

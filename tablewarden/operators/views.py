@@ -9,14 +9,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.functions.conditions import choose, holds
 from tablewarden.operators import mutations, screening
-from tablewarden.operators.defaults import fill_absent
-from tablewarden.operators.keys import Keyed, assign_keys
+from tablewarden.operators.defaults import default_value, fill_absent
+from tablewarden.operators.keys import Keyed, assign_keys, draw_keys
 from tablewarden.operators.mutations import Write
+from tablewarden.operators.quota import EXCEEDED, FULL_AT
 from tablewarden.operators.relational import lookup
 from tablewarden.operators.rules import check_guards
 from tablewarden.operators.spec import Guard, TableSpec
-from tablewarden.plans.staging import concurrently
 
 _SHOWN = "_shown"
 
@@ -25,12 +26,11 @@ _SHOWN = "_shown"
 class ViewInsert:
     """The rows to append to each table, and both key counters.
 
-    ``verdicts`` is the whole screened ``batch``, with the key and parent of each accepted row.
+    ``verdicts`` is the whole screened batch, with the key and parent of each accepted row.
     """
 
     parents: DataFrame
     children: DataFrame
-    batch: DataFrame
     verdicts: DataFrame
     last_keys: Mapping[str, int]
 
@@ -98,31 +98,44 @@ class JoinedView:
         order: str,
         last_keys: Mapping[str, int],
         as_of: date | None = None,
+        cutoffs: DataFrame | None = None,
     ) -> ViewInsert:
         """Split screened flat rows into new parents and new children.
 
-        Rejected rows create nothing and keep null keys. ``last_keys`` holds the last key issued
-        for each of the two tables. ``rows`` is read twice: stage it if it is costly.
+        Rejected rows create nothing and keep null keys. So do the rows from a label's
+        ``full_at`` on, if ``cutoffs`` from a quota are given. ``last_keys`` holds the last key
+        issued for each of the two tables. ``rows`` is read twice: stage it if it is costly.
         """
-        parent, child = self.parent, self.child
-        rows, taken = screening.screened(rows), screening.is_accepted()
-        numberings = [
-            lambda: self.create_parents(
-                parents, rows.filter(taken), order, last_keys[parent.name], as_of
-            ),
-            lambda: assign_keys(rows, child.key, order, last_keys[child.name], taken),
-        ]
-        created, keyed = concurrently(rows.sparkSession, lambda number: number(), numberings)
-        gained = parent.without(*rows.columns).names
-        owners = parent.conform(parents).union(created.rows).select(self.label, *gained)
-        verdicts = lookup(keyed.rows, owners, self.label)
-        verdicts = verdicts.withColumns({name: F.when(taken, F.col(name)) for name in gained})
+        parent, child, label = self.parent, self.child, self.label
+        taken, gained = screening.is_accepted(), parent.without(*rows.columns)
+        senders = screening.accepted(rows).groupBy(label).agg(F.min(order).alias("_since"))
+        if cutoffs is None:
+            senders = senders.withColumn(FULL_AT, F.lit(None).cast("long"))
+        else:
+            senders = senders.join(cutoffs, label, "left")
+
+        opens = F.isnull(parent.key) & ~holds(F.col("_since") >= F.col(FULL_AT))
+        defaults = {
+            field.name: choose(opens, default_value(field, as_of), F.col(field.name))
+            for field in gained.fields
+        }
+        owners = senders.join(parents.select(label, *gained.names), label, "left")
+        owners = owners.withColumns({**defaults, "_new": opens})
+        owners, last_parent = draw_keys(
+            owners, parent.key, "_since", F.col("_new"), last_keys[parent.name]
+        )
+
+        resolved = lookup(rows, owners.drop("_since", "_new"), label)
+        resolved = screening.reject_where(resolved, F.col(order) >= F.col(FULL_AT), EXCEEDED)
+        resolved = resolved.withColumns({name: F.when(taken, F.col(name)) for name in gained.names})
+        verdicts, last_child = assign_keys(
+            resolved.drop(FULL_AT), child.key, order, last_keys[child.name], taken
+        )
         return ViewInsert(
-            created.rows,
+            parent.conform(fill_absent(owners.filter("_new"), parent, as_of)),
             child.conform(fill_absent(verdicts.filter(taken), child, as_of)),
-            rows,
             verdicts,
-            {parent.name: created.last_key, child.name: keyed.last_key},
+            {parent.name: last_parent, child.name: last_child},
         )
 
     def _marked(self, parents: DataFrame, children: DataFrame) -> DataFrame:

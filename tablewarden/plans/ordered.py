@@ -10,11 +10,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.plans.skew import hot_key_test, planning_sample, shuffle_partitions
+from tablewarden.plans.skew import hot_key_pieces, hot_key_test, planning_sample
 from tablewarden.plans.staging import stage
 
-BLOCKS_PER_PARTITION = 4
-
 # monotonically_increasing_id keeps the partition above this bit and the row's index below it.
 _INDEX_BITS = 33
 _BLOCK = "_block"
@@ -85,16 +83,14 @@ def with_preceding(
     if is_hot is None:
         return running(values, keys, *order)
 
-    blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows)
-    blocked = with_blocks(values, _BLOCK, order[0], blocks)
+    blocked = with_blocks(values, _BLOCK, order[0], hot_key_pieces(rows))
     totals = (
         blocked.filter(is_hot)
         .groupBy(*keys, _BLOCK)
         .agg(*[measure.combine(name).alias(name) for name, measure in measures.items()])
     )
     carries = running(totals, keys, _BLOCK).withColumn(_CARRY, F.lit(True))
-    together = blocked.withColumn(_BLOCK, F.when(is_hot, F.col(_BLOCK))).unionByName(
-        carries, allowMissingColumns=True
-    )
+    uncut_if_cold = blocked.withColumn(_BLOCK, F.expr(f"IF({is_hot}, {_BLOCK}, NULL)"))
+    together = uncut_if_cold.unionByName(carries, allowMissingColumns=True)
     scanned = running(together, [*keys, _BLOCK], F.desc_nulls_last(_CARRY), *order)
     return scanned.filter(F.isnull(_CARRY)).drop(_BLOCK, _CARRY)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot once it would fill this part of an average shuffle partition.
 HOT_SHARE_OF_PARTITION = 0.25
+# A hot key is cut into more pieces than there are partitions, since hashing deals them unevenly.
+PIECES_PER_PARTITION = 4
 SAMPLE_BYTES_PER_PARTITION = 128 * 1024
 
 _UNKNOWN_SIZE = 2**63 - 1
@@ -21,6 +23,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_pieces(rows: DataFrame) -> int:
+    """Return the number of pieces into which the rows of a hot key are cut."""
+    return PIECES_PER_PARTITION * shuffle_partitions(rows)
+
+
 def input_bytes(rows: DataFrame) -> float:
     """Return the stored size of all that ``rows`` reads, or infinity if Spark can't tell."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -41,8 +48,8 @@ def planning_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(budget / size, seed=0) if budget < size < math.inf else rows
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Return a condition that holds for the hot keys of ``rows``, or None if there are none.
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """Return a SQL condition that holds for the hot keys of ``rows``, or None if it has none.
 
     Null is a key like any other. At most four hashes per shuffle partition are collected.
     """
@@ -53,7 +60,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     largest = dict(counts.orderBy(F.desc("count"), "hash").limit(most + 1).collect())
     total = largest.pop(None, 0)
     hot = [f"{value}L" for value, count in largest.items() if count * most > total]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    return f"{key_hash} IN ({', '.join(hot)})" if hot else None
 
 
 def join_many_to_one(
@@ -61,9 +68,9 @@ def join_many_to_one(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``side`` that has one row per key.
 
-    A side whose inputs fit the broadcast limit is broadcast. Otherwise hot keys are salted:
-    their rows stay spread as they were read, and only their side rows are repeated. The salt
-    is the input partition, so a repeated task sends every row to the same place again.
+    A side whose inputs fit the broadcast limit is broadcast. Otherwise hot keys are salted, and
+    only their side rows are repeated. The salt hashes the input partition and the row's first
+    id-like column. It spreads even exact copies, and a repeated task gives the same salts again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A many-to-one join keeps no unmatched side rows, so it can't be {how}.")
@@ -73,7 +80,9 @@ def join_many_to_one(
     if is_hot is None:
         return rows.join(side, list(on), how)
 
-    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    repeated = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = f"IF({is_hot}, {hot_key_pieces(rows)}L, 1L)"
+    ids = [f"`{name}`" for name, dtype in rows.dtypes if dtype == "bigint" and name not in on]
+    spread = ", ".join(["spark_partition_id()", *ids[:1]])
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread}), {salts}) AS {_SALT}")
+    repeated = side.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS {_SALT}")
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)

@@ -12,11 +12,23 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the call site of every Column triples the time it takes to build a plan.
+    # A job has more stages than the default cache holds, so each pass would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the call site of every Column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def keep_unions_exact(spark: SparkSession) -> None:
+    """Turn off the reuse of partitioning across unions, which is new in Spark 4.1.
+
+    Spark can plan a join or grouping without a shuffle because all parts of a union are
+    partitioned alike, and then lose that layout when it runs the union. At best the job fails
+    with "Can't zip RDDs". Results are lazy, so the setting has to stay for the session.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from tablewarden.functions.conditions import choose
 from tablewarden.functions.statements import is_op, once_each
 from tablewarden.operators import referential
-from tablewarden.operators.mutations import Write, delete_matching
+from tablewarden.operators.mutations import delete_matching
 from tablewarden.operators.referential import Action, Family
 from tablewarden.operators.relational import child_counts, matching, union_all, with_match
 from tablewarden.operators.spec import ForeignKey
-from tablewarden.plans.staging import stage
+from tablewarden.plans.staging import concurrently, stage
 from tablewarden.smarthome.model import ACCOUNT_CREATOR, DEVICE_OWNER, RELATIONSHIPS, TABLES
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
+from tablewarden.sources.datasets import Dataset, write_split
 from tablewarden.sources.store import Append
 
 
@@ -152,7 +153,7 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
         accounts = delete_matching(tables["account"], account_deletes(run), "account_id")
         erased = stage(accounts.deleted.select("account_id"))
         writes = referential.cascade(tables, RELATIONSHIPS, {"account": erased})
-        writes["account"] = Write(accounts.rows, deleted=erased)
+        writes["account"] = accounts
         report = _removed_keys({name: write.deleted for name, write in writes.items()})
         run.commit({name: write.rows for name, write in writes.items()}, report=report)
     return run.report()
@@ -166,10 +167,16 @@ def model_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     run = Run(spark, data_dir, out_dir, "model_repair")
     tables = {name: run.table(name) for name in TABLES}
-    writes = referential.repair(tables, [ACCOUNT_CREATOR, *RELATIONSHIPS])
-    del writes["app_user"]
-    removed = {name: write.deleted for name, write in writes.items()}
-    repaired = {name: write.rows for name, write in writes.items()}
-    quarantine = {f"quarantine/{name}": Append(rows) for name, rows in removed.items()}
-    run.commit(repaired | quarantine, report=_removed_keys(removed))
+    marked = referential.mark_for_repair(tables, [ACCOUNT_CREATOR, *RELATIONSHIPS])
+    del marked["app_user"]
+
+    def write(name: str) -> dict[str, Dataset]:
+        folder = run.store.folder(name)
+        return write_split(marked[name], folder, referential.REMOVED, ["false", "true"])
+
+    parts = dict(zip(marked, concurrently(spark, write, marked)))
+    repaired = {name: part["false"] for name, part in parts.items()}
+    quarantine = {f"quarantine/{name}": Append(part["true"]) for name, part in parts.items()}
+    report = _removed_keys({name: part["true"].read(spark) for name, part in parts.items()})
+    run.commit(repaired | quarantine, report=report)
     return run.report()

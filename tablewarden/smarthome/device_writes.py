@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +91,8 @@ def device_change_images(
         inserts = feed.filter(is_op("insert") & F.isnotnull("device_id"))
         first = earliest(inserts.select("seq", *DEVICE.names), "device_id", "seq")
         added = first.join(devices, "device_id", "left_anti").drop("seq")
-        images = run.store.write("device_images", replace(write, inserted=added).changes())
+        arrivals = added.withColumn(mutations.CHANGE_TYPE, F.lit("insert"))
+        images = run.store.write("device_images", write.changes().unionByName(arrivals))
         tables = {"device": write.rows.unionByName(added), "device_images": Append(images)}
         run.commit(tables, report=images)
     return run.report().select("device_id", mutations.CHANGE_TYPE, *WRITABLE)

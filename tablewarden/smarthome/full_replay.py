@@ -22,10 +22,11 @@ from tablewarden.smarthome.account_deletes import delete_one_by_one
 from tablewarden.smarthome.account_writes import LIMITS
 from tablewarden.smarthome.device_writes import AUDIT_TABLE, WRITABLE
 from tablewarden.smarthome.loads import key_lines
-from tablewarden.smarthome.model import ACCOUNT, BUSINESS_DAY, DEVICE
+from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_DEVICES, BUSINESS_DAY, DEVICE
 from tablewarden.smarthome.quotas import admit_requests
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
+from tablewarden.smarthome.view_writes import last_keys_clear_of
 from tablewarden.sources.store import Append, TableWrite
 
 # A statement must get past the guards of the key, the owner's email and the parameters.
@@ -50,7 +51,7 @@ def _write_accounts(run: Run, today: date) -> None:
     accounts = run.table("account")
     feed = once_each(run.input("account_change"))
     inserts = screening.reject_invalid(feed.filter(is_op("insert")), model.ROUTED_ACCOUNT)
-    inserts = stage(screening.reject_duplicates(inserts, ACCOUNT.keys, "seq", accounts))
+    inserts = reject_whole_statements(inserts, "seq", ["account_id", "email"], accounts)
 
     opened = screening.accepted(inserts).selectExpr("account_id", "seq AS since")
     existing = union_all([opened, accounts.selectExpr("account_id", "true AS stored")])
@@ -133,11 +134,14 @@ def _import_devices(run: Run, today: date) -> None:
 
 
 def _admit_requests(run: Run, today: date) -> None:
-    new = admit_requests(run, today)
+    children = [run.table(link.child) for link in model.RELATIONSHIPS if link.parent == "account"]
+    last_keys = last_keys_clear_of(run, run.input("account_change"), *children)
+    stored = run.table("account"), run.table("device")
+    new = admit_requests(ACCOUNT_DEVICES, *stored, run.input("device_request"), last_keys, today)
     added = model.number_default_names(new.children)
     report = _outcomes(new.verdicts, "seq", "'insert'", "device_id")
     tables = {"account": Append(new.parents), "device": Append(added)}
-    run.commit(tables, new.last_keys, screened=new.batch, report=report)
+    run.commit(tables, new.last_keys, screened=new.verdicts, report=report)
 
 
 def _delete_accounts(run: Run, today: date) -> None:

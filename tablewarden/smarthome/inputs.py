@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewarden.session import keep_unions_exact
 from tablewarden.smarthome.model import TABLES
 from tablewarden.sources import catalog, files
 from tablewarden.sources.store import Store
@@ -47,6 +48,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, declared: bool = T
 
     ``data_dir`` may also be the output folder of earlier jobs, to read what they have left.
     """
+    keep_unions_exact(spark)
     path = input_path(data_dir, name)
     if not files.exists(spark, path):
         return Store(spark, str(data_dir)).read(name)

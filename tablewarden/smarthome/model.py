@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.conditions import in_list
 from tablewarden.functions.text import is_upper, matches, message
 from tablewarden.operators.fragments import ColumnFragments, RowFragments
+from tablewarden.operators.quota import EXCEEDED
 from tablewarden.operators.rules import derive_on_insert
 from tablewarden.operators.spec import Computed, Field, ForeignKey, Guard, TableSpec
 from tablewarden.operators.views import JoinedView
@@ -33,6 +34,9 @@ EMAIL_ENDINGS = {"ru": "%.ru", "com": "%.com"}
 # The start of the audit line for a deleted device: "A device was deleted with the name ".
 DELETE_NOTICE = "Было удалено устройство с именем "
 
+# The line around an email whose account is full: "No more devices can be added to account ...".
+QUOTA_NOTICE = ("В аккаунт ", " больше нельзя добавить устройства")
+
 ONE_BYTE = (0, 255)
 
 
@@ -206,6 +210,12 @@ def number_default_names(new_devices: DataFrame) -> DataFrame:
     return derive_on_insert(new_devices, "device_name", unnamed, numbered_name())
 
 
+def quota_notice() -> Column:
+    """Return the line for the sender of a request that was over the quota, null for others."""
+    opening, closing = QUOTA_NOTICE
+    return F.when(F.col("status") == EXCEEDED, message(opening, F.col("email"), closing))
+
+
 def deletion_audit(deleted: DataFrame, notice: str = DELETE_NOTICE) -> DataFrame:
     """Return audit rows: each deleted device, the ``seq`` that removed it if any, and a line."""
     audit = replace(DEVICE, fields=(*DEVICE.fields, Field("seq", "bigint")))

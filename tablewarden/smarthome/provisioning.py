@@ -10,6 +10,7 @@ from tablewarden.operators.constraints import checked, null_profile
 from tablewarden.operators.keys import assign_keys
 from tablewarden.operators.materialized import unique_view
 from tablewarden.operators.relational import lookup, union_all
+from tablewarden.plans.skew import fits_broadcast, hot_key_pieces, hot_key_test
 from tablewarden.plans.staging import concurrently
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_CREATOR, DEVICE, TABLES
 from tablewarden.smarthome.registry import job
@@ -31,10 +32,21 @@ COUNT_BY_TYPE_VIEW = """
 """
 OWNED_DEVICES_VIEW = """
     SELECT chip_id, email, device_name, device_type
-    FROM {devices} JOIN {accounts} USING (account_id)
+    FROM (SELECT *, pmod(xxhash64(device_id), {salts}) AS salt FROM {devices})
+    JOIN (SELECT *, explode(sequence(0L, {salts} - 1)) AS salt FROM {accounts})
+    USING (account_id, salt)
 """
 
 
+def _define_owned_devices(spark: SparkSession, name: str, accounts: str, devices: str) -> DataFrame:
+    """Define the view of owned devices, salted for the owners that hold many of them by now."""
+    stored = spark.table(devices)
+    is_hot = None if fits_broadcast(spark.table(accounts)) else hot_key_test(stored, ["account_id"])
+    salts = f"IF({is_hot or 'false'}, {hot_key_pieces(stored)}L, 1L)"
+    query = OWNED_DEVICES_VIEW.format(accounts=accounts, devices=devices, salts=salts)
+    return catalog.define_view(spark, name, query)
+
+
 def provision(run: Run, namespace: str, if_exists: catalog.IfExists = "keep") -> None:
     """Create the database and load each model table that it lacks, or replace them all."""
     run.create_database(namespace)
@@ -48,12 +60,12 @@ def provision(run: Run, namespace: str, if_exists: catalog.IfExists = "keep") ->
 
 def link_databases(run: Run, namespace: str, accounts: str, devices: str) -> DataFrame:
     """Publish two stored tables in a database each, and return the view across them."""
-    query = OWNED_DEVICES_VIEW.format(
-        accounts=run.publish(accounts, f"{namespace}_accounts", "account"),
-        devices=run.publish(devices, f"{namespace}_devices", "device"),
+    return _define_owned_devices(
+        run.spark,
+        f"{run.create_database(namespace)}.account_devices",
+        run.publish(accounts, f"{namespace}_accounts", "account"),
+        run.publish(devices, f"{namespace}_devices", "device"),
     )
-    view = f"{run.create_database(namespace)}.account_devices"
-    return catalog.define_view(run.spark, view, query)
 
 
 @job
@@ -176,10 +188,9 @@ def reload_and_publish_views(
 
     namespace = namespace or run.namespace
     names = {table: run.publish(table, namespace) for table in tables}
-    views = {"device_count_by_type": COUNT_BY_TYPE_VIEW, "account_devices": OWNED_DEVICES_VIEW}
-    for view, query in views.items():
-        query = query.format(accounts=names["account"], devices=names["device"])
-        catalog.define_view(spark, f"{namespace}.{view}", query)
+    by_type = COUNT_BY_TYPE_VIEW.format(devices=names["device"])
+    catalog.define_view(spark, f"{namespace}.device_count_by_type", by_type)
+    _define_owned_devices(spark, f"{namespace}.account_devices", names["account"], names["device"])
 
     shown = ["device_id", "chip_id", "device_name", "device_type", "account_id"]
     emails = spark.table(names["account"]).select("account_id", "email")

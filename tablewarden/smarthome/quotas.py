@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.statements import assigns, is_op
 from tablewarden.operators import screening
-from tablewarden.operators.quota import HELD, LIMIT, admit_while_changing, reject_over_quota
+from tablewarden.operators.quota import HELD, LIMIT, admit_while_changing, quota_cutoffs
 from tablewarden.operators.relational import child_counts, lookup
 from tablewarden.operators.views import JoinedView, ViewInsert
 from tablewarden.plans.staging import stage
@@ -38,19 +39,18 @@ def device_usage(accounts: DataFrame, devices: DataFrame) -> DataFrame:
     return counted.select("email", HELD, F.col("devices_limit").cast("int").alias(LIMIT))
 
 
-def screen_for_admission(requests: DataFrame, accounts: DataFrame, devices: DataFrame) -> DataFrame:
-    """Reject invalid requests, then duplicates, then those beyond the limit. Staged."""
-    screened, usage = screen_requests(requests, devices), device_usage(accounts, devices)
-    decided = reject_over_quota(screened, usage, "email", "seq", DEFAULT_LIMIT)
-    return stage(decided.drop(HELD, LIMIT))
-
-
-def admit_requests(run: Run, today: date) -> ViewInsert:
-    """Decide the request feed against the stored accounts and devices."""
-    accounts, devices = run.table("account"), run.table("device")
-    requests = screen_for_admission(run.input("device_request"), accounts, devices)
-    last_keys = run.last_keys(ACCOUNT, DEVICE)
-    return model.ACCOUNT_DEVICES.insert(accounts, requests, "seq", last_keys, today)
+def admit_requests(
+    view: JoinedView,
+    accounts: DataFrame,
+    devices: DataFrame,
+    requests: DataFrame,
+    last_keys: Mapping[str, int],
+    today: date = BUSINESS_DAY,
+) -> ViewInsert:
+    """Insert requests through a view, but for the invalid, duplicate and over-quota ones."""
+    requests, usage = screen_requests(requests, devices), device_usage(accounts, devices)
+    cutoffs = quota_cutoffs(requests, usage, "email", "seq", DEFAULT_LIMIT)
+    return view.insert(accounts, requests, "seq", last_keys, today, cutoffs)
 
 
 @job
@@ -63,12 +63,13 @@ def quota_admission(
     """
     run = Run(spark, data_dir, out_dir, "quota_admission", "device_request")
     if run.pending:
-        new = admit_requests(run, today)
+        tables = run.table("account"), run.table("device"), run.input("device_request")
+        new = admit_requests(model.ACCOUNT_DEVICES, *tables, run.last_keys(ACCOUNT, DEVICE), today)
         verdicts = screening.conclude(new.verdicts, "admitted")
         run.commit(
             {"account": Append(new.parents), "device": Append(new.children)},
             new.last_keys,
-            screened=new.batch,
+            screened=new.verdicts.withColumn("message", model.quota_notice()),
             report=verdicts.select("seq", "email", "status", "account_id", "device_id"),
         )
     return run.report()
@@ -116,8 +117,8 @@ def linked_databases_lifecycle(
     view = LINKED_VIEW
     if run.pending:
         accounts, devices = from_rows(spark, view.parent, []), from_rows(spark, view.child, [])
-        requests = screen_for_admission(run.input("device_request"), accounts, devices)
-        new = view.insert(accounts, requests, "seq", {view.parent.name: 0, view.child.name: 0})
+        no_keys = {view.parent.name: 0, view.child.name: 0}
+        new = admit_requests(view, accounts, devices, run.input("device_request"), no_keys)
         accounts, devices = new.parents, new.children
 
         speakers = F.col("device_type") == model.SPEAKER
@@ -130,7 +131,7 @@ def linked_databases_lifecycle(
                 devices = view.update(accounts, devices, speakers, assignments).rows
         devices = view.delete(accounts, devices, F.col("device_name") == "alice").rows
         tables = {view.parent.name: accounts, view.child.name: devices}
-        run.commit(tables, new.last_keys, screened=requests)
+        run.commit(tables, new.last_keys, screened=new.verdicts)
     link_databases(run, namespace or run.namespace, view.parent.name, view.child.name)
     emails = run.table(view.parent.name).select("account_id", "email")
     return emails.join(run.table(view.child.name), "account_id", "left")

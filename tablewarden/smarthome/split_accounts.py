@@ -87,8 +87,10 @@ def fragment_route_insert(
         inserts = run.input("account_change").filter(is_op("insert"))
         inserts = ACCOUNT_FRAGMENTS.route(inserts.select("seq", *FRAGMENT_ROW.names))
         inserts = screening.reject_invalid(inserts, FRAGMENT_ROW)
-        inserts = screening.reject_duplicates(inserts, FRAGMENT_ROW.keys, "seq", stored)
-        inserts = stage(screening.conclude(once_each(inserts), "stored"))
+        inserts = screening.reject_duplicates(
+            inserts, FRAGMENT_ROW.keys, "seq", stored, redelivered=True
+        )
+        inserts = stage(screening.conclude(inserts, "stored"))
         added = _write_fragments(run, screening.accepted(inserts))
         run.commit(
             {table: Append(rows) for table, rows in added.items()},

@@ -21,7 +21,7 @@ from tablewarden.functions.dates import utc_date
 from tablewarden.functions.statements import assigns, is_op, once_each
 from tablewarden.operators import materialized, screening, transactions
 from tablewarden.operators.fragments import FRAGMENT
-from tablewarden.operators.mutations import Write
+from tablewarden.operators.mutations import CHANGE_TYPE, Write
 from tablewarden.operators.quota import HELD, LIMIT, reject_over_quota
 from tablewarden.operators.relational import lookup, matching, missing, union_all
 from tablewarden.operators.replay import Effects, replay
@@ -81,7 +81,8 @@ def _start_table(run: Run, name: str, rows: Callable[[], DataFrame]) -> None:
 
 
 def _patch(write: Write, key: str) -> Patch:
-    return Patch(key, write.new_images(), write.deleted)
+    images = write.changes().filter(F.col(CHANGE_TYPE) != "update_before")
+    return Patch(key, images, removed=F.col(CHANGE_TYPE) == "delete")
 
 
 @job
@@ -148,7 +149,7 @@ def stream_quota_admission(
         piece = unseen(batch, run.store, run.job)
         requests = stage(piece.rows.select("seq", "email").distinct())
         requests = screening.reject_where(requests, F.isnull("email"), "invalid", "email_null")
-        usage = run.table("quota_usage")
+        usage = matching(run.table("quota_usage"), requests, "email")
         decided = reject_over_quota(requests, usage, "email", "seq", model.DEFAULT_LIMIT)
         written = run.store.write("quota_decisions", screening.conclude(decided, "admitted"))
         admitted = screening.accepted(written.read(spark)).groupBy("email")
@@ -175,7 +176,7 @@ def stream_limit_view_refresh(
 
     def refresh(batch: DataFrame) -> BatchEffect:
         changes, counters = unseen(batch, run.store, run.job)
-        write = refresh_limits(matching(run.table(view), changes, "account_id"), changes).staged()
+        write = refresh_limits(matching(run.table(view), changes, "account_id"), changes)
         return BatchEffect({view: _patch(write, "account_id")}, counters)
 
     _follow(run, "account_change", inbox, refresh)
@@ -245,8 +246,8 @@ def stream_delete_cascade(
         devices = run.table("device").select("device_id", "chip_id", "device_name", "account_id")
         audit = run.store.write("cascade_audit", lookup(devices, closed, "account_id", "inner"))
         return BatchEffect({
-            "account": Patch("account_id", removed=closed),
-            "device": Patch("device_id", removed=audit.read(spark)),
+            "account": Patch("account_id", closed.select("account_id"), removed=True),
+            "device": Patch("device_id", audit.read(spark).select("device_id"), removed=True),
             "cascade_audit": Append(audit),
         })
 
@@ -279,7 +280,8 @@ def stream_type_count_view(
             removes=is_op("delete"),
         )
         touched = matching(run.table("counted_devices"), statements, "device_id")
-        write = replay(touched, statements, "device_id", effects).staged()
+        write = replay(touched, statements, "device_id", effects)
+        write = Write(write.rows, stage(write.transitions))
         counts = materialized.refresh_counts(run.table("type_counts"), write, *counted)
         tables = {"counted_devices": _patch(write, "device_id"), "type_counts": counts}
         return BatchEffect(tables, counters)

@@ -24,7 +24,17 @@ def screen_requests(requests: DataFrame, stored: DataFrame | None = None) -> Dat
     """Take each request once, and reject bad values and chips that are taken. Staged."""
     valid = screening.reject_invalid(requests, ACCOUNT.only("email"))
     valid = screening.reject_invalid(valid, model.DEVICE_VALUES)
-    return stage(once_each(screening.reject_duplicates(valid, ["chip_id"], "seq", stored)))
+    return stage(screening.reject_duplicates(valid, ["chip_id"], "seq", stored, redelivered=True))
+
+
+def last_keys_clear_of(run: Run, *pointing: DataFrame) -> dict[str, int]:
+    """Return both key counters, that of accounts beyond every account id in the given rows.
+
+    A new account would otherwise inherit the orphans that happen to point to its id.
+    """
+    last_keys = run.last_keys(ACCOUNT, DEVICE)
+    named = greatest_key(union_all(rows.select("account_id") for rows in pointing), "account_id")
+    return {**last_keys, "account": max(last_keys["account"], named or 0)}
 
 
 @job
@@ -110,10 +120,7 @@ def joined_view_lifecycle(
     if run.pending:
         accounts, devices = run.table("account"), run.table("device")
         requests = screen_requests(run.input("device_request"), devices)
-        last_keys = run.last_keys(ACCOUNT, DEVICE)
-        # A new account must not take the id that an orphaned device still points to.
-        last_keys["account"] = max(last_keys["account"], greatest_key(devices, "account_id") or 0)
-        new = view.insert(accounts, requests, "seq", last_keys, today)
+        new = view.insert(accounts, requests, "seq", last_keys_clear_of(run, devices), today)
 
         closing = matching(accounts, run.input("account_change").filter(is_op("delete")), "account_id")
         accounts = accounts.unionByName(new.parents)

@@ -60,10 +60,9 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def register_table(spark: SparkSession, name: str, dataset: Dataset) -> None:
-    """Make a one-folder dataset the table ``name``, in place of any earlier one."""
-    (path,) = dataset.paths
+    """Make a dataset the table ``name``, in place of any earlier one."""
     drop_table(spark, name)
-    dataset.declare(spark, identifier(name), path)
+    dataset.declare(spark, identifier(name))
 
 
 def save_table(rows: DataFrame, name: str, folder: str, if_exists: IfExists = "refuse") -> None:

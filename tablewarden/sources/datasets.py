@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,30 +31,31 @@ class Dataset:
     bucket_by: str | None = None
     buckets: int = 0
 
+    def __add__(self, other: Dataset) -> Dataset:
+        return replace(self, paths=[*self.paths, *other.paths])
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the rows. Datasets with equal buckets join on that column without a shuffle."""
         if self.bucket_by is None:
             return spark.read.schema(self.schema).parquet(*self.paths)
-        return reduce(DataFrame.union, (self._read_buckets(spark, path) for path in self.paths))
-
-    def declare(self, spark: SparkSession, name: str, path: str) -> None:
-        """Enter one of the folders in the catalog as an external table."""
-        layout = ""
-        if self.bucket_by:
-            layout = f"CLUSTERED BY (`{self.bucket_by}`) INTO {self.buckets} BUCKETS"
-        spark.sql(
-            f"CREATE TABLE {name} ({self.schema}) USING parquet {layout} LOCATION {sql_text(path)}"
-        )
-
-    def _read_buckets(self, spark: SparkSession, path: str) -> DataFrame:
         # Spark takes buckets only from the catalog. A resolved plan needs the entry no longer.
         name = _passing_name()
-        self.declare(spark, name, path)
+        self.declare(spark, name)
         try:
             return spark.table(name)
         finally:
             spark.sql(f"DROP TABLE {name}")
 
+    def declare(self, spark: SparkSession, name: str) -> None:
+        """Enter the dataset in the catalog as an external table. Its folders must be siblings."""
+        (parent,) = {posixpath.dirname(path) for path in self.paths}
+        folders = ",".join(map(posixpath.basename, self.paths))
+        location = sql_text(f"{parent}/{{{folders}}}" if len(self.paths) > 1 else self.paths[0])
+        layout = ""
+        if self.bucket_by:
+            layout = f"CLUSTERED BY (`{self.bucket_by}`) INTO {self.buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({self.schema}) USING parquet {layout} LOCATION {location}")
+
 
 def _passing_name() -> str:
     return f"tablewarden_{uuid.uuid4().hex}"

@@ -13,19 +13,23 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.errors import ConcurrentCommit
-from tablewarden.plans.skew import input_bytes, shuffle_partitions
+from tablewarden.functions.conditions import holds
+from tablewarden.plans.skew import fits_broadcast, input_bytes, shuffle_partitions
 from tablewarden.plans.staging import concurrently
+from tablewarden.session import keep_unions_exact
 from tablewarden.sources import files
 from tablewarden.sources.datasets import Dataset, write_dataset
 
-# A table is rewritten once its patch has grown to this share of its size.
+# A table is rewritten once it has this many patches, or they reach this share of its size.
+MOST_PATCHES = 32
 PATCH_SHARE = 0.25
 
 _REMOVED = "_removed"
+_VERSION = "_version"
 
 
 @dataclass(frozen=True)
@@ -39,12 +43,13 @@ class Append:
 class Patch:
     """A few keyed changes to a large table, kept beside it instead of rewriting it.
 
-    ``rows`` are new or replace the row with their key. ``removed`` holds other keys, which go.
+    ``rows`` has one row per key, which is new or replaces the stored one. Where ``removed``
+    holds it deletes the stored row instead, and needs no columns but the key.
     """
 
     key: str
-    rows: DataFrame | None = None
-    removed: DataFrame | None = None
+    rows: DataFrame
+    removed: Column | bool = False
 
 
 TableWrite = DataFrame | Dataset | Append | Patch
@@ -56,6 +61,15 @@ class _Table:
     patch: Dataset | None = None
     key: str | None = None
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = self.data.read(spark)
+        if self.patch is None:
+            return rows
+        changes = self.patch.read(spark)
+        newest = changes.groupBy(self.key).agg(F.max_by(F.struct("*"), _VERSION).alias("row"))
+        replaced = newest.select("row.*").filter(~F.col(_REMOVED)).select(rows.columns)
+        return rows.join(changes, self.key, "left_anti").select(rows.columns).union(replaced)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -82,6 +96,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+        keep_unions_exact(spark)
         self.spark = spark
         self.root = files.qualified(spark, root)
         if version is None:
@@ -110,11 +125,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """Return a table's rows. Later commits don't affect the returned DataFrame."""
-        table = self._table(name)
-        rows = table.data.read(self.spark)
-        if table.patch is None:
-            return rows
-        return _patched(rows, table.patch.read(self.spark), table.key)
+        return self._table(name).read(self.spark)
 
     def dataset(self, name: str) -> Dataset:
         """Return a table as a single folder, writing one only if it has several parts."""
@@ -183,29 +194,27 @@ class Store:
             return _Table(self.write(name, together))
         if not isinstance(added, Dataset) or table.data.bucket_by or rows.dtypes != stored.dtypes:
             added = self.write(name, _typed_like(stored, rows))
-        return _Table(dataclasses.replace(table.data, paths=[*table.data.paths, *added.paths]))
+        return _Table(table.data + added)
 
     def _with_patch(self, name: str, patch: Patch) -> _Table:
         table = self._table(name)
+        if table.key not in (None, patch.key):
+            raise ValueError(f"{name} is patched by {table.key}, not by {patch.key}.")
         base = table.data.read(self.spark)
-        rows = base.limit(0) if patch.rows is None else _typed_like(base, patch.rows)
-        removed = base.limit(0) if patch.removed is None else patch.removed
-        gone = removed.select(patch.key, F.lit(True).alias(_REMOVED))
-        changes = rows.unionByName(gone, allowMissingColumns=True)
-        if table.patch:
-            if table.key != patch.key:
-                raise ValueError(f"{name} is patched by {table.key}, not by {patch.key}.")
-            earlier = table.patch.read(self.spark)
-            changes = changes.unionByName(earlier.join(changes, patch.key, "left_anti"))
-            if input_bytes(earlier) > PATCH_SHARE * input_bytes(base):
-                return _Table(self.write(name, _patched(base, changes, patch.key)))
-        return _Table(table.data, write_dataset(changes, self.folder(name)), patch.key)
+        marks = {_REMOVED: F.lit(False), _VERSION: F.lit(self.version)}
+        marked = patch.rows.withColumns({**marks, _REMOVED: holds(F.lit(patch.removed))})
+        changes = write_dataset(_typed_like(base.withColumns(marks), marked), self.folder(name))
+        patched = _Table(table.data, table.patch + changes if table.patch else changes, patch.key)
 
-
-def _typed_like(table: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*[f"CAST(`{name}` AS {dtype})" for name, dtype in table.dtypes])
+        pending = patched.patch.read(self.spark)
+        large = not fits_broadcast(pending) and input_bytes(pending) > PATCH_SHARE * input_bytes(base)
+        if large or len(patched.patch.paths) >= MOST_PATCHES:
+            return _Table(self.write(name, patched.read(self.spark)))
+        return patched
 
 
-def _patched(rows: DataFrame, patch: DataFrame, key: str) -> DataFrame:
-    untouched = rows.join(patch, key, "left_anti").select(rows.columns)
-    return untouched.unionByName(patch.filter(F.isnull(_REMOVED)).drop(_REMOVED))
+def _typed_like(table: DataFrame, rows: DataFrame) -> DataFrame:
+    given = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        [f"CAST({given.get(name, 'NULL')} AS {dtype}) AS `{name}`" for name, dtype in table.dtypes]
+    )
