@@ -27,6 +27,11 @@ def assigns(*columns: str) -> Column:
     return is_op("update") & lists_any(ASSIGNED, columns)
 
 
+def first_deletes(feed: DataFrame, key: str) -> DataFrame:
+    """Return each key that the feed deletes, with the ``seq`` of its first delete."""
+    return feed.filter(is_op("delete")).groupBy(key).agg(F.min(SEQ).alias(SEQ))
+
+
 def once_each(feed: DataFrame) -> DataFrame:
     """Drop repeated deliveries."""
     return feed.dropDuplicates([SEQ])

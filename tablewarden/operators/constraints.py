@@ -58,7 +58,7 @@ def rule_violations(
     """Return the ``keep`` columns and ``rule`` once per row and broken rule, in one scan."""
     names = [F.when(broken, name) for name, broken in _all_rules(spec, written).items()]
     found = F.explode(F.array(*names).cast("array<string>"))
-    return rows.select(*keep, found.alias(RULE)).dropna(subset=[RULE])
+    return rows.select(*keep, found.alias(RULE)).filter(F.isnotnull(RULE))
 
 
 def repeated_keys(rows: DataFrame, key: Keys) -> DataFrame:
@@ -85,7 +85,7 @@ def collation_conflicts(rows: DataFrame, column: str, row_id: str) -> DataFrame:
 
 def orphans(children: DataFrame, parents: DataFrame, link: ForeignKey) -> DataFrame:
     """Return the child rows that point to no parent. A null points nowhere and passes."""
-    pointing = children.dropna(subset=[link.column])
+    pointing = children.filter(F.isnotnull(link.column))
     return missing(pointing, link.parent_keys(parents), link.column, unique=True)
 
 

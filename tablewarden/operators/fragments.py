@@ -36,8 +36,10 @@ class RowFragments:
 
     def label(self, otherwise: str | None = None) -> Column:
         """Return the name of the fragment that a row belongs to."""
-        value = F.col(self.column)
-        fits = {name: matches(value, like, self.ignore_case) for name, like in self.patterns.items()}
+        fits = {
+            name: matches(F.col(self.column), pattern, self.ignore_case)
+            for name, pattern in self.patterns.items()
+        }
         return first_match(fits, otherwise)
 
     def route(self, rows: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         walked = _relabel(_relabel(pointers, "label", pointers), "label", pointers)
         paired = _relabel(walked.withColumn("partner", F.col("label")), "partner", pointers)
         merges.append(stage(paired.selectExpr("node", "least(label, partner) AS label")))
-        edges = _simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
+        edges = _simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1], like=edges))
 
     labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS label")
     for merge in reversed(merges):
@@ -88,8 +88,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return stage(ordered.distinct())
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    paired = lookup(rows, labels.selectExpr(f"node AS {column}", "label AS _label"), column)
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    side = labels.selectExpr(f"node AS {column}", "label AS _label")
+    paired = lookup(rows, side, column, like=like)
     return paired.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
@@ -109,10 +112,7 @@ def losing_claimants(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK)
     for passes in itertools.count():
         if pending.isEmpty():
             break
-        heads = pending.groupBy("item").agg(F.min("claimant").alias("claimant"))
-        places = pending.selectExpr("claimant", "1 AS waits").union(heads.selectExpr("claimant", "-1"))
-        winners = places.groupBy("claimant").agg(F.sum("waits").alias("waits")).filter("waits = 0")
-        winners = winners.select("claimant")
+        winners = _first_in_every_line(pending)
         if passes >= PARALLEL_PASSES:
             winners = stage(winners.union(_earliest_winners(pending, claims_per_task)).distinct())
         taken = matching(pending, winners, "claimant", unique=True)
@@ -123,6 +123,17 @@ def losing_claimants(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK)
     return union_all(losers)
 
 
+def _first_in_every_line(pending: DataFrame) -> DataFrame:
+    """Return the claimants that head the line for as many items as they claim."""
+    heads = pending.groupBy("item").agg(F.min("claimant").alias("claimant"))
+    tally = union_all([
+        pending.selectExpr("claimant", "1 AS waits"),
+        heads.selectExpr("claimant", "-1 AS waits"),
+    ])
+    waiting = tally.groupBy("claimant").agg(F.sum("waits").alias("waits"))
+    return waiting.filter("waits = 0").select("claimant")
+
+
 def _earliest_winners(pending: DataFrame, most: int) -> DataFrame:
     """Return the winners among the earliest claimants, whose claims number ``most`` at most."""
 

@@ -37,7 +37,8 @@ def unique_view(source: DataFrame, view: TableSpec) -> DataFrame:
     """Return the rows of a stored view once its columns and unique keys are known to hold."""
     rows = bound_columns(source, view)
     for key in view.keys:
-        enforce(repeated_keys(rows, key), "duplicate", f"{view.name} is unique on {', '.join(key)}.")
+        complaint = f"{view.name} must be unique on {', '.join(key)}."
+        enforce(repeated_keys(rows, key), "duplicate", complaint)
     return rows
 
 

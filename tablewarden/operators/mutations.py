@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tablewarden.functions.conditions import choose, holds
 from tablewarden.operators.constraints import enforce, repeated_keys, table_violations
 from tablewarden.operators.defaults import fill_absent
-from tablewarden.operators.relational import Keys, as_list, latest, lookup, union_all, with_match
+from tablewarden.operators.relational import Keys, as_list, latest, lookup, with_match
 from tablewarden.operators.rules import check_guards
 from tablewarden.operators.spec import Guard, TableSpec
 
 CHANGE_TYPE = "change_type"
 
 _HIT = "_hit"
+_NO_ROW = "IF(false, struct(*), NULL)"
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class Write:
 def insert(table: DataFrame, batch: DataFrame, spec: TableSpec, as_of: date | None = None) -> Write:
     """Append a batch by column name, with defaults. One faulty row refuses all of it.
 
-    Only the batch is judged, so older rows that break a rule don't stand in its way.
+    Only the batch is checked, so older rows that break a rule don't stand in its way.
     """
     filled = fill_absent(batch, spec, as_of)
     enforce(table_violations(filled, spec), "constraint", f"Rows break the rules of {spec.name}.")
@@ -74,7 +75,7 @@ def insert(table: DataFrame, batch: DataFrame, spec: TableSpec, as_of: date | No
     for key in spec.keys:
         taken = new.select(*key).intersect(table.select(*key))
         enforce(taken, "duplicate", f"{spec.name} holds these values of {', '.join(key)} already.")
-    arrivals = new.selectExpr("IF(false, struct(*), NULL) AS before", "struct(*) AS after")
+    arrivals = new.selectExpr(f"{_NO_ROW} AS before", "struct(*) AS after")
     return Write(table.unionByName(new), arrivals)
 
 
@@ -132,7 +133,7 @@ def update_from(
 def delete(table: DataFrame, where: Column | None = None) -> Write:
     """Remove the rows where a condition holds, or all rows. An unknown condition keeps a row."""
     hit = F.lit(True) if where is None else where
-    gone = table.filter(hit).selectExpr("struct(*) AS before", "IF(false, struct(*), NULL) AS after")
+    gone = table.filter(hit).selectExpr("struct(*) AS before", f"{_NO_ROW} AS after")
     return Write(table.filter(~holds(hit)), gone)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.statements import SEQ
 from tablewarden.operators import screening
 from tablewarden.operators.relational import lookup, union_all
-from tablewarden.plans.ordered import Running, with_preceding
+from tablewarden.plans.ordered import BEFORE_ALL, Running, with_preceding
 from tablewarden.plans.staging import stage
 
 HELD = "held"
@@ -19,14 +19,14 @@ EXCEEDED = "quota_exceeded"
 # The most runs of one owner that a single task folds in one pass.
 RUNS_PER_PASS = 10_000
 
-# The place of an owner's stored state among its requests.
-_BEFORE_ALL = f"{-(2**63)}L"
-
 # Walks an owner's runs in order. Each run takes what its room leaves, and is noted if it does.
 _FOLD_RUNS = """
     aggregate(
         array_sort(collect_list(struct(asked, size, room))),
-        struct(max(total) AS total, array(struct(0L AS asked, 0L AS before, 0L AS taken)) AS grants),
+        struct(
+            max(total) AS total,
+            array(struct(0L AS asked, 0L AS before, 0L AS taken)) AS grants
+        ),
         (so_far, run) -> IF(
             run.room <= so_far.total,
             so_far,
@@ -52,7 +52,7 @@ def reject_over_quota(
     nothing; an unknown owner starts empty, with the default. Each request gets its owner's
     ``quota``, and ``held`` as it stands after the request.
     """
-    openings = usage.selectExpr(owner, f"{_BEFORE_ALL} AS `{order}`", HELD, LIMIT, "0 AS _kind")
+    openings = usage.selectExpr(owner, f"{BEFORE_ALL} AS `{order}`", HELD, LIMIT, "0 AS _kind")
     timeline = union_all([screening.screened(requests).withColumn("_kind", F.lit(1)), openings])
     own = screening.is_accepted().cast("long") * F.col("_kind")
     opening = {name: Running(F.max, F.col(name)) for name in (HELD, LIMIT)}
@@ -103,7 +103,7 @@ def admit_while_changing(
     """
     events = stage(
         union_all([
-            usage.selectExpr(owner, f"{_BEFORE_ALL} AS {SEQ}", "0 AS _kind", HELD, LIMIT),
+            usage.selectExpr(owner, f"{BEFORE_ALL} AS {SEQ}", "0 AS _kind", HELD, LIMIT),
             limit_changes.selectExpr(owner, SEQ, "1 AS _kind", LIMIT),
             releases.selectExpr(owner, SEQ, "2 AS _kind", f"-1L AS {HELD}"),
             requests.selectExpr(owner, SEQ, "3 AS _kind"),

@@ -72,10 +72,12 @@ def delete_parents(
     """Delete the parents whose key is in ``targets`` as one statement, or refuse all of it.
 
     Only keys of stored parents count, so children that were orphans before stay as they are.
+    The keys are staged to learn their size: if they are few, no child has to be shuffled.
     """
     action = Action(action)
     removal = delete_matching(parents, targets, link.parent_column)
-    marked = with_match(children, link.parent_keys(removal.deleted), link.column, _HIT, unique=True)
+    gone = stage(link.parent_keys(removal.deleted))
+    marked = with_match(children, gone, link.column, _HIT, unique=True)
     _check_release(action, link, removal.rows, marked.filter(_HIT).drop(_HIT))
     if action is Action.CASCADE:
         return Family(removal.rows, marked.filter(~F.col(_HIT)).drop(_HIT))
@@ -90,7 +92,7 @@ def run_deletes(
     """Run single-parent deletes in ``seq`` order, each under the action in its ``action`` column.
 
     The default parent is never deleted. No other parent gains children, so each delete can be
-    judged alone, and a parent goes with the first one that passes. Returns the next tables,
+    decided alone, and a parent goes with the first one that passes. Returns the next tables,
     and the screened deletes, which must come without repeats.
     """
     key, rule = link.parent_column, F.col(action)
@@ -101,17 +103,17 @@ def run_deletes(
         "default_parent": F.col(key) == F.lit(link.default),
         "unknown_action": ~holds(rule.isin([choice.value for choice in Action])),
     }
-    judged = screening.reject_for(lookup(deletes, known, key), "refused", first_match(faults))
+    decided = screening.reject_for(lookup(deletes, known, key), "refused", first_match(faults))
     for choice in Action:
         if obstacle := _obstacle(choice, link, parents):
             blocked = (rule == choice.value) & F.col("_has_children")
-            judged = screening.reject_where(judged, blocked, "refused", obstacle[0])
-    judged = stage(judged.drop("_has_children"))
+            decided = screening.reject_where(decided, blocked, "refused", obstacle[0])
+    decided = stage(decided.drop("_has_children"))
 
     first = F.min(F.struct(SEQ, rule.alias("action"))).alias(_HIT)
-    winners = screening.accepted(judged).groupBy(key).agg(first)
+    winners = screening.accepted(decided).groupBy(key).agg(first)
     too_late = F.col(SEQ) > F.col(_HIT)[SEQ]
-    verdicts = lookup(judged, winners, key).withColumns({
+    verdicts = lookup(decided, winners, key).withColumns({
         screening.STATUS: choose(too_late, "refused", F.col(screening.STATUS)),
         screening.REASON: choose(too_late, "already_deleted", F.col(screening.REASON)),
     })
@@ -131,18 +133,19 @@ def run_deletes(
 def screen_key_changes(changes: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Reject the entries of a key map, one per ``key``, that can't be part of one statement."""
     taken = parents.select(F.col(key).alias(NEW_KEY))
-    marked = with_match(changes, parents, key, "_known", unique=True)
-    wanted = repeated_keys(marked.filter("_known"), NEW_KEY)
-    marked = with_match(marked, taken, NEW_KEY, "_taken", unique=True)
-    marked = with_match(marked, wanted, NEW_KEY, "_shared", unique=True)
+    known = parents.select(key, F.lit(True).alias("_known"))
+    entries = stage(changes.join(known, key, "left"))
+    shared = repeated_keys(entries.filter("_known"), NEW_KEY)
+    marked = with_match(entries, taken, NEW_KEY, "_taken", unique=True)
+    marked = with_match(marked, shared, NEW_KEY, "_shared", unique=True, like=entries)
     faults = {
-        "unknown_target": ~F.col("_known"),
+        "unknown_target": F.isnull("_known"),
         "new_key_null": F.isnull(NEW_KEY),
         "new_key_taken": F.col("_taken"),
         "new_key_shared": F.col("_shared"),
     }
-    judged = screening.reject_for(marked, "dropped", first_match(faults))
-    return judged.drop("_known", "_taken", "_shared")
+    decided = screening.reject_for(marked, "dropped", first_match(faults))
+    return decided.drop("_known", "_taken", "_shared")
 
 
 def change_keys(table: DataFrame, key: str, key_map: DataFrame) -> DataFrame:
@@ -167,7 +170,7 @@ def follow_key_changes(
     action = Action(action)
     moves = key_map.select(F.col(link.parent_column).alias(link.column), F.col(NEW_KEY).alias(_HIT))
     marked = lookup(children, moves, link.column)
-    _check_release(action, link, next_parents, marked.dropna(subset=[_HIT]).drop(_HIT))
+    _check_release(action, link, next_parents, marked.filter(F.isnotnull(_HIT)).drop(_HIT))
     heirs = {Action.CASCADE: F.col(_HIT), Action.SET_DEFAULT: link.default}
     owner = choose(F.isnotnull(_HIT), heirs.get(action), F.col(link.column))
     return marked.withColumn(link.column, owner).drop(_HIT)
@@ -193,7 +196,7 @@ class _Test(NamedTuple):
 def _marked(rows: DataFrame, tests: Sequence[_Test]) -> DataFrame:
     marked = rows.withColumn(REMOVED, F.lit(False))
     for column, keys, fails in tests:
-        marked = with_match(marked, keys, column, "_found", unique=True)
+        marked = with_match(marked, keys, column, "_found", unique=True, like=rows)
         marked = marked.withColumn(REMOVED, F.expr(f"{REMOVED} OR ({fails})")).drop("_found")
     return marked
 

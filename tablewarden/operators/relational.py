@@ -31,28 +31,42 @@ def distinct_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     return rows.select(as_list(keys)).distinct()
 
 
-def lookup(rows: DataFrame, side: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Add the columns of ``side``, which has one row per key. A null key matches nothing."""
-    joined = join_many_to_one(rows, side, as_list(on), how)
-    return joined.select(list(dict.fromkeys(rows.columns + joined.columns)))
+def lookup(
+    rows: DataFrame, side: DataFrame, on: Keys, how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """Add the columns of ``side``, which has one row per key. A null key matches nothing.
+
+    Hot keys are salted as in ``join_many_to_one``, which also explains ``like``.
+    """
+    joined = join_many_to_one(rows, side, as_list(on), how, like)
+    added = side.columns if how in ("inner", "left") else []
+    return joined.selectExpr([f"`{name}`" for name in dict.fromkeys(rows.columns + added)])
 
 
-def matching(rows: DataFrame, other: DataFrame, on: Keys, unique: bool = False) -> DataFrame:
+def matching(rows: DataFrame, other: DataFrame, on: Keys, *, unique: bool = False) -> DataFrame:
     """Keep the rows whose key occurs in ``other``; say ``unique`` if it can't repeat there."""
     return lookup(rows, _key_set(other, on, unique), on, "left_semi")
 
 
-def missing(rows: DataFrame, other: DataFrame, on: Keys, unique: bool = False) -> DataFrame:
+def missing(rows: DataFrame, other: DataFrame, on: Keys, *, unique: bool = False) -> DataFrame:
     """Keep the rows whose key is null or doesn't occur in ``other``."""
     return lookup(rows, _key_set(other, on, unique), on, "left_anti")
 
 
 def with_match(
-    rows: DataFrame, other: DataFrame, on: Keys, flag: str, unique: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    on: Keys,
+    flag: str,
+    *,
+    unique: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Keep all rows, and add a ``flag`` that tells whether their key occurs in ``other``."""
-    marked = _key_set(other, on, unique).withColumn(flag, F.lit(True))
-    return lookup(rows, marked, on).withColumn(flag, F.isnotnull(flag))
+    marked = _key_set(other, on, unique).selectExpr("*", f"true AS `{flag}`")
+    joined = join_many_to_one(rows, marked, as_list(on), like=like)
+    own = [f"`{name}`" for name in rows.columns]
+    return joined.selectExpr(*own, f"`{flag}` IS NOT NULL AS `{flag}`")
 
 
 def _key_set(rows: DataFrame, keys: Keys, unique: bool) -> DataFrame:

@@ -87,7 +87,7 @@ def net_changes(
     ``columns`` are those that a creating statement supplies.
     """
     at = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    aimed = statements.dropna(subset=[key]).withColumn("_at", at)
+    aimed = statements.filter(F.isnotnull(key)).withColumn("_at", at)
     removes = F.lit(False) if effects.removes is None else effects.removes
 
     marks = {"_removed_at": F.when(removes, F.col("_at"))}
@@ -129,19 +129,16 @@ def with_presence(
     key: str,
     effects: Effects,
     within: Sequence[str] = (),
+    order: str = SEQ,
 ) -> DataFrame:
-    """Add ``present``: whether a statement finds its row when its turn comes.
+    """Add ``present``: whether a statement finds its row when its turn in ``order`` comes.
 
     Statements that differ in the ``within`` columns don't see each other. The feed must hold
     each statement once.
     """
     decides = F.isnotnull(key) & (effects.creates | effects.removes)
-    outcome = F.when(decides, F.struct(SEQ, effects.creates.alias("present")))
-    scanned = with_preceding(
-        with_match(statements, table, key, "_stored", unique=True),
-        [*within, key],
-        [SEQ],
-        _last=Running(F.max, outcome),
-    )
+    outcome = F.when(decides, F.struct(order, effects.creates.alias("present")))
+    scanned = with_preceding(statements, [*within, key], [order], _last=Running(F.max, outcome))
+    found = with_match(scanned, table, key, "_stored", unique=True, like=statements)
     present = F.coalesce("_last.present", "_stored")
-    return scanned.withColumn("present", present).drop("_last", "_stored")
+    return found.withColumn("present", present).drop("_last", "_stored")

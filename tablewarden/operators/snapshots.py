@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.conditions import first_match
-from tablewarden.functions.statements import SEQ, assigns, is_op
+from tablewarden.functions.conditions import first_match, holds
+from tablewarden.functions.statements import OP, SEQ, assigns, is_op
 from tablewarden.operators.mutations import CHANGE_TYPE
-from tablewarden.operators.relational import lookup, union_all
-from tablewarden.plans.ordered import Running, with_preceding
+from tablewarden.operators.relational import union_all
+from tablewarden.plans.ordered import BEFORE_ALL, Running, with_preceding
 from tablewarden.plans.staging import stage
 
 
@@ -32,7 +32,7 @@ def diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     }
     return (
         paired.withColumn(CHANGE_TYPE, first_match(kinds))
-        .dropna(subset=[CHANGE_TYPE])
+        .filter(F.isnotnull(CHANGE_TYPE))
         .withColumn("changed_columns", F.when(F.col(CHANGE_TYPE) == "changed", changed))
     )
 
@@ -44,26 +44,34 @@ def column_history(table: DataFrame, statements: DataFrame, key: str, column: st
     at the open ends. An update that assigns the current value starts no version, and so neither
     does a repeated delivery.
     """
-    deaths = statements.filter(is_op("delete")).groupBy(key).agg(F.min(SEQ).alias("_end"))
-    lives = table.select(key, F.col(column).alias("_stored")).join(deaths, key, "left")
-    updates = statements.filter(assigns(column)).select(key, SEQ, F.col(column).alias("_new"))
-    scanned = with_preceding(updates, [key], [SEQ], _last=Running(F.max, F.struct(SEQ, "_new")))
-    turns = stage(
-        lookup(scanned, lives, key, "inner")
-        .withColumn("_old", F.expr("IF(_last IS NULL, _stored, _last._new)"))
-        .filter(f"NOT (_old <=> _new) AND (_end IS NULL OR {SEQ} < _end)")
-        .select(key, SEQ, "_old", "_new")
+    value = f"`{column}` AS _new"
+    events = union_all([
+        table.selectExpr(f"`{key}`", f"{BEFORE_ALL} AS {SEQ}", value),
+        statements.filter(assigns(column) | is_op("delete")).selectExpr(f"`{key}`", SEQ, OP, value),
+    ])
+    scanned = with_preceding(
+        events,
+        [key],
+        [SEQ, OP],
+        _last=Running(F.max, F.struct(SEQ, OP, "_new")),
+        _stored=Running(F.max, F.isnull(OP)),
+        _deleted=Running(F.max, holds(is_op("delete"))),
     )
+    ends_a_version = f"_stored AND NOT _deleted AND ({OP} = 'delete' OR NOT (_new <=> _last._new))"
+    turns = stage(scanned.filter(ends_a_version).select(key, SEQ, OP, "_new", "_last"))
 
-    # Each turn closes the version before it. What follows the last turn is still open.
+    # Each turn closes the version before it. What follows the last one is open, unless deleted.
     closed = with_preceding(
         turns, [key], [SEQ], _turns=Running(F.sum, F.lit(1)), from_seq=Running(F.max, F.col(SEQ))
-    ).withColumnsRenamed({"_old": column, SEQ: "to_seq"})
+    ).withColumns({column: F.col("_last._new"), "to_seq": F.col(SEQ)})
     last_turns = turns.groupBy(key).agg(
-        F.count("*").alias("_turns"), F.max(SEQ).alias("from_seq"), F.max_by("_new", SEQ).alias("_new")
+        F.count("*").alias("_turns"), F.max(F.struct(SEQ, OP, "_new")).alias("_turn")
     )
-    final = lives.join(last_turns, key, "left").withColumns(
-        {column: F.expr("IF(_turns IS NULL, _stored, _new)"), "to_seq": F.col("_end")}
+    still_open = (
+        table.join(last_turns, key, "left")
+        .filter(f"_turn.{OP} IS DISTINCT FROM 'delete'")
+        .withColumn(column, F.expr(f"IF(_turn IS NULL, `{column}`, _turn._new)"))
+        .withColumns({"from_seq": F.col(f"_turn.{SEQ}"), "to_seq": F.lit(None)})
     )
     shown = [f"`{key}`", "coalesce(_turns, 0L) + 1 AS version", f"`{column}`", "from_seq", "to_seq"]
-    return closed.selectExpr(shown).unionByName(final.selectExpr(shown))
+    return union_all([closed.selectExpr(shown), still_open.selectExpr(shown)])

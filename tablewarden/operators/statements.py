@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators import screening
-from tablewarden.operators.constraints import repeated_keys, unique_rule
+from tablewarden.operators.constraints import unique_rule
 from tablewarden.operators.graphs import losing_claimants
 from tablewarden.operators.relational import lookup, missing, union_all, with_match
 from tablewarden.plans.staging import stage
@@ -27,16 +27,18 @@ def reject_whole_statements(
     if a row of it is rejected, or if a ``unique`` value repeats within it, is in ``stored``, or
     belongs to an earlier statement that was accepted. Rows without a fault of their own get
     the status ``refused``. Only rows under ``inserts`` bring new values; by default all do.
+    ``rows`` is read several times: stage it if it is costly.
     """
     inserts = F.lit(True) if inserts is None else inserts
-    new = rows.filter(inserts)
+    given, new = rows, rows.filter(inserts)
     for column in unique:
-        repeats = repeated_keys(new, [statement, column])
-        rows = with_match(rows, stored, column, "_stored", unique=True)
-        rows = with_match(rows, repeats, [statement, column], "_repeats", unique=True)
-        clashes = inserts & F.expr("_stored OR _repeats")
-        rows = screening.reject_where(rows, clashes, "duplicate", unique_rule(column))
-        rows = rows.drop("_stored", "_repeats")
+        pair = [statement, column]
+        uses = with_match(new.groupBy(pair).count(), stored, column, "taken", unique=True, like=new)
+        clashes = uses.filter("taken OR count > 1")
+        marked = with_match(rows, clashes, pair, "_clash", unique=True, like=given)
+        rows = screening.reject_where(
+            marked, inserts & F.col("_clash"), "duplicate", unique_rule(column)
+        ).drop("_clash")
     rows = stage(screening.screened(rows))
 
     faulty = screening.rejected(rows).select(statement).distinct()
@@ -48,5 +50,5 @@ def reject_whole_statements(
         faulty.withColumn("_refusal", F.lit("fault_in_statement")),
         losers.withColumn("_refusal", F.lit("taken_by_earlier_statement")),
     ])
-    judged = screening.reject_for(lookup(rows, refusals, statement), "refused", F.col("_refusal"))
-    return judged.drop("_refusal")
+    decided = screening.reject_for(lookup(rows, refusals, statement), "refused", F.col("_refusal"))
+    return decided.drop("_refusal")

@@ -47,10 +47,10 @@ def committed_statements(feed: DataFrame, ends: DataFrame | None = None) -> Data
     return writes.withColumnRenamed("end_seq", COMMIT_SEQ)
 
 
-def judge_transactions(
+def try_transactions(
     feed: DataFrame, table: DataFrame, key: str, guards: Sequence[Guard]
 ) -> DataFrame:
-    """Judge each transaction alone against the stored table.
+    """Try each transaction alone against the stored table.
 
     An update fails on a guard, and an insert on a key that is null or present, given the
     transaction's own earlier statements. Returns ``statement_count``, ``failed_seq`` and
@@ -86,7 +86,7 @@ def write_conflicts(feed: DataFrame, key: str) -> DataFrame:
     one that ends last: ``holder_txn_id``, ``held_until`` (null if it never ends) and
     ``holder_committed``. One row stands for all holders, so a busy row yields no pairs.
     """
-    writes = with_ends(feed.select(TXN, SEQ, OP, key)).dropna(subset=[key])
+    writes = with_ends(feed.select(TXN, SEQ, OP, key)).filter(F.isnotnull(key))
     holds = stage(writes.groupBy(key, TXN, "end_seq", "committed").agg(F.min(SEQ).alias(SEQ)))
     lasting = F.struct(F.isnull("end_seq").alias("open"), "end_seq", TXN, "committed")
     scanned = with_preceding(holds, [key], [SEQ], holder=Running(F.max, lasting))

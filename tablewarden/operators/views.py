@@ -61,8 +61,8 @@ class JoinedView:
         """Update the children that the view shows under a condition on any of its columns."""
         check_guards(self.guards, assignments)
         mutations.require_columns(children, assignments)
-        write = mutations.update(self._marked(parents, children), F.col(_SHOWN) & where, assignments)
-        return write.select(children.columns)
+        marked = self._marked(parents, children)
+        return mutations.update(marked, F.col(_SHOWN) & where, assignments).select(children.columns)
 
     def update_from(
         self,
@@ -73,8 +73,10 @@ class JoinedView:
         order: str | None = None,
     ) -> Write:
         """Update the children that the view shows from source rows that carry their key."""
-        marked, key = self._marked(parents, children), self.child.key
-        write = mutations.update_from(marked, source, key, columns, order, self.guards, F.col(_SHOWN))
+        marked = self._marked(parents, children)
+        write = mutations.update_from(
+            marked, source, self.child.key, columns, order, self.guards, where=F.col(_SHOWN)
+        )
         return write.select(children.columns)
 
     def delete(self, parents: DataFrame, children: DataFrame, where: Column | None = None) -> Write:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tablewarden.plans.skew import hot_key_pieces, hot_key_test, planning_sample
 from tablewarden.plans.staging import stage
 
+# The SQL value of ``order`` for rows that stand for a key's state before anything happened.
+BEFORE_ALL = f"{-(2**63)}L"
+
 # monotonically_increasing_id keeps the partition above this bit and the row's index below it.
 _INDEX_BITS = 33
 _BLOCK = "_block"
@@ -43,7 +46,7 @@ def number_rows(
         .withColumn(column, F.when(chosen, F.col(column)))
     )
     partition = f"CAST(shiftright(`{column}`, {_INDEX_BITS}) AS INT)"
-    sizes = dict(indexed.dropna(subset=[column]).groupBy(F.expr(partition)).count().collect())
+    sizes = dict(indexed.filter(F.isnotnull(column)).groupBy(F.expr(partition)).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     offsets = ", ".join(f"{offset}L" for offset in accumulate(in_order, initial=0))
     number = F.expr(f"get(array({offsets}), {partition}) + (`{column}` & {2**_INDEX_BITS - 1}L)")

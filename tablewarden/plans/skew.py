@@ -64,19 +64,26 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
 
 
 def join_many_to_one(
-    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``side`` that has one row per key.
 
     A side whose inputs fit the broadcast limit is broadcast. Otherwise hot keys are salted, and
     only their side rows are repeated. The salt hashes the input partition and the row's first
     id-like column. It spreads even exact copies, and a repeated task gives the same salts again.
+
+    Looking for hot keys reads ``rows`` once more. If they come out of other joins, pass the rows
+    that went into those as ``like``, to be read instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A many-to-one join keeps no unmatched side rows, so it can't be {how}.")
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), list(on), how)
-    is_hot = None if fits_broadcast(rows) else hot_key_test(rows, on)
+    is_hot = None if fits_broadcast(rows) else hot_key_test(rows if like is None else like, on)
     if is_hot is None:
         return rows.join(side, list(on), how)
 

@@ -89,7 +89,7 @@ def model_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def model_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored rows of all eight tables that break each null, length, range or check rule."""
+    """Count the rows of all eight tables that break each null, length, range or check rule."""
     found = union_all(
         constraints.rule_violations(read_input(spark, data_dir, name), spec, []).select(
             F.lit(name).alias("table_name"), constraints.RULE
@@ -100,7 +100,9 @@ def model_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def add_device_foreign_key(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def add_device_foreign_key(
+    spark: SparkSession, data_dir: str, *, strict: bool = False
+) -> DataFrame:
     """Try to add the foreign key from devices to accounts, and list the orphans that block it.
 
     The refusal is logged, or with ``strict`` raised. An empty result means that the key holds.
@@ -145,17 +147,16 @@ def cross_account_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     owners = devices.selectExpr("device_id", "account_id AS owner_id").dropna()
 
-    def with_owner(links: DataFrame, holder: str) -> DataFrame:
-        pairs = links.selectExpr(f"{holder} AS holder_id", "device_id").dropna()
-        return lookup(pairs, owners, "device_id", "inner").distinct()
-
+    marks = favourites.selectExpr("user_id AS holder_id", "device_id").dropna()
     members = memberships.selectExpr("user_id AS holder_id", "account_id AS owner_id").distinct()
+    marked = lookup(marks, owners, "device_id", "inner").distinct()
+
+    links = group_links.withColumnRenamed("group_id", "holder_id")
     homes = groups.selectExpr("group_id AS holder_id", "account_id AS home_id")
+    grouped = lookup(lookup(links, owners, "device_id", "inner"), homes, "holder_id", like=links)
     strays = {
-        "favourite": with_owner(favourites, "user_id").join(members, members.columns, "left_anti"),
-        "group_device": lookup(with_owner(group_links, "group_id"), homes, "holder_id").filter(
-            "home_id != owner_id"
-        ),
+        "favourite": marked.join(members, members.columns, "left_anti"),
+        "group_device": grouped.filter("home_id != owner_id").distinct(),
     }
     return union_all(
         rows.select(F.lit(name).alias("link_table"), "holder_id", "device_id", "owner_id")
@@ -171,15 +172,15 @@ def view_check_option(
     device_type: int = model.SPEAKER,
     powered_by: bool = False,
 ) -> DataFrame:
-    """Judge imported lines as inserts into the view of owned devices of one type and power.
+    """Test imported lines as inserts into the view of owned devices of one type and power.
 
     A row that the view would not show afterwards is ``filtered_out`` or ``missing_parent``.
     """
     accounts, lines = read_inputs(spark, data_dir, "account", "device_import")
     shown = (F.col("device_type") == device_type) & (F.col("powered_by") == powered_by)
-    judged = screening.reject_hidden(fill_omitted(lines, model.DEVICE), shown)
-    judged = screening.reject_orphans(judged, accounts, model.REQUIRED_OWNER)
-    return screening.conclude(judged, "accepted").select("line_id", "status")
+    decided = screening.reject_hidden(fill_omitted(lines, model.DEVICE), shown)
+    decided = screening.reject_orphans(decided, accounts, model.REQUIRED_OWNER)
+    return screening.conclude(decided, "accepted").select("line_id", "status")
 
 
 @job

@@ -43,7 +43,7 @@ def transaction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try each transaction alone against the stored devices, and name its first failure."""
     devices, feed = read_inputs(spark, data_dir, "device", "device_change")
     guards = DEVICE_GUARDS["device_table"]
-    return transactions.judge_transactions(feed, devices, "device_id", guards)
+    return transactions.try_transactions(feed, devices, "device_id", guards)
 
 
 @job

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.functions.statements import is_op
+from tablewarden.functions.statements import first_deletes, is_op
 from tablewarden.operators import mutations, screening
 from tablewarden.operators.relational import earliest, union_all
 from tablewarden.operators.replay import Effects, replay
@@ -39,8 +39,8 @@ def device_rules_lifecycle(
         added = model.number_default_names(DEVICE.conform(screening.accepted(lines)))
         removal = mutations.delete(devices.unionByName(added), F.col("device_type") == model.LIGHT)
 
-        guards, speakers = model.DEVICE_GUARDS["device_table"], F.col("device_type") == model.SPEAKER
-        devices = removal.rows
+        devices, guards = removal.rows, model.DEVICE_GUARDS["device_table"]
+        speakers = F.col("device_type") == model.SPEAKER
         for assignments in ({"device_name": "my device"}, {"powered_by": True}):
             with run.refusals.attempt(f"assign {', '.join(assignments)} of speakers"):
                 devices = mutations.update(devices, speakers, assignments, guards).rows
@@ -65,9 +65,8 @@ def device_delete_audit(
     """Delete the devices that the feed names, and add one line for each to the audit table."""
     run = Run(spark, data_dir, out_dir, "device_delete_audit", "device_change", prefix=prefix)
     if run.pending:
-        deletes = run.input("device_change").filter(is_op("delete"))
-        first = deletes.groupBy("device_id").agg(F.min("seq").alias("seq"))
-        marked = run.table("device").join(first, "device_id", "left")
+        deletes = first_deletes(run.input("device_change"), "device_id")
+        marked = run.table("device").join(deletes, "device_id", "left")
         removal = mutations.delete(marked, F.isnotnull("seq"))
         audit = run.store.write(AUDIT_TABLE, model.deletion_audit(removal.deleted, prefix))
         run.commit({"device": removal.rows.drop("seq"), AUDIT_TABLE: Append(audit)}, report=audit)
@@ -99,7 +98,9 @@ def device_change_images(
 
 
 @job
-def device_name_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def device_name_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store every name that each device has had, with the span of the feed in which it held."""
     run = Run(spark, data_dir, out_dir, "device_name_history")
     devices, feed = run.input("device"), run.input("device_change")

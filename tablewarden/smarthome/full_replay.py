@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import first_match, holds
-from tablewarden.functions.statements import assigns, is_op, once_each
+from tablewarden.functions.statements import assigns, first_deletes, is_op, once_each
 from tablewarden.operators import referential, screening, transactions
 from tablewarden.operators.defaults import fill_omitted
 from tablewarden.operators.keys import greatest_key
 from tablewarden.operators.relational import lookup, union_all, with_match
-from tablewarden.operators.replay import Effects, replay
+from tablewarden.operators.replay import Effects, replay, with_presence
 from tablewarden.operators.statements import reject_whole_statements
+from tablewarden.plans.ordered import number_rows
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome import model
 from tablewarden.smarthome.account_deletes import delete_one_by_one
@@ -47,30 +49,38 @@ def _aftermath(run: Run, removed: Mapping[str, DataFrame]) -> dict[str, TableWri
     return {AUDIT_TABLE: audit, **{name: write.rows for name, write in writes.items()}}
 
 
-def _write_accounts(run: Run, today: date) -> None:
-    accounts = run.table("account")
-    feed = once_each(run.input("account_change"))
+def _skip_absent(statements: DataFrame, table: DataFrame, key: str, order: str) -> DataFrame:
+    """Reject the updates and deletes that find no row, given the accepted statements before."""
+    passes = screening.is_accepted()
+    effects = Effects(creates=passes & is_op("insert"), removes=passes & is_op("delete"))
+    found = with_presence(statements, table, key, effects, order=order)
+    idle = ~F.col("present") & ~is_op("insert")
+    return stage(screening.reject_where(found, idle, "skipped", "unknown_target").drop("present"))
+
+
+def _write_accounts(run: Run) -> None:
+    accounts, feed = run.table("account"), once_each(run.input("account_change"))
     inserts = screening.reject_invalid(feed.filter(is_op("insert")), model.ROUTED_ACCOUNT)
     inserts = reject_whole_statements(inserts, "seq", ["account_id", "email"], accounts)
-
-    opened = screening.accepted(inserts).selectExpr("account_id", "seq AS since")
-    existing = union_all([opened, accounts.selectExpr("account_id", "true AS stored")])
     updates = screening.reject_guarded(feed.filter(is_op("update")), model.ACCOUNT_GUARDS)
-    updates = lookup(screening.reject_invalid(updates, LIMITS, assigns), existing, "account_id")
-    absent = ~holds(F.expr("stored OR seq > since"))
-    updates = screening.reject_where(updates, absent, "skipped", "unknown_target")
-    judged = stage(inserts.unionByName(updates.drop("since", "stored")))
+    updates = screening.reject_invalid(updates, LIMITS, assigns)
+    decided = _skip_absent(stage(inserts.unionByName(updates)), accounts, "account_id", "seq")
 
     effects = Effects.standard(LIMITS.names)
-    write = replay(accounts, screening.accepted(judged), "account_id", effects)
-    report = _outcomes(judged, "seq", "op", "account_id")
-    run.commit({"account": ACCOUNT.conform(write.rows)}, screened=judged, report=report)
+    write = replay(accounts, screening.accepted(decided), "account_id", effects)
+    report = _outcomes(decided, "seq", "op", "account_id")
+    run.commit({"account": ACCOUNT.conform(write.rows)}, screened=decided, report=report)
 
 
 def _screen_transactions(feed: DataFrame, accounts: DataFrame, devices: DataFrame) -> DataFrame:
     """Reject the writes that never committed, and the transactions in which any write fails."""
-    ends = transactions.transaction_ends(feed)
-    writes = once_each(lookup(feed.filter(is_op(*transactions.WRITES)), ends, "txn_id"))
+
+    def writes_column(name: str) -> Column:
+        return is_op("insert") | assigns(name)
+
+    writes = feed.filter(is_op(*transactions.WRITES))
+    ended = lookup(writes, transactions.transaction_ends(feed), "txn_id")
+    writes = with_match(ended, accounts, "account_id", "owned", unique=True, like=writes)
     unreleased = {
         "open": F.isnull("end_seq"),
         "after_end": F.expr("seq > end_seq"),
@@ -78,51 +88,40 @@ def _screen_transactions(feed: DataFrame, accounts: DataFrame, devices: DataFram
     }
     writes = screening.reject_for(writes, "not_committed", first_match(unreleased))
     writes = screening.reject_guarded(writes, _DEVICE_GUARDS)
-    writes = screening.reject_invalid(writes, DEVICE, lambda name: is_op("insert") | assigns(name))
-    writes = with_match(writes, accounts, "account_id", "owned", unique=True)
-    names_owner = (is_op("insert") | assigns("account_id")) & F.isnotnull("account_id")
-    writes = screening.reject_where(writes, names_owner & ~F.col("owned"), "missing_parent")
-    writes = stage(writes.drop("owned", "committed"))
+    writes = screening.reject_invalid(writes, DEVICE, writes_column)
+    strays = writes_column("account_id") & F.isnotnull("account_id") & ~F.col("owned")
+    writes = screening.reject_where(writes, strays, "missing_parent")
+    writes = stage(once_each(writes.drop("owned", "committed")))
 
     held_back = holds(F.col("status") == "not_committed")
-    unique = ["device_id", "chip_id"]
-    committed = writes.filter(~held_back)
-    judged = reject_whole_statements(committed, "end_seq", unique, devices, is_op("insert"))
-    return stage(judged.unionByName(writes.filter(held_back)))
+    committed = reject_whole_statements(
+        writes.filter(~held_back), "end_seq", ["device_id", "chip_id"], devices, is_op("insert")
+    )
+    return committed.unionByName(writes.filter(held_back))
 
 
-def _run_transactions(run: Run, today: date) -> None:
+def _run_transactions(run: Run) -> None:
     devices = run.table("device")
-    judged = _screen_transactions(run.input("device_change"), run.table("account"), devices)
-
-    # No id is inserted twice, so a device lives from its insert, if any, to its next delete.
-    timed = judged.withColumn("at", F.struct("end_seq", "seq"))
-    passed = screening.accepted(timed)
-    born = passed.filter(is_op("insert")).selectExpr("device_id", "at AS since")
-    existing = union_all([born, devices.selectExpr("device_id", "true AS stored")])
-    deletes = lookup(passed.filter(is_op("delete")), existing, "device_id")
-    died = deletes.filter("stored OR at > since").groupBy("device_id").agg(F.min("at").alias("until"))
-    lives = stage(existing.join(died, "device_id", "left"))
-    alive = F.expr("(stored OR at >= since) AND (until IS NULL OR at <= until)")
-    found = lookup(timed, lives, "device_id")
-    judged = stage(
-        screening.reject_where(found, ~holds(alive), "skipped", "unknown_target").select(judged.columns)
-    )
+    writes = _screen_transactions(run.input("device_change"), run.table("account"), devices)
+    in_turn, _ = number_rows(writes, "turn", ["end_seq", "seq"])
+    decided = _skip_absent(in_turn, devices, "device_id", "turn")
 
-    applied = screening.accepted(judged)
+    # No id is inserted twice, so deletes can go last and show each device as it last stood.
+    applied = screening.accepted(decided)
     added = model.number_default_names(applied.filter(is_op("insert")))
     edits = added.unionByName(applied.filter(is_op("update")))
-    edited = replay(devices, edits, "device_id", Effects.standard(WRITABLE), ("end_seq", "seq"))
-    removals = applied.filter(is_op("delete")).select("device_id", "seq")
-    last_stood = stage(DEVICE.conform(edited.rows).join(removals, "device_id", "left"))
+    edited = replay(devices, edits, "device_id", Effects.standard(WRITABLE), ["turn"]).rows
+    deletes = first_deletes(applied, "device_id")
+    last_stood = stage(DEVICE.conform(edited).join(deletes, "device_id", "left"))
+
     tables = _aftermath(run, {"device": last_stood.filter("seq IS NOT NULL")})
     tables["device"] = last_stood.filter("seq IS NULL").drop("seq")
     last_key = max(run.last_key(DEVICE), greatest_key(last_stood, "device_id") or 0)
-    report = _outcomes(judged, "seq", "op", "device_id")
-    run.commit(tables, {"device": last_key}, screened=judged, report=report)
+    report = _outcomes(decided, "seq", "op", "device_id")
+    run.commit(tables, {"device": last_key}, screened=decided, report=report)
 
 
-def _import_devices(run: Run, today: date) -> None:
+def _import_devices(run: Run) -> None:
     lines = fill_omitted(run.input("device_import"), DEVICE)
     lines = screening.reject_invalid(lines, DEVICE.without("device_id"))
     lines = screening.reject_orphans(lines, run.table("account"), model.DEVICE_OWNER)
@@ -144,7 +143,7 @@ def _admit_requests(run: Run, today: date) -> None:
     run.commit(tables, new.last_keys, screened=new.verdicts, report=report)
 
 
-def _delete_accounts(run: Run, today: date) -> None:
+def _delete_accounts(run: Run) -> None:
     family, verdicts = delete_one_by_one(run)
     verdicts = stage(verdicts)
     closed = screening.accepted(verdicts)
@@ -156,16 +155,6 @@ def _delete_accounts(run: Run, today: date) -> None:
     run.commit(tables, screened=verdicts, report=report)
 
 
-# Parents come before children, supplied keys before generated ones, and deletes last.
-_PHASES = (
-    ("account_writes", "account_change", _write_accounts),
-    ("transactions", "device_change", _run_transactions),
-    ("imports", "device_import", _import_devices),
-    ("requests", "device_request", _admit_requests),
-    ("account_deletes", "account_change", _delete_accounts),
-)
-
-
 @job
 def full_write_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = BUSINESS_DAY
@@ -189,11 +178,19 @@ def full_write_replay(
     A write is known by ``feed`` and ``position``, its seq or line id. Its ``status`` is
     ``applied``, or else comes with a ``reason``. ``target_id`` is the key it named or was given.
     """
+    # Parents come before children, supplied keys before generated ones, and deletes last.
+    phases = (
+        ("account_writes", "account_change", _write_accounts),
+        ("transactions", "device_change", _run_transactions),
+        ("imports", "device_import", _import_devices),
+        ("requests", "device_request", partial(_admit_requests, today=today)),
+        ("account_deletes", "account_change", _delete_accounts),
+    )
     reports = []
-    for phase, feed, apply in _PHASES:
+    for phase, feed, apply in phases:
         run = Run(spark, data_dir, out_dir, f"full_write_replay/{phase}", feed)
         out_dir = run.store.root
         if run.pending:
-            apply(run, today)
+            apply(run)
         reports.append(run.report().select(F.lit(feed).alias("feed"), "*"))
     return union_all(reports)

@@ -11,7 +11,7 @@ from tablewarden.functions.statements import is_op
 from tablewarden.operators import mutations, screening
 from tablewarden.operators.constraints import orphans
 from tablewarden.operators.keys import assign_keys
-from tablewarden.operators.relational import distinct_keys, missing
+from tablewarden.operators.relational import distinct_keys
 from tablewarden.operators.transactions import Tables, apply_batch
 from tablewarden.smarthome import model
 from tablewarden.smarthome.model import ACCOUNT, BUSINESS_DAY, DEVICE, DEVICE_GUARDS
@@ -44,7 +44,8 @@ def open_requested_accounts(
     """
     run = Run(spark, data_dir, out_dir, "open_requested_accounts")
     accounts = run.table("account")
-    unknown = missing(distinct_keys(run.input("device_request"), "email"), accounts, "email", True)
+    asking = distinct_keys(run.input("device_request"), "email")
+    unknown = asking.join(accounts, "email", "left_anti")
     emails = screening.accepted(screening.reject_invalid(unknown, ACCOUNT.only("email")))
     keyed, last_key = assign_keys(emails, "account_id", "email", run.last_key(ACCOUNT))
     write = mutations.insert(accounts, keyed, ACCOUNT, today)

@@ -35,6 +35,7 @@ FEED_SCHEMAS = {
     ),
 }
 
+FEED_ORDER = {**dict.fromkeys(FEED_SCHEMAS, "seq"), "device_import": "line_id"}
 SCHEMAS = {**{name: spec.schema for name, spec in TABLES.items()}, **FEED_SCHEMAS}
 
 

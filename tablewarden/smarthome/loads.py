@@ -112,12 +112,12 @@ def device_load_sequence(
         after = run.store.counter(DEVICE_SEQUENCE) or 0
         keyed, last_drawn = draw_keys(lines, "device_id", "line_id", F.col("drawn"), after)
         valid = screening.reject_invalid(keyed, PLAIN_DEVICE)
-        judged = stage(screening.reject_duplicates(valid, PLAIN_DEVICE.keys, "line_id"))
-        verdicts = screening.conclude(judged, "loaded")
+        decided = stage(screening.reject_duplicates(valid, PLAIN_DEVICE.keys, "line_id"))
+        verdicts = screening.conclude(decided, "loaded")
         run.commit(
-            {"sequence_device": PLAIN_DEVICE.conform(screening.accepted(judged))},
+            {"sequence_device": PLAIN_DEVICE.conform(screening.accepted(decided))},
             counters={DEVICE_SEQUENCE: last_drawn},
-            screened=judged,
+            screened=decided,
             report=verdicts.select("line_id", "drawn", "device_id", "chip_id", "status"),
         )
     return run.report()

@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 
 TYPE_MODEL = "device_type_model"
 QUALITY = TableSpec(
-    "model_quality", (Field("model", "string"), Field("measure", "string"), Field("value", "double"))
+    "model_quality",
+    (Field("model", "string"), Field("measure", "string"), Field("value", "double")),
 )
 
 # What an account's use of its limits says about its need for more.
@@ -72,7 +73,8 @@ def device_type_model(
         trained = TokenClassifier.train(run.input("device"), device_tokens(), "device_type", types)
         run.store.commit({TYPE_MODEL: trained.counts})
     lines = run.input("device_import")
-    guesses = TokenClassifier(run.table(TYPE_MODEL), types).predict(lines, "line_id", device_tokens())
+    classifier = TokenClassifier(run.table(TYPE_MODEL), types)
+    guesses = classifier.predict(lines, "line_id", device_tokens())
     suggestions = lines.join(guesses, "line_id").select(
         "line_id",
         F.col("device_type").alias("declared_type"),

@@ -9,12 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.functions.statements import assigns, is_op
+from tablewarden.functions.statements import assigns, first_deletes
 from tablewarden.operators import screening
 from tablewarden.operators.quota import HELD, LIMIT, admit_while_changing, quota_cutoffs
 from tablewarden.operators.relational import child_counts, lookup
 from tablewarden.operators.views import JoinedView, ViewInsert
-from tablewarden.plans.staging import stage
 from tablewarden.smarthome import model
 from tablewarden.smarthome.inputs import read_inputs
 from tablewarden.smarthome.model import ACCOUNT, BUSINESS_DAY, DEFAULT_LIMIT, DEVICE
@@ -85,8 +84,7 @@ def quota_admission_live(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "account", "device", "device_request", "account_change", "device_change"
     )
     emails = accounts.select("account_id", "email")
-    deletes = device_feed.filter(is_op("delete")).groupBy("device_id").agg(F.min("seq").alias("seq"))
-    releases = devices.join(deletes, "device_id").select("account_id", "seq")
+    deleted = devices.join(first_deletes(device_feed, "device_id"), "device_id")
     new_limits = (
         account_feed.filter(assigns("devices_limit") & ~assigns(*model.ACCOUNT_IDENTITY.columns))
         .select("account_id", "seq", F.col("devices_limit").alias(LIMIT))
@@ -95,7 +93,7 @@ def quota_admission_live(spark: SparkSession, data_dir: str) -> DataFrame:
     decided = admit_while_changing(
         requests.select("email", "seq").dropna().distinct(),
         device_usage(accounts, devices),
-        lookup(releases, emails, "account_id", "inner"),
+        lookup(deleted.select("account_id", "seq"), emails, "account_id", "inner"),
         lookup(new_limits, emails, "account_id", "inner"),
         "email",
         DEFAULT_LIMIT,

@@ -120,7 +120,8 @@ def quota_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An account is ``open``, ``full`` or ``over``, or ``blocked`` if it has no limit at all.
     """
-    accounts, devices, requests = read_inputs(spark, data_dir, "account", "device", "device_request")
+    accounts, devices = read_inputs(spark, data_dir, "account", "device")
+    requests = read_input(spark, data_dir, "device_request")
     usage = child_counts(accounts, devices, "account_id", "device_count")
     usage = with_totals(usage, requests, "email", pending_requests=F.count_distinct("seq"))
     room = F.col("devices_limit") - F.col("device_count")

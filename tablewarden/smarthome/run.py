@@ -93,7 +93,8 @@ class Run:
         counter = self.store.counter(key_counter(spec.name))
         keys = self.table(spec.name).select(spec.key)
         if counter is None and self.store.version > 1:
-            keys = keys.union(Store(self.spark, self.store.root, 1).read(spec.name).select(spec.key))
+            at_first = Store(self.spark, self.store.root, version=1).read(spec.name)
+            keys = keys.union(at_first.select(spec.key))
         known = [key for key in (counter, greatest_key(keys, spec.key)) if key is not None]
         return max(known, default=0)
 

@@ -69,8 +69,9 @@ def account_fragments_lifecycle(
         f"SELECT *, '{name}' AS {FRAGMENT} FROM {run.publish(table, databases[name], 'account')}"
         for name, table in FRAGMENT_TABLES.items()
     )
-    views = [catalog.define_view(spark, f"{name}.account_view", whole) for name in databases.values()]
-    return views[0].select(_SHOWN)
+    for database in databases.values():
+        view = catalog.define_view(spark, f"{database}.account_view", whole)
+    return view.select(_SHOWN)
 
 
 @job

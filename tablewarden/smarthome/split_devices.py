@@ -73,8 +73,10 @@ def device_halves_lifecycle(
         (key == 1, {"powered_by": False}),
     ):
         with run.refusals.attempt(f"assign {', '.join(assignments)} in the halves"):
-            run.store.commit(_by_table(DEVICE_HALVES.update(stored_halves(run), where, assignments)))
-    run.commit(_by_table(DEVICE_HALVES.delete(stored_halves(run), F.col("description") == "Broken")))
+            updated = DEVICE_HALVES.update(stored_halves(run), where, assignments)
+            run.store.commit(_by_table(updated))
+    broken = F.col("description") == "Broken"
+    run.commit(_by_table(DEVICE_HALVES.delete(stored_halves(run), broken)))
 
     namespace = run.create_database(namespace or run.namespace)
     info, parameters = (
@@ -85,10 +87,12 @@ def device_halves_lifecycle(
 
 
 @job
-def split_device_insert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def split_device_insert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append imported lines under their supplied keys to both halves, and read all devices.
 
-    Lines are judged as whole rows and both halves commit together, so a device lands in both
+    Lines are checked as whole rows and both halves commit together, so a device lands in both
     or in neither.
     """
     run = Run(spark, data_dir, out_dir, "split_device_insert", "device_import")

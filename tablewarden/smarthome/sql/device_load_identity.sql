@@ -13,7 +13,7 @@ checked AS (
     ) AS valid
     FROM filled
 ),
-judged AS (
+decided AS (
     SELECT *, CASE
         WHEN NOT valid THEN 'invalid'
         WHEN row_number() OVER (PARTITION BY valid, chip_id ORDER BY line_id) > 1 THEN 'duplicate'
@@ -25,4 +25,4 @@ SELECT
     CASE WHEN status = 'loaded'
         THEN row_number() OVER (PARTITION BY status ORDER BY line_id) END AS device_id,
     chip_id, device_name, device_type, powered_by
-FROM judged
+FROM decided

@@ -1,4 +1,4 @@
--- Lines are judged by owner, then values, then chip; the inserted ones get the next keys.
+-- Lines are checked by owner, then values, then chip; the inserted ones get the next keys.
 WITH filled AS (
     SELECT * REPLACE (
         CASE WHEN 'device_name' IN omitted THEN 'Device' ELSE device_name END AS device_name
@@ -15,7 +15,7 @@ checked AS (
         WHEN chip_id IN (SELECT chip_id FROM device) THEN 'duplicate' END AS fault
     FROM filled
 ),
-judged AS (
+decided AS (
     SELECT *, coalesce(fault, CASE
         WHEN line_id = min(line_id) OVER (PARTITION BY fault, chip_id) THEN 'inserted'
         ELSE 'duplicate' END) AS status
@@ -24,4 +24,4 @@ judged AS (
 SELECT line_id, account_id, chip_id, status, CASE WHEN status = 'inserted' THEN
     (SELECT coalesce(max(device_id), 0) FROM device)
     + row_number() OVER (PARTITION BY status ORDER BY line_id) END AS device_id
-FROM judged
+FROM decided

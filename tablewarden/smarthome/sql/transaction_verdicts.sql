@@ -8,7 +8,7 @@ statements AS (
     FROM device_change LEFT JOIN ends USING (txn_id)
     WHERE op IN ('insert', 'update', 'delete') AND coalesce(seq < end_seq, true)
 ),
-judged AS (
+decided AS (
     SELECT txn_id, seq, CASE op
         WHEN 'update' THEN list_has_any(assigned, ['chip_id', 'device_type', 'powered_by'])
         WHEN 'insert' THEN device_id IS NULL OR coalesce(
@@ -24,5 +24,5 @@ SELECT
         WHEN end_op = 'rollback' THEN 'rolled_back' ELSE 'open' END AS outcome
 FROM (SELECT DISTINCT txn_id FROM device_change)
 LEFT JOIN ends USING (txn_id)
-LEFT JOIN judged USING (txn_id)
+LEFT JOIN decided USING (txn_id)
 GROUP BY txn_id, end_op

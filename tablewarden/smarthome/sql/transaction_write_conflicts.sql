@@ -13,4 +13,5 @@ SELECT
     coalesce(h.end_op = 'commit', false) AS holder_committed
 FROM holds w JOIN holds h USING (device_id)
 WHERE h.seq < w.seq AND coalesce(h.end_seq > w.seq, true)
-QUALIFY 1 = row_number() OVER (PARTITION BY w.seq ORDER BY h.end_seq DESC NULLS FIRST, h.txn_id DESC)
+QUALIFY
+    row_number() OVER (PARTITION BY w.seq ORDER BY h.end_seq DESC NULLS FIRST, h.txn_id DESC) = 1

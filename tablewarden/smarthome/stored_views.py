@@ -17,7 +17,7 @@ from tablewarden.smarthome.inputs import read_input
 from tablewarden.smarthome.model import ACCOUNT, DEFAULT_NAME
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
-from tablewarden.sources.datasets import write_split
+from tablewarden.sources.datasets import Dataset, write_split
 from tablewarden.sources.feeds import unseen
 
 NAME_COPY = "device_by_name"
@@ -39,6 +39,13 @@ def refresh_limits(view: DataFrame, changes: DataFrame) -> Write:
     return replay(view, changes, "account_id", Effects.standard(LIMIT_VIEW.names))
 
 
+def _view_and_conflicts(run: Run, rows: DataFrame) -> dict[str, Dataset]:
+    flagged = with_conflicts(rows, "email", "status")
+    labelled = flagged.withColumn("status", choose(F.col("status"), "conflict", "stored"))
+    parts = write_split(labelled, run.store.folder("account_limits"), "status", [*_REFRESHED])
+    return {table: parts[status] for status, table in _REFRESHED.items()}
+
+
 @job
 def covering_name_lookup(
     spark: SparkSession,
@@ -82,17 +89,12 @@ def account_limit_view_refresh(
     """
     run = Run(spark, data_dir, out_dir, "account_limit_view_refresh", "account_change")
     if _REFRESHED["stored"] not in run.store:
-        first_version = unique_view(KEYED_LIMITS.conform(run.input("account")), KEYED_LIMITS)
-        run.store.commit({_REFRESHED["stored"]: first_version})
+        run.store.commit(_view_and_conflicts(run, KEYED_LIMITS.conform(run.input("account"))))
     if run.pending:
-        known = union_all(run.table(table) for table in _REFRESHED.values() if table in run.store)
-        changes = unseen(run.input("account_change"), run.store, run.job)
-        refreshed = stage(refresh_limits(known, changes.rows).rows)
-        flagged = with_conflicts(refreshed, "email", "status")
-        labelled = flagged.withColumn("status", choose(F.col("status"), "conflict", "stored"))
-        parts = write_split(labelled, run.store.folder("account_limits"), "status", [*_REFRESHED])
-        tables = {table: parts[status] for status, table in _REFRESHED.items()}
-        run.commit(tables, counters=changes.counters)
+        known = union_all(map(run.table, _REFRESHED.values()))
+        changes, counters = unseen(run.input("account_change"), run.store, run.job)
+        refreshed = stage(refresh_limits(known, changes).rows)
+        run.commit(_view_and_conflicts(run, refreshed), counters=counters)
     return union_all(
         run.table(table).withColumn("status", F.lit(status)) for status, table in _REFRESHED.items()
     )

@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import choose
 from tablewarden.functions.dates import utc_date
-from tablewarden.functions.statements import assigns, is_op, once_each
+from tablewarden.functions.statements import assigns, first_deletes, is_op, once_each
 from tablewarden.operators import materialized, screening, transactions
 from tablewarden.operators.fragments import FRAGMENT
 from tablewarden.operators.mutations import CHANGE_TYPE, Write
 from tablewarden.operators.quota import HELD, LIMIT, reject_over_quota
-from tablewarden.operators.relational import lookup, matching, missing, union_all
+from tablewarden.operators.relational import lookup, matching, missing
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.operators.rules import guard_verdict
 from tablewarden.operators.spec import ForeignKey
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome import model
-from tablewarden.smarthome.inputs import SCHEMAS
+from tablewarden.smarthome.inputs import FEED_ORDER, SCHEMAS
 from tablewarden.smarthome.loads import PLAIN_DEVICE, key_lines, screen_lines
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_FRAGMENTS, BUSINESS_DAY, DEVICE
 from tablewarden.smarthome.quotas import device_usage
@@ -40,7 +40,7 @@ from tablewarden.sources.datasets import write_split
 from tablewarden.sources.feeds import unseen
 from tablewarden.sources.store import Append, Patch
 from tablewarden.streaming.inbox import deliver
-from tablewarden.streaming.runner import BatchEffect, drain, read_inbox
+from tablewarden.streaming.runner import BatchEffect, drain, read_inbox, stream_folder
 
 BACKFILL_BATCHES = 3
 
@@ -52,32 +52,29 @@ def _follow(
     feed: str,
     inbox: str | None,
     handle: Callable[[DataFrame], BatchEffect],
+    output: str,
     prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
     output_mode: str = "append",
-) -> None:
-    """Stream a feed through ``prepare`` and hand each batch to ``handle``."""
+) -> DataFrame:
+    """Stream a feed through ``prepare``, commit what ``handle`` makes of it, and read a table."""
     spark, store = run.spark, run.store
     if inbox is None:
         rows = run.input(feed)
         name = f"{run.job}/backfill-{run.delivery(feed)}"
-        inboxes = deliver(rows, rows.columns[0], BACKFILL_BATCHES, f"{store.root}/streams/{name}")
+        inboxes = deliver(rows, FEED_ORDER[feed], BACKFILL_BATCHES, stream_folder(store, name))
     else:
         name, inboxes = f"{run.job}/inbox", [inbox]
     for folder in inboxes:
         drain(prepare(read_inbox(spark, folder, SCHEMAS[feed])), store, name, handle, output_mode)
-
-    started = f"started/{run.job}"
-    if store.counter(started) is None:
+    if output not in store:
         # A stream that has seen no file runs no batch, yet its tables should be there to read.
-        idle = store.counter(f"last_batch/{name}") is None
-        nothing = spark.createDataFrame([], SCHEMAS[feed])
-        effect = handle(prepare(nothing)) if idle else BatchEffect({})
-        store.commit(effect.tables, {**effect.counters, started: 1})
+        effect = handle(prepare(spark.createDataFrame([], SCHEMAS[feed])))
+        store.commit(effect.tables, effect.counters)
+    return store.read(output)
 
 
-def _start_table(run: Run, name: str, rows: Callable[[], DataFrame]) -> None:
-    if name not in run.store:
-        run.store.commit({name: rows()})
+def _senders(requests: DataFrame) -> DataFrame:
+    return requests.select("seq", "email")
 
 
 def _patch(write: Write, key: str) -> Patch:
@@ -104,7 +101,7 @@ def stream_request_routing(
         parts = write_split(routed, run.store.folder("requests"), FRAGMENT, [*tables])
         return BatchEffect({table: Append(parts[name]) for name, table in tables.items()})
 
-    _follow(run, "device_request", inbox, route, once_each)
+    _follow(run, "device_request", inbox, route, tables["rejects"], once_each)
     routed = ACCOUNT_FRAGMENTS.union({name: run.table(table) for name, table in tables.items()})
     return routed.select("seq", "email", "chip_id", FRAGMENT, screening.REASON)
 
@@ -129,8 +126,7 @@ def stream_daily_request_counts(
     def publish(counts: DataFrame) -> BatchEffect:
         return BatchEffect({"daily_requests": counts})
 
-    _follow(run, "device_request", inbox, publish, count, "complete")
-    return run.table("daily_requests")
+    return _follow(run, "device_request", inbox, publish, "daily_requests", count, "complete")
 
 
 @job
@@ -143,11 +139,12 @@ def stream_quota_admission(
     the stream first ran.
     """
     run = Run(spark, data_dir, out_dir, "stream_quota_admission")
-    _start_table(run, "quota_usage", lambda: device_usage(run.table("account"), run.table("device")))
+    if "quota_usage" not in run.store:
+        run.store.commit({"quota_usage": device_usage(run.table("account"), run.table("device"))})
 
     def admit(batch: DataFrame) -> BatchEffect:
         piece = unseen(batch, run.store, run.job)
-        requests = stage(piece.rows.select("seq", "email").distinct())
+        requests = stage(piece.rows.distinct())
         requests = screening.reject_where(requests, F.isnull("email"), "invalid", "email_null")
         usage = matching(run.table("quota_usage"), requests, "email")
         decided = reject_over_quota(requests, usage, "email", "seq", model.DEFAULT_LIMIT)
@@ -157,9 +154,9 @@ def stream_quota_admission(
         tables = {"quota_decisions": Append(written), "quota_usage": Patch("email", raised)}
         return BatchEffect(tables, piece.counters)
 
-    _follow(run, "device_request", inbox, admit, lambda stream: stream.select("seq", "email"))
+    decisions = _follow(run, "device_request", inbox, admit, "quota_decisions", _senders)
     count = F.when(F.isnotnull("email"), F.col(HELD)).alias("devices_after")
-    return run.table("quota_decisions").select("seq", "email", "status", count)
+    return decisions.select("seq", "email", "status", count)
 
 
 @job
@@ -172,15 +169,15 @@ def stream_limit_view_refresh(
     """
     run = Run(spark, data_dir, out_dir, "stream_limit_view_refresh")
     view = "live_account_limits"
-    _start_table(run, view, lambda: KEYED_LIMITS.conform(run.table("account")))
+    if view not in run.store:
+        run.store.commit({view: KEYED_LIMITS.conform(run.table("account"))})
 
     def refresh(batch: DataFrame) -> BatchEffect:
         changes, counters = unseen(batch, run.store, run.job)
         write = refresh_limits(matching(run.table(view), changes, "account_id"), changes)
         return BatchEffect({view: _patch(write, "account_id")}, counters)
 
-    _follow(run, "account_change", inbox, refresh)
-    return run.table(view)
+    return _follow(run, "account_change", inbox, refresh, view)
 
 
 @job
@@ -204,9 +201,8 @@ def stream_account_creation(
         counters = {key_counter("account"): last_key}
         return BatchEffect({"account": added, "created_accounts": added}, counters)
 
-    _follow(run, "device_request", inbox, create, lambda stream: stream.select("seq", "email"))
-    shown = ["email", "users_count_limit", "devices_limit", "create_date", "account_id"]
-    return run.table("created_accounts").select(shown)
+    opened = _follow(run, "device_request", inbox, create, "created_accounts", _senders)
+    return opened.select("email", "users_count_limit", "devices_limit", "create_date", "account_id")
 
 
 @job
@@ -229,8 +225,8 @@ def stream_device_load(
         }
         return BatchEffect(tables, {key_counter("device"): last_key})
 
-    _follow(run, "device_import", inbox, load)
-    return run.table("loaded_lines").select("line_id", *PLAIN_DEVICE.names)
+    loaded = _follow(run, "device_import", inbox, load, "loaded_lines")
+    return loaded.select("line_id", *PLAIN_DEVICE.names)
 
 
 @job
@@ -240,9 +236,9 @@ def stream_delete_cascade(
     """Remove accounts and their devices as deletes arrive, and return the audit of the devices."""
     run = Run(spark, data_dir, out_dir, "stream_delete_cascade")
 
-    def cascade(deletes: DataFrame) -> BatchEffect:
-        first = deletes.groupBy("account_id").agg(F.min("seq").alias("seq"))
-        closed = stage(run.table("account").select("account_id", "email").join(first, "account_id"))
+    def cascade(batch: DataFrame) -> BatchEffect:
+        accounts = run.table("account").select("account_id", "email")
+        closed = stage(accounts.join(first_deletes(batch, "account_id"), "account_id"))
         devices = run.table("device").select("device_id", "chip_id", "device_name", "account_id")
         audit = run.store.write("cascade_audit", lookup(devices, closed, "account_id", "inner"))
         return BatchEffect({
@@ -251,8 +247,7 @@ def stream_delete_cascade(
             "cascade_audit": Append(audit),
         })
 
-    _follow(run, "account_change", inbox, cascade, lambda stream: stream.filter(is_op("delete")))
-    return run.table("cascade_audit")
+    return _follow(run, "account_change", inbox, cascade, "cascade_audit")
 
 
 @job
@@ -286,8 +281,8 @@ def stream_type_count_view(
         tables = {"counted_devices": _patch(write, "device_id"), "type_counts": counts}
         return BatchEffect(tables, counters)
 
-    _follow(run, "device_change", inbox, refresh)
-    return run.table("type_counts").selectExpr("smallint(device_type) AS type", "count")
+    view = _follow(run, "device_change", inbox, refresh, "type_counts")
+    return view.selectExpr("smallint(device_type) AS type", "count")
 
 
 @job
@@ -300,7 +295,6 @@ def stream_committed_statements(
     may be of any size and age.
     """
     run = Run(spark, data_dir, out_dir, "stream_committed_statements")
-    columns = ["seq", "txn_id", "op", "device_id"]
 
     def release(batch: DataFrame) -> BatchEffect:
         arrived, counters = unseen(batch, run.store, run.job)
@@ -317,5 +311,5 @@ def stream_committed_statements(
         }
         return BatchEffect(tables, counters)
 
-    _follow(run, "device_change", inbox, release)
-    return run.table("committed_statements").select(*columns, transactions.COMMIT_SEQ)
+    released = _follow(run, "device_change", inbox, release, "committed_statements")
+    return released.select("seq", "txn_id", "op", "device_id", transactions.COMMIT_SEQ)

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.functions.statements import assigns, is_op, once_each
+from tablewarden.functions.statements import assigns, first_deletes, once_each
 from tablewarden.functions.text import matches
 from tablewarden.operators import mutations, screening
 from tablewarden.operators.keys import greatest_key
-from tablewarden.operators.relational import matching, union_all, with_match
+from tablewarden.operators.relational import union_all, with_match
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome import model
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_DEVICES, BUSINESS_DAY, DEVICE
@@ -58,7 +58,9 @@ def view_insert_normalize(
 
 
 @job
-def view_rename_devices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def view_rename_devices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rename devices through the view, and list all devices with whether they were ``renamed``.
 
     The view hides devices without an owner, and refuses updates of the owner or a parameter.
@@ -95,10 +97,11 @@ def view_delete_devices(
     accounts, devices = run.table("account"), run.table("device")
     run.commit({"device": ACCOUNT_DEVICES.delete(accounts, devices, F.expr(where)).rows})
 
+    # A device counts as deleted unless it is found again in the table as written.
     tallies = union_all([
-        devices.selectExpr("account_id", "1L AS devices_deleted", "0L AS devices_left"),
-        run.table("device").selectExpr("account_id", "-1L AS devices_deleted", "1L AS devices_left"),
-        accounts.selectExpr("account_id", "0L AS devices_deleted", "0L AS devices_left", "email"),
+        devices.selectExpr("account_id", "1 AS devices_deleted", "0 AS devices_left"),
+        run.table("device").selectExpr("account_id", "-1 AS devices_deleted", "1 AS devices_left"),
+        accounts.selectExpr("account_id", "0 AS devices_deleted", "0 AS devices_left", "email"),
     ])
     sums = [F.sum(name).alias(name) for name in ("devices_deleted", "devices_left")]
     per_owner = tallies.groupBy("account_id").agg(F.max("email").alias("email"), *sums)
@@ -122,7 +125,8 @@ def joined_view_lifecycle(
         requests = screen_requests(run.input("device_request"), devices)
         new = view.insert(accounts, requests, "seq", last_keys_clear_of(run, devices), today)
 
-        closing = matching(accounts, run.input("account_change").filter(is_op("delete")), "account_id")
+        deletes = first_deletes(run.input("account_change"), "account_id")
+        closing = accounts.join(deletes, "account_id")
         accounts = accounts.unionByName(new.parents)
         devices = devices.unionByName(model.number_default_names(new.children))
         devices = mutations.delete_matching(devices, closing, "account_id").rows

@@ -26,15 +26,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names(spark: SparkSession, folder: str) -> list[str]:
-    """List a folder in name order, without hidden entries. A missing folder is empty."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    found = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in found if not name.startswith((".", "_")))
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Identify one delivery of a file or folder by its place, size and time."""
     system, location = _locate(spark, path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -99,10 +100,8 @@ class Store:
         keep_unions_exact(spark)
         self.spark = spark
         self.root = files.qualified(spark, root)
-        if version is None:
-            saved = files.names(spark, f"{self.root}/versions")
-            version = int(saved[-1].removesuffix(".json")) if saved else 0
         self._state = _Version()
+        version = self._latest_version() if version is None else version
         if version:
             self._state = _Version.parse(files.read_text(spark, self._version_file(version)))
 
@@ -116,6 +115,13 @@ class Store:
         """The names of all tables, sorted."""
         return sorted(self._state.tables)
 
+    @property
+    def paths(self) -> set[str]:
+        """Where the rows of this version lie. A retention policy must spare these."""
+        tables = self._state.tables.values()
+        parts = [part for table in tables for part in (table.data, table.patch) if part]
+        return {path for part in parts for path in part.paths}
+
     def __contains__(self, name: str) -> bool:
         return name in self._state.tables
 
@@ -168,6 +174,17 @@ class Store:
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a binary search finds the last without listing them all."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+
     def _table(self, name: str) -> _Table:
         if name not in self:
             raise KeyError(f"{self.root} has no table {name}.")
@@ -207,8 +224,8 @@ class Store:
         patched = _Table(table.data, table.patch + changes if table.patch else changes, patch.key)
 
         pending = patched.patch.read(self.spark)
-        large = not fits_broadcast(pending) and input_bytes(pending) > PATCH_SHARE * input_bytes(base)
-        if large or len(patched.patch.paths) >= MOST_PATCHES:
+        large = input_bytes(pending) > PATCH_SHARE * input_bytes(base)
+        if (large and not fits_broadcast(pending)) or len(patched.patch.paths) >= MOST_PATCHES:
             return _Table(self.write(name, patched.read(self.spark)))
         return patched
 

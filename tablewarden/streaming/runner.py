@@ -27,6 +27,11 @@ def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
+def stream_folder(store: Store, name: str) -> str:
+    """Return the folder beside a store's tables in which a stream keeps its own files."""
+    return f"{store.root}/streams/{name}"
+
+
 def apply_once(
     store: Store, name: str, handle: Callable[[DataFrame], BatchEffect]
 ) -> Callable[[DataFrame, int], None]:
@@ -59,7 +64,7 @@ def drain(
     writer = (
         stream.writeStream.foreachBatch(apply_once(store, name, handle))
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/streams/{name}/checkpoint")
+        .option("checkpointLocation", f"{stream_folder(store, name)}/checkpoint")
         .trigger(availableNow=True)
     )
     with _state_on_disk(stream.sparkSession):

@@ -86,7 +86,8 @@ def run_statement(devices: dict, row: dict) -> bool:
 
 
 def device_append_statements(inputs: Inputs) -> list[tuple]:
-    accounts, chips = keyed(inputs["account"], "account_id"), set(keyed(inputs["device"], "chip_id"))
+    accounts = keyed(inputs["account"], "account_id")
+    chips = set(keyed(inputs["device"], "chip_id"))
     last = max(keyed(inputs["device"], "device_id"), default=0)
     report = []
     for batch_id, lines in import_batches(inputs):

@@ -20,7 +20,7 @@ def test_default_fills_an_omitted_column_but_no_written_null(spark):
     rows = frame(
         spark,
         "n int, omitted array<string>, device_name string, chip_id string",
-        [(1, ["device_name", "chip_id"], "left over", "A"), (2, [], None, "B"), (3, ["x"], "", "C")],
+        [(1, ["device_name", "chip_id"], "stale", "A"), (2, [], None, "B"), (3, ["x"], "", "C")],
     )
     spec = DEVICE.only("device_name", "chip_id")
     filled = fill_omitted(rows, spec).drop("omitted")
@@ -50,8 +50,8 @@ def test_every_broken_rule_is_listed_from_one_scan(spark):
 
 def test_limit_may_be_anything_that_fits_a_byte(spark):
     rows = frame(spark, "devices_limit int", [(-1,), (0,), (255,), (256,), (None,)])
-    judged = screening.reject_invalid(rows, ACCOUNT.only("devices_limit"))
-    assert values(screening.accepted(judged), "devices_limit") == [None, 0, 255]
+    decided = screening.reject_invalid(rows, ACCOUNT.only("devices_limit"))
+    assert values(screening.accepted(decided), "devices_limit") == [None, 0, 255]
 
 
 def test_checked_table_refuses_and_names_the_faults(spark):
@@ -81,9 +81,9 @@ def test_first_fault_of_a_row_stands_and_rejected_rows_claim_no_key(spark):
     )
     stored = frame(spark, "a string, b int", [(None, 2)])
     rows = screening.reject_where(rows.union(rows), F.col("n") == 1, "invalid", "too_early")
-    judged = screening.reject_duplicates(rows, [("a", "b")], "n", stored, redelivered=True)
+    decided = screening.reject_duplicates(rows, [("a", "b")], "n", stored, redelivered=True)
     duplicates = dict.fromkeys([3, 5, 6], "a_b_unique")
-    assert mapping(judged, "n", "reason") == {1: "too_early", 2: None, 4: None, **duplicates}
+    assert mapping(decided, "n", "reason") == {1: "too_early", 2: None, 4: None, **duplicates}
 
 
 def test_keys_follow_the_counter_in_steps(spark):
@@ -102,7 +102,8 @@ def test_sequence_leaves_supplied_keys_alone(spark):
 
 @pytest.mark.parametrize(("derived_from", "version"), [(None, 4), ("id", 3)])
 def test_uuids_are_well_formed_and_distinct(spark, derived_from, version):
-    first, second = (values(assign_uuids(spark.range(99), "key", derived_from), "key") for _ in "12")
+    first = values(assign_uuids(spark.range(99), "key", derived_from), "key")
+    second = values(assign_uuids(spark.range(99), "key", derived_from), "key")
     assert len(set(first)) == 99
     assert all(str(uuid.UUID(key)) == key and uuid.UUID(key).version == version for key in first)
     assert (first == second) == (derived_from is not None)

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablewarden.operators.learning import out_of_fold_scores
 from tablewarden.smarthome import estimates, predictions
@@ -21,7 +20,8 @@ def data_dir(request):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
-    inputs, rows = load_inputs(data_dir), estimates.approx_key_cardinality(spark, data_dir).collect()
+    inputs = load_inputs(data_dir)
+    rows = estimates.approx_key_cardinality(spark, data_dir).collect()
     assert len(rows) == 5
     for table, column, filled_count, estimate in rows:
         filled = [row[column] for row in inputs[table] if row[column] is not None]
@@ -71,7 +71,8 @@ def test_stored_summary_and_model_serve_a_batch_without_devices(spark, odd_dir,
 def test_every_line_gets_a_type_and_every_account_a_score(spark, data_dir):
     inputs = load_inputs(data_dir)
     lines = predictions.device_type_model(spark, data_dir).collect()
-    assert sorted(row.line_id for row in lines) == sorted(r["line_id"] for r in inputs["device_import"])
+    line_ids = sorted(row["line_id"] for row in inputs["device_import"])
+    assert sorted(row.line_id for row in lines) == line_ids
     assert all(row.suggested_type in (1, 2, 3) and 0 <= row.confidence <= 1 for row in lines)
     assert all(row.needs_type == (row.declared_type not in (1, 2, 3)) for row in lines)
 
@@ -83,7 +84,8 @@ def test_every_line_gets_a_type_and_every_account_a_score(spark, data_dir):
 
 
 def test_suggested_types_beat_the_commonest_type(spark, sample_dir, out_dir):
-    lines = predictions.device_type_model(spark, sample_dir, out_dir).filter("NOT needs_type").collect()
+    suggestions = predictions.device_type_model(spark, sample_dir, out_dir)
+    lines = suggestions.filter("NOT needs_type").collect()
     accuracy = sum(row.suggested_type == row.declared_type for row in lines) / len(lines)
     assert accuracy > max(Counter(row.declared_type for row in lines).values()) / len(lines) + 0.3
     assert values(Store(spark, out_dir).read("model_quality"), "value") == [pytest.approx(accuracy)]

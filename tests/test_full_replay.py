@@ -35,12 +35,9 @@ def test_restarted_replay_equals_taking_the_writes_one_by_one(spark, data_dir, o
         assert_same_rows(store.read(name).select(columns), wanted)
     assert values(store.read("device_audit"), "device_id") == sorted(expected.deleted_devices)
 
-    groups = [row for row in inputs["device_group"] if row["account_id"] in expected.deleted_accounts]
-    gone = {
-        "account_id": expected.deleted_accounts,
-        "device_id": expected.deleted_devices,
-        "group_id": {row["group_id"] for row in groups},
-    }
+    gone = {"account_id": expected.deleted_accounts, "device_id": expected.deleted_devices}
+    groups = [row for row in inputs["device_group"] if row["account_id"] in gone["account_id"]]
+    gone["group_id"] = {row["group_id"] for row in groups}
     for name in ("account_user", "favourite", "device_group", "group_device", "plus_upgrade"):
         kept = [row for row in inputs[name] if not any(row.get(key) in gone[key] for key in gone)]
         assert_same_rows(store.read(name), [row.values() for row in kept])

@@ -36,7 +36,7 @@ def test_folding_drops_case_and_trailing_spaces_only(spark):
 )
 def test_patterns(spark, ignore_case, expected):
     emails = ["a\n.ru", "a.RU", "a.ru ", "a.ru\n", None]
-    found = evaluate(spark, "string", emails, lambda value: text.matches(value, "%.ru", ignore_case))
+    found = evaluate(spark, "string", emails, lambda v: text.matches(v, "%.ru", ignore_case))
     assert found == expected
 
 
@@ -59,7 +59,7 @@ def test_list_tests(spark):
     found = evaluate(spark, "int", [1, 4, None], lambda value: conditions.in_list(value, [1, 2]))
     assert found == [True, False, None]
     lists = [["a"], [None, "b"], [], None, ["A"]]
-    found = evaluate(spark, "array<string>", lists, lambda value: conditions.lists_any(value, ["a"]))
+    found = evaluate(spark, "array<string>", lists, lambda v: conditions.lists_any(v, ["a"]))
     assert found == [True, False, False, False, False]
 
 
@@ -78,7 +78,7 @@ def test_routines_can_be_called_from_sql(spark):
     accounts = frame(spark, "account_id bigint, email string", [(1, "a"), (2, "A")])
     devices = frame(
         spark,
-        "chip_id string, device_name string, device_type int, powered_by boolean, account_id bigint",
+        "chip_id string, device_name string, device_type int, powered_by boolean, account_id int",
         [("X", "Device", 2, True, 1), ("Y", None, 2, True, 1), ("Z", "lamp", 2, None, 9)],
     )
     register_device_routines(devices)

@@ -109,7 +109,8 @@ def test_sequence_outlives_its_table(spark, tmp_path, out_dir):
         lines = [line(n, chip, omitted=["device_id"]) for n, chip in enumerate(chips)]
         folder = write_inputs(tmp_path / str(delivery), device_import=lines)
         JOBS["device_load_sequence"](spark, folder, out_dir)
-    assert mapping(Store(spark, out_dir).read("sequence_device"), "chip_id", "device_id") == {"B": 3}
+    loaded = Store(spark, out_dir).read("sequence_device")
+    assert mapping(loaded, "chip_id", "device_id") == {"B": 3}
 
 
 def test_deleted_key_is_never_issued_again(spark, tmp_path, out_dir):
@@ -136,7 +137,8 @@ def test_deleted_key_is_never_issued_again(spark, tmp_path, out_dir):
 def test_refused_batch_stores_no_row(spark, odd_dir, out_dir):
     report = JOBS["device_append_statements"](spark, odd_dir, out_dir).collect()
     store = Store(spark, out_dir)
-    issued = [key for row in report if row.accepted for key in range(row.first_key, row.last_key + 1)]
+    ranges = [range(row.first_key, row.last_key + 1) for row in report if row.accepted]
+    issued = [key for keys in ranges for key in keys]
     stored = [row["device_id"] for row in load_inputs(odd_dir)["device"]]
     assert values(store.read("device"), "device_id") == sorted(stored + issued)
     refused = {(row.batch_id,): row.line_count for row in report if not row.accepted}
@@ -206,25 +208,28 @@ def test_name_lookup_reads_only_the_ordered_copy(spark, odd_dir, empty_dir, out_
 
 def test_provisioning_resumes_and_replaces(spark, odd_dir, empty_dir, out_dir):
     def filled_tables(folder: str, **options) -> set:
-        counts = JOBS["provision_model_tables"](spark, folder, out_dir, namespace="fresh", **options)
+        counts = JOBS["provision_model_tables"](spark, folder, out_dir, namespace="new", **options)
         return set(values(counts.filter("row_count > 0"), "table_name"))
 
     assert filled_tables(empty_dir) == set()
-    spark.sql("DROP TABLE fresh.device")
+    spark.sql("DROP TABLE new.device")
     assert filled_tables(odd_dir) == {"device"}
     assert len(filled_tables(odd_dir, replace=True)) == 8
 
 
-def test_reload_leaves_nothing_of_an_earlier_load(spark, sample_dir, odd_dir, out_dir, no_broadcast):
+def test_reload_leaves_nothing_of_an_earlier_load(
+    spark, sample_dir, odd_dir, out_dir, no_broadcast
+):
     name = "reload_and_publish_views"
     JOBS[name](spark, sample_dir, out_dir, namespace="reloaded")
     devices = JOBS[name](spark, odd_dir, out_dir, namespace="reloaded")
     assert_matches_sql(devices, SQL[name], odd_dir)
-    owned = devices.dropna(subset=["email"]).select("chip_id", "email", "device_name", "device_type")
+    owned = devices.dropna(subset="email").select("chip_id", "email", "device_name", "device_type")
     assert_same_rows(spark.table("reloaded.account_devices"), owned)
     counts = devices.groupBy("device_type").agg({"device_name": "count"})
     assert_same_rows(spark.table("reloaded.device_count_by_type"), counts)
-    assert_matches_sql(spark.table("reloaded.account_limit_view"), SQL["account_limit_view"], odd_dir)
+    limits = spark.table("reloaded.account_limit_view")
+    assert_matches_sql(limits, SQL["account_limit_view"], odd_dir)
     stored = spark.table("reloaded.device_by_name").count()
     assert stored == devices.count() == Store(spark, out_dir).counter("last_key/device")
 
@@ -260,7 +265,8 @@ def test_both_refusals_of_a_view_are_reported(spark, odd_dir, out_dir, name):
 
 
 def test_count_report_is_sorted(spark, sample_dir):
-    counts = [row.devices_count for row in JOBS["accounts_by_device_count"](spark, sample_dir).collect()]
+    report = JOBS["accounts_by_device_count"](spark, sample_dir)
+    counts = [row.devices_count for row in report.collect()]
     assert counts == sorted(counts)
 
 

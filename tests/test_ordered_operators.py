@@ -38,7 +38,8 @@ def test_replay_equals_running_the_statements_in_turn(spark, statements):
 
     devices = {row[0]: dict(zip(shown, row)) for row in stored}
     for row in rows:
-        sequential.run_statement(devices, dict.fromkeys(DEVICE.names) | dict(zip(feed.columns, row)))
+        statement = dict.fromkeys(DEVICE.names) | dict(zip(feed.columns, row))
+        sequential.run_statement(devices, statement)
 
     table = frame(spark, DEVICE.only(*shown).schema, stored)
     write = replay(table, feed, "device_id", Effects.standard(shown[1:]))
@@ -49,7 +50,7 @@ def test_replay_equals_running_the_statements_in_turn(spark, statements):
 def test_quota_with_many_changes_is_exact_in_any_number_of_passes(spark, runs_per_pass):
     draw = random.Random(3)
     held, limit = {"busy": 40, "calm": 1, "new": 0}, {"busy": 41, "calm": None, "new": 5}
-    usage = frame(spark, "owner string, held bigint, quota int", [("busy", 40, 41), ("calm", 1, None)])
+    usage = [(owner, held[owner], limit[owner]) for owner in ("busy", "calm")]
     requests, releases, changes, expected = [], [], [], []
     for seq in range(500):
         owner, kind = draw.choices(list(held), [8, 1, 1])[0], draw.random()
@@ -67,7 +68,7 @@ def test_quota_with_many_changes_is_exact_in_any_number_of_passes(spark, runs_pe
 
     decided = admit_while_changing(
         frame(spark, "owner string, seq bigint", requests),
-        usage,
+        frame(spark, "owner string, held bigint, quota int", usage),
         frame(spark, "owner string, seq bigint", releases),
         frame(spark, "owner string, seq bigint, quota int", changes),
         "owner",
@@ -80,7 +81,8 @@ def test_quota_with_many_changes_is_exact_in_any_number_of_passes(spark, runs_pe
 def test_moves_are_followed_only_forward_in_time(spark):
     chain = [(100 + step, 1000 + step, 1001 + step) for step in range(300)]
     others = [(1, 1, 2), (2, 2, 2), (3, 2, 1), (4, 5, 6), (5, 4, 5)]
-    ends = graphs.follow_moves(frame(spark, "at bigint, source bigint, target bigint", chain + others))
+    moves = frame(spark, "at bigint, source bigint, target bigint", chain + others)
+    ends = graphs.follow_moves(moves)
     expected = [(1, 1, 3, 3), (2, 1, 2, 3), (5, 6, 1, 4), (4, 5, 1, 5)]
     expected += [(1000 + step, 1300, 300 - step, 399) for step in range(300)]
     assert_same_rows(ends.select("source", "target", "hops", "last_at"), expected)
@@ -88,7 +90,8 @@ def test_moves_are_followed_only_forward_in_time(spark):
 
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     draw = random.Random(5)
-    edges = [(node, node + 1) for node in range(2000)] + [(3000, leaf) for leaf in range(3001, 4000)]
+    edges = [(node, node + 1) for node in range(2000)]
+    edges += [(3000, leaf) for leaf in range(3001, 4000)]
     edges += [tuple(draw.sample(range(5000, 6000), 2)) for _ in range(500)]
     labelled = graphs.connected_components(frame(spark, "a bigint, b bigint", [*edges, (-1, -1)]))
     labels = mapping(labelled, "node", "label")

@@ -48,7 +48,8 @@ def test_salted_join_spreads_hot_keys(spark, skewed, no_broadcast, fixed_partiti
 
 
 def test_small_side_is_broadcast(spark, skewed):
-    assert "BroadcastHashJoin" in plan(join_many_to_one(skewed, spark.range(9).toDF("key"), ["key"]))
+    joined = join_many_to_one(skewed, spark.range(9).toDF("key"), ["key"])
+    assert "BroadcastHashJoin" in plan(joined)
 
 
 def test_outer_join_is_turned_down(skewed):
@@ -88,10 +89,10 @@ def test_staged_rows_lie_in_the_shared_folder_and_never_change(spark):
 
 
 def test_concurrent_actions_keep_the_order_and_the_pool_of_the_caller(spark):
-    context = spark.sparkContext
-    context.setLocalProperty("spark.scheduler.pool", "nightly")
+    context, pool = spark.sparkContext, "spark.scheduler.pool"
+    context.setLocalProperty(pool, "nightly")
     try:
-        seen = concurrently(spark, lambda n: (n, context.getLocalProperty("spark.scheduler.pool")), "ab")
+        seen = concurrently(spark, lambda item: (item, context.getLocalProperty(pool)), "ab")
     finally:
-        context.setLocalProperty("spark.scheduler.pool", None)
+        context.setLocalProperty(pool, None)
     assert seen == [("a", "nightly"), ("b", "nightly")]

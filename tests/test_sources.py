@@ -48,6 +48,15 @@ def test_commit_is_seen_by_the_next_reader_and_not_by_earlier_ones(spark, store,
     assert earlier.count() == Store(spark, store.root, version=1).read("items").count() == 2
 
 
+def test_latest_version_is_found_and_names_the_files_it_needs(spark, store, pairs):
+    replaced = store.paths
+    store.commit({"items": pairs((3, "c"))})
+    for version in range(3, 12):
+        store.commit({})
+        assert Store(spark, store.root).version == version
+    assert store.paths == set(store.dataset("items").paths) != replaced
+
+
 def test_append_keeps_the_stored_files(store, pairs):
     before = set(store.read("items").inputFiles())
     store.commit({"items": Append(pairs((3, "c")))})

@@ -56,10 +56,12 @@ def test_cascade_keeps_both_tables_current(spark, odd_dir, out_dir):
     store = Store(spark, out_dir)
     devices = store.read("device").select("device_id", "chip_id", "account_id")
     assert_matches_sql(devices, SQL["delete_accounts_cascade"], odd_dir)
-    remaining = "FROM account ANTI JOIN (FROM account_change WHERE op = 'delete') USING (account_id)"
-    assert_matches_sql(store.read("account"), remaining, odd_dir)
+    left = "FROM account ANTI JOIN (FROM account_change WHERE op = 'delete') USING (account_id)"
+    assert_matches_sql(store.read("account"), left, odd_dir)
 
 
-def test_patched_view_joins_correctly_through_shuffles(spark, odd_dir, no_broadcast, fixed_partitions):
+def test_patched_view_joins_correctly_through_shuffles(
+    spark, odd_dir, no_broadcast, fixed_partitions
+):
     name = "stream_limit_view_refresh"
     assert_matches_sql(JOBS[name](spark, odd_dir), SQL[name], odd_dir)

@@ -58,7 +58,8 @@ class TestStatements:
 
     @pytest.mark.parametrize("faulty", [(7, "ff", 1), (7, "FF", 1), (7, "AA", 1), (7, "G", 70000)])
     def test_one_faulty_row_refuses_the_insert(self, spark, devices, faulty):
-        batch = frame(spark, "device_id int, chip_id string, device_type int", [(6, "FF", 1), faulty])
+        rows = [(6, "FF", 1), faulty]
+        batch = frame(spark, "device_id int, chip_id string, device_type int", rows)
         with pytest.raises(StatementRefused):
             mutations.insert(devices, batch, DEVICE)
 
@@ -100,16 +101,18 @@ class TestStatements:
             change = F.col("device_id") > 3, {"account_id": owner}
             return lambda state: {"device": mutations.update(state["device"], *change).rows}
 
-        changed = transactions.apply_batch(tables, [hand_to(8), hand_to(3)], [DEVICE], [DEVICE_OWNER])
+        steps = [hand_to(8), hand_to(3)]
+        changed = transactions.apply_batch(tables, steps, [DEVICE], [DEVICE_OWNER])
         assert owners(changed.pop("device")) == {1: 1, 2: 2, 3: 2, 4: 3, 5: 3} and not changed
         with pytest.raises(StatementRefused, match="missing_parent"):
-            transactions.apply_batch(tables, [hand_to(3), hand_to(8)], links=[DEVICE_OWNER])
+            transactions.apply_batch(tables, steps[::-1], links=[DEVICE_OWNER])
 
     def test_refreshed_counts_equal_a_recount(self, devices):
         by = ("device_type", "device_name")
+        retyped = {"device_type": 2, "device_name": ""}
         for write in (
             mutations.delete(devices, F.col("device_id").isin(1, 2, 5)),
-            mutations.update(devices, F.col("device_id") > 2, {"device_type": 2, "device_name": ""}),
+            mutations.update(devices, F.col("device_id") > 2, retyped),
         ):
             counts = materialized.grouped_counts(devices, *by)
             refreshed = materialized.refresh_counts(counts, write, *by)
@@ -219,7 +222,8 @@ class TestFragments:
         states = {1: "info_only", 2: "whole", 3: "whole", 4: "whole", 5: "parameters_only"}
         assert mapping(layout.reconcile(halves), "device_id", "state") == states
 
-        updated = layout.update(halves, F.col("device_type") == 1, {"description": F.col("chip_id")})
+        speakers = F.col("device_type") == 1
+        updated = layout.update(halves, speakers, {"description": F.col("chip_id")})
         descriptions = mapping(updated.pop("info"), "device_id", "description")
         assert descriptions == {1: "", 2: None, 3: "CC", 4: ""} and not updated
         left = layout.delete(halves, F.lit(True))
