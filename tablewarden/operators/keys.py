@@ -46,6 +46,12 @@ def assign_keys(
     return Keyed(keyed, after + count * step)
 
 
+def renumber(rows: DataFrame, column: str, where: Column | None = None) -> Keyed:
+    """Issue keys from 1 in the order of the present ones, which are kept as ``old_<column>``."""
+    old = f"old_{column}"
+    return assign_keys(rows.withColumnRenamed(column, old), column, old, where=where)
+
+
 def draw_keys(
     rows: DataFrame, column: str, order: Keys, where: Column, after: int = 0, step: int = 1
 ) -> Keyed:

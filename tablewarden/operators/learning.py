@@ -14,18 +14,13 @@ from pyspark.sql import functions as F
 from tablewarden.operators.relational import lookup
 from tablewarden.plans.staging import concurrently
 
-# Every row holds this token once, so its counts are the sizes of the classes.
-_EVERY_ROW = ""
+# Every row must hold this token once, so that its counts are the sizes of the classes.
+EVERY_ROW = ""
 SCORE_LEVELS = 1_000
 RIDGE_PENALTY = 0.001
 MAX_ITERATIONS = 30
 
 
-def _tokens_of(rows: DataFrame, keep: str, tokens: Column) -> DataFrame:
-    listed = F.array_distinct(F.array_append(F.array_compact(tokens), _EVERY_ROW))
-    return rows.select(keep, F.explode(listed).alias("token"))
-
-
 @dataclass(frozen=True)
 class TokenClassifier:
     """Multinomial naive Bayes with add-one smoothing, whose model is a table of token counts.
@@ -37,25 +32,23 @@ class TokenClassifier:
     classes: Sequence[int]
 
     @classmethod
-    def train(
-        cls, rows: DataFrame, tokens: Column, label: str, classes: Sequence[int]
-    ) -> TokenClassifier:
-        """Count the array of non-empty ``tokens`` per class. Other labels are left out."""
-        seen = _tokens_of(rows.filter(F.col(label).isin(*classes)), label, tokens)
+    def train(cls, tokens: DataFrame, label: str, classes: Sequence[int]) -> TokenClassifier:
+        """Count rows of ``token`` and label per class. Other labels are left out."""
+        seen = tokens.filter(F.col(label).isin(*classes))
         counts = [F.count_if(F.col(label) == name).alias(f"in_{name}") for name in classes]
         return cls(seen.groupBy("token").agg(*counts), classes)
 
-    def predict(self, rows: DataFrame, row_id: str, tokens: Column) -> DataFrame:
+    def predict(self, tokens: DataFrame, row_id: str) -> DataFrame:
         """Return each row's likeliest class as ``predicted``, and its ``probability``."""
-        words = self.counts.filter(F.col("token") != _EVERY_ROW)
+        words = self.counts.filter(F.col("token") != EVERY_ROW)
         sums = [F.sum(f"in_{name}") for name in self.classes]
         vocabulary, *totals = words.agg(F.count("*"), *sums).first()
         scores = []
         for name, total in zip(self.classes, totals):
             scale = math.log(max((total or 0) + vocabulary, 1))
-            evidence = F.log1p(f"in_{name}") - (F.col("token") != _EVERY_ROW).cast("int") * scale
+            evidence = F.log1p(f"in_{name}") - (F.col("token") != EVERY_ROW).cast("int") * scale
             scores.append(F.coalesce(F.sum(evidence), F.lit(0.0)))
-        weighed = lookup(_tokens_of(rows, row_id, tokens), self.counts, "token")
+        weighed = lookup(tokens, self.counts, "token")
         scored = weighed.groupBy(row_id).agg(F.array(scores).alias("scores"))
         best = F.expr("int(array_position(scores, array_max(scores)))")
         odds = F.expr("aggregate(scores, 0D, (sum, score) -> sum + exp(score - array_max(scores)))")

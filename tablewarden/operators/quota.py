@@ -9,6 +9,7 @@ from tablewarden.functions.statements import SEQ
 from tablewarden.operators import screening
 from tablewarden.operators.relational import lookup, union_all
 from tablewarden.plans.ordered import BEFORE_ALL, Running, with_preceding
+from tablewarden.plans.skew import narrowed_to
 from tablewarden.plans.staging import stage
 
 HELD = "held"
@@ -52,6 +53,7 @@ def reject_over_quota(
     nothing; an unknown owner starts empty, with the default. Each request gets its owner's
     ``quota``, and ``held`` as it stands after the request.
     """
+    usage = narrowed_to(usage, requests, [owner])
     openings = usage.selectExpr(owner, f"{BEFORE_ALL} AS `{order}`", HELD, LIMIT, "0 AS _kind")
     timeline = union_all([screening.screened(requests).withColumn("_kind", F.lit(1)), openings])
     own = screening.is_accepted().cast("long") * F.col("_kind")

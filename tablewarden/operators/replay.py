@@ -18,6 +18,7 @@ from tablewarden.functions.statements import SEQ, assigns, is_op
 from tablewarden.operators.mutations import Write
 from tablewarden.operators.relational import lookup, union_all, with_match
 from tablewarden.plans.ordered import Running, with_preceding
+from tablewarden.plans.skew import narrowed_to
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class NetChanges:
         paired = stored.join(self.rows, self.key, "full" if creates else "left")
         before = f"IF(_stored, struct({', '.join(f'`{name}`' for name in table.columns)}), NULL)"
         after = f"IF({present}, struct({', '.join(values)}), NULL)"
-        named = self.rows.join(stored, self.key, "left")
+        named = self.rows.join(narrowed_to(stored, self.rows, [self.key]), self.key, "left")
         transitions = named.selectExpr(f"{before} AS before", f"{after} AS after")
         return Write(paired.filter(present).selectExpr(values), transitions)
 

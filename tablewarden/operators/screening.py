@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import choose, holds
 from tablewarden.operators.constraints import first_broken_rule, unique_rule
-from tablewarden.operators.relational import Keys, as_list, with_match
+from tablewarden.operators.relational import Keys, as_list, union_all, with_match
 from tablewarden.operators.rules import guard_verdict
 from tablewarden.operators.spec import ForeignKey, Guard, TableSpec
+from tablewarden.plans.skew import narrowed_to
 
 STATUS = "status"
 REASON = "reason"
@@ -106,11 +107,12 @@ def reject_duplicates(
     if redelivered:
         rows = rows.dropDuplicates([order])
     for key in map(as_list, keys):
-        first = claims.groupBy(key).agg(F.min(order).alias(order))
+        uses = claims.select(*key, order)
         if stored is not None:
-            same = [F.col(f"claim.`{name}`").eqNullSafe(F.col(f"stored.`{name}`")) for name in key]
-            first = first.alias("claim").join(stored.select(key).alias("stored"), same, "left_anti")
-        marked = rows.join(first.selectExpr(f"`{order}`", "true AS _first"), order, "left")
+            uses = union_all([uses, narrowed_to(stored.select(key), claims, key)])
+        unless_stored = F.expr(f"IF(every(`{order}` IS NOT NULL), min(`{order}`), NULL) AS _first")
+        first = uses.groupBy(key).agg(unless_stored).select("_first")
+        marked = rows.join(first, F.expr(f"`{order}` = _first"), "left")
         marked = reject_where(marked, F.isnull("_first"), "duplicate", unique_rule(key))
         rows = marked.drop("_first")
     return rows

@@ -33,7 +33,7 @@ def reject_whole_statements(
     given, new = rows, rows.filter(inserts)
     for column in unique:
         pair = [statement, column]
-        uses = with_match(new.groupBy(pair).count(), stored, column, "taken", unique=True, like=new)
+        uses = with_match(new.groupBy(pair).count(), stored, column, "taken", like=new)
         clashes = uses.filter("taken OR count > 1")
         marked = with_match(rows, clashes, pair, "_clash", unique=True, like=given)
         rows = screening.reject_where(

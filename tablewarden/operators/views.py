@@ -18,6 +18,7 @@ from tablewarden.operators.quota import EXCEEDED, FULL_AT
 from tablewarden.operators.relational import lookup
 from tablewarden.operators.rules import check_guards
 from tablewarden.operators.spec import Guard, TableSpec
+from tablewarden.plans.skew import narrowed_to
 
 _SHOWN = "_shown"
 
@@ -89,7 +90,7 @@ class JoinedView:
     ) -> Keyed:
         """Return one new parent per unknown label in ``rows``, keyed by first appearance."""
         first = rows.groupBy(self.label).agg(F.min(order).alias(order))
-        unknown = first.join(parents.select(self.label), self.label, "left_anti")
+        unknown = first.join(narrowed_to(parents, rows, [self.label]), self.label, "left_anti")
         keyed, last_key = assign_keys(unknown, self.parent.key, order, after)
         return Keyed(self.parent.conform(fill_absent(keyed, self.parent, as_of)), last_key)
 
@@ -121,8 +122,8 @@ class JoinedView:
             field.name: choose(opens, default_value(field, as_of), F.col(field.name))
             for field in gained.fields
         }
-        owners = senders.join(parents.select(label, *gained.names), label, "left")
-        owners = owners.withColumns({**defaults, "_new": opens})
+        known = narrowed_to(parents.select(label, *gained.names), rows, [label])
+        owners = senders.join(known, label, "left").withColumns({**defaults, "_new": opens})
         owners, last_parent = draw_keys(
             owners, parent.key, "_since", F.col("_new"), last_keys[parent.name]
         )

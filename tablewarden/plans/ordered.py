@@ -10,9 +10,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.plans.skew import hot_key_pieces, hot_key_test, planning_sample
+from tablewarden.plans.skew import pieces_per_key, planning_sample, shuffle_partitions
 from tablewarden.plans.staging import stage
 
+BLOCKS_PER_PARTITION = 4
+
 # The SQL value of ``order`` for rows that stand for a key's state before anything happened.
 BEFORE_ALL = f"{-(2**63)}L"
 
@@ -57,7 +59,9 @@ def with_blocks(rows: DataFrame, column: str, order: str, blocks: int) -> DataFr
     """Cut ``rows`` into at most ``blocks`` similar-sized ranges of the numeric ``order``."""
     shares = ", ".join(f"{index / blocks}D" for index in range(1, blocks + 1))
     quantiles = F.expr(f"percentile_approx(double(`{order}`), array({shares}), {10 * blocks})")
-    cuts = planning_sample(rows.select(order)).agg(quantiles).first()[0] or []
+    # Gathering the sample first leaves few sketches to merge, however many files there are.
+    sample = planning_sample(rows.select(order)).hint("rebalance", order)
+    cuts = sample.agg(quantiles).first()[0] or []
     splits = [-float("inf"), *(sorted(set(cuts[:-1])) or [0.0]), float("inf")]
     cutter = Bucketizer(splits=splits, inputCol=order, outputCol=column, handleInvalid="keep")
     return cutter.transform(rows).withColumn(column, F.col(column).cast("int"))
@@ -82,11 +86,12 @@ def with_preceding(
             {name: measure.combine(name).over(earlier) for name, measure in measures.items()}
         )
 
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    pieces = pieces_per_key(rows, keys)
+    if pieces is None:
         return running(values, keys, *order)
 
-    blocked = with_blocks(values, _BLOCK, order[0], hot_key_pieces(rows))
+    is_hot = f"{pieces} > 1"
+    blocked = with_blocks(values, _BLOCK, order[0], BLOCKS_PER_PARTITION * shuffle_partitions(rows))
     totals = (
         blocked.filter(is_hot)
         .groupBy(*keys, _BLOCK)

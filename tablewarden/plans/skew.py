@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot once it would fill this part of an average shuffle partition.
-HOT_SHARE_OF_PARTITION = 0.25
-# A hot key is cut into more pieces than there are partitions, since hashing deals them unevenly.
-PIECES_PER_PARTITION = 4
+# A key is hot once it would fill a quarter of an average shuffle partition.
+HOT_KEYS_PER_PARTITION = 4
+# Its pieces are smaller still, since hashing deals them to the partitions unevenly.
+PIECES_PER_PARTITION = 16
 SAMPLE_BYTES_PER_PARTITION = 128 * 1024
 
 _UNKNOWN_SIZE = 2**63 - 1
@@ -23,11 +24,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_pieces(rows: DataFrame) -> int:
-    """Return the number of pieces into which the rows of a hot key are cut."""
-    return PIECES_PER_PARTITION * shuffle_partitions(rows)
-
-
 def input_bytes(rows: DataFrame) -> float:
     """Return the stored size of all that ``rows`` reads, or infinity if Spark can't tell."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -48,19 +44,38 @@ def planning_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(budget / size, seed=0) if budget < size < math.inf else rows
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """Return a SQL condition that holds for the hot keys of ``rows``, or None if it has none.
+def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """Return SQL for the number of pieces to cut a row's key into, or None if no key is hot.
 
-    Null is a key like any other. At most four hashes per shuffle partition are collected.
+    That number is 1 for most keys, and for a hot one grows with its share of ``rows``. Null is a
+    key like any other. Only the hashes of hot keys are collected: four per partition at most.
     """
-    types = dict(rows.dtypes)
+    types, partitions = dict(rows.dtypes), shuffle_partitions(rows)
     key_hash = "xxhash64({})".format(", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys))
-    most = math.ceil(shuffle_partitions(rows) / HOT_SHARE_OF_PARTITION)
-    counts = planning_sample(rows.selectExpr(f"{key_hash} AS hash")).rollup("hash").count()
-    largest = dict(counts.orderBy(F.desc("count"), "hash").limit(most + 1).collect())
-    total = largest.pop(None, 0)
-    hot = [f"{value}L" for value, count in largest.items() if count * most > total]
-    return f"{key_hash} IN ({', '.join(hot)})" if hot else None
+    counts = planning_sample(rows.selectExpr(f"{key_hash} AS hash")).groupBy("hash").count()
+    total = counts.selectExpr("sum(count)").scalar()
+    shares = counts.select("hash", F.try_divide("count", total).alias("share"))
+    hot = shares.filter(f"share * {HOT_KEYS_PER_PARTITION * partitions} > 1")
+
+    by_size = defaultdict(list)
+    for value, share in hot.collect():
+        pieces = 2 ** math.ceil(math.log2(share * PIECES_PER_PARTITION * partitions))
+        by_size[pieces].append(f"{value}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(found)}) THEN {n}L" for n, found in by_size.items()]
+    return f"CASE {' '.join(cases)} ELSE 1L END" if cases else None
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Return at least the rows of ``table`` whose key, null included, occurs in ``batch``.
+
+    If only the batch fits the broadcast limit, its keys filter the table as it is scanned. So a
+    small batch never causes a shuffle of a large table.
+    """
+    if fits_broadcast(table) or not fits_broadcast(batch):
+        return table
+    wanted = batch.selectExpr([f"`{name}` AS `_wanted_{name}`" for name in on]).distinct()
+    same = F.expr(" AND ".join(f"`{name}` <=> `_wanted_{name}`" for name in on))
+    return table.join(F.broadcast(wanted), same, "left_semi")
 
 
 def join_many_to_one(
@@ -77,19 +92,19 @@ def join_many_to_one(
     id-like column. It spreads even exact copies, and a repeated task gives the same salts again.
 
     Looking for hot keys reads ``rows`` once more. If they come out of other joins, pass the rows
-    that went into those as ``like``, to be read instead.
+    that went into those as ``like``, to be read instead. They must hold every key of ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A many-to-one join keeps no unmatched side rows, so it can't be {how}.")
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), list(on), how)
-    is_hot = None if fits_broadcast(rows) else hot_key_test(rows if like is None else like, on)
-    if is_hot is None:
-        return rows.join(side, list(on), how)
+    like = rows if like is None else like
+    pieces = None if fits_broadcast(like) else pieces_per_key(like, on)
+    if pieces is None:
+        return rows.join(narrowed_to(side, like, on), list(on), how)
 
-    salts = f"IF({is_hot}, {hot_key_pieces(rows)}L, 1L)"
     ids = [f"`{name}`" for name, dtype in rows.dtypes if dtype == "bigint" and name not in on]
     spread = ", ".join(["spark_partition_id()", *ids[:1]])
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread}), {salts}) AS {_SALT}")
-    repeated = side.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS {_SALT}")
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread}), {pieces}) AS {_SALT}")
+    repeated = side.selectExpr("*", f"explode(sequence(0L, {pieces} - 1)) AS {_SALT}")
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)

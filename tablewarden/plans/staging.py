@@ -11,7 +11,9 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewarden.session import is_local
 from tablewarden.sources import files
+from tablewarden.sources.datasets import unmarked_writer
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewarden-"))
     return context.getCheckpointDir()
@@ -45,7 +47,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    unmarked_writer(rows).parquet(path)
     files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -19,6 +19,11 @@ SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def keep_unions_exact(spark: SparkSession) -> None:
     """Turn off the reuse of partitioning across unions, which is new in Spark 4.1.
 

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import holds, in_list
-from tablewarden.operators.learning import TokenClassifier, out_of_fold_scores, ranking_quality
-from tablewarden.operators.relational import child_counts, with_match, with_totals
+from tablewarden.operators.learning import (
+    EVERY_ROW,
+    TokenClassifier,
+    out_of_fold_scores,
+    ranking_quality,
+)
+from tablewarden.operators.relational import child_counts, union_all, with_match, with_totals
 from tablewarden.operators.spec import Field, TableSpec
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome.model import DEVICE_TYPES
@@ -40,17 +45,22 @@ UPGRADE_FEATURES = {
 }
 
 
-def device_tokens() -> Column:
-    """Describe a device by the words of its texts, the pieces of its chip and its power source.
+def device_tokens(devices: DataFrame, keep: str) -> DataFrame:
+    """Describe devices by the pieces of their chip, the words of their texts and their power.
 
     Makers put their codes at fixed places in a chip id, so each piece keeps its position.
     """
-    pieces = "regexp_extract_all(coalesce(chip_id, ''), '(?s).{1,3}', 0)"
-    groups = [f"transform({pieces}, (piece, place) -> concat('chip ', place, ' ', piece))"]
+    pieces = "posexplode(regexp_extract_all(chip_id, '(?s).{1,3}', 0)) AS (place, piece)"
+    sources = {pieces: "concat('chip ', place, ' ', piece)"}
     for text in ("device_name", "description"):
-        words = rf"regexp_extract_all(coalesce({text}, ''), r'\p{{L}}+', 0)"
-        groups.append(f"transform({words}, word -> concat('{text} ', word))")
-    return F.expr(f"concat({', '.join(groups)}, array(concat('battery ', powered_by)))")
+        words = rf"explode(regexp_extract_all({text}, r'\p{{L}}+', 0)) AS word"
+        sources[words] = f"concat('{text} ', word)"
+    sources[f"explode(array('{EVERY_ROW}', concat('battery ', powered_by))) AS fact"] = "fact"
+    tokens = union_all(
+        devices.selectExpr(keep, source).selectExpr(keep, f"{token} AS token")
+        for source, token in sources.items()
+    )
+    return tokens.filter("token IS NOT NULL")
 
 
 def _quality(run: Run, measure: str, value: float | None) -> dict[str, Append]:
@@ -70,11 +80,11 @@ def device_type_model(
     run = Run(spark, data_dir, out_dir, "device_type_model")
     types = list(DEVICE_TYPES)
     if retrain or TYPE_MODEL not in run.store:
-        trained = TokenClassifier.train(run.input("device"), device_tokens(), "device_type", types)
-        run.store.commit({TYPE_MODEL: trained.counts})
+        examples = device_tokens(run.input("device"), "device_type")
+        run.store.commit({TYPE_MODEL: TokenClassifier.train(examples, "device_type", types).counts})
     lines = run.input("device_import")
     classifier = TokenClassifier(run.table(TYPE_MODEL), types)
-    guesses = classifier.predict(lines, "line_id", device_tokens())
+    guesses = classifier.predict(device_tokens(lines, "line_id"), "line_id")
     suggestions = lines.join(guesses, "line_id").select(
         "line_id",
         F.col("device_type").alias("declared_type"),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators import screening
 from tablewarden.operators.constraints import checked, null_profile
-from tablewarden.operators.keys import assign_keys
+from tablewarden.operators.keys import renumber
 from tablewarden.operators.materialized import unique_view
 from tablewarden.operators.relational import lookup, union_all
-from tablewarden.plans.skew import fits_broadcast, hot_key_pieces, hot_key_test
+from tablewarden.plans.skew import fits_broadcast, pieces_per_key
 from tablewarden.plans.staging import concurrently
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_CREATOR, DEVICE, TABLES
 from tablewarden.smarthome.registry import job
@@ -40,10 +40,9 @@ OWNED_DEVICES_VIEW = """
 
 def _define_owned_devices(spark: SparkSession, name: str, accounts: str, devices: str) -> DataFrame:
     """Define the view of owned devices, salted for the owners that hold many of them by now."""
-    stored = spark.table(devices)
-    is_hot = None if fits_broadcast(spark.table(accounts)) else hot_key_test(stored, ["account_id"])
-    salts = f"IF({is_hot or 'false'}, {hot_key_pieces(stored)}L, 1L)"
-    query = OWNED_DEVICES_VIEW.format(accounts=accounts, devices=devices, salts=salts)
+    few_owners = fits_broadcast(spark.table(accounts))
+    salts = None if few_owners else pieces_per_key(spark.table(devices), ["account_id"])
+    query = OWNED_DEVICES_VIEW.format(accounts=accounts, devices=devices, salts=salts or "1L")
     return catalog.define_view(spark, name, query)
 
 
@@ -105,11 +104,9 @@ def account_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     run = Run(spark, data_dir, out_dir, "account_migration")
     if run.pending:
-        accounts = run.table("account").withColumnRenamed("account_id", "old_account_id")
-        accounts = screening.reject_orphans(accounts, run.table("app_user"), ACCOUNT_CREATOR)
-        keyed, last_key = assign_keys(
-            accounts, "account_id", "old_account_id", where=screening.is_accepted()
-        )
+        users = run.table("app_user")
+        accounts = screening.reject_orphans(run.table("account"), users, ACCOUNT_CREATOR)
+        keyed, last_key = renumber(accounts, "account_id", screening.is_accepted())
         migrated = screening.accepted(keyed)
         tables = {
             "account": checked(migrated, STRICT_ACCOUNT),
@@ -164,18 +161,13 @@ def reload_and_publish_views(
     their counters, the lookup copy and the stored view change in one commit.
     """
     run = Run(spark, data_dir, out_dir, "reload_and_publish_views")
-    old_accounts = run.input("account").withColumnRenamed("account_id", "old_account_id")
-    accounts, last_account = assign_keys(old_accounts, "account_id", "old_account_id")
+    accounts, last_account = renumber(run.input("account"), "account_id")
 
-    old_devices = run.input("device").withColumnsRenamed(
-        {"device_id": "old_device_id", "account_id": "old_account_id"}
-    )
-    devices = lookup(old_devices, accounts.select("old_account_id", "account_id"), "old_account_id")
+    devices = run.input("device").withColumnRenamed("account_id", "old_account_id")
+    devices = lookup(devices, accounts.select("old_account_id", "account_id"), "old_account_id")
     unknown_owner = F.isnotnull("old_account_id") & F.isnull("account_id")
     devices = screening.reject_where(devices, unknown_owner, "missing_parent")
-    devices, last_device = assign_keys(
-        devices, "device_id", "old_device_id", where=screening.is_accepted()
-    )
+    devices, last_device = renumber(devices, "device_id", screening.is_accepted())
     loaded = DEVICE.conform(screening.accepted(devices))
     tables = {
         "account": ACCOUNT.conform(accounts),

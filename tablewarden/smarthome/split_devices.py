@@ -19,7 +19,7 @@ from tablewarden.smarthome.model import DEVICE, DEVICE_HALVES
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
 from tablewarden.sources import catalog
-from tablewarden.sources.datasets import Dataset
+from tablewarden.sources.datasets import Dataset, bucket_count
 from tablewarden.sources.store import Append
 
 WHOLE_ROW = DEVICE.only(*DEVICE_HALVES.columns)
@@ -28,10 +28,11 @@ HALF_TABLES = {name: f"{name}/device" for name in DEVICE_HALVES.groups}
 
 def _split_devices(run: Run) -> None:
     """Replace both halves by the devices of the input."""
-    halves = DEVICE_HALVES.split(run.input("device"))
+    devices = run.input("device")
+    halves, buckets = DEVICE_HALVES.split(devices), bucket_count(devices)
 
     def write(name: str) -> Dataset:
-        return run.store.write(HALF_TABLES[name], halves[name], bucket_by=DEVICE_HALVES.key)
+        return run.store.write(HALF_TABLES[name], halves[name], DEVICE_HALVES.key, buckets)
 
     run.store.commit(dict(zip(HALF_TABLES.values(), concurrently(run.spark, write, HALF_TABLES))))
 

@@ -23,7 +23,7 @@ from tablewarden.operators import materialized, screening, transactions
 from tablewarden.operators.fragments import FRAGMENT
 from tablewarden.operators.mutations import CHANGE_TYPE, Write
 from tablewarden.operators.quota import HELD, LIMIT, reject_over_quota
-from tablewarden.operators.relational import lookup, matching, missing
+from tablewarden.operators.relational import distinct_keys, lookup, missing
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.operators.rules import guard_verdict
 from tablewarden.operators.spec import ForeignKey
@@ -95,7 +95,8 @@ def stream_request_routing(
 
     def route(batch: DataFrame) -> BatchEffect:
         routed = ACCOUNT_FRAGMENTS.route(stage(batch))
-        routed = screening.reject_orphans(routed, run.table("account"), REQUEST_SENDER)
+        emails = distinct_keys(run.table("account"), "email")
+        routed = screening.reject_orphans(routed, emails, REQUEST_SENDER)
         target = choose(screening.is_accepted(), F.col(FRAGMENT), "rejects")
         routed = routed.withColumn(FRAGMENT, target).drop(screening.STATUS)
         parts = write_split(routed, run.store.folder("requests"), FRAGMENT, [*tables])
@@ -146,7 +147,7 @@ def stream_quota_admission(
         piece = unseen(batch, run.store, run.job)
         requests = stage(piece.rows.distinct())
         requests = screening.reject_where(requests, F.isnull("email"), "invalid", "email_null")
-        usage = matching(run.table("quota_usage"), requests, "email")
+        usage = run.table("quota_usage")
         decided = reject_over_quota(requests, usage, "email", "seq", model.DEFAULT_LIMIT)
         written = run.store.write("quota_decisions", screening.conclude(decided, "admitted"))
         admitted = screening.accepted(written.read(spark)).groupBy("email")
@@ -174,7 +175,7 @@ def stream_limit_view_refresh(
 
     def refresh(batch: DataFrame) -> BatchEffect:
         changes, counters = unseen(batch, run.store, run.job)
-        write = refresh_limits(matching(run.table(view), changes, "account_id"), changes)
+        write = refresh_limits(run.table(view), changes)
         return BatchEffect({view: _patch(write, "account_id")}, counters)
 
     return _follow(run, "account_change", inbox, refresh, view)
@@ -274,8 +275,7 @@ def stream_type_count_view(
             creates=is_op("insert") & F.col("device_type").isin(*model.DEVICE_TYPES),
             removes=is_op("delete"),
         )
-        touched = matching(run.table("counted_devices"), statements, "device_id")
-        write = replay(touched, statements, "device_id", effects)
+        write = replay(run.table("counted_devices"), statements, "device_id", effects)
         write = Write(write.rows, stage(write.transitions))
         counts = materialized.refresh_counts(run.table("type_counts"), write, *counted)
         tables = {"counted_devices": _patch(write, "device_id"), "type_counts": counts}

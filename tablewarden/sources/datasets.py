@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tablewarden.plans.skew import input_bytes
 from tablewarden.sources import files
 
+BUCKET_BYTES = 256 * 1024**2
+
 
 def schema_text(rows: DataFrame) -> str:
     """Return the column names and types of ``rows`` as DDL."""
@@ -22,6 +26,19 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """Return how many buckets keep all cores busy and each file of ``rows`` a modest size."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    by_size = math.ceil(size / BUCKET_BYTES) if math.isfinite(size) else 0
+    allowed = int(rows.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(cores, by_size), allowed)
+
+
+def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """Return a writer that adds no success file. Nobody learns of a folder until it is whole."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The rows of some Parquet folders with one schema, possibly bucketed on a column."""
@@ -71,10 +88,10 @@ def write_dataset(
     """Write ``rows`` to a new subfolder of ``folder``, with one file per bucket if asked."""
     path = _new_path(folder)
     if bucket_by is None:
-        rows.write.parquet(path)
+        unmarked_writer(rows).parquet(path)
         return Dataset([path], schema_text(rows))
     name = _passing_name()
-    writer = rows.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by)
+    writer = unmarked_writer(rows.repartition(buckets, bucket_by)).bucketBy(buckets, bucket_by)
     writer.sortBy(bucket_by).saveAsTable(name, format="parquet", path=path)
     rows.sparkSession.sql(f"DROP TABLE {name}")
     return Dataset([path], schema_text(rows), bucket_by, buckets)
@@ -85,7 +102,7 @@ def write_split(
 ) -> dict[str, Dataset]:
     """Write one dataset per label of ``column`` in a single pass, empty ones included."""
     path = _new_path(folder)
-    rows.write.partitionBy(column).parquet(path)
+    unmarked_writer(rows).partitionBy(column).parquet(path)
     schema = schema_text(rows.drop(column))
     parts = {label: f"{path}/{column}={label}" for label in labels}
     for part in parts.values():

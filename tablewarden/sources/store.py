@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.errors import ConcurrentCommit
 from tablewarden.functions.conditions import holds
-from tablewarden.plans.skew import fits_broadcast, input_bytes, shuffle_partitions
+from tablewarden.plans.skew import fits_broadcast, input_bytes
 from tablewarden.plans.staging import concurrently
 from tablewarden.session import keep_unions_exact
 from tablewarden.sources import files
@@ -144,9 +144,10 @@ class Store:
         """Return the folder for a table's files."""
         return f"{self.root}/tables/{name}"
 
-    def write(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> Dataset:
+    def write(
+        self, name: str, rows: DataFrame, bucket_by: str | None = None, buckets: int = 0
+    ) -> Dataset:
         """Write files for a table without publishing them. A bucketed table stays bucketed."""
-        buckets = shuffle_partitions(rows)
         if name in self and (stored := self._table(name).data).bucket_by:
             bucket_by, buckets = stored.bucket_by, stored.buckets
         return write_dataset(rows, self.folder(name), bucket_by, buckets)

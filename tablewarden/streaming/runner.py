@@ -8,10 +8,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewarden.session import is_local
 from tablewarden.sources.store import Store, TableWrite
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires would outgrow the heap, where Spark keeps it by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -67,7 +73,7 @@ def drain(
         .option("checkpointLocation", f"{stream_folder(store, name)}/checkpoint")
         .trigger(availableNow=True)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -76,16 +82,17 @@ def drain(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with state in RocksDB, unless the session has chosen a store itself.
-
-    State that never expires would outgrow the heap, where Spark keeps it by default.
-    """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend a stream that is starting those state settings which the session leaves open."""
+    wanted = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Spark never merges state partitions, and each is a database of its own.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    lent = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in lent:
+            spark.conf.unset(name)

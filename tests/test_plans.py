@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewarden.plans.ordered import Running, number_rows, with_preceding
-from tablewarden.plans.skew import hot_key_test, join_many_to_one
+from tablewarden.plans.skew import join_many_to_one, narrowed_to, pieces_per_key
 from tablewarden.plans.staging import concurrently, shared_folder, stage
 from tests.support import assert_same_rows, frame, mapping, plan, values
 
@@ -27,10 +27,25 @@ def skewed(spark):
 
 
 def test_hot_keys_include_null_and_leave_out_the_rest(skewed):
-    hot = skewed.filter(hot_key_test(skewed, ["key"]))
+    hot = skewed.filter(f"{pieces_per_key(skewed, ['key'])} > 1")
     assert values(hot.select("key").distinct(), "key") == [None, 7]
-    assert hot_key_test(skewed, ["id"]) is None
-    assert hot_key_test(skewed.limit(0), ["key"]) is None
+    assert pieces_per_key(skewed, ["id"]) is None
+    assert pieces_per_key(skewed.limit(0), ["key"]) is None
+
+
+def test_hotter_key_is_cut_into_more_pieces(spark):
+    rows = spark.range(1000).selectExpr("IF(id < 500, 0, IF(id < 550, 1, id)) AS key")
+    pieces = rows.distinct().selectExpr("key", f"{pieces_per_key(rows, ['key'])} AS pieces")
+    found = mapping(pieces, "key", "pieces")
+    assert found[0] > found[1] > found[999] == 1
+
+
+def test_small_batch_filters_a_large_table_without_shuffling_it(spark):
+    table = spark.range(5_000_000).selectExpr("nullif(id, 3) AS key")
+    narrowed = narrowed_to(table, frame(spark, "key bigint", [(7,), (7,), (None,), (-1,)]), ["key"])
+    assert "BroadcastHashJoin" in plan(narrowed)
+    assert values(narrowed, "key") == [None, 7]
+    assert narrowed_to(table, table, ["key"]) is table
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -94,7 +94,7 @@ def test_patches_give_the_same_rows_whether_or_not_they_are_folded_in(
 
 def test_bucketed_tables_join_without_a_shuffle_after_appends(store, pairs, no_broadcast):
     names = ("left", "right")
-    store.commit({name: store.write(name, pairs((1, name)), bucket_by="id") for name in names})
+    store.commit({name: store.write(name, pairs((1, name)), "id", 4) for name in names})
     store.commit({name: Append(pairs((2, name), (3, name))) for name in names})
     joined = store.read("left").join(store.read("right"), "id")
     assert "Exchange" not in plan(joined)
