@@ -59,7 +59,7 @@ def reject_over_quota(
     own = screening.is_accepted().cast("long") * F.col("_kind")
     opening = {name: Running(F.max, F.col(name)) for name in (HELD, LIMIT)}
     scanned = with_preceding(
-        timeline, [owner], [order, "_kind"], _earlier=Running(F.sum, own), **opening
+        timeline, [owner], [order, "_kind"], like=requests, _earlier=Running(F.sum, own), **opening
     )
     found = scanned.filter("_kind = 1").withColumns({
         LIMIT: F.expr(f"IF({HELD} IS NULL, {int(default_limit)}, {LIMIT})"),

@@ -53,6 +53,7 @@ def column_history(table: DataFrame, statements: DataFrame, key: str, column: st
         events,
         [key],
         [SEQ, OP],
+        like=statements,
         _last=Running(F.max, F.struct(SEQ, OP, "_new")),
         _stored=Running(F.max, F.isnull(OP)),
         _deleted=Running(F.max, holds(is_op("delete"))),

@@ -109,26 +109,15 @@ class JoinedView:
         ``full_at`` on, if ``cutoffs`` from a quota are given. ``last_keys`` holds the last key
         issued for each of the two tables. ``rows`` is read twice: stage it if it is costly.
         """
-        parent, child, label = self.parent, self.child, self.label
-        taken, gained = screening.is_accepted(), parent.without(*rows.columns)
-        senders = screening.accepted(rows).groupBy(label).agg(F.min(order).alias("_since"))
-        if cutoffs is None:
-            senders = senders.withColumn(FULL_AT, F.lit(None).cast("long"))
-        else:
-            senders = senders.join(cutoffs, label, "left")
-
-        opens = F.isnull(parent.key) & ~holds(F.col("_since") >= F.col(FULL_AT))
-        defaults = {
-            field.name: choose(opens, default_value(field, as_of), F.col(field.name))
-            for field in gained.fields
-        }
-        known = narrowed_to(parents.select(label, *gained.names), rows, [label])
-        owners = senders.join(known, label, "left").withColumns({**defaults, "_new": opens})
+        parent, child, taken = self.parent, self.child, screening.is_accepted()
+        rows = rows.drop(parent.key)
+        gained = parent.without(*rows.columns)
+        owners = self._owners(parents, rows, order, cutoffs, gained, as_of)
         owners, last_parent = draw_keys(
             owners, parent.key, "_since", F.col("_new"), last_keys[parent.name]
         )
 
-        resolved = lookup(rows, owners.drop("_since", "_new"), label)
+        resolved = lookup(rows, owners.drop("_since", "_new"), self.label)
         resolved = screening.reject_where(resolved, F.col(order) >= F.col(FULL_AT), EXCEEDED)
         resolved = resolved.withColumns({name: F.when(taken, F.col(name)) for name in gained.names})
         verdicts, last_child = assign_keys(
@@ -141,6 +130,30 @@ class JoinedView:
             {parent.name: last_parent, child.name: last_child},
         )
 
+    def _owners(
+        self,
+        parents: DataFrame,
+        rows: DataFrame,
+        order: str,
+        cutoffs: DataFrame | None,
+        wanted: TableSpec,
+        as_of: date | None,
+    ) -> DataFrame:
+        """Return each accepted label with its parent's ``wanted`` columns, defaults if ``_new``."""
+        senders = screening.accepted(rows).groupBy(self.label).agg(F.min(order).alias("_since"))
+        if cutoffs is None:
+            senders = senders.withColumn(FULL_AT, F.lit(None).cast("long"))
+        else:
+            senders = senders.join(cutoffs, self.label, "left")
+        known = narrowed_to(parents.select(self.label, *wanted.names), rows, [self.label])
+
+        opens = F.isnull(self.parent.key) & ~holds(F.col("_since") >= F.col(FULL_AT))
+        defaults = {
+            field.name: choose(opens, default_value(field, as_of), F.col(field.name))
+            for field in wanted.fields
+        }
+        return senders.join(known, self.label, "left").withColumns({**defaults, "_new": opens})
+
     def _marked(self, parents: DataFrame, children: DataFrame) -> DataFrame:
         owners = parents.select(self.parent.key, self.label, F.lit(True).alias(_SHOWN))
         return lookup(children, owners, self.parent.key)

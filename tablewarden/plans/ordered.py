@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.plans.skew import pieces_per_key, planning_sample, shuffle_partitions
-from tablewarden.plans.staging import stage
+from tablewarden.plans.staging import concurrently, stage
 
 BLOCKS_PER_PARTITION = 4
 
@@ -55,27 +58,31 @@ def number_rows(
     return indexed.withColumn(column, number), sum(sizes.values())
 
 
-def with_blocks(rows: DataFrame, column: str, order: str, blocks: int) -> DataFrame:
-    """Cut ``rows`` into at most ``blocks`` similar-sized ranges of the numeric ``order``."""
+def block_cutter(rows: DataFrame, order: str, blocks: int, column: str) -> Bucketizer:
+    """Return what numbers at most ``blocks`` similar-sized ranges of ``order``, as doubles."""
     shares = ", ".join(f"{index / blocks}D" for index in range(1, blocks + 1))
     quantiles = F.expr(f"percentile_approx(double(`{order}`), array({shares}), {10 * blocks})")
     # Gathering the sample first leaves few sketches to merge, however many files there are.
     sample = planning_sample(rows.select(order)).hint("rebalance", order)
     cuts = sample.agg(quantiles).first()[0] or []
-    splits = [-float("inf"), *(sorted(set(cuts[:-1])) or [0.0]), float("inf")]
-    cutter = Bucketizer(splits=splits, inputCol=order, outputCol=column, handleInvalid="keep")
-    return cutter.transform(rows).withColumn(column, F.col(column).cast("int"))
+    splits = [-math.inf, *(sorted(set(cuts[:-1])) or [0.0]), math.inf]
+    return Bucketizer(splits=splits, inputCol=order, outputCol=column)
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    like: DataFrame | None = None,
+    **measures: Running,
 ) -> DataFrame:
     """Add, for each measure, its aggregate over the earlier rows of the same key.
 
     This equals a window from the key's first row to the previous one, so a first row gets
     nulls. Hot keys are cut into blocks of ``order[0]``, which must be numeric and never null.
     Each block starts from a carry row that sums up the blocks before it, and so runs as a
-    window of its own. ``rows`` is read several times: stage it if it is costly.
+    window of its own. ``rows`` is read several times: stage it if it is costly. Hot keys and
+    blocks are taken from ``like``, if the bulk of the rows is cheaper to read there.
     """
     values = rows.withColumns({name: measure.value for name, measure in measures.items()})
 
@@ -86,12 +93,15 @@ def with_preceding(
             {name: measure.combine(name).over(earlier) for name, measure in measures.items()}
         )
 
-    pieces = pieces_per_key(rows, keys)
+    like = rows if like is None else like
+    blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows)
+    find_hot_keys = partial(pieces_per_key, like, keys)
+    find_blocks = partial(block_cutter, like, order[0], blocks, _BLOCK)
+    pieces, cutter = concurrently(rows.sparkSession, operator.call, [find_hot_keys, find_blocks])
     if pieces is None:
         return running(values, keys, *order)
 
-    is_hot = f"{pieces} > 1"
-    blocked = with_blocks(values, _BLOCK, order[0], BLOCKS_PER_PARTITION * shuffle_partitions(rows))
+    is_hot, blocked = f"{pieces} > 1", cutter.transform(values)
     totals = (
         blocked.filter(is_hot)
         .groupBy(*keys, _BLOCK)

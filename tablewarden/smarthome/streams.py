@@ -147,7 +147,7 @@ def stream_quota_admission(
         piece = unseen(batch, run.store, run.job)
         requests = stage(piece.rows.distinct())
         requests = screening.reject_where(requests, F.isnull("email"), "invalid", "email_null")
-        usage = run.table("quota_usage")
+        usage = run.store.read("quota_usage", for_batch=requests)
         decided = reject_over_quota(requests, usage, "email", "seq", model.DEFAULT_LIMIT)
         written = run.store.write("quota_decisions", screening.conclude(decided, "admitted"))
         admitted = screening.accepted(written.read(spark)).groupBy("email")
@@ -175,7 +175,7 @@ def stream_limit_view_refresh(
 
     def refresh(batch: DataFrame) -> BatchEffect:
         changes, counters = unseen(batch, run.store, run.job)
-        write = refresh_limits(run.table(view), changes)
+        write = refresh_limits(run.store.read(view, for_batch=changes), changes)
         return BatchEffect({view: _patch(write, "account_id")}, counters)
 
     return _follow(run, "account_change", inbox, refresh, view)
@@ -275,7 +275,8 @@ def stream_type_count_view(
             creates=is_op("insert") & F.col("device_type").isin(*model.DEVICE_TYPES),
             removes=is_op("delete"),
         )
-        write = replay(run.table("counted_devices"), statements, "device_id", effects)
+        known = run.store.read("counted_devices", for_batch=statements)
+        write = replay(known, statements, "device_id", effects)
         write = Write(write.rows, stage(write.transitions))
         counts = materialized.refresh_counts(run.table("type_counts"), write, *counted)
         tables = {"counted_devices": _patch(write, "device_id"), "type_counts": counts}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.errors import ConcurrentCommit
 from tablewarden.functions.conditions import holds
-from tablewarden.plans.skew import fits_broadcast, input_bytes
+from tablewarden.plans.skew import fits_broadcast, input_bytes, narrowed_to
 from tablewarden.plans.staging import concurrently
 from tablewarden.session import keep_unions_exact
 from tablewarden.sources import files
@@ -62,10 +62,12 @@ class _Table:
     patch: Dataset | None = None
     key: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, batch: DataFrame | None = None) -> DataFrame:
         rows = self.data.read(spark)
         if self.patch is None:
             return rows
+        if batch is not None:
+            rows = narrowed_to(rows, batch, [self.key])
         changes = self.patch.read(spark)
         newest = changes.groupBy(self.key).agg(F.max_by(F.struct("*"), _VERSION).alias("row"))
         replaced = newest.select("row.*").filter(~F.col(_REMOVED)).select(rows.columns)
@@ -129,9 +131,13 @@ class Store:
         """Return a counter's value, or None if it was never set."""
         return self._state.counters.get(name)
 
-    def read(self, name: str) -> DataFrame:
-        """Return a table's rows. Later commits don't affect the returned DataFrame."""
-        return self._table(name).read(self.spark)
+    def read(self, name: str, for_batch: DataFrame | None = None) -> DataFrame:
+        """Return a table's rows. Later commits don't affect the returned DataFrame.
+
+        With ``for_batch``, a patched table may leave out the rows whose key that batch lacks,
+        which spares merging them with the patches.
+        """
+        return self._table(name).read(self.spark, for_batch)
 
     def dataset(self, name: str) -> Dataset:
         """Return a table as a single folder, writing one only if it has several parts."""

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from tablewarden.plans.ordered import with_blocks
+from tablewarden.plans.ordered import block_cutter
 from tablewarden.sources import files
 from tablewarden.sources.datasets import write_split
 
@@ -21,7 +21,9 @@ def deliver(feed: DataFrame, order: str, pieces: int, folder: str) -> Iterator[s
     listing = f"{folder}/pieces.txt"
     if not files.exists(spark, listing):
         labels = [str(number) for number in range(max(pieces, 2))]
-        cut = write_split(with_blocks(feed, "piece", order, pieces), folder, "piece", labels)
+        numbered = block_cutter(feed, order, pieces, "piece").transform(feed)
+        numbered = numbered.withColumn("piece", numbered["piece"].cast("int"))
+        cut = write_split(numbered, folder, "piece", labels)
         files.create_text(spark, listing, "\n".join(part.paths[0] for part in cut.values()))
     for number, piece in enumerate(files.read_text(spark, listing).splitlines()):
         if files.exists(spark, piece):

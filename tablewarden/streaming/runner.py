@@ -50,7 +50,9 @@ def apply_once(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         committed = store.counter(counter)
-        if committed is not None and batch_id <= committed:
+        if committed is not None and batch_id < committed:
+            raise RuntimeError(f"The checkpoint of {name} is behind its store, so it was lost.")
+        if batch_id == committed:
             batch.write.format("noop").mode("append").save()
             return
         effect = handle(batch)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tablewarden.smarthome import JOBS, expected_sql
@@ -9,21 +11,34 @@ from tests import sequential
 from tests.support import assert_matches_sql, assert_same_rows, load_inputs
 
 SQL = expected_sql()
-LOOPS = [
-    sequential.account_merge,
-    sequential.account_sharing_components,
-    sequential.device_append_statements,
-    sequential.model_repair,
-    sequential.quota_admission_live,
-    sequential.transaction_replay,
-]
+LOOPS = {
+    "account_merge": sequential.account_merge,
+    "account_sharing_components": sequential.account_sharing_components,
+    "device_append_statements": sequential.device_append_statements,
+    "model_repair": sequential.model_repair,
+    "quota_admission_live": sequential.quota_admission_live,
+    "transaction_replay": sequential.transaction_replay,
+}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Start the jobs of all selected tests, four at a time: one small job leaves cores idle."""
+    tests = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    cases = [(test["name"], request.getfixturevalue(f"{test['data_dir']}_dir")) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, folder): pool.submit(JOBS[name], spark.newSession(), folder)
+        for name, folder in dict.fromkeys(cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir)
+def test_job_matches_sql(runs, data_dir, name):
+    assert_matches_sql(runs[name, data_dir].result(), SQL[name], data_dir)
 
 
-@pytest.mark.parametrize("loop", LOOPS)
-def test_job_matches_loop(spark, data_dir, loop):
-    assert_same_rows(JOBS[loop.__name__](spark, data_dir), loop(load_inputs(data_dir)))
+@pytest.mark.parametrize("name", LOOPS)
+def test_job_matches_loop(runs, data_dir, name):
+    assert_same_rows(runs[name, data_dir].result(), LOOPS[name](load_inputs(data_dir)))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tablewarden.smarthome import JOBS, expected_sql
-from tablewarden.sources.store import Store
+from tablewarden.sources.store import Append, Store
+from tablewarden.streaming.runner import BatchEffect, apply_once
 from tests.support import assert_matches_sql, load_inputs, stop_at_commit, write_input
 
 SQL = expected_sql()
@@ -65,3 +66,13 @@ def test_patched_view_joins_correctly_through_shuffles(
 ):
     name = "stream_limit_view_refresh"
     assert_matches_sql(JOBS[name](spark, odd_dir), SQL[name], odd_dir)
+
+
+def test_lost_checkpoint_is_an_error_rather_than_a_skipped_batch(spark, out_dir):
+    store = Store(spark, out_dir)
+    apply = apply_once(store, "numbers", lambda batch: BatchEffect({"seen": Append(batch)}))
+    for batch_id in (0, 1, 1):
+        apply(spark.range(2), batch_id)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        apply(spark.range(2), 0)
+    assert store.read("seen").count() == 4
