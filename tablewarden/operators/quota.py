@@ -103,6 +103,41 @@ def admit_while_changing(
     Everything but the number admitted so far is a running aggregate. That number is settled per
     *run*, the requests between two changes, and then spread back over the requests.
     """
+    found = _as_found(requests, usage, releases, limit_changes, owner, default_limit)
+    runs = (
+        found.filter(f"{LIMIT} > {HELD}")
+        .groupBy(owner, "run", F.expr(f"{LIMIT} - {HELD} AS room"))
+        .agg(F.min("asked").alias("asked"), F.count("*").alias("size"))
+    )
+    grants = _grants(runs, owner, runs_per_pass)
+    grants = grants.selectExpr(owner, "grant.asked", "0 AS _kind", "grant")
+    timeline = union_all([grants, found.withColumn("_kind", F.lit(1))])
+    granted = with_preceding(
+        timeline, [owner], ["asked", "_kind"], _grant=Running(F.max, F.col("grant"))
+    )
+    earlier = "_grant.before + least(_grant.taken, asked - _grant.asked)"
+    return granted.filter("_kind = 1").selectExpr(
+        SEQ,
+        owner,
+        f"{HELD} + coalesce({earlier}, 0L) AS {HELD}",
+        LIMIT,
+        "coalesce(asked - _grant.asked < _grant.taken, false) AS admitted",
+    )
+
+
+def _as_found(
+    requests: DataFrame,
+    usage: DataFrame,
+    releases: DataFrame,
+    limit_changes: DataFrame,
+    owner: str,
+    default_limit: int,
+) -> DataFrame:
+    """Return each request with what it finds, leaving admissions aside.
+
+    That is the stored items still ``held``, the ``quota`` in force, the number of requests that
+    the owner has ``asked`` before, and as ``run`` the number of changes before.
+    """
     events = stage(
         union_all([
             usage.selectExpr(owner, f"{BEFORE_ALL} AS {SEQ}", "0 AS _kind", HELD, LIMIT),
@@ -120,7 +155,7 @@ def admit_while_changing(
         _asked=Running(F.sum, F.expr("bigint(_kind = 3)")),
         _changes=Running(F.sum, F.expr("bigint(_kind < 3)")),
     )
-    found = stage(
+    return stage(
         scanned.filter("_kind = 3").selectExpr(
             owner,
             SEQ,
@@ -130,25 +165,6 @@ def admit_while_changing(
             "coalesce(_changes, 0L) AS run",
         )
     )
-    runs = (
-        found.filter(f"{LIMIT} > {HELD}")
-        .groupBy(owner, "run", F.expr(f"{LIMIT} - {HELD} AS room"))
-        .agg(F.min("asked").alias("asked"), F.count("*").alias("size"))
-    )
-    grants = _grants(runs, owner, runs_per_pass)
-    grants = grants.selectExpr(owner, "grant.asked", "0 AS _kind", "grant")
-    timeline = union_all([grants, found.withColumn("_kind", F.lit(1))])
-    granted = with_preceding(
-        timeline, [owner], ["asked", "_kind"], _grant=Running(F.max, F.col("grant"))
-    )
-    earlier = "_grant.before + least(_grant.taken, asked - _grant.asked)"
-    return granted.filter("_kind = 1").selectExpr(
-        SEQ,
-        owner,
-        f"{HELD} + coalesce({earlier}, 0L) AS {HELD}",
-        LIMIT,
-        "coalesce(asked - _grant.asked < _grant.taken, false) AS admitted",
-    )
 
 
 def _grants(runs: DataFrame, owner: str, runs_per_pass: int) -> DataFrame:

@@ -41,19 +41,19 @@ def column_history(table: DataFrame, statements: DataFrame, key: str, column: st
     """Return every value that a column of the stored rows has held, up to their first delete.
 
     Version 1 is the stored value. ``from_seq`` and ``to_seq`` bound each version, and are null
-    at the open ends. An update that assigns the current value starts no version, and so neither
-    does a repeated delivery.
+    at the open ends. An update that assigns the current value starts no version.
     """
     value = f"`{column}` AS _new"
+    edits = statements.filter(assigns(column) | is_op("delete"))
     events = union_all([
         table.selectExpr(f"`{key}`", f"{BEFORE_ALL} AS {SEQ}", value),
-        statements.filter(assigns(column) | is_op("delete")).selectExpr(f"`{key}`", SEQ, OP, value),
+        edits.selectExpr(f"`{key}`", SEQ, OP, value).distinct(),
     ])
     scanned = with_preceding(
         events,
         [key],
         [SEQ, OP],
-        like=statements,
+        like=edits,
         _last=Running(F.max, F.struct(SEQ, OP, "_new")),
         _stored=Running(F.max, F.isnull(OP)),
         _deleted=Running(F.max, holds(is_op("delete"))),

@@ -63,7 +63,7 @@ def block_cutter(rows: DataFrame, order: str, blocks: int, column: str) -> Bucke
     shares = ", ".join(f"{index / blocks}D" for index in range(1, blocks + 1))
     quantiles = F.expr(f"percentile_approx(double(`{order}`), array({shares}), {10 * blocks})")
     # Gathering the sample first leaves few sketches to merge, however many files there are.
-    sample = planning_sample(rows.select(order)).hint("rebalance", order)
+    sample = planning_sample(rows.select(order)).hint("rebalance")
     cuts = sample.agg(quantiles).first()[0] or []
     splits = [-math.inf, *(sorted(set(cuts[:-1])) or [0.0]), math.inf]
     return Bucketizer(splits=splits, inputCol=order, outputCol=column)

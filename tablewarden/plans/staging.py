@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,8 @@ from tablewarden.sources.datasets import unmarked_writer
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -43,15 +47,32 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read back from Parquet.
 
     Unlike a cache, the copy survives the loss of executors, gives the planner true sizes and
-    lets later reads skip columns. Its folder is made here and removed when Spark exits.
+    lets later reads skip columns. Its folder is made here, and removed at the end of the
+    enclosing ``staging_scope`` or else when Spark exits.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     unmarked_writer(rows).parquet(path)
-    files.remove_at_exit(spark, path)
+    if (scope := _scoped_folders.get()) is None:
+        files.remove_at_exit(spark, path)
+    else:
+        scope.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the space of all that a block stages. None of its staged rows may be used later."""
+    made: list[str] = []
+    entered = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(entered)
+        for folder in made:
+            files.remove_now(spark, folder)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tablewarden.functions.conditions import first_match, holds
 from tablewarden.functions.statements import assigns, first_deletes, is_op, once_each
 from tablewarden.operators import referential, screening, transactions
+from tablewarden.operators.all_or_nothing import reject_whole_statements
 from tablewarden.operators.defaults import fill_omitted
 from tablewarden.operators.keys import greatest_key
 from tablewarden.operators.relational import lookup, union_all, with_match
 from tablewarden.operators.replay import Effects, replay, with_presence
-from tablewarden.operators.statements import reject_whole_statements
 from tablewarden.plans.ordered import number_rows
-from tablewarden.plans.staging import stage
+from tablewarden.plans.staging import stage, staging_scope
 from tablewarden.smarthome import model
 from tablewarden.smarthome.account_deletes import delete_one_by_one
 from tablewarden.smarthome.account_writes import LIMITS
@@ -191,6 +191,7 @@ def full_write_replay(
         run = Run(spark, data_dir, out_dir, f"full_write_replay/{phase}", feed)
         out_dir = run.store.root
         if run.pending:
-            apply(run)
+            with staging_scope(spark):
+                apply(run)
         reports.append(run.report().select(F.lit(feed).alias("feed"), "*"))
     return union_all(reports)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import choose, first_match, lists_any
 from tablewarden.operators import screening
+from tablewarden.operators.all_or_nothing import reject_whole_statements
 from tablewarden.operators.defaults import fill_omitted
 from tablewarden.operators.keys import Keyed, assign_keys, assign_uuids, draw_keys
 from tablewarden.operators.relational import latest, union_all
 from tablewarden.operators.spec import Field
-from tablewarden.operators.statements import reject_whole_statements
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome.inputs import read_input
 from tablewarden.smarthome.model import DEVICE, DEVICE_OWNER, DEVICE_VALUES, REQUIRED_OWNER

@@ -31,6 +31,14 @@ LINKED_VIEW = JoinedView(
     model.DEVICE_GUARDS["linked_view"],
 )
 
+# The updates of speakers that the lifecycle tries in turn. The view allows only the last.
+SPEAKER_NAME = "alice"
+LIFECYCLE_UPDATES = (
+    {"email": "moved@example.com"},
+    {"device_type": model.LIGHT},
+    {"device_name": SPEAKER_NAME},
+)
+
 
 def device_usage(accounts: DataFrame, devices: DataFrame) -> DataFrame:
     """Return each account's email with the devices it holds and its limit."""
@@ -120,14 +128,10 @@ def linked_databases_lifecycle(
         accounts, devices = new.parents, new.children
 
         speakers = F.col("device_type") == model.SPEAKER
-        for assignments in (
-            {"email": "moved@example.com"},
-            {"device_type": model.LIGHT},
-            {"device_name": "alice"},
-        ):
+        for assignments in LIFECYCLE_UPDATES:
             with run.refusals.attempt(f"assign {', '.join(assignments)} through the view"):
                 devices = view.update(accounts, devices, speakers, assignments).rows
-        devices = view.delete(accounts, devices, F.col("device_name") == "alice").rows
+        devices = view.delete(accounts, devices, F.col("device_name") == SPEAKER_NAME).rows
         tables = {view.parent.name: accounts, view.child.name: devices}
         run.commit(tables, new.last_keys, screened=new.verdicts)
     link_databases(run, namespace or run.namespace, view.parent.name, view.child.name)

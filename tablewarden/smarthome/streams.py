@@ -42,8 +42,6 @@ from tablewarden.sources.store import Append, Patch
 from tablewarden.streaming.inbox import deliver
 from tablewarden.streaming.runner import BatchEffect, drain, read_inbox, stream_folder
 
-BACKFILL_BATCHES = 3
-
 REQUEST_SENDER = ForeignKey("device_request", "email", "account", "email", required=True)
 
 
@@ -59,9 +57,8 @@ def _follow(
     """Stream a feed through ``prepare``, commit what ``handle`` makes of it, and read a table."""
     spark, store = run.spark, run.store
     if inbox is None:
-        rows = run.input(feed)
         name = f"{run.job}/backfill-{run.delivery(feed)}"
-        inboxes = deliver(rows, FEED_ORDER[feed], BACKFILL_BATCHES, stream_folder(store, name))
+        inboxes = deliver(run.input(feed), FEED_ORDER[feed], stream_folder(store, name))
     else:
         name, inboxes = f"{run.job}/inbox", [inbox]
     for folder in inboxes:

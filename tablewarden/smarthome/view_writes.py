@@ -19,9 +19,16 @@ from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
 from tablewarden.sources.store import Append
 
+# The updates that the lifecycle tries in turn. The view allows only the first.
+LIFECYCLE_UPDATES = (
+    {"device_name": "favourite device"},
+    {"email": "moved@example.com"},
+    {"powered_by": False},
+)
+
 
 def screen_requests(requests: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Take each request once, and reject bad values and chips that are taken. Staged."""
+    """Stage each request once, rejecting those with a bad value or a chip that is taken."""
     valid = screening.reject_invalid(requests, ACCOUNT.only("email"))
     valid = screening.reject_invalid(valid, model.DEVICE_VALUES)
     return stage(screening.reject_duplicates(valid, ["chip_id"], "seq", stored, redelivered=True))
@@ -75,8 +82,9 @@ def view_rename_devices(
         devices = run.table("device")
         write = ACCOUNT_DEVICES.update_from(accounts, devices, allowed, ["device_name"], "seq")
         run.commit({"device": write.rows}, screened=once_each(screening.rejected(updates)))
-    asked = with_match(run.table("device"), allowed, "device_id", "asked")
-    return ACCOUNT_DEVICES.read(accounts, asked, "left").selectExpr(
+    devices = run.table("device")
+    shown = ACCOUNT_DEVICES.read(accounts, devices, "left")
+    return with_match(shown, allowed, "device_id", "asked", like=devices).selectExpr(
         "chip_id", "email", "device_name", "asked AND email IS NOT NULL AS renamed"
     )
 
@@ -131,14 +139,10 @@ def joined_view_lifecycle(
         devices = devices.unionByName(model.number_default_names(new.children))
         devices = mutations.delete_matching(devices, closing, "account_id").rows
 
-        russian = matches(F.col("email"), model.EMAIL_ENDINGS["ru"])
-        for assignments in (
-            {"device_name": "favourite device"},
-            {"email": "moved@example.com"},
-            {"powered_by": False},
-        ):
+        in_ru = matches(F.col("email"), model.EMAIL_ENDINGS["ru"])
+        for assignments in LIFECYCLE_UPDATES:
             with run.refusals.attempt(f"assign {', '.join(assignments)} through the view"):
-                devices = view.update(accounts, devices, russian, assignments).rows
+                devices = view.update(accounts, devices, in_ru, assignments).rows
         tables = {"account": Append(new.parents), "device": devices}
         run.commit(tables, new.last_keys, screened=requests)
     shown = view.read(run.table("account"), run.table("device"))

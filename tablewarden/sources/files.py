@@ -74,3 +74,9 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that the caller has just made removed when Spark exits."""
     system, location = _locate(spark, own_folder)
     system.deleteOnExit(location)
+
+
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that the caller has made in this run."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)

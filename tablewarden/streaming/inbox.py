@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from tablewarden.plans.ordered import block_cutter
+from tablewarden.plans.skew import input_bytes, shuffle_partitions
 from tablewarden.sources import files
 from tablewarden.sources.datasets import write_split
 
+FEWEST_PIECES = 3
+PIECE_BYTES_PER_PARTITION = 128 * 1024**2
 
-def deliver(feed: DataFrame, order: str, pieces: int, folder: str) -> Iterator[str]:
+
+def deliver(feed: DataFrame, order: str, folder: str) -> Iterator[str]:
     """Move one piece after another into ``folder/inbox``, yielding that path after each.
 
-    Pieces are ranges of ``order``, and consist of as many files as the feed's size calls for.
+    Pieces are ranges of ``order``, each small enough for one wave of shuffle tasks.
     They are cut once and listed in ``folder``, so that a restart goes on with the same pieces.
     """
     spark = feed.sparkSession
     listing = f"{folder}/pieces.txt"
     if not files.exists(spark, listing):
-        labels = [str(number) for number in range(max(pieces, 2))]
+        piece_bytes = PIECE_BYTES_PER_PARTITION * shuffle_partitions(feed)
+        pieces = max(FEWEST_PIECES, math.ceil(input_bytes(feed) / piece_bytes))
+        labels = [str(number) for number in range(pieces)]
         numbered = block_cutter(feed, order, pieces, "piece").transform(feed)
         numbered = numbered.withColumn("piece", numbered["piece"].cast("int"))
         cut = write_split(numbered, folder, "piece", labels)

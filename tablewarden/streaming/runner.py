@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewarden.plans.staging import staging_scope
 from tablewarden.session import is_local
 from tablewarden.sources.store import Store, TableWrite
 
@@ -55,8 +56,9 @@ def apply_once(
         if batch_id == committed:
             batch.write.format("noop").mode("append").save()
             return
-        effect = handle(batch)
-        store.commit(effect.tables, {**effect.counters, counter: batch_id})
+        with staging_scope(store.spark):
+            effect = handle(batch)
+            store.commit(effect.tables, {**effect.counters, counter: batch_id})
 
     return apply
 

@@ -281,4 +281,9 @@ def test_command_line_runs_a_job_with_options(spark, odd_dir, tmp_path):
     assert set(values(spark.read.parquet(result), "type_name")) == {"light", "air controller"}
     assert cli.main(["user_limit_report", odd_dir, "--day", "2025-03-31"]) == 0
     assert cli.main(["add_device_foreign_key", odd_dir, "--strict"]) == 1
-    assert all(name in cli.build_parser().format_help() for name in JOBS)
+
+
+def test_every_job_is_listed_in_the_help_and_the_documentation():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    usage = cli.build_parser().format_help()
+    assert [name for name in JOBS if name not in usage or f"`{name}`" not in listing] == []

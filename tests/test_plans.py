@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tablewarden.plans.ordered import Running, number_rows, with_preceding
 from tablewarden.plans.skew import join_many_to_one, narrowed_to, pieces_per_key
-from tablewarden.plans.staging import concurrently, shared_folder, stage
+from tablewarden.plans.staging import concurrently, shared_folder, stage, staging_scope
+from tablewarden.sources import files
 from tests.support import assert_same_rows, frame, mapping, plan, values
 
 
@@ -103,6 +104,15 @@ def test_staged_rows_lie_in_the_shared_folder_and_never_change(spark):
     assert_same_rows(staged, staged.repartition(3))
 
 
+def test_scope_frees_only_what_was_staged_within_it(spark):
+    outside = stage(spark.range(3))
+    with staging_scope(spark):
+        inside = stage(outside).inputFiles()
+        assert all(files.exists(spark, path) for path in inside)
+    assert not any(files.exists(spark, path) for path in inside)
+    assert values(outside, "id") == [0, 1, 2]
+
+
 def test_concurrent_actions_keep_the_order_and_the_pool_of_the_caller(spark):
     context, pool = spark.sparkContext, "spark.scheduler.pool"
     context.setLocalProperty(pool, "nightly")
