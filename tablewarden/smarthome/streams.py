@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ from tablewarden.sources.datasets import write_split
 from tablewarden.sources.feeds import unseen
 from tablewarden.sources.store import Append, Patch
 from tablewarden.streaming.inbox import deliver
+from tablewarden.streaming.repeats import first_deliveries
 from tablewarden.streaming.runner import BatchEffect, drain, read_inbox, stream_folder
 
 REQUEST_SENDER = ForeignKey("device_request", "email", "account", "email", required=True)
@@ -99,7 +101,8 @@ def stream_request_routing(
         parts = write_split(routed, run.store.folder("requests"), FRAGMENT, [*tables])
         return BatchEffect({table: Append(parts[name]) for name, table in tables.items()})
 
-    _follow(run, "device_request", inbox, route, tables["rejects"], once_each)
+    once = partial(first_deliveries, row_id="seq")
+    _follow(run, "device_request", inbox, route, tables["rejects"], once)
     routed = ACCOUNT_FRAGMENTS.union({name: run.table(table) for name, table in tables.items()})
     return routed.select("seq", "email", "chip_id", FRAGMENT, screening.REASON)
 
@@ -118,7 +121,7 @@ def stream_daily_request_counts(
     def count(requests: DataFrame) -> DataFrame:
         day = utc_date(F.col("sent_at")).alias("sent_date")
         fragment = ACCOUNT_FRAGMENTS.label("unrouted").alias(FRAGMENT)
-        each = once_each(requests.select("seq", day, fragment))
+        each = first_deliveries(requests.select("seq", day, fragment), "seq")
         return each.groupBy("sent_date", FRAGMENT).agg(F.count("*").alias("request_count"))
 
     def publish(counts: DataFrame) -> BatchEffect:
