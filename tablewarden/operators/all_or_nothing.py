@@ -27,7 +27,7 @@ def reject_whole_statements(
     if a row of it is rejected, or if a ``unique`` value repeats within it, is in ``stored``, or
     belongs to an earlier statement that was accepted. Rows without a fault of their own get
     the status ``refused``. Only rows under ``inserts`` bring new values; by default all do.
-    ``rows`` is read several times: stage it if it is costly.
+    Nulls clash with nothing. ``rows`` is read several times: stage it if it is costly.
     """
     inserts = F.lit(True) if inserts is None else inserts
     given, new = rows, rows.filter(inserts)

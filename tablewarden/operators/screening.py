@@ -40,7 +40,10 @@ def rejected(rows: DataFrame) -> DataFrame:
 
 def screened(rows: DataFrame) -> DataFrame:
     """Add the two verdict columns, empty, unless the rows have them."""
-    if REASON in rows.columns:
+    present = {STATUS, REASON}.intersection(rows.columns)
+    if len(present) == 1:
+        raise ValueError(f"Screening needs the name {present.pop()}; rename that column first.")
+    if present:
         return rows
     return rows.selectExpr("*", f"string(NULL) AS {STATUS}", f"string(NULL) AS {REASON}")
 
@@ -111,7 +114,7 @@ def reject_duplicates(
         if stored is not None:
             uses = union_all([uses, narrowed_to(stored.select(key), claims, key)])
         unless_stored = F.expr(f"IF(every(`{order}` IS NOT NULL), min(`{order}`), NULL) AS _first")
-        first = uses.groupBy(key).agg(unless_stored).select("_first")
+        first = uses.groupBy(key).agg(unless_stored).select("_first").dropna()
         marked = rows.join(first, F.expr(f"`{order}` = _first"), "left")
         marked = reject_where(marked, F.isnull("_first"), "duplicate", unique_rule(key))
         rows = marked.drop("_first")

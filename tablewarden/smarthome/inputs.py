@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tablewarden.errors import StatementRefused
 from tablewarden.session import keep_unions_exact
 from tablewarden.smarthome.model import TABLES
 from tablewarden.sources import catalog, files
@@ -56,6 +58,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str, declared: bool = T
     return catalog.scan(spark, path, SCHEMAS[name] if declared else None)
 
 
+def require_declared_columns(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Refuse files that lack a declared column, which would otherwise be read as all nulls."""
+    found = read_input(spark, data_dir, name, declared=False).columns
+    if lacking := [c for c in StructType.fromDDL(SCHEMAS[name]).names if c not in found]:
+        raise StatementRefused("missing_column", f"{name} lacks {', '.join(lacking)}.")
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables or feeds."""
     return [read_input(spark, data_dir, name) for name in names]

@@ -12,7 +12,7 @@ from tablewarden.operators.keys import greatest_key
 from tablewarden.operators.rules import RefusalLog
 from tablewarden.operators.spec import TableSpec
 from tablewarden.plans.staging import concurrently, new_folder
-from tablewarden.smarthome.inputs import input_path, read_input
+from tablewarden.smarthome.inputs import input_path, read_input, require_declared_columns
 from tablewarden.smarthome.model import TABLES
 from tablewarden.sources import catalog, files
 from tablewarden.sources.datasets import Dataset
@@ -72,8 +72,10 @@ class Run:
         return f"smarthome_{_digest(self.store.root)}"
 
     def delivery(self, feed: str) -> str:
-        """Return a short name for the files in which a feed has been delivered."""
-        return _digest(files.fingerprint(self.spark, input_path(self.data_dir, feed)))
+        """Return a short name for the delivered files of a feed, once they have its columns."""
+        fingerprint = files.fingerprint(self.spark, input_path(self.data_dir, feed))
+        require_declared_columns(self.spark, self.data_dir, feed)
+        return _digest(fingerprint)
 
     def input(self, name: str) -> DataFrame:
         """Read a feed or table from the input folder."""

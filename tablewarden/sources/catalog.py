@@ -6,6 +6,7 @@ copied, no files are removed, and running readers are not disturbed.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -81,12 +82,14 @@ def move_table(spark: SparkSession, source: str, target: str) -> None:
     """Give a table another name, in any database. The old name goes last, so nothing is lost."""
     _require_absent(spark, target)
     _require_external(spark, source)
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(source)} AS JSON")
-    location = details.selectExpr("get_json_object(json_metadata, '$.location')").first()[0]
+    description = spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(source)} AS JSON")
+    details = json.loads(description.first()[0])
     spark.sql(
         f"CREATE TABLE {identifier(target)} LIKE {identifier(source)} "
-        f"LOCATION {sql_text(location)}"
+        f"LOCATION {sql_text(details['location'])}"
     )
+    if details.get("partition_columns"):
+        spark.catalog.recoverPartitions(target)
     drop_table(spark, source)
 
 

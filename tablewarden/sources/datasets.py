@@ -100,7 +100,7 @@ def write_dataset(
 def write_split(
     rows: DataFrame, folder: str, column: str, labels: Sequence[str]
 ) -> dict[str, Dataset]:
-    """Write one dataset per label of ``column`` in a single pass, empty ones included."""
+    """Write one dataset per label in a single pass. ``column`` must hold no other value."""
     path = _new_path(folder)
     unmarked_writer(rows).partitionBy(column).parquet(path)
     schema = schema_text(rows.drop(column))

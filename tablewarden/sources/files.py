@@ -29,6 +29,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Identify one delivery of a file or folder by its place, size and time."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
     status = system.getFileStatus(location)
     size = system.getContentSummary(location).getLength()
     return f"{status.getPath().toString()}:{size}:{status.getModificationTime()}"

@@ -86,6 +86,11 @@ def test_first_fault_of_a_row_stands_and_rejected_rows_claim_no_key(spark):
     assert mapping(decided, "n", "reason") == {1: "too_early", 2: None, 4: None, **duplicates}
 
 
+def test_screening_does_not_take_over_a_column_of_the_table(spark):
+    with pytest.raises(ValueError, match="status"):
+        screening.accepted(frame(spark, "status string", [("paid",)]))
+
+
 def test_keys_follow_the_counter_in_steps(spark):
     rows = frame(spark, "name string", [("c",), ("a",), ("b",)])
     keyed, last_key = assign_keys(rows, "key", "name", after=2**40, step=10)

@@ -1,4 +1,7 @@
-"""What jobs leave behind besides their result: tables, rejects, counters and catalog entries."""
+"""What jobs leave behind besides their result: tables, rejects, counters and catalog entries.
+
+All emails and chips here are made up.
+"""
 
 from __future__ import annotations
 
@@ -195,6 +198,15 @@ def test_stored_view_is_bound_to_its_columns(spark, odd_dir, out_dir, tmp_path,
     assert bag(Store(spark, out_dir).read("account_limit_view")) == before
 
 
+def test_feed_without_a_column_is_refused_rather_than_applied_as_nulls(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        JOBS["account_merge"](spark, str(tmp_path))
+    feed = input_path(write_inputs(tmp_path), "account_change")
+    pq.write_table(pq.read_table(feed).drop_columns("devices_limit"), feed)
+    with pytest.raises(StatementRefused, match="lacks devices_limit"):
+        JOBS["account_merge"](spark, str(tmp_path))
+
+
 def test_name_lookup_reads_only_the_ordered_copy(spark, odd_dir, empty_dir, out_dir):
     JOBS["covering_name_lookup"](spark, odd_dir, out_dir)
     found = JOBS["covering_name_lookup"](spark, empty_dir, out_dir, name="alice", rebuild=False)

@@ -149,6 +149,12 @@ def test_move_copies_nothing_and_refuses_a_taken_name(spark, database, pairs, tm
     assert_same_rows(spark.table(f"{database}.items"), [(1, "items")])
 
 
+def test_move_keeps_the_rows_of_a_partitioned_table(spark, database, pairs, out_dir):
+    pairs((1, "a"), (2, "b")).write.partitionBy("name").saveAsTable(f"{database}.old", path=out_dir)
+    catalog.move_table(spark, f"{database}.old", f"{database}.new")
+    assert_same_rows(spark.table(f"{database}.new"), [(1, "a"), (2, "b")])
+
+
 def test_managed_table_is_never_dropped(spark, database, pairs, tmp_path):
     pairs((1, "a")).write.saveAsTable(f"{database}.managed")
     with pytest.raises(StatementRefused, match="not_external"):
