@@ -22,20 +22,20 @@ _OPTION_HELP = {
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    settings = {
+        "default": parameter.default,
+        "help": _OPTION_HELP.get(parameter.name, "default: %(default)s"),
+    }
     match parameter.default:
         case bool():
-            kind = {"action": argparse.BooleanOptionalAction}
+            settings.update(action=argparse.BooleanOptionalAction)
         case date():
-            kind = {"type": date.fromisoformat}
+            settings.update(type=date.fromisoformat, default=date.today())
         case tuple((first, *_)):
-            kind = {"type": type(first), "nargs": "+"}
+            settings.update(type=type(first), nargs="+")
         case int() | float() as number:
-            kind = {"type": type(number)}
-        case _:
-            kind = {}
-    described = _OPTION_HELP.get(parameter.name, "default: %(default)s")
-    flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help=described, **kind)
+            settings.update(type=type(number))
+    command.add_argument("--" + parameter.name.replace("_", "-"), **settings)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -21,8 +21,8 @@ def _changed_by_upper_casing() -> str:
 def is_upper(text: Column) -> Column:
     """Tell whether Unicode upper-casing would leave ``text`` as it is.
 
-    This equals ``upper(text) = text``, but spares each executor the several seconds that Spark
-    takes to load its case tables, and each row a copy.
+    This equals ``upper(text) = text``, but spares each executor the seconds that Spark takes
+    to load its case tables.
     """
     return ~text.rlike(_changed_by_upper_casing())
 

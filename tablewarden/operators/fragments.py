@@ -14,7 +14,7 @@ from tablewarden.functions.text import matches
 from tablewarden.operators import mutations, screening
 from tablewarden.operators.relational import union_all
 from tablewarden.operators.rules import check_guards
-from tablewarden.operators.spec import Guard
+from tablewarden.operators.spec import Guard, TableSpec
 
 FRAGMENT = "fragment"
 
@@ -47,6 +47,14 @@ class RowFragments:
         labelled = rows.withColumn(FRAGMENT, self.label())
         return screening.reject_where(labelled, F.isnull(FRAGMENT), "unrouted")
 
+    def screen_inserts(
+        self, parts: Parts, rows: DataFrame, spec: TableSpec, order: str
+    ) -> DataFrame:
+        """Route new rows, each ``order`` once, and check them against all fragments together."""
+        valid = screening.reject_invalid(self.route(rows), spec)
+        stored = self.union(parts)
+        return screening.reject_duplicates(valid, spec.keys, order, stored, redelivered=True)
+
     def union(self, parts: Parts) -> DataFrame:
         """Present the fragments as one table. A filter on ``fragment`` skips the others' files."""
         return union_all(rows.withColumn(FRAGMENT, F.lit(name)) for name, rows in parts.items())
@@ -89,6 +97,13 @@ class ColumnFragments:
         """Put whole rows together. A row that any part lacks is hidden."""
         return reduce(lambda left, right: left.join(right, self.key, how), parts.values())
 
+    def screen_inserts(
+        self, parts: Parts, rows: DataFrame, spec: TableSpec, order: str
+    ) -> DataFrame:
+        """Check new rows whole, before they are split. A key that any one part holds is taken."""
+        valid = screening.reject_invalid(rows, spec)
+        return screening.reject_duplicates(valid, spec.keys, order, self.assemble(parts, "full"))
+
     def reconcile(self, parts: Parts) -> DataFrame:
         """Return every key of any part, with a ``state``: ``whole``, or such as ``info_only``."""
         marked = {name: rows.withColumn(f"_{name}", F.lit(name)) for name, rows in parts.items()}

@@ -147,5 +147,8 @@ def _earliest_winners(pending: DataFrame, most: int) -> DataFrame:
                 winners.append(claimant)
         return pd.DataFrame({"claimant": pd.Series(winners, dtype="int64")})
 
-    earliest = pending.orderBy("claimant").limit(most + 1)
+    # A rough cut comes first, or every partition would send its own earliest claims along.
+    share = min(1.0, most / pending.count())
+    (cut,) = pending.agg(F.percentile_approx("claimant", share).cast("double")).first()
+    earliest = pending.filter(F.col("claimant") <= cut).orderBy("claimant").limit(most + 1)
     return earliest.groupBy().applyInPandas(serve, "claimant bigint")

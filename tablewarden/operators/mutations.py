@@ -109,12 +109,11 @@ def update_from(
     columns: Sequence[str],
     order: str | None = None,
     guards: Sequence[Guard] = (),
-    where: Column | None = None,
 ) -> Write:
     """Take ``columns``, nulls included, from the source row with the same key.
 
     Of several source rows for a key the last in ``order`` wins. Without an order, source rows
-    that disagree refuse the statement. ``where`` narrows down the table's rows.
+    that disagree refuse the statement.
     """
     check_guards(guards, columns)
     keys = as_list(on)
@@ -126,8 +125,7 @@ def update_from(
         offers = latest(offers.select(*keys, *columns, order), keys, order)
     paired = lookup(table, offers.select(*keys, F.struct(*columns).alias(_HIT)), keys)
     values = {name: F.col(_HIT)[name] for name in columns}
-    hit = F.isnotnull(_HIT) if where is None else F.isnotnull(_HIT) & where
-    return update(paired, hit, values).select(table.columns)
+    return update(paired, F.isnotnull(_HIT), values).select(table.columns)
 
 
 def delete(table: DataFrame, where: Column | None = None) -> Write:

@@ -18,7 +18,7 @@ from tablewarden.functions.statements import SEQ, assigns, is_op
 from tablewarden.operators.mutations import Write
 from tablewarden.operators.relational import lookup, union_all, with_match
 from tablewarden.plans.ordered import Running, with_preceding
-from tablewarden.plans.skew import narrowed_to
+from tablewarden.plans.skew import fits_broadcast, narrowed_to
 
 
 @dataclass(frozen=True)
@@ -57,10 +57,18 @@ class NetChanges:
         survives = "_stored IS NOT NULL AND _removed_at IS NULL"
         present = f"({survives}) OR _created IS NOT NULL" if creates else survives
         values = [f"{self._value(name, survives)} AS `{name}`" for name in table.columns]
-        paired = stored.join(self.rows, self.key, "full" if creates else "left")
         before = f"IF(_stored, struct({', '.join(f'`{name}`' for name in table.columns)}), NULL)"
         after = f"IF({present}, struct({', '.join(values)}), NULL)"
+
         named = self.rows.join(narrowed_to(stored, self.rows, [self.key]), self.key, "left")
+        if not creates:
+            paired = stored.join(self.rows, self.key, "left")
+        elif fits_broadcast(self.rows) and not fits_broadcast(table):
+            # A full join would shuffle the large table, however few the changes are.
+            paired = stored.join(F.broadcast(self.rows), self.key, "left")
+            paired = paired.unionByName(named.filter("_stored IS NULL"))
+        else:
+            paired = stored.join(self.rows, self.key, "full")
         transitions = named.selectExpr(f"{before} AS before", f"{after} AS after")
         return Write(paired.filter(present).selectExpr(values), transitions)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.errors import StatementRefused
-from tablewarden.functions.conditions import choose, first_match
+from tablewarden.functions.conditions import choose
 from tablewarden.functions.statements import assigns
 from tablewarden.operators.spec import Field, Guard, TableSpec
 from tablewarden.sources.literals import from_rows
@@ -36,7 +36,8 @@ def check_guards(guards: Sequence[Guard], assigned: Iterable[str]) -> None:
 
 def guard_verdict(guards: Sequence[Guard], otherwise: str | None = None) -> Column:
     """Return, for each row of a statement feed, the reason of the first guard that stops it."""
-    return first_match({guard.reason: assigns(*guard.columns) for guard in guards}, otherwise)
+    reasons = [F.when(assigns(*guard.columns), guard.reason) for guard in guards]
+    return F.coalesce(*reasons, F.lit(otherwise).cast("string"))
 
 
 def derive_on_insert(new_rows: DataFrame, column: str, when: Column, value: Column) -> DataFrame:

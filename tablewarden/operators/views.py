@@ -15,10 +15,11 @@ from tablewarden.operators.defaults import default_value, fill_absent
 from tablewarden.operators.keys import Keyed, assign_keys, draw_keys
 from tablewarden.operators.mutations import Write
 from tablewarden.operators.quota import EXCEEDED, FULL_AT
-from tablewarden.operators.relational import lookup
+from tablewarden.operators.relational import lookup, matching
 from tablewarden.operators.rules import check_guards
 from tablewarden.operators.spec import Guard, TableSpec
 from tablewarden.plans.skew import narrowed_to
+from tablewarden.plans.staging import stage
 
 _SHOWN = "_shown"
 
@@ -74,11 +75,11 @@ class JoinedView:
         order: str | None = None,
     ) -> Write:
         """Update the children that the view shows from source rows that carry their key."""
-        marked = self._marked(parents, children)
-        write = mutations.update_from(
-            marked, source, self.child.key, columns, order, self.guards, where=F.col(_SHOWN)
-        )
-        return write.select(children.columns)
+        key = self.child.key
+        named = matching(children.select(key, self.parent.key), source, key)
+        shown = matching(named, parents, self.parent.key, unique=True)
+        offers = stage(matching(source, shown, key, unique=True))
+        return mutations.update_from(children, offers, key, columns, order, self.guards)
 
     def delete(self, parents: DataFrame, children: DataFrame, where: Column | None = None) -> Write:
         """Delete the children that the view shows under a condition. Their parents stay."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.statements import is_op, once_each
 from tablewarden.operators import mutations, snapshots, transactions
-from tablewarden.operators.relational import union_all, with_match
+from tablewarden.operators.relational import matching, union_all, with_match
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome.inputs import read_input, read_inputs
@@ -63,8 +63,10 @@ def device_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     ``changed`` rows are that reader's dirty or unrepeatable reads, ``added`` ones its phantoms.
     """
     devices, feed = read_inputs(spark, data_dir, "device", "device_change")
-    later = replay(devices, feed, "device_id", _unguarded_effects()).rows
-    return snapshots.diff(devices, later, "device_id").selectExpr(
+    # The reads can differ only in the devices that the feed names.
+    first = matching(devices, feed, "device_id")
+    later = replay(first, feed, "device_id", _unguarded_effects()).rows
+    return snapshots.diff(first, later, "device_id").selectExpr(
         "device_id",
         mutations.CHANGE_TYPE,
         "array_join(changed_columns, ',') AS changed_columns",

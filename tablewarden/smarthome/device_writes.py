@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.statements import first_deletes, is_op
 from tablewarden.operators import mutations, screening
-from tablewarden.operators.relational import earliest, union_all
+from tablewarden.operators.relational import earliest, missing, union_all
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.operators.snapshots import column_history
 from tablewarden.smarthome import model
-from tablewarden.smarthome.loads import PLAIN_DEVICE, key_lines, screen_lines
+from tablewarden.smarthome.loads import PLAIN_DEVICE, key_lines, screen_owned_lines
 from tablewarden.smarthome.model import DEVICE
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
@@ -34,7 +34,7 @@ def device_rules_lifecycle(
     run = Run(spark, data_dir, out_dir, "device_rules_lifecycle", "device_import")
     if run.pending:
         devices = run.table("device")
-        lines = screen_lines(run.input("device_import"), devices, run.table("account"))
+        lines = screen_owned_lines(run.input("device_import"), run.table("account"), devices)
         lines, last_key = key_lines(lines, run.last_key(DEVICE))
         added = model.number_default_names(DEVICE.conform(screening.accepted(lines)))
         removal = mutations.delete(devices.unionByName(added), F.col("device_type") == model.LIGHT)
@@ -89,7 +89,7 @@ def device_change_images(
         write = replay(devices, edits, "device_id", Effects.without_inserts(WRITABLE))
         inserts = feed.filter(is_op("insert") & F.isnotnull("device_id"))
         first = earliest(inserts.select("seq", *DEVICE.names), "device_id", "seq")
-        added = first.join(devices, "device_id", "left_anti").drop("seq")
+        added = missing(first, devices, "device_id", unique=True).drop("seq")
         arrivals = added.withColumn(mutations.CHANGE_TYPE, F.lit("insert"))
         images = run.store.write("device_images", write.changes().unionByName(arrivals))
         tables = {"device": write.rows.unionByName(added), "device_images": Append(images)}

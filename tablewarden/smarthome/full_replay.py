@@ -13,7 +13,6 @@ from tablewarden.functions.conditions import first_match, holds
 from tablewarden.functions.statements import assigns, first_deletes, is_op, once_each
 from tablewarden.operators import referential, screening, transactions
 from tablewarden.operators.all_or_nothing import reject_whole_statements
-from tablewarden.operators.defaults import fill_omitted
 from tablewarden.operators.keys import greatest_key
 from tablewarden.operators.relational import lookup, union_all, with_match
 from tablewarden.operators.replay import Effects, replay, with_presence
@@ -23,7 +22,7 @@ from tablewarden.smarthome import model
 from tablewarden.smarthome.account_deletes import delete_one_by_one
 from tablewarden.smarthome.account_writes import LIMITS
 from tablewarden.smarthome.device_writes import AUDIT_TABLE, WRITABLE
-from tablewarden.smarthome.loads import key_lines
+from tablewarden.smarthome.loads import key_lines, screen_batches
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_DEVICES, BUSINESS_DAY, DEVICE
 from tablewarden.smarthome.quotas import admit_requests
 from tablewarden.smarthome.registry import job
@@ -122,10 +121,8 @@ def _run_transactions(run: Run) -> None:
 
 
 def _import_devices(run: Run) -> None:
-    lines = fill_omitted(run.input("device_import"), DEVICE)
-    lines = screening.reject_invalid(lines, DEVICE.without("device_id"))
-    lines = screening.reject_orphans(lines, run.table("account"), model.DEVICE_OWNER)
-    lines = reject_whole_statements(lines, "batch_id", ["chip_id"], run.table("device"))
+    stored = run.table("account"), run.table("device")
+    lines = screen_batches(run.input("device_import"), *stored, DEVICE.without("device_id"))
     lines, last_key = key_lines(lines, run.last_key(DEVICE), ("batch_id", "line_id"))
     added = model.number_default_names(DEVICE.conform(screening.accepted(lines)))
     report = _outcomes(lines, "line_id", "'insert'", "device_id")

@@ -14,7 +14,8 @@ from tablewarden.operators.all_or_nothing import reject_whole_statements
 from tablewarden.operators.defaults import fill_omitted
 from tablewarden.operators.keys import Keyed, assign_keys, assign_uuids, draw_keys
 from tablewarden.operators.relational import latest, union_all
-from tablewarden.operators.spec import Field
+from tablewarden.operators.spec import Field, TableSpec
+from tablewarden.plans.skew import narrowed_to
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome.inputs import read_input
 from tablewarden.smarthome.model import DEVICE, DEVICE_OWNER, DEVICE_VALUES, REQUIRED_OWNER
@@ -32,19 +33,30 @@ DEVICE_SEQUENCE = "sequence/device"
 
 
 def screen_lines(
-    lines: DataFrame, stored: DataFrame | None = None, owners: DataFrame | None = None
+    lines: DataFrame, stored: DataFrame | None = None, defaults: TableSpec = DEVICE
 ) -> DataFrame:
-    """Fill defaults and reject lines one by one: bad values, then chips that are taken.
-
-    With ``owners``, a line must first of all name one of those accounts itself.
-    """
-    if owners is not None:
-        lines = screening.reject_orphans(lines, owners, REQUIRED_OWNER)
-    lines = fill_omitted(lines, DEVICE if owners is None else DEVICE.without("account_id"))
-    valid = screening.reject_invalid(lines, DEVICE_VALUES)
+    """Fill defaults and reject lines one by one: bad values, then chips that are taken."""
+    valid = screening.reject_invalid(fill_omitted(lines, defaults), DEVICE_VALUES)
     return screening.reject_duplicates(valid, ["chip_id"], "line_id", stored)
 
 
+def screen_owned_lines(lines: DataFrame, accounts: DataFrame, devices: DataFrame) -> DataFrame:
+    """As ``screen_lines``, but first of all a line must itself name an existing account."""
+    owned = screening.reject_orphans(lines, accounts, REQUIRED_OWNER)
+    stored = narrowed_to(devices, lines, ["chip_id"])
+    return screen_lines(owned, stored, DEVICE.without("account_id"))
+
+
+def screen_batches(
+    lines: DataFrame, accounts: DataFrame, devices: DataFrame, rules: TableSpec = DEVICE_VALUES
+) -> DataFrame:
+    """Fill defaults, and reject each batch whole for a bad value, unknown owner or taken chip."""
+    valid = screening.reject_invalid(fill_omitted(lines, DEVICE), rules)
+    owned = screening.reject_orphans(valid, accounts, DEVICE_OWNER)
+    stored = narrowed_to(devices, lines, ["chip_id"])
+    return reject_whole_statements(owned, "batch_id", ["chip_id"], stored)
+
+
 def key_lines(lines: DataFrame, after: int = 0, order: tuple[str, ...] = ("line_id",)) -> Keyed:
     """Replace the supplied keys of screened lines by consecutive ones for the accepted."""
     return assign_keys(lines, "device_id", order, after, screening.is_accepted())
@@ -133,7 +145,8 @@ def insert_if_account_exists(
     """
     run = Run(spark, data_dir, out_dir, "insert_if_account_exists", "device_import")
     if run.pending:
-        lines = screen_lines(run.input("device_import"), run.table("device"), run.table("account"))
+        accounts, devices = run.table("account"), run.table("device")
+        lines = screen_owned_lines(run.input("device_import"), accounts, devices)
         keyed, last_key = key_lines(lines, run.last_key(DEVICE))
         verdicts = screening.conclude(keyed, "inserted")
         run.commit(
@@ -155,11 +168,8 @@ def device_append_statements(
     """
     run = Run(spark, data_dir, out_dir, "device_append_statements", "device_import")
     if run.pending:
-        lines = screening.reject_invalid(
-            fill_omitted(run.input("device_import"), DEVICE), DEVICE_VALUES
-        )
-        lines = screening.reject_orphans(lines, run.table("account"), DEVICE_OWNER)
-        lines = reject_whole_statements(lines, "batch_id", ["chip_id"], run.table("device"))
+        accounts, devices = run.table("account"), run.table("device")
+        lines = screen_batches(run.input("device_import"), accounts, devices)
         keyed, last_key = key_lines(lines, run.last_key(DEVICE), ("batch_id", "line_id"))
         report = keyed.groupBy("batch_id").agg(
             F.count("*").alias("line_count"),
@@ -186,7 +196,8 @@ def device_upsert_by_chip(
         devices = run.table("device")
         lines = screening.reject_invalid(run.input("device_import"), DEVICE.without("device_id"))
         offers = latest(fill_omitted(screening.accepted(lines), DEVICE), "chip_id", "line_id")
-        stored = devices.select("chip_id", F.struct(DEVICE.names).alias("stored"))
+        known = narrowed_to(devices, lines, ["chip_id"])
+        stored = known.select("chip_id", F.struct(DEVICE.names).alias("stored"))
         retyped = F.expr("device_type != stored.device_type")
         paired = screening.reject_where(
             offers.join(stored, "chip_id", "left"), retyped, "refused", "parameters"

@@ -84,13 +84,9 @@ def fragment_route_insert(
     """
     run = Run(spark, data_dir, out_dir, "fragment_route_insert", "account_change")
     if run.pending:
-        stored = ACCOUNT_FRAGMENTS.union(stored_fragments(run))
-        inserts = run.input("account_change").filter(is_op("insert"))
-        inserts = ACCOUNT_FRAGMENTS.route(inserts.select("seq", *FRAGMENT_ROW.names))
-        inserts = screening.reject_invalid(inserts, FRAGMENT_ROW)
-        inserts = screening.reject_duplicates(
-            inserts, FRAGMENT_ROW.keys, "seq", stored, redelivered=True
-        )
+        parts, feed = stored_fragments(run), run.input("account_change")
+        inserts = feed.filter(is_op("insert")).select("seq", *FRAGMENT_ROW.names)
+        inserts = ACCOUNT_FRAGMENTS.screen_inserts(parts, inserts, FRAGMENT_ROW, "seq")
         inserts = stage(screening.conclude(inserts, "stored"))
         added = _write_fragments(run, screening.accepted(inserts))
         run.commit(

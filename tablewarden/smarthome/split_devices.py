@@ -98,10 +98,8 @@ def split_device_insert(
     """
     run = Run(spark, data_dir, out_dir, "split_device_insert", "device_import")
     if run.pending:
-        stored = stored_halves(run)["parameters"]
         lines = fill_omitted(run.input("device_import"), WHOLE_ROW)
-        lines = screening.reject_invalid(lines, WHOLE_ROW)
-        lines = stage(screening.reject_duplicates(lines, WHOLE_ROW.keys, "line_id", stored))
+        lines = stage(DEVICE_HALVES.screen_inserts(stored_halves(run), lines, WHOLE_ROW, "line_id"))
         added = _by_table(DEVICE_HALVES.split(WHOLE_ROW.conform(screening.accepted(lines))))
         run.commit({table: Append(rows) for table, rows in added.items()}, screened=lines)
     return DEVICE_HALVES.assemble(stored_halves(run))

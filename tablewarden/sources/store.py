@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -25,6 +26,8 @@ from tablewarden.session import keep_unions_exact
 from tablewarden.sources import files
 from tablewarden.sources.datasets import Dataset, write_dataset
 
+log = logging.getLogger(__name__)
+
 # A table is rewritten once it has this many patches, or they reach this share of its size.
 MOST_PATCHES = 32
 PATCH_SHARE = 0.25
@@ -177,6 +180,7 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentCommit(f"{self.root} is already at version {state.number}.") from error
         self._state = state
+        log.info("%s is at version %d, with new %s.", self.root, state.number, sorted(tables))
 
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"

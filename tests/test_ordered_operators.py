@@ -13,7 +13,7 @@ from tablewarden.operators.quota import admit_while_changing
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.smarthome.model import DEVICE
 from tests import sequential
-from tests.support import assert_same_rows, frame, mapping, values
+from tests.support import assert_same_rows, frame, mapping, plan, values
 
 STATEMENTS = st.lists(
     st.tuples(
@@ -46,6 +46,17 @@ def test_replay_equals_running_the_statements_in_turn(spark, statements):
     assert_same_rows(write.rows, [[device[name] for name in shown] for device in devices.values()])
 
 
+def test_small_feed_is_applied_to_a_large_table_by_broadcast(spark):
+    table = spark.range(2_000_000).selectExpr("id", "id AS value")
+    statements = [("delete", 1), ("update", 2), ("insert", 3), ("insert", -1), ("update", -2)]
+    rows = [(seq, op, key, ["value"], -7) for seq, (op, key) in enumerate(statements)]
+    feed = frame(spark, "seq int, op string, id bigint, assigned array<string>, value int", rows)
+    result = replay(table, feed, "id", Effects.standard(["value"])).rows
+    assert "FullOuter" not in plan(result)
+    assert_same_rows(result.filter("id < 4"), [(-1, -7), (0, 0), (2, -7), (3, 3)])
+    assert result.count() == 2_000_000
+
+
 @pytest.mark.parametrize("runs_per_pass", [25, 10_000])
 def test_quota_with_many_changes_is_exact_in_any_number_of_passes(spark, runs_per_pass):
     draw = random.Random(3)

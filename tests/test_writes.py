@@ -222,6 +222,11 @@ class TestFragments:
         states = {1: "info_only", 2: "whole", 3: "whole", 4: "whole", 5: "parameters_only"}
         assert mapping(layout.reconcile(halves), "device_id", "state") == states
 
+        again = devices.withColumn("chip_id", F.concat("chip_id", F.lit("2")))
+        again = again.withColumn("line_id", F.col("device_id"))
+        screened = layout.screen_inserts(halves, again, DEVICE, "line_id")
+        assert values(screened, "reason") == ["device_id_unique"] * 5
+
         speakers = F.col("device_type") == 1
         updated = layout.update(halves, speakers, {"description": F.col("chip_id")})
         descriptions = mapping(updated.pop("info"), "device_id", "description")
