@@ -43,20 +43,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tablewarden/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as read back from Parquet.
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a folder in the shared one for results that only this run needs.
 
-    Unlike a cache, the copy survives the loss of executors, gives the planner true sizes and
-    lets later reads skip columns. Its folder is made here, and removed at the end of the
-    enclosing ``staging_scope`` or else when Spark exits.
+    It is removed at the end of the enclosing ``staging_scope``, or else when Spark exits.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    unmarked_writer(rows).parquet(path)
+    path = new_folder(spark, label)
+    files.make_folder(spark, path)
     if (scope := _scoped_folders.get()) is None:
         files.remove_at_exit(spark, path)
     else:
         scope.append(path)
+    return path
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as read back from Parquet in a ``scratch_folder``.
+
+    Unlike a cache, the copy survives the loss of executors, gives the planner true sizes and
+    lets later reads skip columns.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "stage")
+    unmarked_writer(rows).parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 
