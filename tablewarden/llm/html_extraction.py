@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from statistics import geometric_mean
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from tablewarden.llm.batches import with_computed
 from tablewarden.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
 
+# The share of the best path's score from which a path is content.
+THRESHOLD = 0.35
 # The share of a value that smoothing carries one step: out of a container, into a part of
 # running text, and into a container.
 OUTWARDS, INTO_PROSE, INTO_CONTAINER = 0.25, 0.95, 0.6
@@ -42,7 +45,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LAYOUT_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
 
-def extract_text(pages: DataFrame, html: str = "html", threshold: float = 0.35) -> DataFrame:
+def extract_text(pages: DataFrame, html: str = "html", threshold: float = THRESHOLD) -> DataFrame:
     """Add each page's main ``text`` and its length in code points, ``n_chars``, without a shuffle.
 
     Blocks are joined in page order by one line break. A path is content if it scores at least
@@ -66,7 +69,7 @@ def main_text(html: str, threshold: float) -> str:
     if not measures:
         return ""
     smoothed = [_smooth(paths, dict(zip(measures, values))) for values in zip(*measures.values())]
-    fused = {path: sum(values[path] for values in smoothed) for path in measures}
+    fused = {path: geometric_mean(values[path] for values in smoothed) for path in measures}
     least = threshold * max(fused.values())
     return "\n".join(block.text for block in blocks if fused.get(block.path, -1) >= least)
 
@@ -102,7 +105,8 @@ def _measures(
         if path.tag == "p" or 2 * len(unlinked) > sum(len(block.text) for block in own):
             length = weights[path] * len(unlinked)
             marks = weights[path] * (1 + len(_PUNCTUATION.findall(unlinked)))
-            measures[path] = (length, marks, length / len(own), marks / len(own))
+            # The extra block keeps one lucky line from giving its path the highest ratios.
+            measures[path] = (length, marks, length / (len(own) + 1), marks / (len(own) + 1))
     return measures
 
 
