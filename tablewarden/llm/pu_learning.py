@@ -83,14 +83,20 @@ def _mean_score(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndar
 
 
 def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """Descend the non-negative risk under the sigmoid loss.
+
+    A high prior is approached from an even one. Otherwise every score would rise to 1, where the
+    loss is flat, before the negatives stand out.
+    """
     weights = np.zeros(positives.shape[1])
     decay = np.append(np.full(len(weights) - 1, WEIGHT_DECAY), 0)
     optimizer = Adam([weights], rate=0.1, steps=STEPS)
-    for _ in range(STEPS):
+    for step in range(STEPS):
+        share = min(prior, 0.5 + step / STEPS)
         on_positives, positive_slope = _mean_score(positives, weights)
         on_unlabelled, unlabelled_slope = _mean_score(unlabelled, weights)
-        negative_slope = unlabelled_slope - prior * positive_slope
-        negative_risk = on_unlabelled - prior * on_positives
-        slope = -prior * positive_slope + (negative_slope if negative_risk > 0 else 0)
-        optimizer.step([slope + decay * weights])
+        slope = decay * weights - share * positive_slope
+        if on_unlabelled > share * on_positives:
+            slope += unlabelled_slope - share * positive_slope
+        optimizer.step([slope])
     return weights
