@@ -78,25 +78,40 @@ def narrowed_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFr
     return table.join(F.broadcast(wanted), same, "left_semi")
 
 
+def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Keep the rows between a batch's lowest and highest value of ``column``.
+
+    The bounds reach the scan, so a table that grows in order of that column is read only in part.
+    """
+    return table.filter(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
+
+
 def join_many_to_one(
     rows: DataFrame,
     side: DataFrame,
     on: Sequence[str],
     how: str = "left",
     like: DataFrame | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``side`` that has one row per key.
 
     A side whose inputs fit the broadcast limit is broadcast. Otherwise hot keys are salted, and
-    only their side rows are repeated. The salt hashes the input partition and the row's first
-    id-like column. It spreads even exact copies, and a repeated task gives the same salts again.
+    only their side rows are repeated. The salt hashes the row's other ids, its bigint columns, so
+    later filters still reach the scan. Exact copies share a salt, and are left to Spark's own
+    splitting of skewed joins. Only rows without any other id are spread by their input partition.
 
     Looking for hot keys reads ``rows`` once more. If they come out of other joins, pass the rows
     that went into those as ``like``, to be read instead. They must hold every key of ``rows``.
+
+    Say ``wide`` for large rows and a narrow side that grows with them. They meet in a shuffled
+    hash join at every size, so the rows are never sorted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A many-to-one join keeps no unmatched side rows, so it can't be {how}.")
-    if fits_broadcast(side):
+    if wide:
+        side = side.hint("shuffle_hash")
+    elif fits_broadcast(side):
         return rows.join(F.broadcast(side), list(on), how)
     like = rows if like is None else like
     pieces = None if fits_broadcast(like) else pieces_per_key(like, on)
@@ -104,7 +119,7 @@ def join_many_to_one(
         return rows.join(narrowed_to(side, like, on), list(on), how)
 
     ids = [f"`{name}`" for name, dtype in rows.dtypes if dtype == "bigint" and name not in on]
-    spread = ", ".join(["spark_partition_id()", *ids[:1]])
+    spread = ", ".join(ids) or "spark_partition_id()"
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread}), {pieces}) AS {_SALT}")
     repeated = side.selectExpr("*", f"explode(sequence(0L, {pieces} - 1)) AS {_SALT}")
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)

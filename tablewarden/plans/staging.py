@@ -70,12 +70,15 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the space of all that a block stages. None of its staged rows may be used later."""
+def staging_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Free the space of all that a block stages. None of its staged rows may be used later.
+
+    Yields the list of the folders made so far.
+    """
     made: list[str] = []
     entered = _scoped_folders.set(made)
     try:
-        yield
+        yield made
     finally:
         _scoped_folders.reset(entered)
         for folder in made:
