@@ -216,7 +216,7 @@ def _call_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
         .when(F.isnull("answered"), "missing_result")
     )
     own = lookup(calls, links, _CALL)
-    own = own.withColumn("kind", F.explode(F.array_append("faults", unlinked)))
+    own = own.withColumn("kind", F.explode(F.concat("faults", F.array(unlinked))))
 
     providers = links.selectExpr("conv_id", "call_id AS need", "asked", "answered")
     needs = lookup(calls.withColumn("need", F.explode("needs")), providers, ["conv_id", "need"])
