@@ -37,7 +37,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Redact secrets, and set ``n_chars`` to the length of the text that is left. All rows stay."""
     redacted = redact_secrets(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
