@@ -27,19 +27,18 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def with_computed(
-    rows: DataFrame, source: Column | str, fields: str, start: Callable[[], BatchFunction]
+    rows: DataFrame, source: Column | str, fields: str, compute: BatchFunction
 ) -> DataFrame:
     """Add the columns declared in ``fields``, replacing input columns of the same names.
 
-    Each task calls ``start`` once, for a function that turns a batch of ``source`` into one array
-    per field. All other columns stay in the JVM.
+    ``compute`` turns a batch of ``source`` into one array per field. Each task has its own copy of
+    it. All other columns stay in the JVM.
     """
     bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = start()
         for batch in batches:
             yield pa.StructArray.from_arrays(compute(batch), schema.names)
 

@@ -160,15 +160,17 @@ def _with_codec(
     tokenizer: Tokenizer,
     work: Callable[[Codec, pa.Array], Sequence[pa.Array]],
 ) -> DataFrame:
-    definition = rows.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    definition, codec = rows.sparkSession.sparkContext.broadcast(tokenizer.to_str()), None
 
-    def start() -> Callable[[pa.Array], Sequence[pa.Array]]:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        codec = Codec(Tokenizer.from_str(definition.value))
-        return lambda batch: work(codec, batch)
+    def compute(batch: pa.Array) -> Sequence[pa.Array]:
+        nonlocal codec
+        if codec is None:
+            # Spark already runs a task on every core.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            codec = Codec(Tokenizer.from_str(definition.value))
+        return work(codec, batch)
 
-    return with_computed(rows, source, fields, start)
+    return with_computed(rows, source, fields, compute)
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

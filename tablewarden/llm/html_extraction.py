@@ -59,7 +59,7 @@ def extract_text(pages: DataFrame, html: str = "html", threshold: float = THRESH
         texts = pa.array([main_text(page or "", threshold) for page in batch.to_pylist()], "string")
         return [texts, pc.utf8_length(texts).cast(pa.int64())]
 
-    return with_computed(pages, html, "text string, n_chars long", lambda: extract)
+    return with_computed(pages, html, "text string, n_chars long", extract)
 
 
 def main_text(html: str, threshold: float) -> str:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.batches import BatchFunction, list_offsets, with_computed
+from tablewarden.llm.batches import list_offsets, with_computed
 from tablewarden.llm.columns import uniform
 from tablewarden.plans.staging import stage
 
@@ -68,15 +68,11 @@ def with_cells(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataFr
     """Add the ``probes`` nearest ``cells`` of each ``vector``, nearest first, and its ``cosine``."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
-    def start() -> BatchFunction:
-        def assign(batch: pa.Array) -> list[pa.Array]:
-            units = unit_rows(batch, shared.value.shape[1])
-            cells, cosines = _nearest(units, shared.value, probes)
-            return [_lists(cells), pa.array(cosines)]
-
-        return assign
+    def assign(batch: pa.Array) -> list[pa.Array]:
+        cells, cosines = _nearest(unit_rows(batch, shared.value.shape[1]), shared.value, probes)
+        return [_lists(cells), pa.array(cosines)]
 
-    return with_computed(vectors, "vector", "cells array<int>, cosine float", start)
+    return with_computed(vectors, "vector", "cells array<int>, cosine float", assign)
 
 
 def _cosines(units: np.ndarray, centroids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -110,7 +106,7 @@ def _recentre(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
         cells, _ = _nearest(units, centroids, 1)
         return [pa.array(cells[:, 0]), _lists((units * _FIXED_POINT).astype(np.int32))]
 
-    assigned = with_computed(sample, "vector", "cell int, unit array<int>", lambda: assign)
+    assigned = with_computed(sample, "vector", "cell int, unit array<int>", assign)
     parts = assigned.select("cell", F.posexplode("unit").alias("axis", "value"))
     totals = parts.groupBy("cell", "axis").agg(F.sum("value").alias("total")).toArrow()
     sums = np.zeros(centroids.shape)

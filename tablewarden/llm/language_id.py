@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -84,9 +85,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     gives one output row, repeats included; other columns stay, unless an added one replaces them.
     """
     fields = "lang_pred string, score double, lang_share double"
-    return with_computed(
-        docs, _if_lettered(F.col(text)), fields, lambda: lambda texts: _pool(model, texts)
-    )
+    return with_computed(docs, _if_lettered(F.col(text)), fields, partial(_pool, model))
 
 
 def _if_lettered(text: Column) -> Column:

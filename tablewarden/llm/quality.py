@@ -39,7 +39,7 @@ def fit_quality_model(
         for ids, positive in ((trusted_ids, True), (texts.select("id"), False))
     )
     described = with_computed(
-        texts.join(F.broadcast(chosen), "id"), "text", "features array<double>", lambda: _features
+        texts.join(F.broadcast(chosen), "id"), "text", "features array<double>", _features
     )
     sample = described.groupBy("positive", "id").agg(F.min("features").alias("features"))
     sample = sample.dropna().toArrow()
@@ -69,7 +69,7 @@ def score_quality(
         scores = np.where(_wordless(texts), 0.0, scores)
         return [pa.array(scores), pa.array((scores >= threshold).astype(np.int32))]
 
-    return with_computed(docs, text, "score double, predicted int", lambda: score)
+    return with_computed(docs, text, "score double, predicted int", score)
 
 
 def _wordless(texts: list[bytes]) -> np.ndarray:

@@ -166,7 +166,7 @@ def _with_reviewed_calls(calling: DataFrame, tools: Mapping[str, Schema]) -> Dat
     def review(batch: pa.Array) -> list[pa.Array]:
         return [pa.array([review_calls(calls, tools) for calls in batch.to_pylist()], arrow_type)]
 
-    return with_computed(calling, "tool_calls", f"tool_calls {_REVIEWED}", lambda: review)
+    return with_computed(calling, "tool_calls", f"tool_calls {_REVIEWED}", review)
 
 
 def _link(calls: DataFrame, results: DataFrame) -> DataFrame:

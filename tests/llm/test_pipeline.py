@@ -67,5 +67,5 @@ def test_batches_of_long_texts_stay_small(spark):
         return [pa.array([batch.nbytes] * len(batch))]
 
     texts = spark.range(200, numPartitions=1).selectExpr("repeat(string(id), 50000) AS text")
-    measured = with_computed(texts, "text", "batch_bytes long", lambda: sizes)
+    measured = with_computed(texts, "text", "batch_bytes long", sizes)
     assert max(values(measured, "batch_bytes")) < 1.2 * BATCH_BYTES
