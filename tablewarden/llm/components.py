@@ -28,7 +28,9 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
     passes that grows with the logarithm of the longest chain. Links are dealt by their higher end,
     so a component of any size is spread over all tasks.
     """
-    forest = links.toDF("node", "parent").mapInArrow(_contract_batches, _LINKS)
+    # Sorted, so that a task that is run again cuts the same batches and emits the same links.
+    forest = links.toDF("node", "parent").sortWithinPartitions("node", "parent")
+    forest = forest.mapInArrow(_contract_batches, _LINKS)
     while True:
         dealt = forest.repartition("node").sortWithinPartitions("node")
         forest = stage(dealt.mapInArrow(_contract_batches, _LINKS))
