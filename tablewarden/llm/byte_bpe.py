@@ -28,7 +28,9 @@ _BYTE_TO_CHAR = {byte: 0x100 + index for index, byte in enumerate(_HIDDEN)}
 _CHAR_TO_BYTE = {char: byte for byte, char in _BYTE_TO_CHAR.items()}
 
 _ID = np.dtype("<u4")
-_TOKEN_FIELDS = "n_tokens long, token_ids array<int>, token_starts array<int>, token_ends array<int>"
+_TOKEN_FIELDS = (
+    "n_tokens long, token_ids array<int>, token_starts array<int>, token_ends array<int>"
+)
 
 
 def load_tokenizer(ranks_path: str | None = None) -> Tokenizer:

@@ -53,7 +53,9 @@ def embedding_duplicates(
     distinct = stage(
         keyed.dropna(subset=_CONTENT)
         .groupBy(*_CONTENT, "group", F.size("vector").alias("length"))
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(
+            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        )
     )
     largest = distinct.groupBy("group", "length").count().orderBy(F.desc("count"), "length").first()
     links = rows.sparkSession.createDataFrame([], _LINKS)
@@ -78,7 +80,9 @@ def embedding_duplicates(
     )
 
 
-def _with_content_keys(rows: DataFrame, id_column: str, vector: str, group: str | None) -> DataFrame:
+def _with_content_keys(
+    rows: DataFrame, id_column: str, vector: str, group: str | None
+) -> DataFrame:
     """Add 128 bits that are equal for exact copies, and null for rows that can't link."""
     named = rows.select(
         F.col(id_column).cast("long").alias("id"),
@@ -93,7 +97,9 @@ def _with_content_keys(rows: DataFrame, id_column: str, vector: str, group: str
     return named.withColumns({key: F.when(usable, value) for key, value in hashes.items()})
 
 
-def _with_cores(vectors: DataFrame, centroids: np.ndarray, probes: int, threshold: float) -> DataFrame:
+def _with_cores(
+    vectors: DataFrame, centroids: np.ndarray, probes: int, threshold: float
+) -> DataFrame:
     """Add ``cells``, and as ``core`` the nearest one if it lies within half the linking angle.
 
     All vectors of a core link with each other, so those pairs are counted, never compared.

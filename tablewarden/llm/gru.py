@@ -118,7 +118,8 @@ def loss_and_gradient(
     for side, order in enumerate(_DIRECTIONS):
         gradient.outputs[side] = (errors @ states[side]).sum(axis=0)
         at_states = (errors.swapaxes(1, 2) @ weights.outputs[side])[order]
-        at_gates, gradient.recurrent[side] = _unroll(weights.recurrent[side], tapes[side], at_states)
+        at_gates, at_recurrent = _unroll(weights.recurrent[side], tapes[side], at_states)
+        gradient.recurrent[side] = at_recurrent
         seen, byte_index = np.unique(steps[order].ravel(), return_inverse=True)
         one_hot = np.eye(len(seen), dtype=errors.dtype)[byte_index]
         gradient.inputs[side][:, seen] = one_hot.T @ at_gates.reshape(3, steps.size, -1)

@@ -38,9 +38,11 @@ KEYWORDS = frozenset(_LIMITS).union(
 
 
 def parse(text: str) -> Any:
-    """Read JSON, with whole numbers as integers. Repeated keys and non-finite numbers are errors."""
+    """Read JSON, with whole numbers as integers. Repeated keys and non-finite numbers fail."""
     try:
-        value = json.loads(text, parse_float=_number, parse_constant=_number, object_pairs_hook=_object)
+        value = json.loads(
+            text, parse_float=_number, parse_constant=_number, object_pairs_hook=_object
+        )
         canonical(value).encode()
     except RecursionError as error:
         raise ValueError("The JSON is nested too deeply.") from error

@@ -23,7 +23,7 @@ _FIXED_POINT = 2**24
 
 
 def unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """Return the vectors scaled to length 1 in double precision, cut or padded to ``dimensions``."""
+    """Return the vectors cut or padded to ``dimensions``, at length 1 in double precision."""
     offsets = list_offsets(vectors)
     places = offsets[:-1, None] + np.arange(dimensions)
     inside = places < offsets[1:, None]
@@ -65,7 +65,7 @@ def fit_centroids(
 
 
 def with_cells(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
-    """Add the ``probes`` nearest ``cells`` of each ``vector``, nearest first, and its ``cosine``."""
+    """Add each vector's ``probes`` nearest ``cells`` in order, and its ``cosine`` to the first."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
     def assign(batch: pa.Array) -> list[pa.Array]:

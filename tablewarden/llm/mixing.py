@@ -73,7 +73,7 @@ def apply_mix(
     source: str = "source",
     size: str = "size",
 ) -> DataFrame:
-    """Add ``copies``, the size ``taken`` with them, and the source's ``source_size`` and ``target``.
+    """Add ``copies``, the size ``taken``, and the source's ``source_size`` and ``target``.
 
     Draws depend on the seed, the id and the size alone, so reruns agree. A document whose size is
     null or zero gets no copy. Repeated rows, and equally long ones without an id, tie: all or

@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, applied to the tables of a folder.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``, each as ``<name>.parquet``.
+It holds ``documents``, ``labels``, ``pages`` and ``embeddings``, each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document's secrets as ``kind:start:end``, with counts and a digest of base kinds."""
+    """List each document's secrets as ``kind:start:end``, and count and digest the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

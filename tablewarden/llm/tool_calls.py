@@ -41,7 +41,7 @@ _CALL = ["conv_id", "call_id"]
 def format_chats(
     messages: DataFrame, tools: Mapping[str, Schema], turns_per_part: int = 1000
 ) -> DataFrame:
-    """Return ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``problems``, ``valid`` and ``json``.
+    """Return each ``conv_id`` and ``part`` as ``json``, with counts, ``problems`` and ``valid``.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. ``json`` lists the
     messages with sorted keys and no spaces, in an order that respects all dependencies: by turn,
@@ -56,8 +56,8 @@ def format_chats(
     first is linked.
 
     Repeated rows count once, and different messages of one turn are ordered by a hash of their
-    content. A null role or text is left out of the JSON, and long texts stay whole. A message without
-    a conversation or a turn can't be placed, so it is a row of its own, with the problem
+    content. A null role or text is left out of the JSON, and long texts stay whole. A message
+    without a conversation or a turn can't be placed, so it is a row of its own, with the problem
     ``unplaced`` and a null part. Absent tool columns are null, other columns are ignored, and an
     empty table gives no rows.
     """
@@ -68,7 +68,7 @@ def format_chats(
     results = placed.filter("call_id IS NOT NULL")
     speaking = placed.filter("call_id IS NULL")
     calling = stage(_with_reviewed_calls(speaking.filter("tool_calls IS NOT NULL"), tools))
-    calls = calling.select("conv_id", "turn", "key", F.posexplode("tool_calls").alias("step", "call"))
+    calls = calling.select("*", F.posexplode("tool_calls").alias("step", "call"))
     calls = calls.selectExpr(
         "conv_id", "key", "turn", "call.id AS call_id", "struct(turn, key, step) AS at", "call.*"
     )
@@ -180,8 +180,10 @@ def _problem(kind: Column) -> Column:
     return F.when(kind.isNotNull(), F.struct("call_id", kind.alias("problem"))).alias("problem")
 
 
-def _entries(rows: DataFrame, place: Column | None = None, problem: Column | None = None) -> DataFrame:
-    """Serialise messages. They go to ``place`` if it is given and not null, or else to their own."""
+def _entries(
+    rows: DataFrame, place: Column | None = None, problem: Column | None = None
+) -> DataFrame:
+    """Serialise messages. Each goes to ``place``, or to its own where that is null."""
     message = F.struct(
         F.col("text").alias("content"),
         "role",
@@ -220,7 +222,8 @@ def _call_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
 
     providers = links.selectExpr("conv_id", "call_id AS need", "asked", "answered")
     needs = lookup(calls.withColumn("need", F.explode("needs")), providers, ["conv_id", "need"])
-    unmet = needs.filter("answered IS NULL OR asked > at").withColumn("kind", F.lit("unmet_dependency"))
+    unmet = needs.filter("answered IS NULL OR asked > at")
+    unmet = unmet.withColumn("kind", F.lit("unmet_dependency"))
     found = union_all([own, unmet]).dropna(subset="kind")
     return found.select("conv_id", F.col("at").alias("place"), _problem(F.col("kind")))
 

@@ -66,7 +66,8 @@ def prose(draw: random.Random, words: int, language: str = "aa") -> str:
     sentences = []
     while words > 0:
         count = min(words, draw.randint(4, 14))
-        picked = ["".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(count)]
+        lengths = (draw.randint(1, 4) for _ in range(count))
+        picked = ["".join(draw.choices(SYLLABLES[language], k=length)) for length in lengths]
         sentences.append(" ".join(picked).capitalize() + draw.choice([". ", ". ", ".\n"]))
         words -= count
     return "".join(sentences).strip()

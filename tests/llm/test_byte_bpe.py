@@ -28,7 +28,7 @@ from tests.llm.corpus import (
 )
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PARTS = [" ", " ", "\n", "\t", "\xa0", "\x85", "\x1c", "a", "'", "s", "1", "é", "中", "🏠", ".", "the"]
+PARTS = [*"  \n\t\xa0\x85\x1ca's1é中🏠.", "the"]
 
 
 def by_ranks(path: Path) -> tiktoken.Encoding:
@@ -104,4 +104,5 @@ def test_digests_of_the_sample(spark, sample_dir, expected):
     for doc in read_rows(sample_dir, "documents"):
         ids = expected(doc["text"])
         contents = struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()
-        assert found[doc["doc_id"]] == (len(ids), *(hashlib.sha256(c).hexdigest() for c in contents))
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
+        assert found[doc["doc_id"]] == (len(ids), *digests)

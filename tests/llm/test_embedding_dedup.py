@@ -21,7 +21,9 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def turned(draw: np.random.Generator, vectors: np.ndarray, cosine: float | np.ndarray) -> np.ndarray:
+def turned(
+    draw: np.random.Generator, vectors: np.ndarray, cosine: float | np.ndarray
+) -> np.ndarray:
     """Return vectors at the given cosine to some unit vectors, in random directions."""
     away = draw.normal(size=vectors.shape)
     away = unit(away - (away * vectors).sum(axis=1, keepdims=True) * vectors)
@@ -44,7 +46,8 @@ def test_hot_groups_cut_into_tiles_are_counted_exactly(spark, no_broadcast):
     tight = turned(draw, centres[[0] * 400], draw.uniform(0.985, 1, (400, 1)))
     loose = turned(draw, centres[[0] * 100], draw.uniform(0.9, 0.98, (100, 1)))
     borderline = turned(draw, centres[:100], 0.93 + draw.choice([-1e-9, 1e-9], (100, 1)))
-    vectors = np.vstack([centres, tight, loose, borderline, centres[[1] * 300], 1e30 * centres[2:4]])
+    copies, scaled = centres[[1] * 300], 1e30 * centres[2:4]
+    vectors = np.vstack([centres, tight, loose, borderline, copies, scaled])
     labels = (draw.random(len(vectors)) < 0.1).astype(int)
     rows = rows_of(spark, EMBEDDINGS, as_rows(vectors, labels))
     found = embedding_duplicates(rows, group="label", cell_size=100, block_size=64)

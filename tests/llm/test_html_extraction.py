@@ -13,7 +13,8 @@ from tablewarden.llm import queries
 from tablewarden.llm.html_extraction import THRESHOLD, extract_text, main_text
 from tests.llm.corpus import assert_no_shuffle, in_id_order, read_rows, rows_of, with_clashes
 
-FIRST = "The river rose all night, and by morning the lower fields, the road and the mill were gone."
+SOUP = "<p> </p> <b> </b> <li> <td> </div> <div> <h1> </h2> <a> <svg> </svg> <![x <! &# < > <br/>"
+FIRST = "The river rose all night, and by morning the fields, the road and the mill were gone."
 SECOND = "Nobody was hurt. The miller, who had seen it before, moved the flour upstairs in time."
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><h2>After</h2><p>{SECOND}</p><ul><li>Sand<li>Bags</ul><p>End."
 EXPECTED = "\n".join(["Flood", FIRST, "After", SECOND, "Sand", "Bags", "End."])
@@ -24,7 +25,7 @@ REMARK = "<p>I was there, and I must say, it was much worse than this. Really, m
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header>Daily.</header><nav>{LINKS}</nav><article>{STORY}</article><footer>Ours.</footer>",
+        f"<header>Daily.</header><nav>{LINKS}</nav><article>{STORY}</article><footer>Ours.",
         f"<div class=a>{LINKS}</div><div class=b>{STORY}</div><div class=c>Made in 2020.</div>",
         f"<div class=x><div class=y>{STORY}</div><div class=z><p>Weather: dry.</p></div></div>",
         f"<main>{STORY}<section id='userComments'><article>{REMARK}</article></section></main>",
@@ -32,7 +33,7 @@ REMARK = "<p>I was there, and I must say, it was much worse than this. Really, m
         f"<article>{STORY}<div class='ad-2'>Buy now.</div><form><p>Your name, please.</form>",
         f"<div><p>We store data. Agree, or leave.</p></div><article>{STORY}</article>",
         f"<table><tr><td class=l>{LINKS}<td class=r>{STORY}</table>",
-        f"<title>Tab</title><script>a = '</p><p>x'</script><style>p{{}}</style><!-- <p>y -->{STORY}",
+        f"<title>Tab</title><script>a='</p><p>x'</script><style>p{{}}</style><!-- <p>y -->{STORY}",
         f"<article>{STORY}<p hidden>No.</p><div style='display: none'>No.</div></article>",
     ],
 )
@@ -41,7 +42,7 @@ def test_article_is_found_in_any_layout(page):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> A&amp;B &#x41;&#66;\n\t&lt;i&gt; <b>bo</b>ld&nbsp;<a href=x>link</a>. <p><p>C"
+    page = "<p> A&amp;B &#x41;&#66;\n\t&lt;i&gt; <b>bo</b>ld&nbsp;<a href=x>link</a>. <p><p>C"
     assert main_text(page, THRESHOLD) == "A&B AB <i> bold link.\nC"
 
 
@@ -51,7 +52,7 @@ def test_short_article_beats_long_furniture():
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <td> </div> <div> <h1> </h2> <a> <svg> </svg> <![x <! &# < > text <br/> <script>".split())))
+@given(st.lists(st.sampled_from([*SOUP.split(), "text", "<script>"])))
 def test_tag_soup_never_fails(parts):
     assert all(line == line.strip() for line in main_text("".join(parts), THRESHOLD).split("\n"))
 
@@ -69,9 +70,11 @@ def test_odd_pages(spark):
 
 def test_sample_pages_give_their_article_element(spark, sample_dir):
     def article(page: str) -> str:
-        blocks = re.split(r"</?(?:p|h1|br)>", page.partition("<article>")[2].partition("</article>")[0])
+        inside = page.partition("<article>")[2].partition("</article>")[0]
+        blocks = re.split(r"</?(?:p|h1|br)>", inside)
         texts = (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)
         return "\n".join(filter(None, texts))
 
     expected = {page["page_id"]: article(page["html"]) for page in read_rows(sample_dir, "pages")}
-    assert {row.page_id: row.text for row in queries.page_texts(spark, sample_dir).collect()} == expected
+    found = queries.page_texts(spark, sample_dir).collect()
+    assert {row.page_id: row.text for row in found} == expected

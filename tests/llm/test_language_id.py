@@ -28,12 +28,14 @@ def training_rows() -> list[tuple]:
     draw = random.Random(1)
     languages = [*SYLLABLES] * 30 + ["aa"] * 300
     rows = [(n, prose(draw, 30, language), language) for n, language in enumerate(languages)]
-    return rows + rows[:5] + [(900, None, "aa"), (901, "1 2", "zz"), (902, "x", None), (None, "x", "y")]
+    useless = [(900, None, "aa"), (901, "1 2", "zz"), (902, "x", None), (None, "x", "y")]
+    return rows + rows[:5] + useless
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(rows_of(spark, DOCUMENTS, training_rows()), sample_size=100, steps=120)
+    docs = rows_of(spark, DOCUMENTS, training_rows())
+    return fit_language_model(docs, sample_size=100, steps=120)
 
 
 def test_backpropagation_through_time_equals_numeric_gradients():
@@ -60,7 +62,8 @@ def test_padding_changes_no_probability():
 
 def test_rare_languages_are_learned_from_a_small_sample(spark, model):
     draw, languages = random.Random(2), [*SYLLABLES] * 25
-    found = identify_languages(texts_of(spark, [prose(draw, 12, name) for name in languages]), model)
+    texts = [prose(draw, 12, language) for language in languages]
+    found = identify_languages(texts_of(spark, texts), model)
     assert model.languages == tuple(SYLLABLES)
     assert [row.lang_pred for row in in_id_order(found)] == languages
     assert_no_shuffle(found)
@@ -98,7 +101,10 @@ def test_nothing_to_learn_from(spark, rows):
 def test_held_out_accuracy_without_their_labels(spark, sample_dir, tmp_path):
     docs = read_rows(sample_dir, "documents")
     truth = {d["doc_id"]: d["lang"] for d in docs if zlib.crc32(b"%d" % d["doc_id"]) % 4 == 2}
-    hidden = [(d["doc_id"], d["text"], "hidden" if d["doc_id"] in truth else d["lang"]) for d in docs]
+    hidden = [
+        (doc["doc_id"], doc["text"], "hidden" if doc["doc_id"] in truth else doc["lang"])
+        for doc in docs
+    ]
     found = queries.document_languages(spark, write_table(tmp_path, "documents", DOCUMENTS, hidden))
     guesses = {row.doc_id: row.lang_pred for row in found.collect() if row.held_out}
     assert guesses.keys() == truth.keys() and "hidden" not in guesses.values()

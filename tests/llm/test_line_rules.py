@@ -28,7 +28,8 @@ def measures(text: str) -> tuple:
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeats = [start for start, window in enumerate(windows) if seen[window] > 1]
+    covered = {start + step for start in repeats for step in range(5)}
     return (
         len(words),
         sum(map(len, words)),
@@ -57,7 +58,7 @@ def test_measures_equal_plain_loops(spark):
 def test_failing_lines_go_and_heavy_losses_reject(spark):
     draw = random.Random(2)
     body = prose(draw, 80)
-    furniture = ["Home | News | Sport.", "Read more »", "We use cookies.", "a caption", "W!! O!! W!!"]
+    furniture = ["Home | News | Sport.", "Read more »", "We use cookies.", "a caption", "W!! O!!"]
     texts = [
         "\n".join([*furniture[:2], body, "", *furniture[2:]]),
         "\n".join([*furniture, "Only this sentence is left of the page."]),
@@ -65,7 +66,8 @@ def test_failing_lines_go_and_heavy_losses_reject(spark):
     ]
     light, heavy, clean = in_id_order(clean_lines(texts_of(spark, texts)))
     assert (light.clean_text, light.kept) == (body + "\n", True)
-    assert (light.n_navigation_lines, light.n_boilerplate_lines, light.n_punctuation_lines) == (2, 1, 2)
+    rules = ["navigation", "boilerplate", "punctuation"]
+    assert [light[f"n_{rule}_lines"] for rule in rules] == [2, 1, 2]
     assert (heavy.base_failed, heavy.kept) == (False, False)
     assert (clean.clean_text, clean.lost_share, clean.kept) == (body, 0, True)
     assert clean_lines(texts_of(spark, texts[1:2]), rules={}).first().kept
@@ -74,7 +76,8 @@ def test_failing_lines_go_and_heavy_losses_reject(spark):
 def test_junk_goes_and_prose_stays(spark):
     draw = random.Random(3)
     texts = [make(draw, 60) for _ in range(30) for make in (prose, junk)]
-    assert [row.kept for row in in_id_order(clean_lines(texts_of(spark, texts)))] == [True, False] * 30
+    verdicts = in_id_order(clean_lines(texts_of(spark, texts)))
+    assert [row.kept for row in verdicts] == [True, False] * 30
 
 
 def test_sample_verdicts_follow_the_labels(spark, sample_dir):

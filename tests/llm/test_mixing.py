@@ -94,6 +94,6 @@ def test_odd_rows_and_more_volume_than_the_sources_have(spark):
     rows = [(1, "a", 5), (1, "a", 5), (None, "a", 7), (2, None, None), (3, None, 4)]
     docs = with_clashes(rows_of(spark, SIZED, rows), "target", "cutoff", "whole", "seed")
     mixed = apply_mix(docs, plan_mix(docs, [1], volume=9))
-    expected = [(1, 2, "extra"), (1, 2, "extra"), (None, 2, "extra"), (2, 0, "extra"), (3, 2, "extra")]
+    expected = [(*row, "extra") for row in [(1, 2), (1, 2), (None, 2), (2, 0), (3, 2)]]
     assert_same_rows(mixed.select("doc_id", "copies", "cutoff"), expected)
     assert apply_mix(docs.limit(0), plan_mix(docs.limit(0), [1])).isEmpty()

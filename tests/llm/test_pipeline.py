@@ -25,8 +25,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     good = {n for n in texts if n % 5}
     texts |= {400: texts[1], 401: texts[1].replace(" ", "  ", 3), 402: None, 403: ""}
     rows = [(n, text, None, ("a", "b", None)[n % 3], len(text or "")) for n, text in texts.items()]
-    folder = write_table(tmp_path, "labels", LABELS, [(n, int(n in good)) for n in range(1, 400, 2)])
-    docs = with_clashes(rows_of(spark, DOCUMENTS, rows + rows[3:5]), "score", "size", "copies", "col")
+    labels = [(n, int(n in good)) for n in range(1, 400, 2)]
+    folder = write_table(tmp_path, "labels", LABELS, labels)
+    docs = rows_of(spark, DOCUMENTS, rows + rows[3:5])
+    docs = with_clashes(docs, "score", "size", "copies", "col")
 
     outputs = []
     for _, apply in corpus_pipeline.STAGES:

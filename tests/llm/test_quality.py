@@ -46,7 +46,8 @@ def test_prior_and_classes_are_recovered_without_a_negative_label(prior):
 
 def test_unseen_texts_are_told_apart(spark, model):
     draw = random.Random(2)
-    scored = score_quality(texts_of(spark, [f(draw, 80) for _ in range(50) for f in (prose, junk)]), model)
+    texts = [make(draw, 80) for _ in range(50) for make in (prose, junk)]
+    scored = score_quality(texts_of(spark, texts), model)
     assert model.prior == pytest.approx(0.75, abs=0.08)
     assert [row.predicted for row in in_id_order(scored)] == [1, 0] * 50
     assert_no_shuffle(scored)

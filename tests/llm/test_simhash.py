@@ -36,7 +36,8 @@ def plain_fingerprint(text: str) -> int:
 def test_groups_equal_comparing_all_pairs(spark, sample_dir, tmp_path, no_broadcast):
     draw = random.Random(1)
     base = prose(draw, 500)
-    texts = [*ODD_TEXTS, "ONE  two", "É a", "é a", "a b c d", prose(draw, 70_000), *["a copy"] * 300]
+    texts = [*ODD_TEXTS, "ONE  two", "É a", "é a", "a b c d", prose(draw, 70_000)]
+    texts += ["a copy"] * 300
     texts += [f"{base} {prose(draw, 3)}" for _ in range(80)]
     texts += [doc["text"] for doc in read_rows(sample_dir, "documents")[:300]]
     prints = [plain_fingerprint(text or "") for text in texts]
@@ -53,7 +54,8 @@ def test_groups_equal_comparing_all_pairs(spark, sample_dir, tmp_path, no_broadc
 def test_crowded_buckets_lose_and_repeat_no_pair(spark, distance, bucket_size):
     draw = random.Random(2)
     centre, weak_bits = draw.getrandbits(64), [63, *draw.sample(range(63), 11)]
-    prints = {centre ^ sum(1 << bit for bit in weak_bits if draw.random() < 0.3) for _ in range(400)}
+    flips = [sum(1 << bit for bit in weak_bits if draw.random() < 0.3) for _ in range(400)]
+    prints = {centre ^ flipped for flipped in flips}
     prints = sorted(prints | {draw.getrandbits(64) for _ in range(50)})
     signed = [(int.from_bytes(p.to_bytes(8), signed=True), n) for n, p in enumerate(prints)]
     found = close_pairs(rows_of(spark, "fingerprint long, id long", signed), distance, bucket_size)

@@ -12,7 +12,7 @@ from tablewarden.llm.tool_calls import MESSAGE_COLUMNS, format_chats, review_cal
 from tests.llm.corpus import in_id_order, rows_of, with_clashes
 from tests.support import assert_same_rows
 
-MESSAGES = ", ".join(f"{name} {dtype}" for name, dtype in {"conv_id": "long", **MESSAGE_COLUMNS}.items())
+MESSAGES = ", ".join(["conv_id long", *map(" ".join, MESSAGE_COLUMNS.items())])
 TOOLS = {
     "find": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]},
     "use": True,
@@ -65,7 +65,12 @@ def test_every_fault_is_named_and_no_message_is_lost(spark, no_broadcast):
         "missing_id": [asks(0, call(None), None)],
         "duplicate_id": [asks(0, call("a")), answers(1, "a"), asks(2, call("a"))],
         "dependency_cycle": [asks(0, use("a", "a")), answers(1, "a")],
-        "unmet_dependency": [asks(0, use("a", "b")), answers(1, "a"), asks(2, call("b")), answers(3, "b")],
+        "unmet_dependency": [
+            asks(0, use("a", "b")),
+            answers(1, "a"),
+            asks(2, call("b")),
+            answers(3, "b"),
+        ],
         "missing_result": [asks(0, call("a"))],
         "orphan_result": [answers(0, "a")],
         "duplicate_result": [asks(0, call("a")), answers(1, "a"), answers(2, "a")],
@@ -73,14 +78,15 @@ def test_every_fault_is_named_and_no_message_is_lost(spark, no_broadcast):
     }
     rows = [(number, *message) for number, chat in enumerate(cases.values()) for message in chat]
     found = in_id_order(format_chats(rows_of(spark, MESSAGES, rows), TOOLS))
-    assert [[entry.problem for entry in row.problems] for row in found] == [[name] for name in cases]
+    named = [[entry.problem for entry in row.problems] for row in found]
+    assert named == [[name] for name in cases]
     assert [len(json.loads(row.json)["messages"]) for row in found] == [*map(len, cases.values())]
     assert not any(row.valid for row in found)
 
 
 def test_long_conversation_is_cut_without_parting_a_call_from_its_result(spark):
     rows = [(1, *asks(2 * n + 1, use(f"c{n}", *[f"c{n - 1}"][:n]))) for n in range(500)]
-    rows += [(1, *answers(2 * n + 2, f"c{n}", "x" * (1_000_000 if n == 7 else 1))) for n in range(500)]
+    rows += [(1, *answers(2 * n + 2, f"c{n}", "x" * (10**6 if n == 7 else 1))) for n in range(500)]
     parts = format_chats(rows_of(spark, MESSAGES, rows), TOOLS, turns_per_part=100)
     shown = parts.selectExpr("part", "n_messages", "n_calls", "valid", "length(json) > 1e6")
     assert_same_rows(shown, [(part, 100, 50, True, part == 0) for part in range(10)])
@@ -93,13 +99,14 @@ def test_plain_chats_with_nulls_and_ties(spark):
     found = format_chats(rows_of(spark, ddl, rows), {})
     shown = found.select("conv_id", "part", "n_messages", "valid")
     assert_same_rows(shown, [(1, 0, 3, True), (1, None, 1, False), (None, None, 1, False)])
-    assert_same_rows(found.select("json"), format_chats(rows_of(spark, ddl, rows[::-1]), {}).select("json"))
+    reordered = format_chats(rows_of(spark, ddl, rows[::-1]), {})
+    assert_same_rows(found.select("json"), reordered.select("json"))
     assert format_chats(rows_of(spark, ddl, []), {}).isEmpty()
 
 
 def test_random_dependencies_come_before_their_users():
     draw = random.Random(1)
-    needs = {str(n): [str(earlier) for earlier in range(n) if draw.random() < 0.1] for n in range(60)}
+    needs = {str(n): [str(m) for m in range(n) if draw.random() < 0.1] for n in range(60)}
     calls = [use(name, *needs[name]) for name in draw.sample(sorted(needs), 60)]
     order = [reviewed["id"] for reviewed in review_calls(calls, TOOLS)]
     assert sorted(order) == sorted(needs)
@@ -125,7 +132,9 @@ def test_schema_keywords(schema, good, bad):
     assert any(json_values.violations(json_values.parse(bad), schema))
 
 
-@pytest.mark.parametrize("text", ["NaN", "1e999", '{"a": 1, "a": 2}', '"\\ud800"', "", "[" * 10**5], ids=len)
+@pytest.mark.parametrize(
+    "text", ["NaN", "1e999", '{"a": 1, "a": 2}', '"\\ud800"', "", "[" * 10**5], ids=len
+)
 def test_json_without_a_canonical_form_is_invalid(text):
     with pytest.raises(ValueError):
         json_values.parse(text)
