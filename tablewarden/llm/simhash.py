@@ -61,7 +61,7 @@ def near_duplicates(
     def fingerprints(batch: pa.Array) -> list[pa.Array]:
         return [pa.array([fingerprint(data, shingle_words) for data in utf8(batch)], pa.int64())]
 
-    prints = with_computed(texts, "text", "fingerprint long", lambda: fingerprints)
+    prints = with_computed(texts, "text", "fingerprint long", fingerprints)
     prints = stage(prints.drop("text"))
     distinct = stage(prints.dropna().groupBy("fingerprint").agg(F.min("id").alias("id")))
     lowest = lowest_reachable(close_pairs(distinct, max_distance)).toDF("id", "lowest")
