@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ SAMPLE_BYTES_PER_PARTITION = 128 * 1024
 _UNKNOWN_SIZE = 2**63 - 1
 _SALT = "_salt"
 
+# Recent searches for hot keys, by plan. An entry that is out of date can only cost balance.
+_SEARCHES_KEPT = 256
+_searches: dict[tuple, str | None] = {}
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Return the number of tasks over which the session spreads a shuffle."""
@@ -49,10 +54,21 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
 
     That number is 1 for most keys, and for a hot one grows with its share of ``rows``. Null is a
     key like any other. Only the hashes of hot keys are collected: four per partition at most.
+    The same keys of the same input are searched only once.
     """
     types, partitions = dict(rows.dtypes), shuffle_partitions(rows)
     key_hash = "xxhash64({})".format(", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys))
-    counts = planning_sample(rows.selectExpr(f"{key_hash} AS hash")).groupBy("hash").count()
+    hashes = rows.selectExpr(f"{key_hash} AS hash")
+    search = hashes._jdf.queryExecution().optimizedPlan().semanticHash(), key_hash, partitions
+    with suppress(KeyError):
+        return _searches[search]
+    if len(_searches) >= _SEARCHES_KEPT:
+        _searches.clear()
+    return _searches.setdefault(search, _pieces_by_hash(hashes, key_hash, partitions))
+
+
+def _pieces_by_hash(hashes: DataFrame, key_hash: str, partitions: int) -> str | None:
+    counts = planning_sample(hashes).groupBy("hash").count()
     total = counts.selectExpr("sum(count)").scalar()
     shares = counts.select("hash", F.try_divide("count", total).alias("share"))
     hot = shares.filter(f"share * {HOT_KEYS_PER_PARTITION * partitions} > 1")
