@@ -7,48 +7,76 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.functions.statements import SEQ, is_op
 from tablewarden.operators import screening
+from tablewarden.operators.claims import losing_claimants
 from tablewarden.operators.constraints import unique_rule
-from tablewarden.operators.graphs import losing_claimants
 from tablewarden.operators.relational import lookup, missing, union_all, with_match
+from tablewarden.plans.ordered import BEFORE_ALL
 from tablewarden.plans.staging import stage
 
 
 def reject_whole_statements(
-    rows: DataFrame,
-    statement: str,
-    unique: Sequence[str],
-    stored: DataFrame,
-    inserts: Column | None = None,
+    rows: DataFrame, statement: str, unique: Sequence[str], stored: DataFrame
 ) -> DataFrame:
     """Extend the verdicts on screened rows to their statements, and enforce unique columns.
 
     Statements run in ascending order of the whole-number column ``statement``. One is refused
     if a row of it is rejected, or if a ``unique`` value repeats within it, is in ``stored``, or
     belongs to an earlier statement that was accepted. Rows without a fault of their own get
-    the status ``refused``. Only rows under ``inserts`` bring new values; by default all do.
-    Nulls clash with nothing. ``rows`` is read several times: stage it if it is costly.
+    the status ``refused``. Nulls clash with nothing. ``rows`` is read several times: stage it if
+    it is costly.
     """
-    inserts = F.lit(True) if inserts is None else inserts
-    given, new = rows, rows.filter(inserts)
+    given = rows
     for column in unique:
         pair = [statement, column]
-        uses = with_match(new.groupBy(pair).count(), stored, column, "taken", like=new)
+        uses = with_match(given.groupBy(pair).count(), stored, column, "taken", like=given)
         clashes = uses.filter("taken OR count > 1")
         marked = with_match(rows, clashes, pair, "_clash", unique=True, like=given)
-        rows = screening.reject_where(
-            marked, inserts & F.col("_clash"), "duplicate", unique_rule(column)
-        ).drop("_clash")
+        marked = screening.reject_where(marked, F.col("_clash"), "duplicate", unique_rule(column))
+        rows = marked.drop("_clash")
     rows = stage(screening.screened(rows))
 
     faulty = screening.rejected(rows).select(statement).distinct()
-    items = F.array(*[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in unique])
-    sound = missing(rows.filter(inserts), faulty, statement, unique=True)
-    claims = sound.select(F.col(statement).alias("claimant"), F.explode(items).alias("item"))
-    losers = losing_claimants(claims.dropna()).toDF(statement)
+    sound = missing(rows, faulty, statement, unique=True)
+    claims = sound.select(F.col(statement).alias("claimant"), _items(unique)).dropna()
+    return _refuse(rows, faulty, losing_claimants(claims), "taken_by_earlier_statement")
+
+
+def reject_whole_transactions(
+    feed: DataFrame, transaction: str, unique: Sequence[str], stored: DataFrame
+) -> DataFrame:
+    """Do as ``reject_whole_statements`` for a statement feed, in which deletes free values again.
+
+    ``unique`` starts with the key by which deletes name their row. Transactions run in ascending
+    order of their column, and their statements by ``seq``. One is refused if a statement of it is
+    rejected, or inserts a value that some row holds at that moment.
+    """
+    key, feed = unique[0], screening.screened(feed)
+    faulty = screening.rejected(feed).select(transaction).distinct()
+    sound = missing(feed.filter(is_op("insert", "delete")), faulty, transaction, unique=True)
+    places = [f"`{transaction}` AS claimant", f"{SEQ} AS step", f"`{key}` AS holder"]
+    sound = stage(sound.selectExpr(*places, "op", *unique))
+
+    wanted = sound.filter(is_op("insert")).select("claimant", "step", "holder", _items(unique))
+    held = stored.select(F.col(key).alias("holder"), _items(unique))
+    held = held.join(wanted.select("item").distinct(), "item").groupBy("item")
+    held = held.agg(F.expr(f"{BEFORE_ALL} AS claimant"), F.min("holder").alias("holder"))
+    claims = stage(union_all([wanted.dropna(), held.withColumn("step", F.lit(0))]))
+    releases = sound.filter(is_op("delete")).select("claimant", "step", "holder")
+    return _refuse(feed, faulty, losing_claimants(claims, releases), "unique_value_taken")
+
+
+def _items(unique: Sequence[str]) -> Column:
+    values = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in unique]
+    return F.explode(F.array(*values)).alias("item")
+
+
+def _refuse(rows: DataFrame, faulty: DataFrame, losers: DataFrame, loss: str) -> DataFrame:
+    (statement,) = faulty.columns
     refusals = union_all([
         faulty.withColumn("_refusal", F.lit("fault_in_statement")),
-        losers.withColumn("_refusal", F.lit("taken_by_earlier_statement")),
+        losers.toDF(statement).withColumn("_refusal", F.lit(loss)),
     ])
     decided = screening.reject_for(lookup(rows, refusals, statement), "refused", F.col("_refusal"))
     return decided.drop("_refusal")

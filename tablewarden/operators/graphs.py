@@ -1,4 +1,4 @@
-"""Work that follows links of any length: chains, connected components and competing claims.
+"""Work that follows links of any length: chains and connected components.
 
 Every pass is a handful of joins whose result is staged, so plans stay short and a lost executor
 costs one pass at most.
@@ -6,20 +6,13 @@ costs one pass at most.
 
 from __future__ import annotations
 
-import itertools
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.relational import lookup, matching, missing, union_all
+from tablewarden.operators.relational import lookup, union_all
 from tablewarden.plans.ordered import Running, with_preceding
 from tablewarden.plans.staging import stage
 
-# Claims that outlast this many parallel passes form long chains, and are helped along in order.
-PARALLEL_PASSES = 3
-CLAIMS_PER_TASK = 200_000
-
 
 def follow_moves(moves: DataFrame) -> DataFrame:
     """Follow timed moves from each ``source`` to where they finally lead.
@@ -94,61 +87,3 @@ def _relabel(
     side = labels.selectExpr(f"node AS {column}", "label AS _label")
     paired = lookup(rows, side, column, like=like)
     return paired.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def losing_claimants(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
-    """Serve claimants in ascending order, all or nothing, and return those that get nothing.
-
-    ``claims`` has distinct pairs of a whole-number ``claimant`` and an ``item``. A claimant loses
-    if an earlier *winner* took one of its items; a loser blocks nobody.
-
-    Only contested items matter. In each pass, claimants that are first in line for all their
-    items win, and their rivals lose. Where decisions hang on each other in a long chain, a
-    bounded number of the earliest open claims is also settled in order.
-    """
-    contested = claims.groupBy("item").count().filter("count > 1")
-    pending = stage(matching(claims, contested, "item", unique=True))
-    losers = [pending.select("claimant").limit(0)]
-    for passes in itertools.count():
-        if pending.isEmpty():
-            break
-        winners = _first_in_every_line(pending)
-        if passes >= PARALLEL_PASSES:
-            winners = stage(winners.union(_earliest_winners(pending, claims_per_task)).distinct())
-        taken = matching(pending, winners, "claimant", unique=True)
-        rivals = lookup(pending, taken.selectExpr("item", "claimant AS winner"), "item", "inner")
-        settled = stage(rivals.selectExpr("claimant", "claimant != winner AS lost").distinct())
-        losers.append(settled.filter("lost").select("claimant"))
-        pending = stage(missing(pending, settled, "claimant", unique=True))
-    return union_all(losers)
-
-
-def _first_in_every_line(pending: DataFrame) -> DataFrame:
-    """Return the claimants that head the line for as many items as they claim."""
-    heads = pending.groupBy("item").agg(F.min("claimant").alias("claimant"))
-    tally = union_all([
-        pending.selectExpr("claimant", "1 AS waits"),
-        heads.selectExpr("claimant", "-1 AS waits"),
-    ])
-    waiting = tally.groupBy("claimant").agg(F.sum("waits").alias("waits"))
-    return waiting.filter("waits = 0").select("claimant")
-
-
-def _earliest_winners(pending: DataFrame, most: int) -> DataFrame:
-    """Return the winners among the earliest claimants, whose claims number ``most`` at most."""
-
-    def serve(claims: pd.DataFrame) -> pd.DataFrame:
-        if len(claims) > most:
-            claims = claims[claims["claimant"] < claims["claimant"].max()]
-        taken, winners = set(), []
-        for claimant, items in claims.groupby("claimant")["item"].agg(list).items():
-            if taken.isdisjoint(items):
-                taken.update(items)
-                winners.append(claimant)
-        return pd.DataFrame({"claimant": pd.Series(winners, dtype="int64")})
-
-    # A rough cut comes first, or every partition would send its own earliest claims along.
-    share = min(1.0, most / pending.count())
-    (cut,) = pending.agg(F.percentile_approx("claimant", share).cast("double")).first()
-    earliest = pending.filter(F.col("claimant") <= cut).orderBy("claimant").limit(most + 1)
-    return earliest.groupBy().applyInPandas(serve, "claimant bigint")

@@ -138,16 +138,19 @@ def with_presence(
     key: str,
     effects: Effects,
     within: Sequence[str] = (),
-    order: str = SEQ,
+    order: Sequence[str] = (SEQ,),
+    since: str | None = None,
 ) -> DataFrame:
     """Add ``present``: whether a statement finds its row when its turn in ``order`` comes.
 
     Statements that differ in the ``within`` columns don't see each other. The feed must hold
-    each statement once.
+    each statement once. A column named by ``since`` gets the ``seq`` of the last earlier statement
+    that created or removed the row.
     """
     decides = F.isnotnull(key) & (effects.creates | effects.removes)
-    outcome = F.when(decides, F.struct(order, effects.creates.alias("present")))
-    scanned = with_preceding(statements, [*within, key], [order], _last=Running(F.max, outcome))
+    outcome = F.when(decides, F.struct(*order, effects.creates.alias("present")))
+    scanned = with_preceding(statements, [*within, key], order, _last=Running(F.max, outcome))
     found = with_match(scanned, table, key, "_stored", unique=True, like=statements)
     present = F.coalesce("_last.present", "_stored")
-    return found.withColumn("present", present).drop("_last", "_stored")
+    added = {"present": present, **({since: F.col("_last")[SEQ]} if since else {})}
+    return found.withColumns(added).drop("_last", "_stored")
