@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from tablewarden.errors import StatementRefused
+from tablewarden.operators.mutations import Statement
 from tablewarden.session import build_session
 from tablewarden.smarthome import JOBS
 
@@ -18,6 +19,7 @@ _OPTION_HELP = {
     "out_dir": "store that the job maintains; by default a new one under spark.checkpoint.dir",
     "inbox": "folder in which new files arrive; by default the stored feed is replayed",
     "namespace": "name or prefix of the catalog databases; by default derived from the store",
+    "statements": 'each like {"op": "update", "where": "SQL", "assign": {"column": "SQL"}}',
 }
 
 
@@ -27,6 +29,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         "help": _OPTION_HELP.get(parameter.name, "default: %(default)s"),
     }
     match parameter.default:
+        case tuple() if parameter.name == "statements":
+            settings.update(type=Statement.parse, nargs="+")
         case bool():
             settings.update(action=argparse.BooleanOptionalAction)
         case date():

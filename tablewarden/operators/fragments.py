@@ -59,12 +59,21 @@ class RowFragments:
         """Present the fragments as one table. A filter on ``fragment`` skips the others' files."""
         return union_all(rows.withColumn(FRAGMENT, F.lit(name)) for name, rows in parts.items())
 
-    def update(self, parts: Parts, where: Column, assignments: Mapping[str, object]) -> Parts:
-        """Update every fragment. The routing column is protected, so no row has to move."""
+    def update(
+        self,
+        parts: Parts,
+        where: Column,
+        assignments: Mapping[str, object],
+        spec: TableSpec | None = None,
+    ) -> Parts:
+        """Update every fragment. The routing column is protected, so no row has to move.
+
+        A value that breaks ``spec`` in one fragment refuses the update in all.
+        """
         in_place = Guard("routing", (self.column,), f"{self.column} decides where a row is stored.")
         guards = [*self.guards, in_place]
         return {
-            name: mutations.update(rows, where, assignments, guards).rows
+            name: mutations.update(rows, where, assignments, guards, spec).rows
             for name, rows in parts.items()
         }
 
@@ -112,11 +121,17 @@ class ColumnFragments:
         state = choose(F.concat(*marks).isNotNull(), "whole", partial)
         return self.assemble(marked, "full").withColumn("state", state).drop(*marks)
 
-    def update(self, parts: Parts, where: Column, assignments: Mapping[str, object]) -> Parts:
+    def update(
+        self,
+        parts: Parts,
+        where: Column,
+        assignments: Mapping[str, object],
+        spec: TableSpec | None = None,
+    ) -> Parts:
         """Update whole rows, and return only the parts that hold an assigned column."""
         fixed_key = Guard("key", (self.key,), f"{self.key} ties the parts together.")
         check_guards([*self.guards, fixed_key], assignments)
-        touched = mutations.update(self.assemble(parts), where, assignments).transitions
+        touched = mutations.update(self.assemble(parts), where, assignments, spec=spec).transitions
         new = touched.select(F.col("after")[self.key].alias(self.key), "after")
         written = {}
         for name, group in self.groups.items():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,7 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import choose, holds
-from tablewarden.operators.constraints import enforce, repeated_keys, table_violations
+from tablewarden.operators.constraints import (
+    enforce,
+    repeated_keys,
+    rule_violations,
+    table_violations,
+)
 from tablewarden.operators.defaults import fill_absent
 from tablewarden.operators.relational import Keys, as_list, latest, lookup, with_match
 from tablewarden.operators.rules import check_guards
@@ -90,10 +96,18 @@ def update(
     where: Column,
     assignments: Mapping[str, object],
     guards: Sequence[Guard] = (),
+    spec: TableSpec | None = None,
 ) -> Write:
-    """Assign values or expressions where a condition holds. Expressions see the old row."""
+    """Assign values or expressions where a condition holds. Expressions see the old row.
+
+    With a ``spec``, one assigned value that breaks a rule of its column refuses the statement.
+    """
     check_guards(guards, assignments)
     require_columns(table, assignments)
+    if spec is not None:
+        written = table.filter(where).withColumns({n: F.lit(v) for n, v in assignments.items()})
+        broken = rule_violations(written, spec.only(*assignments), table.columns)
+        enforce(broken, "constraint", f"New values break the rules of {', '.join(assignments)}.")
     types = dict(table.dtypes)
     values = {name: F.lit(value).cast(types[name]) for name, value in assignments.items()}
     rows = table.withColumns({name: choose(where, values[name], F.col(name)) for name in values})
@@ -138,3 +152,41 @@ def delete(table: DataFrame, where: Column | None = None) -> Write:
 def delete_matching(table: DataFrame, targets: DataFrame, on: Keys) -> Write:
     """Remove the rows whose key occurs in ``targets``, however often."""
     return delete(with_match(table, targets, on, _HIT), F.col(_HIT)).select(table.columns)
+
+
+@dataclass(frozen=True)
+class Statement:
+    """An update or delete whose condition and values a caller gives as Spark SQL expressions."""
+
+    op: str
+    where: str = "true"
+    assign: Mapping[str, str] | None = None
+
+    def __post_init__(self) -> None:
+        if self.op != ("update" if self.assign else "delete"):
+            raise ValueError("A statement is an update that assigns columns, or a delete.")
+
+    def __str__(self) -> str:
+        values = ", ".join(f"{name} = {value}" for name, value in (self.assign or {}).items())
+        return " ".join(filter(None, [self.op, values, "where", self.where]))
+
+    @classmethod
+    def parse(cls, text: str) -> Statement:
+        """Read a statement from a JSON object with the names of its fields."""
+        return cls(**json.loads(text))
+
+    @property
+    def condition(self) -> Column:
+        """The rows that the statement is aimed at."""
+        return F.expr(self.where)
+
+    @property
+    def assignments(self) -> dict[str, Column]:
+        """The new values by column."""
+        return {name: F.expr(value) for name, value in (self.assign or {}).items()}
+
+    def apply(self, table: DataFrame, guards: Sequence[Guard], spec: TableSpec) -> Write:
+        """Run the statement on one table, or refuse it."""
+        if self.op == "delete":
+            return delete(table, self.condition)
+        return update(table, self.condition, self.assignments, guards, spec)
