@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,22 +11,29 @@ from pyspark.sql import functions as F
 from tablewarden.functions.statements import SEQ
 from tablewarden.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 class FeedPiece(NamedTuple):
-    """The new rows of a piece, and the counter to commit together with their effect."""
+    """The new rows of a piece, and the counters to commit together with their effect."""
 
     rows: DataFrame
     counters: dict[str, int]
 
 
-def unseen(piece: DataFrame, store: Store, reader: str) -> FeedPiece:
-    """Return the part of a piece that lies beyond the last ``seq`` that ``reader`` committed.
+def unseen(piece: DataFrame, store: Store, reader: str, order: str = SEQ) -> FeedPiece:
+    """Return the part of a piece that lies beyond the last ``order`` that ``reader`` committed.
 
-    Pieces must follow seq order. Whatever comes later with a lower seq is then a repeated
-    delivery, so one number recognises all of those, however late they are.
+    Pieces must follow that order. Whatever comes later with a lower value is then a repeated
+    delivery, so one number recognises all of those, however late they are. A piece that is itself
+    late looks the same, so such rows are logged and added up in the counter ``set_aside/<reader>``.
     """
-    counter = f"last_seq/{reader}"
-    if (seen := store.counter(counter)) is not None:
-        piece = piece.filter(F.col(SEQ) > seen)
-    last = piece.agg(F.max(SEQ)).first()[0]
-    return FeedPiece(piece, {} if last is None else {counter: last})
+    position, tally = f"last_seq/{reader}", f"set_aside/{reader}"
+    seen = store.counter(position)
+    is_new = F.lit(True) if seen is None else F.isnull(order) | (F.col(order) > seen)
+    last, old = piece.agg(F.max(F.when(is_new, F.col(order))), F.count_if(~is_new)).first()
+    counters = {} if last is None else {position: last}
+    if old:
+        log.warning("%s sets aside %d rows with %s up to %d as repeats.", reader, old, order, seen)
+        counters[tally] = (store.counter(tally) or 0) + old
+    return FeedPiece(piece.filter(is_new), counters)

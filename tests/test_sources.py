@@ -111,7 +111,9 @@ def test_feed_pieces_leave_out_what_was_committed(spark, store):
     store.commit({}, first.counters)
     second = unseen(frame(spark, "seq bigint", [(4,), (9,), (-1,)]), store, "reader")
     assert (values(first.rows, "seq"), values(second.rows, "seq")) == ([-1, 4], [9])
-    assert unseen(first.rows, store, "reader").counters == {}
+    assert second.counters == {"last_seq/reader": 9, "set_aside/reader": 2}
+    store.commit({}, second.counters)
+    assert unseen(first.rows, store, "reader").counters == {"set_aside/reader": 4}
 
 
 def test_literal_rows_take_the_declared_types(spark):
