@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.errors import StatementRefused
@@ -14,6 +14,8 @@ from tablewarden.operators.mutations import CHANGE_TYPE, Write
 from tablewarden.operators.relational import with_match
 from tablewarden.operators.spec import TableSpec
 
+COPIES_PER_PIECE = 100_000
+
 
 def covering_copy(rows: DataFrame, by: str, include: Sequence[str], row_id: str) -> DataFrame:
     """Return a narrow copy laid out in order of ``by``, so that lookups skip most of its files.
@@ -56,10 +58,27 @@ def grouped_counts(rows: DataFrame, group: str, counted: str) -> DataFrame:
     return rows.groupBy(group).agg(F.count("*").alias("row_count"), F.count(counted).alias("count"))
 
 
+def _sign() -> Column:
+    return choose(F.col(CHANGE_TYPE).isin("insert", "update_after"), 1, -1)
+
+
+def refresh_rows(view: DataFrame, changes: DataFrame, copy: str) -> DataFrame:
+    """Bring a view without a key up to date from row images, without reading its table.
+
+    Each old image takes one equal row away and each new one adds one. Equal rows travel as a
+    count, and are spelled out again in pieces, numbered in the column ``copy``.
+    """
+    images = changes.select(*view.columns, _sign().alias("_count"))
+    terms = view.withColumn("_count", F.lit(1)).unionByName(images)
+    counts = terms.groupBy(view.columns).agg(F.sum("_count").alias("_count")).filter("_count > 0")
+    pieces = counts.selectExpr("*", f"explode(sequence(1L, _count, {COPIES_PER_PIECE}L)) AS _first")
+    copies = F.explode(F.expr(f"sequence(_first, least(_first + {COPIES_PER_PIECE - 1}, _count))"))
+    return pieces.repartition(*view.columns, "_first").select(*view.columns, copies.alias(copy))
+
+
 def refresh_counts(counts: DataFrame, write: Write, group: str, counted: str) -> DataFrame:
     """Bring ``grouped_counts`` up to date from a write's images, without reading the table."""
-    images = write.changes()
-    sign = choose(F.col(CHANGE_TYPE).isin("insert", "update_after"), 1, -1)
+    images, sign = write.changes(), _sign()
     terms = images.select(
         group, sign.alias("row_count"), choose(F.isnull(counted), 0, sign).alias("count")
     )

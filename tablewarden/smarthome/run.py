@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.operators import screening
 from tablewarden.operators.keys import greatest_key
+from tablewarden.operators.mutations import Write
+from tablewarden.operators.relational import union_all
 from tablewarden.operators.rules import RefusalLog
 from tablewarden.operators.spec import TableSpec
 from tablewarden.plans.staging import concurrently, new_folder
 from tablewarden.smarthome.inputs import input_path, read_input, require_declared_columns
 from tablewarden.smarthome.model import TABLES
+from tablewarden.smarthome.view_upkeep import with_views
 from tablewarden.sources import catalog, files
 from tablewarden.sources.datasets import Dataset
 from tablewarden.sources.store import Append, Store, TableWrite
@@ -32,7 +35,7 @@ class Run:
     """One job, applied to one delivery of its ``feeds`` with one choice of ``settings``.
 
     The store in ``out_dir`` holds the tables that jobs maintain; without one, a new folder under
-    ``spark.checkpoint.dir`` is used. A new store starts from the model tables in ``data_dir``.
+    ``spark.checkpoint.dir`` is used. It adopts the model tables in ``data_dir`` that it lacks.
     It points to their files instead of copying them, so those must stay as they are.
     """
 
@@ -50,15 +53,17 @@ class Run:
         self.refusals = RefusalLog()
         deliveries = [self.delivery(feed) for feed in feeds]
         self._step = f"{job}/{_digest(deliveries, sorted(settings.items()))}"
-        if self.store.version == 0:
-            self.store.commit(self._starting_tables())
+        self._greatest_keys: dict[str, int | None] = {}
+        if adopted := self._tables_to_adopt():
+            versions = {f"adopted/{name}": self.store.version + 1 for name in adopted}
+            self.store.commit(adopted, versions)
 
-    def _starting_tables(self) -> dict[str, Dataset]:
+    def _tables_to_adopt(self) -> dict[str, Dataset]:
         folder = files.qualified(self.spark, str(self.data_dir))
         return {
             name: Dataset([input_path(folder, name)], spec.schema)
             for name, spec in TABLES.items()
-            if files.exists(self.spark, input_path(folder, name))
+            if name not in self.store and files.exists(self.spark, input_path(folder, name))
         }
 
     @property
@@ -85,20 +90,38 @@ class Run:
         """Read the current state of a stored table."""
         return self.store.read(name)
 
+    def model_tables(self) -> dict[str, DataFrame]:
+        """Read all tables of the model that the store has."""
+        return {name: self.table(name) for name in TABLES if name in self.store}
+
     def table_before(self, name: str) -> DataFrame:
         """Read a stored table as it stood before this run's commit."""
         committed = self.store.counter(f"done/{self._step}") or self.store.version + 1
         return Store(self.spark, self.store.root, committed - 1).read(name)
 
-    def last_key(self, spec: TableSpec) -> int:
-        """Return the key after which new ones start, so that no deleted key is issued again."""
-        counter = self.store.counter(key_counter(spec.name))
-        keys = self.table(spec.name).select(spec.key)
-        if counter is None and self.store.version > 1:
-            at_first = Store(self.spark, self.store.root, version=1).read(spec.name)
-            keys = keys.union(at_first.select(spec.key))
-        known = [key for key in (counter, greatest_key(keys, spec.key)) if key is not None]
-        return max(known, default=0)
+    def table_after(self, name: str) -> DataFrame:
+        """Read a stored table as this run's commit has left it."""
+        committed = self.store.counter(f"done/{self._step}")
+        return Store(self.spark, self.store.root, committed).read(name)
+
+    def last_key(self, spec: TableSpec, *pointing: DataFrame) -> int:
+        """Return the key after which new ones start, so that no deleted key is issued again.
+
+        It also lies beyond the ids in the rows ``pointing`` to the table, whose orphans a new row
+        would otherwise inherit. The table is scanned once per run; its counter knows the rest.
+        """
+        name, key = spec.name, spec.key
+        counter = self.store.counter(key_counter(name))
+        if name not in self._greatest_keys:
+            keys, adopted = self.table(name).select(key), self.store.counter(f"adopted/{name}") or 1
+            at_first = Store(self.spark, self.store.root, adopted)
+            if counter is None and self.store.version > adopted and name in at_first:
+                keys = keys.union(at_first.read(name).select(key))
+            self._greatest_keys[name] = greatest_key(keys, key)
+        known = [counter, self._greatest_keys[name]]
+        if pointing:
+            known.append(greatest_key(union_all(rows.select(key) for rows in pointing), key))
+        return max((found for found in known if found is not None), default=0)
 
     def last_keys(self, *specs: TableSpec) -> dict[str, int]:
         """Return ``last_key`` of several tables, by name."""
@@ -111,7 +134,7 @@ class Run:
 
     def commit(
         self,
-        tables: Mapping[str, TableWrite],
+        tables: Mapping[str, TableWrite | Write],
         last_keys: Mapping[str, int] | None = None,
         counters: Mapping[str, int] | None = None,
         screened: DataFrame | None = None,
@@ -120,9 +143,9 @@ class Run:
         """Publish the run's tables and counters at once, and mark it as done.
 
         The rejected rows among ``screened`` are added to the table ``rejects/<job>``, and the
-        statements noted in ``refusals`` to ``refusals/<job>``.
+        statements noted in ``refusals`` to ``refusals/<job>``. Stored views follow their tables.
         """
-        tables = dict(tables)
+        tables = with_views(self.store, tables)
         if report is not None:
             tables[f"report/{self._step}"] = report
         if screened is not None:

@@ -2,38 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import choose
-from tablewarden.operators.materialized import covering_copy, unique_view, with_conflicts
-from tablewarden.operators.mutations import Write
+from tablewarden.functions.statements import is_op, once_each
+from tablewarden.operators import screening
+from tablewarden.operators.materialized import bound_columns, unique_view, with_conflicts
+from tablewarden.operators.mutations import Write, delete_matching
 from tablewarden.operators.relational import union_all
-from tablewarden.operators.replay import Effects, replay
+from tablewarden.operators.replay import Effects, replay, with_presence
 from tablewarden.plans.staging import stage
-from tablewarden.smarthome.inputs import read_input
 from tablewarden.smarthome.model import ACCOUNT, DEFAULT_NAME
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
+from tablewarden.smarthome.view_upkeep import LIMIT_VIEW, NAME_COPY, name_copy
 from tablewarden.sources.datasets import Dataset, write_split
 from tablewarden.sources.feeds import unseen
 
-NAME_COPY = "device_by_name"
-LIMIT_VIEW = replace(ACCOUNT.only("email", "users_count_limit"), name="account_limit_view")
-
 # A view that is refreshed from changes needs the account's key, and takes limits unchecked.
 KEYED_LIMITS = ACCOUNT.only("account_id", *LIMIT_VIEW.names).alter("users_count_limit", dtype="int")
 
 _REFRESHED = {"stored": "account_limits", "conflict": "account_limit_conflicts"}
 
 
-def name_copy(devices: DataFrame) -> DataFrame:
-    """Return the copy of devices that answers lookups of type and power source by name."""
-    return covering_copy(devices, "device_name", ["device_type", "powered_by"], "device_id")
-
-
 def refresh_limits(view: DataFrame, changes: DataFrame) -> Write:
     """Apply account changes to rows of the keyed view of limits."""
     return replay(view, changes, "account_id", Effects.standard(LIMIT_VIEW.names))
@@ -58,10 +52,11 @@ def covering_name_lookup(
     """Store a narrow copy of devices ordered by name, and look up one name in that copy alone.
 
     With ``rebuild`` off, a copy that is already there answers without any device being read.
+    Later writes to the store's devices keep it current.
     """
     run = Run(spark, data_dir, out_dir, "covering_name_lookup")
     if rebuild or NAME_COPY not in run.store:
-        run.commit({NAME_COPY: name_copy(run.input("device"))})
+        run.commit({NAME_COPY: name_copy(run.table("device"))})
     return run.table(NAME_COPY).filter(F.col("device_name") == name).drop("device_name")
 
 
@@ -69,11 +64,13 @@ def covering_name_lookup(
 def account_limit_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each account's email and user limit as a table of its own, unique on email.
 
-    The source is read with the schema in its files, so that a lost or retyped column refuses
-    the rebuild and leaves the earlier version in place.
+    Later writes to the store's accounts keep it current. A column that the table or its files
+    have lost or retyped refuses the rebuild, and leaves the earlier version in place.
     """
     run = Run(spark, data_dir, out_dir, "account_limit_view")
-    source = read_input(spark, data_dir, "account", declared=False)
+    source = run.table("account")
+    for file in source.inputFiles()[:1]:
+        bound_columns(spark.read.parquet(unquote(file)), LIMIT_VIEW)
     run.commit({LIMIT_VIEW.name: unique_view(source, LIMIT_VIEW)})
     return run.table(LIMIT_VIEW.name)
 
@@ -89,7 +86,7 @@ def account_limit_view_refresh(
     """
     run = Run(spark, data_dir, out_dir, "account_limit_view_refresh", "account_change")
     if _REFRESHED["stored"] not in run.store:
-        run.store.commit(_view_and_conflicts(run, KEYED_LIMITS.conform(run.input("account"))))
+        run.store.commit(_view_and_conflicts(run, KEYED_LIMITS.conform(run.table("account"))))
     if run.pending:
         known = union_all(map(run.table, _REFRESHED.values()))
         changes, counters = unseen(run.input("account_change"), run.store, run.job)
@@ -98,3 +95,67 @@ def account_limit_view_refresh(
     return union_all(
         run.table(table).withColumn("status", F.lit(status)) for status, table in _REFRESHED.items()
     )
+
+
+def _write_devices(run: Run) -> None:
+    accounts, devices = run.table("account"), run.table("device")
+    if NAME_COPY not in run.store:
+        run.store.commit({NAME_COPY: name_copy(devices)})
+    if LIMIT_VIEW.name not in run.store:
+        run.store.commit({LIMIT_VIEW.name: unique_view(accounts, LIMIT_VIEW)})
+    feed, counters = unseen(run.input("device_change"), run.store, run.job)
+    write = replay(devices, feed, "device_id", Effects.standard(["device_name"]))
+    run.commit({"device": write}, counters=counters)
+
+
+def _write_accounts(run: Run) -> None:
+    accounts, effects = run.table("account"), Effects.standard(["users_count_limit"])
+    feed, counters = unseen(run.input("account_change"), run.store, run.job)
+    inserts = screening.reject_where(feed.filter(is_op("insert")), F.isnull("email"), "email_null")
+    inserts = screening.reject_duplicates(inserts, ["email"], "seq", accounts, redelivered=True)
+    feed = stage(union_all([inserts, once_each(feed.filter(~is_op("insert")))]))
+
+    statements = screening.accepted(feed)
+    found = with_presence(statements.filter(~is_op("update")), accounts, "account_id", effects)
+    closed = stage(found.filter(is_op("delete") & F.col("present")).select("account_id"))
+    writes = {
+        "account": replay(accounts, statements, "account_id", effects),
+        "device": delete_matching(run.table("device"), closed, "account_id"),
+    }
+    run.commit(writes, counters=counters, screened=feed)
+
+
+@job
+def stored_views_follow_writes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Apply the device and then the account feed, and count both views' rows before and after.
+
+    Each feed is one commit of its tables and of the views, which move by the old and new rows.
+    Only names and user limits are updated. An account needs an email that no stored account or
+    earlier insert has, and takes its devices along when it is deleted. Nothing else is checked.
+    """
+    runs, steps = [], {"device_change": _write_devices, "account_change": _write_accounts}
+    for feed, write in steps.items():
+        runs.append(Run(spark, data_dir, out_dir, f"stored_views_follow_writes/{feed}", feed))
+        out_dir = runs[-1].store.root
+        if runs[-1].pending:
+            write(runs[-1])
+    readings = {
+        "rows_at_start": runs[0].table_before,
+        "rows_after_devices": runs[0].table_after,
+        "rows_after_accounts": runs[1].table_after,
+    }
+    rows = union_all(
+        read(view).withColumns({"view_name": F.lit(view), "reading": F.lit(reading)})
+        for reading, read in readings.items()
+        for view in (LIMIT_VIEW.name, NAME_COPY)
+    )
+    return rows.groupBy(
+        choose(F.col("view_name") == NAME_COPY, NAME_COPY, "account_limit").alias("view_name"),
+        "email",
+        F.col("users_count_limit").cast("int").alias("users_count_limit"),
+        "device_name",
+        F.col("device_type").cast("int").alias("device_type"),
+        "powered_by",
+    ).agg(*[F.count_if(F.col("reading") == name).alias(name) for name in readings])
