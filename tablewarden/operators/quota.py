@@ -2,46 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.statements import SEQ
 from tablewarden.operators import screening
-from tablewarden.operators.relational import lookup, union_all
+from tablewarden.operators.relational import union_all
 from tablewarden.plans.ordered import BEFORE_ALL, Running, with_preceding
 from tablewarden.plans.skew import narrowed_to
 from tablewarden.plans.staging import stage
 
 HELD = "held"
 LIMIT = "quota"
-FULL_AT = "full_at"
 EXCEEDED = "quota_exceeded"
 
-# The most runs of one owner that a single task folds in one pass.
-RUNS_PER_PASS = 10_000
-
-# Walks an owner's runs in order. Each run takes what its room leaves, and is noted if it does.
-_FOLD_RUNS = """
-    aggregate(
-        array_sort(collect_list(struct(asked, size, room))),
-        struct(
-            max(total) AS total,
-            array(struct(0L AS asked, 0L AS before, 0L AS taken)) AS grants
-        ),
-        (so_far, run) -> IF(
-            run.room <= so_far.total,
-            so_far,
-            struct(
-                least(so_far.total + run.size, run.room) AS total,
-                array_append(so_far.grants, struct(
-                    run.asked AS asked,
-                    so_far.total AS before,
-                    least(run.size, run.room - so_far.total) AS taken
-                )) AS grants
-            )
-        )
-    )
-"""
+_EARLY_CUT_UP_TO = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def reject_over_quota(
@@ -72,17 +50,24 @@ def reject_over_quota(
     return decided.withColumn(HELD, after).drop("_earlier", "_kind")
 
 
-def quota_cutoffs(
+def within_quota(
     requests: DataFrame, usage: DataFrame, owner: str, order: str, default_limit: int
 ) -> DataFrame:
-    """Return ``full_at``, the first request that finds it full, for each owner that fills up.
+    """Return the requests that ``reject_over_quota`` would admit, in a single pass over them.
 
-    A full owner stays full, so that one value decides all its requests. Only owner and order go
-    through the scan, however wide the requests are.
+    No owner gets more than the highest quota. So each task keeps only that many of an owner's
+    requests before the shuffle, and a hot owner needs no search and no salt.
     """
-    asking = screening.accepted(requests).select(owner, order)
-    refused = screening.rejected(reject_over_quota(asking, usage, owner, order, default_limit))
-    return refused.groupBy(owner).agg(F.min(order).alias(FULL_AT))
+    most = max(usage.agg(F.max(LIMIT)).first()[0] or 0, default_limit)
+    settings = requests.sparkSession.conf
+    if most > int(settings.get(_EARLY_CUT_UP_TO)):
+        settings.set(_EARLY_CUT_UP_TO, most)
+    asking = screening.accepted(requests)
+    place = F.row_number().over(Window.partitionBy(owner).orderBy(order))
+    hopeful = asking.withColumn("_place", place).filter(F.col("_place") <= most)
+    free = f"IF({HELD} IS NULL, {int(default_limit)}, {LIMIT} - {HELD})"
+    found = hopeful.join(narrowed_to(usage, requests, [owner]), owner, "left")
+    return found.filter(f"_place <= {free}").select(asking.columns)
 
 
 def admit_while_changing(
@@ -92,7 +77,6 @@ def admit_while_changing(
     limit_changes: DataFrame,
     owner: str,
     default_limit: int,
-    runs_per_pass: int = RUNS_PER_PASS,
 ) -> DataFrame:
     """Decide requests while releases free slots and limits change in between.
 
@@ -100,28 +84,41 @@ def admit_while_changing(
     also have ``quota``. On equal seq a request comes last. Returns the requests with ``held``
     and ``quota`` as they found them, and ``admitted``.
 
-    Everything but the number admitted so far is a running aggregate. That number is settled per
-    *run*, the requests between two changes, and then spread back over the requests.
+    Between two limit changes the room only grows. Once it is as large as it has ever been, the
+    owner can't be over its limit, and the number of refusals is a running maximum. So requests
+    fall into few *stretches*: one per limit change, and one per slot by which it lowered the
+    limit. Only those are visited in order, once; requests and releases never are.
     """
     found = _as_found(requests, usage, releases, limit_changes, owner, default_limit)
-    runs = (
-        found.filter(f"{LIMIT} > {HELD}")
-        .groupBy(owner, "run", F.expr(f"{LIMIT} - {HELD} AS room"))
-        .agg(F.min("asked").alias("asked"), F.count("*").alias("size"))
+    peaked = with_preceding(found, [owner], [SEQ], peak=Running(F.max, F.col("room")))
+    stretch = F.expr(f"struct(period, IF(room < peak, room, {2**63 - 1}L) AS level)")
+    found = stage(peaked.withColumn("stretch", stretch).drop("period", "peak"))
+    stretches = found.groupBy(owner, "stretch").agg(
+        F.min(SEQ).alias(SEQ),
+        F.min("asked").alias("asked"),
+        F.count("*").alias("size"),
+        F.expr("min(room - asked) + max(asked) AS ceiling"),
     )
-    grants = _grants(runs, owner, runs_per_pass)
-    grants = grants.selectExpr(owner, "grant.asked", "0 AS _kind", "grant")
-    timeline = union_all([grants, found.withColumn("_kind", F.lit(1))])
-    granted = with_preceding(
-        timeline, [owner], ["asked", "_kind"], _grant=Running(F.max, F.col("grant"))
+    openings = stage(_with_admitted_before(stretches, owner))
+    timeline = union_all([
+        openings.selectExpr("*", "0 AS _kind", "asked - total AS refused"),
+        found.selectExpr("*", "1 AS _kind", "asked + 1 - room AS refused"),
+    ])
+    scanned = with_preceding(
+        timeline,
+        [owner],
+        [SEQ, "_kind"],
+        like=found,
+        _opening=Running(F.max, F.col("total")),
+        _most=Running(F.max, F.struct("stretch", "refused")),
     )
-    earlier = "_grant.before + least(_grant.taken, asked - _grant.asked)"
-    return granted.filter("_kind = 1").selectExpr(
+    admitted_before = "greatest(_opening, asked - _most.refused)"
+    return scanned.filter("_kind = 1").selectExpr(
         SEQ,
         owner,
-        f"{HELD} + coalesce({earlier}, 0L) AS {HELD}",
+        f"{HELD} + {admitted_before} AS {HELD}",
         LIMIT,
-        "coalesce(asked - _grant.asked < _grant.taken, false) AS admitted",
+        f"{admitted_before} < room AS admitted",
     )
 
 
@@ -135,8 +132,8 @@ def _as_found(
 ) -> DataFrame:
     """Return each request with what it finds, leaving admissions aside.
 
-    That is the stored items still ``held``, the ``quota`` in force, the number of requests that
-    the owner has ``asked`` before, and as ``run`` the number of changes before.
+    That is the stored items still ``held``, the ``quota`` in force, the ``room`` that those leave,
+    the number of requests ``asked`` before, and as ``period`` the number of limit changes before.
     """
     events = stage(
         union_all([
@@ -153,40 +150,32 @@ def _as_found(
         _stored=Running(F.sum, F.col(HELD)),
         _setting=Running(F.max, F.expr(f"IF(_kind < 2, struct({SEQ}, _kind, {LIMIT}), NULL)")),
         _asked=Running(F.sum, F.expr("bigint(_kind = 3)")),
-        _changes=Running(F.sum, F.expr("bigint(_kind < 3)")),
+        _changes=Running(F.sum, F.expr("bigint(_kind = 1)")),
     )
-    return stage(
-        scanned.filter("_kind = 3").selectExpr(
-            owner,
-            SEQ,
-            f"coalesce(_stored, 0L) AS {HELD}",
-            f"IF(_setting IS NULL, {int(default_limit)}, _setting.{LIMIT}) AS {LIMIT}",
-            "coalesce(_asked, 0L) AS asked",
-            "coalesce(_changes, 0L) AS run",
-        )
+    found = scanned.filter("_kind = 3").selectExpr(
+        owner,
+        SEQ,
+        f"coalesce(_stored, 0L) AS {HELD}",
+        f"IF(_setting IS NULL, {int(default_limit)}, _setting.{LIMIT}) AS {LIMIT}",
+        "coalesce(_asked, 0L) AS asked",
+        "coalesce(_changes, 0L) AS period",
     )
+    return stage(found.selectExpr("*", f"greatest({LIMIT} - {HELD}, 0L) AS room"))
 
 
-def _grants(runs: DataFrame, owner: str, runs_per_pass: int) -> DataFrame:
-    """Return a ``grant`` for each run that admits anything: where it starts, and how many.
+def _with_admitted_before(stretches: DataFrame, owner: str) -> DataFrame:
+    """Add the ``total`` admitted before each stretch, which adds its size up to its ceiling."""
 
-    A run has ``size`` requests, and admits while the owner's total is below its ``room``. That
-    depends on all earlier runs, so a pass folds a bounded number of them per owner. The total
-    never falls, so later runs whose room it has reached are settled too, and the rest move up
-    for another pass. One pass is enough unless an owner has thousands of changes.
-    """
-    pending = runs.withColumn("total", F.lit(0).cast("long"))
-    folds = []
-    while True:
-        due = F.col("run") < runs_per_pass
-        fold = pending.filter(due).groupBy(owner).agg(F.expr(_FOLD_RUNS).alias("fold"))
-        folds.append(stage(fold))
-        rest = pending.filter(~due)
-        if rest.isEmpty():
-            grants = union_all(folds).select(owner, F.explode("fold.grants").alias("grant"))
-            return grants.filter("grant.taken > 0")
-        totals = folds[-1].selectExpr(owner, "fold.total AS _total")
-        rest = lookup(rest, totals, owner).withColumn("total", F.coalesce("_total", "total"))
-        hopeful = stage(rest.filter("room > total").drop("_total"))
-        ranked = with_preceding(hopeful, [owner], ["asked"], run=Running(F.sum, F.lit(1)))
-        pending = stage(ranked.fillna({"run": 0}))
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            totals = []
+            steps = batch.select(["asked", "size", "ceiling"]).to_pydict().values()
+            for asked, size, ceiling in zip(*steps):
+                # Nothing was asked before an owner's first stretch.
+                totals.append(total if asked else 0)
+                total = max(totals[-1], min(totals[-1] + size, ceiling))
+            yield batch.append_column("total", pa.array(totals, pa.int64()))
+
+    ordered = stretches.repartition(owner).sortWithinPartitions(owner, "asked")
+    return ordered.mapInArrow(fold, stretches.withColumn("total", F.col("asked")).schema)

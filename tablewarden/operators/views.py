@@ -9,13 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.conditions import choose, holds
+from tablewarden.functions.conditions import choose
 from tablewarden.operators import mutations, screening
 from tablewarden.operators.defaults import default_value, fill_absent
 from tablewarden.operators.keys import Keyed, assign_keys, draw_keys
 from tablewarden.operators.mutations import Write
-from tablewarden.operators.quota import EXCEEDED, FULL_AT
-from tablewarden.operators.relational import lookup, matching
+from tablewarden.operators.relational import lookup, matching, union_all
 from tablewarden.operators.rules import check_guards
 from tablewarden.operators.spec import Guard, TableSpec
 from tablewarden.plans.skew import narrowed_to
@@ -102,53 +101,36 @@ class JoinedView:
         order: str,
         last_keys: Mapping[str, int],
         as_of: date | None = None,
-        cutoffs: DataFrame | None = None,
     ) -> ViewInsert:
         """Split screened flat rows into new parents and new children.
 
-        Rejected rows create nothing and keep null keys. So do the rows from a label's
-        ``full_at`` on, if ``cutoffs`` from a quota are given. ``last_keys`` holds the last key
-        issued for each of the two tables. ``rows`` is read twice: stage it if it is costly.
+        Rejected rows create nothing and keep null keys; they pass by all joins. ``last_keys``
+        holds the last key issued for each of the two tables. ``rows`` is read several times:
+        stage it if it is costly.
         """
-        parent, child, taken = self.parent, self.child, screening.is_accepted()
-        rows = rows.drop(parent.key)
-        gained = parent.without(*rows.columns)
-        owners = self._owners(parents, rows, order, cutoffs, gained, as_of)
+        parent, child, rows = self.parent, self.child, rows.drop(self.parent.key)
+        taken = screening.accepted(rows)
+        owners = self._owners(parents, taken, order, parent.without(*rows.columns), as_of)
         owners, last_parent = draw_keys(
             owners, parent.key, "_since", F.col("_new"), last_keys[parent.name]
         )
-
-        resolved = lookup(rows, owners.drop("_since", "_new"), self.label)
-        resolved = screening.reject_where(resolved, F.col(order) >= F.col(FULL_AT), EXCEEDED)
-        resolved = resolved.withColumns({name: F.when(taken, F.col(name)) for name in gained.names})
-        verdicts, last_child = assign_keys(
-            resolved.drop(FULL_AT), child.key, order, last_keys[child.name], taken
-        )
+        resolved = lookup(taken, owners.drop("_since", "_new"), self.label)
+        keyed, last_child = assign_keys(resolved, child.key, order, last_keys[child.name])
         return ViewInsert(
             parent.conform(fill_absent(owners.filter("_new"), parent, as_of)),
-            child.conform(fill_absent(verdicts.filter(taken), child, as_of)),
-            verdicts,
+            child.conform(fill_absent(keyed, child, as_of)),
+            union_all([keyed, screening.rejected(rows)]),
             {parent.name: last_parent, child.name: last_child},
         )
 
     def _owners(
-        self,
-        parents: DataFrame,
-        rows: DataFrame,
-        order: str,
-        cutoffs: DataFrame | None,
-        wanted: TableSpec,
-        as_of: date | None,
+        self, parents: DataFrame, rows: DataFrame, order: str, wanted: TableSpec, as_of: date | None
     ) -> DataFrame:
-        """Return each accepted label with its parent's ``wanted`` columns, defaults if ``_new``."""
-        senders = screening.accepted(rows).groupBy(self.label).agg(F.min(order).alias("_since"))
-        if cutoffs is None:
-            senders = senders.withColumn(FULL_AT, F.lit(None).cast("long"))
-        else:
-            senders = senders.join(cutoffs, self.label, "left")
+        """Return each label with its parent's ``wanted`` columns, or defaults if it is ``_new``."""
+        senders = rows.groupBy(self.label).agg(F.min(order).alias("_since"))
         known = narrowed_to(parents.select(self.label, *wanted.names), rows, [self.label])
 
-        opens = F.isnull(self.parent.key) & ~holds(F.col("_since") >= F.col(FULL_AT))
+        opens = F.isnull(self.parent.key)
         defaults = {
             field.name: choose(opens, default_value(field, as_of), F.col(field.name))
             for field in wanted.fields

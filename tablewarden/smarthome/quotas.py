@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.statements import assigns, first_deletes
 from tablewarden.operators import screening
-from tablewarden.operators.quota import HELD, LIMIT, admit_while_changing, quota_cutoffs
-from tablewarden.operators.relational import child_counts, lookup
+from tablewarden.operators.quota import EXCEEDED, HELD, LIMIT, admit_while_changing, within_quota
+from tablewarden.operators.relational import child_counts, lookup, union_all
 from tablewarden.operators.views import JoinedView, ViewInsert
+from tablewarden.plans.staging import stage
 from tablewarden.smarthome import model
 from tablewarden.smarthome.inputs import read_inputs
 from tablewarden.smarthome.model import ACCOUNT, BUSINESS_DAY, DEFAULT_LIMIT, DEVICE
 from tablewarden.smarthome.provisioning import link_databases
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
-from tablewarden.smarthome.view_writes import screen_requests
+from tablewarden.smarthome.view_writes import commit_insert, screen_requests
 from tablewarden.sources.literals import from_rows
-from tablewarden.sources.store import Append
 
 LINKED_VIEW = JoinedView(
     replace(ACCOUNT.only("account_id", "email", "devices_limit"), name="linked/account"),
@@ -56,8 +56,11 @@ def admit_requests(
 ) -> ViewInsert:
     """Insert requests through a view, but for the invalid, duplicate and over-quota ones."""
     requests, usage = screen_requests(requests, devices), device_usage(accounts, devices)
-    cutoffs = quota_cutoffs(requests, usage, "email", "seq", DEFAULT_LIMIT)
-    return view.insert(accounts, requests, "seq", last_keys, today, cutoffs)
+    admitted = stage(within_quota(requests, usage, "email", "seq", DEFAULT_LIMIT))
+    new = view.insert(accounts, admitted, "seq", last_keys, today)
+    others = requests.join(admitted, "seq", "left_anti")
+    others = screening.reject_where(others, F.lit(True), EXCEEDED)
+    return replace(new, verdicts=union_all([new.verdicts, others]))
 
 
 @job
@@ -72,13 +75,8 @@ def quota_admission(
     if run.pending:
         tables = run.table("account"), run.table("device"), run.input("device_request")
         new = admit_requests(model.ACCOUNT_DEVICES, *tables, run.last_keys(ACCOUNT, DEVICE), today)
-        verdicts = screening.conclude(new.verdicts, "admitted")
-        run.commit(
-            {"account": Append(new.parents), "device": Append(new.children)},
-            new.last_keys,
-            screened=new.verdicts.withColumn("message", model.quota_notice()),
-            report=verdicts.select("seq", "email", "status", "account_id", "device_id"),
-        )
+        new = replace(new, verdicts=new.verdicts.withColumn("message", model.quota_notice()))
+        commit_insert(run, new, "admitted", ["seq", "email", "status", "account_id", "device_id"])
     return run.report()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from tablewarden.functions.statements import assigns, first_deletes, once_each
 from tablewarden.functions.text import matches
 from tablewarden.operators import mutations, screening
-from tablewarden.operators.keys import greatest_key
 from tablewarden.operators.relational import union_all, with_match
+from tablewarden.operators.views import ViewInsert
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome import model
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_DEVICES, BUSINESS_DAY, DEVICE
@@ -39,9 +40,16 @@ def last_keys_clear_of(run: Run, *pointing: DataFrame) -> dict[str, int]:
 
     A new account would otherwise inherit the orphans that happen to point to its id.
     """
-    last_keys = run.last_keys(ACCOUNT, DEVICE)
-    named = greatest_key(union_all(rows.select("account_id") for rows in pointing), "account_id")
-    return {**last_keys, "account": max(last_keys["account"], named or 0)}
+    return {"account": run.last_key(ACCOUNT, *pointing), "device": run.last_key(DEVICE)}
+
+
+def commit_insert(run: Run, new: ViewInsert, status: str, shown: Sequence[str]) -> None:
+    """Publish the new rows, the rejects, and a report that calls the rest ``status``."""
+    rejects = run.store.write(f"rejects/{run.job}", screening.rejected(new.verdicts))
+    taken = screening.conclude(screening.accepted(new.verdicts), status)
+    added = {"account": new.parents, "device": new.children, f"rejects/{run.job}": rejects}
+    report = union_all([taken, rejects.read(run.spark)]).select(*shown)
+    run.commit({name: Append(rows) for name, rows in added.items()}, new.last_keys, report=report)
 
 
 @job
@@ -57,10 +65,8 @@ def view_insert_normalize(
         requests = screen_requests(run.input("device_request"), run.table("device"))
         last_keys = run.last_keys(ACCOUNT, DEVICE)
         new = ACCOUNT_DEVICES.insert(run.table("account"), requests, "seq", last_keys, today)
-        verdicts = screening.conclude(new.verdicts, "inserted")
         shown = ["seq", "email", "chip_id", "status", "account_id", "create_date", "device_id"]
-        tables = {"account": Append(new.parents), "device": Append(new.children)}
-        run.commit(tables, new.last_keys, screened=requests, report=verdicts.select(shown))
+        commit_insert(run, new, "inserted", shown)
     return run.report()
 
 
@@ -81,7 +87,7 @@ def view_rename_devices(
     if run.pending:
         devices = run.table("device")
         write = ACCOUNT_DEVICES.update_from(accounts, devices, allowed, ["device_name"], "seq")
-        run.commit({"device": write.rows}, screened=once_each(screening.rejected(updates)))
+        run.commit({"device": write}, screened=once_each(screening.rejected(updates)))
     devices = run.table("device")
     shown = ACCOUNT_DEVICES.read(accounts, devices, "left")
     return with_match(shown, allowed, "device_id", "asked", like=devices).selectExpr(

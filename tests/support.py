@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewarden.plans.staging import staging_scope
 from tablewarden.smarthome.inputs import SCHEMAS, input_path
 from tablewarden.sources.store import Store
 
@@ -110,6 +111,19 @@ def plan(rows: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
 
 
+def rows_in(folders: Iterable[str]) -> int:
+    """Count the rows of all Parquet files under some local folders."""
+    paths = [Path(folder.removeprefix("file:")) for folder in folders]
+    found = [file for path in paths for file in path.rglob("*.parquet")]
+    return sum(pq.read_metadata(file).num_rows for file in found)
+
+
+def rows_staged_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    with staging_scope(spark) as folders:
+        work()
+        return rows_in(folders)
+
+
 @contextmanager
 def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
     """Expect the block to be cut short just before, or after, its nth commit to a store."""

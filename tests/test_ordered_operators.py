@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewarden.operators import graphs
+from tablewarden.operators.all_or_nothing import reject_whole_transactions
+from tablewarden.operators.claims import losing_claimants
 from tablewarden.operators.quota import admit_while_changing
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.smarthome.model import DEVICE
 from tests import sequential
-from tests.support import assert_same_rows, frame, mapping, plan, values
+from tests.support import assert_same_rows, frame, mapping, plan, rows_staged_by, values
 
 STATEMENTS = st.lists(
     st.tuples(
@@ -57,13 +59,12 @@ def test_small_feed_is_applied_to_a_large_table_by_broadcast(spark):
     assert result.count() == 2_000_000
 
 
-@pytest.mark.parametrize("runs_per_pass", [25, 10_000])
-def test_quota_with_many_changes_is_exact_in_any_number_of_passes(spark, runs_per_pass):
+def assert_quota_is_exact(spark, events: int) -> None:
     draw = random.Random(3)
     held, limit = {"busy": 40, "calm": 1, "new": 0}, {"busy": 41, "calm": None, "new": 5}
     usage = [(owner, held[owner], limit[owner]) for owner in ("busy", "calm")]
     requests, releases, changes, expected = [], [], [], []
-    for seq in range(500):
+    for seq in range(events):
         owner, kind = draw.choices(list(held), [8, 1, 1])[0], draw.random()
         if kind < 0.6 or owner == "new":
             admitted = limit[owner] is not None and held[owner] < limit[owner]
@@ -84,11 +85,16 @@ def test_quota_with_many_changes_is_exact_in_any_number_of_passes(spark, runs_pe
         frame(spark, "owner string, seq bigint, quota int", changes),
         "owner",
         default_limit=5,
-        runs_per_pass=runs_per_pass,
     )
     assert_same_rows(decided, expected)
 
 
+def test_quota_with_many_changes_is_exact_and_stages_rows_in_proportion(spark):
+    trials = [partial(assert_quota_is_exact, spark, events) for events in (40_000, 80_000)]
+    few, many = (rows_staged_by(spark, trial) for trial in trials)
+    assert many <= 2.02 * few
+
+
 def test_moves_are_followed_only_forward_in_time(spark):
     chain = [(100 + step, 1000 + step, 1001 + step) for step in range(300)]
     others = [(1, 1, 2), (2, 2, 2), (3, 2, 1), (4, 5, 6), (5, 4, 5)]
@@ -112,9 +118,34 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     assert all(labels[left] == labels[right] for left, right in edges)
 
 
-@pytest.mark.parametrize("claims_per_task", [200, 200_000])
-def test_loser_blocks_nobody_along_a_chain_of_claims(spark, claims_per_task):
-    claims = [(claimant, claimant + offset) for claimant in range(150) for offset in range(3)]
-    rows = frame(spark, "claimant bigint, item bigint", claims)
-    losers = graphs.losing_claimants(rows, claims_per_task)
-    assert values(losers, "claimant") == [claimant for claimant in range(150) if claimant % 3]
+def test_loser_blocks_nobody_along_a_chain_and_rows_are_staged_in_proportion(spark):
+    def settle(length: int) -> None:
+        claims = [(one, one + offset) for one in range(length) for offset in range(3)]
+        losers = losing_claimants(frame(spark, "claimant bigint, item bigint", claims))
+        assert values(losers, "claimant") == [one for one in range(length) if one % 3]
+
+    short, long = (rows_staged_by(spark, partial(settle, length)) for length in (4000, 8000))
+    assert long <= 2.02 * short
+
+
+def test_transactions_that_free_and_take_values_equal_a_loop(spark):
+    draw = random.Random(4)
+    stored = {key: key for key in range(0, 400, 3)}
+    table, statements, refused = dict(stored), [], []
+    for txn in range(3000):
+        trial, fits, corner = dict(table), True, 10 * draw.randrange(40)
+        for _ in range(draw.randint(1, 3)):
+            op = draw.choice(["insert", "delete"])
+            key, chip = corner + draw.randrange(10), corner + draw.randrange(10)
+            statements.append((txn, len(statements), op, key, chip))
+            if op == "delete":
+                trial.pop(key, None)
+            else:
+                fits &= key not in trial and chip not in trial.values()
+                trial[key] = chip
+        table, refused = (trial, refused) if fits else (table, [*refused, txn])
+
+    feed = frame(spark, "txn bigint, seq bigint, op string, id bigint, chip bigint", statements)
+    held = frame(spark, "id bigint, chip bigint", stored.items())
+    decided = reject_whole_transactions(feed, "txn", ["id", "chip"], held)
+    assert values(decided.filter("reason IS NOT NULL").select("txn").distinct(), "txn") == refused
