@@ -11,10 +11,18 @@ from tablewarden.operators import referential, screening
 from tablewarden.operators.constraints import repeated_keys
 from tablewarden.operators.mutations import update_from
 from tablewarden.operators.referential import NEW_KEY, Action
+from tablewarden.operators.rekeying import rekey_model
 from tablewarden.operators.relational import latest, lookup, with_totals
 from tablewarden.operators.replay import Effects, replay, with_presence
 from tablewarden.plans.staging import stage
-from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_GUARDS, ACCOUNT_IDENTITY, DEVICE_OWNER
+from tablewarden.smarthome.model import (
+    ACCOUNT,
+    ACCOUNT_GUARDS,
+    ACCOUNT_IDENTITY,
+    DEVICE_OWNER,
+    RELATIONSHIPS,
+)
+from tablewarden.smarthome.model_keys import rekeyed_tables
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
 from tablewarden.sources.feeds import unseen
@@ -38,7 +46,7 @@ def account_limit_update(
     if run.pending:
         applied = screening.accepted(updates)
         write = update_from(run.table("account"), applied, "account_id", ["devices_limit"], "seq")
-        run.commit({"account": write.rows}, screened=updates)
+        run.commit({"account": write}, screened=updates)
     return with_totals(
         run.table("account").select("account_id", "email", "devices_limit"),
         updates,
@@ -89,7 +97,8 @@ def rekey_accounts(
     """Change account keys under ``action``, and show what each action would do to every device.
 
     An account's last key change counts. It is dropped if the new key is null, belongs to an
-    account or is wanted by another one too.
+    account or is wanted by another one too. Groups, memberships and upgrades can't be without
+    their account, so they always follow it. Orphans that point to a new key are quarantined.
     """
     action = Action(action)
     run = Run(spark, data_dir, out_dir, "rekey_accounts", "account_change", action=action.value)
@@ -103,8 +112,11 @@ def rekey_accounts(
     if run.pending:
         changed = {}
         with run.refusals.attempt(f"change account keys under {action}"):
-            owned = referential.follow_key_changes(devices, rekeyed, DEVICE_OWNER, key_map, action)
-            changed = {"account": rekeyed, "device": owned}
+            key_maps = {"account": key_map}
+            tables = rekey_model(run.model_tables(), RELATIONSHIPS, key_maps, keep_orphans=True)
+            staying = screening.accepted(tables["device"].marked).select(devices.columns)
+            owned = referential.follow_key_changes(staying, rekeyed, DEVICE_OWNER, key_map, action)
+            changed = {**rekeyed_tables(run, tables), "device": owned}
         run.commit(changed, screened=entries)
 
     owner, blocks = F.col("account_id"), F.isnotnull(NEW_KEY)

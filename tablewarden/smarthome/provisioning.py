@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewarden.operators import screening
 from tablewarden.operators.constraints import checked, null_profile
 from tablewarden.operators.keys import renumber
 from tablewarden.operators.materialized import unique_view
+from tablewarden.operators.rekeying import rekey_model
 from tablewarden.operators.relational import lookup, union_all
+from tablewarden.operators.spec import TableSpec
 from tablewarden.plans.skew import fits_broadcast, pieces_per_key
-from tablewarden.plans.staging import concurrently
-from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_CREATOR, DEVICE, TABLES
+from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_CREATOR, DEVICE, RELATIONSHIPS, TABLES
+from tablewarden.smarthome.model_keys import rekeyed_tables
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
-from tablewarden.smarthome.stored_views import LIMIT_VIEW, NAME_COPY, name_copy
+from tablewarden.smarthome.view_upkeep import LIMIT_VIEW, NAME_COPY, name_copy
 from tablewarden.sources import catalog
 
 # Migration checks that values are there and unique. Stored values keep their size.
@@ -46,15 +48,28 @@ def _define_owned_devices(spark: SparkSession, name: str, accounts: str, devices
     return catalog.define_view(spark, name, query)
 
 
-def provision(run: Run, namespace: str, if_exists: catalog.IfExists = "keep") -> None:
-    """Create the database and load each model table that it lacks, or replace them all."""
+def provision(run: Run, namespace: str, replace: bool = False) -> None:
+    """Create the database and load each model table that it lacks, or replace them all.
+
+    The store records what was loaded, so a catalog that has forgotten a table gets it back as it
+    was. A table that only the catalog knows is someone else's, and is left alone.
+    """
     run.create_database(namespace)
+    sources = {f"{namespace}.{name}": name for name in TABLES}
+    unlisted = [table for table in sources if replace or not run.spark.catalog.tableExists(table)]
+    if due := [table for table in unlisted if replace or table not in run.store]:
+        run.store.commit({table: run.input(sources[table]) for table in due})
+    for table in unlisted:
+        run.publish(table, namespace, sources[table])
 
-    def load(name: str) -> None:
-        table = f"{namespace}.{name}"
-        catalog.save_table(run.input(name), table, run.store.folder(table), if_exists)
 
-    concurrently(run.spark, load, TABLES)
+def _reloaded_keys(stored: DataFrame, reloaded: DataFrame, spec: TableSpec) -> DataFrame:
+    """Map each stored key to that of the reloaded row with the same alternate key, or to null."""
+    key, alternate = spec.key, spec.keys[1]
+    place = F.row_number().over(Window.partitionBy(*alternate).orderBy(key)).alias("_place")
+    new = reloaded.select(*alternate, place, F.col(key).alias("new_key"))
+    paired = stored.select(*alternate, place, key).join(new, [*alternate, "_place"], "left")
+    return paired.select(key, "new_key")
 
 
 def link_databases(run: Run, namespace: str, accounts: str, devices: str) -> DataFrame:
@@ -78,13 +93,13 @@ def provision_model_tables(
 ) -> DataFrame:
     """Create and load the eight model tables, and count the rows and nulls of every column.
 
-    Existing tables are kept unless ``replace`` is set. A table appears only once it is fully
-    loaded, so a stopped run is finished by the next. The counts are read after a second pass,
-    and so show that repeating the job doubles nothing.
+    Tables that exist, or that an earlier session has loaded into this store, are kept unless
+    ``replace`` is set. A table appears only once it is fully loaded, so a stopped run is finished
+    by the next. The counts are read after a second pass, and so show that it doubles nothing.
     """
     run = Run(spark, data_dir, out_dir, "provision_model_tables")
     namespace = namespace or run.namespace
-    provision(run, namespace, "replace" if replace else "keep")
+    provision(run, namespace, replace)
     provision(run, namespace)
     return union_all(
         null_profile(catalog.scan(spark, f"{namespace}.{name}")).select(
@@ -100,7 +115,8 @@ def account_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Accounts whose creator is unknown are quarantined. One commit drops the old table, gives its
     name to the new one and publishes ``account_key_map``, so a stop can't lose an account.
-    Child tables keep the old keys until they follow that map.
+    All child tables follow the map in that commit. Their rows without a migrated account, and what
+    hangs on those, go to ``rejects/account_migration/<table>``.
     """
     run = Run(spark, data_dir, out_dir, "account_migration")
     if run.pending:
@@ -108,7 +124,11 @@ def account_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
         accounts = screening.reject_orphans(run.table("account"), users, ACCOUNT_CREATOR)
         keyed, last_key = renumber(accounts, "account_id", screening.is_accepted())
         migrated = screening.accepted(keyed)
+        key_map = keyed.selectExpr("old_account_id AS account_id", "account_id AS new_key")
+        stored = {**run.model_tables(), "account": key_map.select("account_id")}
+        rekeyed = rekey_model(stored, RELATIONSHIPS, {"account": key_map})
         tables = {
+            **rekeyed_tables(run, rekeyed, "account"),
             "account": checked(migrated, STRICT_ACCOUNT),
             "account_key_map": migrated.select("old_account_id", "account_id"),
         }
@@ -157,8 +177,10 @@ def reload_and_publish_views(
 ) -> DataFrame:
     """Reload accounts and devices with keys from 1, and rebuild the views over them.
 
-    Devices follow their owner's new key; those of an unknown owner are quarantined. Both tables,
-    their counters, the lookup copy and the stored view change in one commit.
+    Devices follow their owner's new key; those of an unknown owner are quarantined. The store's
+    other tables follow the account with the same email and the device with the same chip, and their
+    rows that find none are quarantined too. All tables, both counters, the lookup copy and the
+    stored view change in one commit.
     """
     run = Run(spark, data_dir, out_dir, "reload_and_publish_views")
     accounts, last_account = renumber(run.input("account"), "account_id")
@@ -176,7 +198,15 @@ def reload_and_publish_views(
         LIMIT_VIEW.name: unique_view(accounts, LIMIT_VIEW),
     }
     quarantine = {f"rejects/{run.job}": screening.rejected(devices)}
-    run.commit(tables | quarantine, {"account": last_account, "device": last_device})
+    stored = run.model_tables()
+    key_maps = {
+        spec.name: _reloaded_keys(stored[spec.name], tables[spec.name], spec)
+        for spec in (ACCOUNT, DEVICE)
+    }
+    stored.update({name: stored[name].select(TABLES[name].key) for name in key_maps})
+    links = [link for link in RELATIONSHIPS if link.child not in key_maps]
+    children = rekeyed_tables(run, rekey_model(stored, links, key_maps), *key_maps)
+    run.commit(tables | quarantine | children, {"account": last_account, "device": last_device})
 
     namespace = namespace or run.namespace
     names = {table: run.publish(table, namespace) for table in tables}
