@@ -67,18 +67,26 @@ def _check_release(
 
 
 def delete_parents(
-    parents: DataFrame, children: DataFrame, link: ForeignKey, targets: DataFrame, action: Action
+    parents: DataFrame,
+    children: DataFrame,
+    link: ForeignKey,
+    targets: DataFrame,
+    action: Action,
+    flag: str | None = None,
 ) -> Family:
     """Delete the parents whose key is in ``targets`` as one statement, or refuse all of it.
 
     Only keys of stored parents count, so children that were orphans before stay as they are.
     The keys are staged to learn their size: if they are few, no child has to be shuffled.
+    A column named by ``flag`` tells which of the remaining children have lost their parent.
     """
     action = Action(action)
     removal = delete_matching(parents, targets, link.parent_column)
     gone = stage(link.parent_keys(removal.deleted))
     marked = with_match(children, gone, link.column, _HIT, unique=True)
     _check_release(action, link, removal.rows, marked.filter(_HIT).drop(_HIT))
+    if flag:
+        marked = marked.withColumn(flag, F.col(_HIT))
     if action is Action.CASCADE:
         return Family(removal.rows, marked.filter(~F.col(_HIT)).drop(_HIT))
     heir = link.default if action is Action.SET_DEFAULT else None

@@ -19,7 +19,7 @@ from tablewarden.plans.staging import concurrently, stage
 from tablewarden.smarthome.model import ACCOUNT_CREATOR, DEVICE_OWNER, RELATIONSHIPS, TABLES
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
-from tablewarden.sources.datasets import Dataset, write_split
+from tablewarden.sources.datasets import Dataset, schema_text, write_split
 from tablewarden.sources.store import Append
 
 
@@ -36,25 +36,35 @@ def delete_one_by_one(run: Run) -> tuple[Family, DataFrame]:
     return referential.run_deletes(*tables, DEVICE_OWNER, deletes, "fk_action")
 
 
-def _delete_at_once(run: Run, action: Action, link: ForeignKey = DEVICE_OWNER) -> None:
+def _delete_at_once(run: Run, action: Action) -> None:
     """Delete all targeted accounts as one statement. A refusal is recorded and changes nothing."""
     if not run.pending:
         return
     changed = {}
     with run.refusals.attempt(f"delete accounts under {action}"):
         tables = run.table("account"), run.table("device")
-        family = referential.delete_parents(*tables, link, account_deletes(run), action)
+        family = referential.delete_parents(*tables, DEVICE_OWNER, account_deletes(run), action)
         changed["account"] = family.parents
         if action is not Action.NO_ACTION:
             changed["device"] = family.children
     run.commit(changed)
 
 
-def _devices_with_new_owner(run: Run, flag: str) -> DataFrame:
-    before = run.table_before("device").selectExpr("device_id", "account_id AS old_owner")
-    changed = f"NOT (account_id <=> old_owner) AS {flag}"
-    paired = run.table("device").join(before, "device_id")
-    return paired.selectExpr("device_id", "chip_id", "account_id", changed)
+def _hand_over(run: Run, action: Action, link: ForeignKey, flag: str) -> DataFrame:
+    """Do the same for an action that keeps devices, and ``flag`` those whose owner changed.
+
+    The flag is written along with the device table, whose schema leaves it out.
+    """
+    if run.pending:
+        accounts, devices, deletes = run.table("account"), run.table("device"), account_deletes(run)
+        changed, report = {}, devices.withColumn(flag, F.lit(False))
+        with run.refusals.attempt(f"delete accounts under {action}"):
+            family = referential.delete_parents(accounts, devices, link, deletes, action, flag)
+            report = run.store.write("device", family.children)
+            unflagged = replace(report, schema=schema_text(devices))
+            changed = {"account": family.parents, "device": unflagged}
+        run.commit(changed, report=report)
+    return run.report().select("device_id", "chip_id", "account_id", flag)
 
 
 def _removed_keys(removed: Mapping[str, DataFrame]) -> DataFrame:
@@ -107,8 +117,8 @@ def delete_accounts_set_null(
     """
     name = "delete_accounts_set_null"
     run = Run(spark, data_dir, out_dir, name, "account_change", owner_required=owner_required)
-    _delete_at_once(run, Action.SET_NULL, replace(DEVICE_OWNER, required=owner_required))
-    return _devices_with_new_owner(run, "cleared")
+    link = replace(DEVICE_OWNER, required=owner_required)
+    return _hand_over(run, Action.SET_NULL, link, "cleared")
 
 
 @job
@@ -120,8 +130,7 @@ def delete_accounts_set_default(
     The statement is refused if a device would move while that account is absent or targeted.
     """
     run = Run(spark, data_dir, out_dir, "delete_accounts_set_default", "account_change")
-    _delete_at_once(run, Action.SET_DEFAULT)
-    return _devices_with_new_owner(run, "moved")
+    return _hand_over(run, Action.SET_DEFAULT, DEVICE_OWNER, "moved")
 
 
 @job
@@ -155,7 +164,7 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
         writes = referential.cascade(tables, RELATIONSHIPS, {"account": erased})
         writes["account"] = accounts
         report = _removed_keys({name: write.deleted for name, write in writes.items()})
-        run.commit({name: write.rows for name, write in writes.items()}, report=report)
+        run.commit(writes, report=report)
     return run.report()
 
 
