@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.functions.conditions import first_match, holds
-from tablewarden.functions.statements import assigns, first_deletes, is_op, once_each
+from tablewarden.functions.conditions import choose, first_match, holds
+from tablewarden.functions.statements import assigns, is_op, once_each
 from tablewarden.operators import referential, screening, transactions
-from tablewarden.operators.all_or_nothing import reject_whole_statements
-from tablewarden.operators.keys import greatest_key
-from tablewarden.operators.relational import lookup, union_all, with_match
+from tablewarden.operators.all_or_nothing import reject_whole_transactions
+from tablewarden.operators.keys import Keyed, assign_keys
+from tablewarden.operators.referential import Action
+from tablewarden.operators.relational import distinct_keys, lookup, union_all, with_match
 from tablewarden.operators.replay import Effects, replay, with_presence
-from tablewarden.plans.ordered import number_rows
+from tablewarden.operators.spec import TableSpec
 from tablewarden.plans.staging import stage, staging_scope
 from tablewarden.smarthome import model
-from tablewarden.smarthome.account_deletes import delete_one_by_one
 from tablewarden.smarthome.account_writes import LIMITS
 from tablewarden.smarthome.device_writes import AUDIT_TABLE, WRITABLE
 from tablewarden.smarthome.loads import key_lines, screen_batches
@@ -27,7 +27,7 @@ from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_DEVICES, BUSINESS_DAY,
 from tablewarden.smarthome.quotas import admit_requests
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
-from tablewarden.smarthome.view_writes import last_keys_clear_of
+from tablewarden.sources.feeds import unseen
 from tablewarden.sources.store import Append, TableWrite
 
 # A statement must get past the guards of the key, the owner's email and the parameters.
@@ -42,41 +42,80 @@ def _outcomes(rows: DataFrame, position: str, op: str, key: str) -> DataFrame:
 
 def _aftermath(run: Run, removed: Mapping[str, DataFrame]) -> dict[str, TableWrite]:
     """Return the audit of removed devices, and the other tables without what hung on the rows."""
-    tables = {name: run.table(name) for name in model.TABLES}
-    writes = referential.cascade(tables, model.RELATIONSHIPS, removed)
+    keys = {name: stage(distinct_keys(removed[name], model.TABLES[name].key)) for name in removed}
+    writes = referential.cascade(run.model_tables(), model.RELATIONSHIPS, keys)
     audit = Append(model.deletion_audit(removed["device"]))
     return {AUDIT_TABLE: audit, **{name: write.rows for name, write in writes.items()}}
 
 
-def _skip_absent(statements: DataFrame, table: DataFrame, key: str, order: str) -> DataFrame:
-    """Reject the updates and deletes that find no row, given the accepted statements before."""
+def _draw_missing_keys(run: Run, feed: DataFrame, spec: TableSpec) -> Keyed:
+    """Key the inserts that supply none, beyond every id that the feed or a child table names."""
+    children = [run.table(link.child) for link in model.RELATIONSHIPS if link.parent == spec.name]
+    keyless, after = is_op("insert") & F.isnull(spec.key), run.last_key(spec, feed, *children)
+    if feed.filter(keyless).isEmpty():
+        return Keyed(feed, after)
+    keyed, last_key = assign_keys(feed.filter(keyless), spec.key, "seq", after)
+    return Keyed(union_all([feed.filter(~keyless), keyed]), last_key)
+
+
+def _decide(
+    statements: DataFrame, table: DataFrame, spec: TableSpec, order: Sequence[str]
+) -> DataFrame:
+    """Settle unique values, then skip the updates and deletes that find no row when they run.
+
+    ``order`` starts with the transaction. A key can be deleted and inserted again, so ``life``
+    says which of its rows a statement meets: the key and the seq of the insert, null if stored.
+    """
+    unique = [column for (column,) in spec.keys]
+    statements = stage(reject_whole_transactions(statements, order[0], unique, table))
     passes = screening.is_accepted()
     effects = Effects(creates=passes & is_op("insert"), removes=passes & is_op("delete"))
-    found = with_presence(statements, table, key, effects, order=order)
+    found = with_presence(statements, table, spec.key, effects, order=order, since="born")
     idle = ~F.col("present") & ~is_op("insert")
-    return stage(screening.reject_where(found, idle, "skipped", "unknown_target").drop("present"))
+    decided = screening.reject_where(found, idle, "skipped", "unknown_target")
+    life = _life(spec, choose(is_op("insert"), F.col("seq"), F.col("born")))
+    return stage(decided.withColumn("life", life).drop("present", "born"))
+
+
+def _life(spec: TableSpec, born: Column) -> Column:
+    return F.struct(spec.key, born.cast("long").alias("born"))
 
 
 def _write_accounts(run: Run) -> None:
-    accounts, feed = run.table("account"), once_each(run.input("account_change"))
+    accounts, devices = run.table("account"), run.table("device")
+    feed, counters = unseen(run.input("account_change"), run.store, run.job)
+    feed, last_key = _draw_missing_keys(run, stage(once_each(feed)), ACCOUNT)
     inserts = screening.reject_invalid(feed.filter(is_op("insert")), model.ROUTED_ACCOUNT)
-    inserts = reject_whole_statements(inserts, "seq", ["account_id", "email"], accounts)
     updates = screening.reject_guarded(feed.filter(is_op("update")), model.ACCOUNT_GUARDS)
     updates = screening.reject_invalid(updates, LIMITS, assigns)
-    decided = _skip_absent(stage(inserts.unionByName(updates)), accounts, "account_id", "seq")
-
-    effects = Effects.standard(LIMITS.names)
-    write = replay(accounts, screening.accepted(decided), "account_id", effects)
-    report = _outcomes(decided, "seq", "op", "account_id")
-    run.commit({"account": ACCOUNT.conform(write.rows)}, screened=decided, report=report)
 
+    # Only stored accounts have devices. A delete that misses them may still meet an inserted one.
+    family, deletes = referential.run_deletes(
+        accounts, devices, model.DEVICE_OWNER, feed.filter(is_op("delete")), "fk_action"
+    )
+    deletes = stage(deletes)
+    may_meet_another = holds(
+        F.col("reason").isin("unknown_target", "already_deleted")
+        & F.col("fk_action").isin([action.value for action in Action])
+        & (F.col("account_id") != model.DEFAULT_OWNER)
+    )
+    reopened = {name: F.when(~may_meet_another, F.col(name)) for name in ("status", "reason")}
+    statements = union_all([inserts, updates, deletes.withColumns(reopened)])
+    decided = _decide(statements, accounts, ACCOUNT, ["seq"]).drop("life")
 
-def _screen_transactions(feed: DataFrame, accounts: DataFrame, devices: DataFrame) -> DataFrame:
-    """Reject the writes that never committed, and the transactions in which any write fails."""
+    closed = screening.accepted(deletes)
+    cascading = closed.filter(F.col("fk_action") == Action.CASCADE.value)["account_id", "seq"]
+    lost = stage(lookup(devices, cascading, "account_id", "inner"))
+    applied = screening.accepted(decided)
+    write = replay(accounts, applied, "account_id", Effects.standard(LIMITS.names))
+    tables = _aftermath(run, {"account": closed, "device": lost})
+    tables.update(account=ACCOUNT.conform(write.rows), device=family.children)
+    report = _outcomes(decided, "seq", "op", "account_id")
+    run.commit(tables, {"account": last_key}, counters, screened=decided, report=report)
 
-    def writes_column(name: str) -> Column:
-        return is_op("insert") | assigns(name)
 
+def _screen_writes(feed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Return each write once with its ``end_seq``, rejecting those that never committed."""
     writes = feed.filter(is_op(*transactions.WRITES))
     ended = lookup(writes, transactions.transaction_ends(feed), "txn_id")
     writes = with_match(ended, accounts, "account_id", "owned", unique=True, like=writes)
@@ -86,38 +125,41 @@ def _screen_transactions(feed: DataFrame, accounts: DataFrame, devices: DataFram
         "rolled_back": ~F.col("committed"),
     }
     writes = screening.reject_for(writes, "not_committed", first_match(unreleased))
+    return stage(once_each(writes.drop("committed")))
+
+
+def _check_writes(writes: DataFrame) -> DataFrame:
+    def writes_column(name: str) -> Column:
+        return is_op("insert") | assigns(name)
+
     writes = screening.reject_guarded(writes, _DEVICE_GUARDS)
     writes = screening.reject_invalid(writes, DEVICE, writes_column)
     strays = writes_column("account_id") & F.isnotnull("account_id") & ~F.col("owned")
-    writes = screening.reject_where(writes, strays, "missing_parent")
-    writes = stage(once_each(writes.drop("owned", "committed")))
-
-    held_back = holds(F.col("status") == "not_committed")
-    committed = reject_whole_statements(
-        writes.filter(~held_back), "end_seq", ["device_id", "chip_id"], devices, is_op("insert")
-    )
-    return committed.unionByName(writes.filter(held_back))
+    return screening.reject_where(writes, strays, "missing_parent")
 
 
 def _run_transactions(run: Run) -> None:
-    devices = run.table("device")
-    writes = _screen_transactions(run.input("device_change"), run.table("account"), devices)
-    in_turn, _ = number_rows(writes, "turn", ["end_seq", "seq"])
-    decided = _skip_absent(in_turn, devices, "device_id", "turn")
+    devices, order = run.table("device"), ["end_seq", "seq"]
+    writes = _screen_writes(run.input("device_change"), run.table("account"))
+    writes, counters = unseen(writes, run.store, run.job, "end_seq")
+    committed, last_key = _draw_missing_keys(run, screening.accepted(writes), DEVICE)
+    decided = _decide(_check_writes(committed), devices, DEVICE, order)
 
-    # No id is inserted twice, so deletes can go last and show each device as it last stood.
     applied = screening.accepted(decided)
+    named = distinct_keys(applied, "device_id")
+    touched = devices.join(named, "device_id").withColumn("life", _life(DEVICE, F.lit(None)))
     added = model.number_default_names(applied.filter(is_op("insert")))
     edits = added.unionByName(applied.filter(is_op("update")))
-    edited = replay(devices, edits, "device_id", Effects.standard(WRITABLE), ["turn"]).rows
-    deletes = first_deletes(applied, "device_id")
-    last_stood = stage(DEVICE.conform(edited).join(deletes, "device_id", "left"))
+    edited = replay(touched, edits, "life", Effects.standard(WRITABLE), order).rows
+    deletes = applied.filter(is_op("delete")).select("life", "seq")
+    last_stood = stage(DEVICE.conform(edited.join(deletes, "life", "left"), "seq"))
 
     tables = _aftermath(run, {"device": last_stood.filter("seq IS NOT NULL")})
-    tables["device"] = last_stood.filter("seq IS NULL").drop("seq")
-    last_key = max(run.last_key(DEVICE), greatest_key(last_stood, "device_id") or 0)
-    report = _outcomes(decided, "seq", "op", "device_id")
-    run.commit(tables, {"device": last_key}, screened=decided, report=report)
+    standing = last_stood.filter("seq IS NULL").drop("seq")
+    tables["device"] = union_all([devices.join(named, "device_id", "left_anti"), standing])
+    verdicts = union_all([decided, screening.rejected(writes)]).drop("life", "owned")
+    report = _outcomes(verdicts, "seq", "op", "device_id")
+    run.commit(tables, {"device": last_key}, counters, screened=verdicts, report=report)
 
 
 def _import_devices(run: Run) -> None:
@@ -130,26 +172,13 @@ def _import_devices(run: Run) -> None:
 
 
 def _admit_requests(run: Run, today: date) -> None:
-    children = [run.table(link.child) for link in model.RELATIONSHIPS if link.parent == "account"]
-    last_keys = last_keys_clear_of(run, run.input("account_change"), *children)
+    requests, counters = unseen(run.input("device_request"), run.store, run.job)
     stored = run.table("account"), run.table("device")
-    new = admit_requests(ACCOUNT_DEVICES, *stored, run.input("device_request"), last_keys, today)
+    new = admit_requests(ACCOUNT_DEVICES, *stored, requests, run.last_keys(ACCOUNT, DEVICE), today)
     added = model.number_default_names(new.children)
     report = _outcomes(new.verdicts, "seq", "'insert'", "device_id")
     tables = {"account": Append(new.parents), "device": Append(added)}
-    run.commit(tables, new.last_keys, screened=new.verdicts, report=report)
-
-
-def _delete_accounts(run: Run) -> None:
-    family, verdicts = delete_one_by_one(run)
-    verdicts = stage(verdicts)
-    closed = screening.accepted(verdicts)
-    cascading = closed.filter(F.col("fk_action") == referential.Action.CASCADE.value)
-    devices = stage(lookup(run.table("device"), cascading, "account_id", "inner"))
-    tables = _aftermath(run, {"account": closed, "device": devices})
-    tables.update(account=family.parents, device=family.children)
-    report = _outcomes(verdicts, "seq", "'delete'", "account_id")
-    run.commit(tables, screened=verdicts, report=report)
+    run.commit(tables, new.last_keys, counters, screened=new.verdicts, report=report)
 
 
 @job
@@ -158,30 +187,29 @@ def full_write_replay(
 ) -> DataFrame:
     """Apply all four feeds to the whole model, and return what became of every single write.
 
-    The job has five phases. Each sees what the one before has left and ends in one commit, so a
-    restart goes on with the first phase that is missing.
+    The feeds run one after another, each in its own order and in one commit, so a restart goes
+    on with the first feed that is missing.
 
-    1. Account inserts and updates: column rules, unique id and email, protected columns.
+    1. Account statements by seq: column rules, unique id and email, protected columns, and each
+       delete under its own referential action. Rows that were orphans before are no children.
     2. Device transactions in commit order. One failing write refuses its whole transaction: a
-       guard, a column rule, an unknown owner, or an id or chip that is stored or was taken by
-       an earlier transaction. What a delete frees can't be taken again within the phase.
+       guard, a column rule, an unknown owner, or an id or chip that is taken at that moment.
     3. Imported batches, each whole or not at all, with defaults and consecutive keys.
     4. Requests under the device limits, creating accounts for unknown emails.
-    5. Account deletes, each under its own referential action.
 
-    New devices with the default name get their key added. Deleted devices are audited, and all
-    that hangs on a deleted account or device goes with it.
+    An id, email or chip that a delete frees can be taken again, and an insert without an id gets
+    one. New devices with the default name get their key added. Deleted devices are audited, and
+    all that hangs on a deleted account or device goes with it.
 
     A write is known by ``feed`` and ``position``, its seq or line id. Its ``status`` is
     ``applied``, or else comes with a ``reason``. ``target_id`` is the key it named or was given.
     """
-    # Parents come before children, supplied keys before generated ones, and deletes last.
+    # Parents come before children, and supplied keys before generated ones.
     phases = (
         ("account_writes", "account_change", _write_accounts),
         ("transactions", "device_change", _run_transactions),
         ("imports", "device_import", _import_devices),
         ("requests", "device_request", partial(_admit_requests, today=today)),
-        ("account_deletes", "account_change", _delete_accounts),
     )
     reports = []
     for phase, feed, apply in phases:

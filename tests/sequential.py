@@ -201,24 +201,56 @@ def model_repair(inputs: Inputs) -> list[tuple]:
     return [(*key, count) for key, count in removed.items()]
 
 
+def stored_views_follow_writes(inputs: Inputs) -> list[tuple]:
+    accounts, devices = keyed(inputs["account"], "account_id"), keyed(inputs["device"], "device_id")
+
+    def reading() -> Counter:
+        limits = [(a["email"], a["users_count_limit"], None, None, None) for a in accounts.values()]
+        names = [(d["device_name"], d["device_type"], d["powered_by"]) for d in devices.values()]
+        rows = [("account_limit", *row) for row in limits]
+        return Counter(rows + [("device_by_name", None, None, *row) for row in names])
+
+    readings = [reading()]
+    for row in in_order(inputs["device_change"]):
+        if row["op"] in ("insert", "update", "delete"):
+            assigned = {"device_name"}.intersection(row["assigned"])
+            run_statement(devices, row | {"assigned": assigned})
+    readings.append(reading())
+    emails = {None, *keyed(inputs["account"], "email")}
+    for row in in_order(inputs["account_change"]):
+        key = row["account_id"]
+        if row["op"] == "insert":
+            if key is not None and key not in accounts and row["email"] not in emails:
+                accounts[key] = dict(row)
+            emails.add(row["email"])
+        elif key in accounts and row["op"] == "delete":
+            del accounts[key]
+            devices = {own: held for own, held in devices.items() if held["account_id"] != key}
+        elif key in accounts and "users_count_limit" in row["assigned"]:
+            accounts[key]["users_count_limit"] = row["users_count_limit"]
+    readings.append(reading())
+    return [(*row, *(counts[row] for counts in readings)) for row in set().union(*readings)]
+
+
 class FullReplay:
-    """All four feeds, phase by phase. ``applied`` holds feed and position of what took effect."""
+    """One feed after another, each in its own order. ``applied`` holds what took effect."""
 
     def __init__(self, inputs: Inputs):
         self.accounts = keyed(inputs["account"], "account_id")
         self.devices = keyed(inputs["device"], "device_id")
-        self.last_device = max(self.devices, default=0)
-        self.applied, self.deleted_devices, self.deleted_accounts = set(), set(), set()
-        account_feed = in_order(inputs["account_change"])
-        self._write_accounts(account_feed)
+        self.applied, self.deleted_devices, self.deleted_accounts = set(), [], set()
+
+        def greatest(key: str, *tables: str) -> int:
+            return max((row[key] or 0 for name in tables for row in inputs[name]), default=0)
+
+        children = ["device", "account_user", "device_group", "plus_upgrade"]
+        self.last_account = greatest("account_id", "account", "account_change", *children)
+        self._write_accounts(in_order(inputs["account_change"]))
+        children = ["favourite", "group_device"]
+        self.last_device = greatest("device_id", "device", "device_change", *children)
         self._run_transactions(committed_transactions(inputs))
         self._import(import_batches(inputs))
-        others = ["account_change", "account_user", "device_group", "plus_upgrade"]
-        rows = [*self.accounts.values(), *self.devices.values()]
-        rows += [row for name in others for row in inputs[name]]
-        self.last_account = max((row["account_id"] or 0 for row in rows), default=0)
         self._admit(in_order(inputs["device_request"]))
-        self._delete_accounts(row for row in account_feed if row["op"] == "delete")
 
     def _chips(self) -> set:
         return {device["chip_id"] for device in self.devices.values()}
@@ -229,21 +261,47 @@ class FullReplay:
         self.last_device = max(self.last_device, key)
 
     def _write_accounts(self, feed: list[dict]) -> None:
-        emails = {account["email"] for account in self.accounts.values()}
+        stored = set(self.accounts)
         for row in feed:
             key, assigned = row["account_id"], row["assigned"]
             if row["op"] == "insert":
-                new = key is not None and key not in self.accounts and row["email"] not in emails
-                if not new or not is_valid(row, ["email", *LIMITS]):
-                    continue
-                if row["email"].endswith((".ru", ".com")):
-                    self.accounts[key] = dict(row)
-                    emails.add(row["email"])
-                    self.applied.add(("account_change", row["seq"]))
-            elif row["op"] == "update" and key in self.accounts:
-                if set(assigned) <= set(LIMITS) and is_valid(row, assigned):
-                    self.accounts[key].update({name: row[name] for name in assigned})
-                    self.applied.add(("account_change", row["seq"]))
+                done = self._insert_account(row)
+            elif key not in self.accounts:
+                done = False
+            elif row["op"] == "delete":
+                done = self._delete_account(key, row["fk_action"], stored - self.deleted_accounts)
+            elif done := set(assigned) <= set(LIMITS) and is_valid(row, assigned):
+                self.accounts[key].update({name: row[name] for name in assigned})
+            if done:
+                self.applied.add(("account_change", row["seq"]))
+
+    def _insert_account(self, row: dict) -> bool:
+        if (key := row["account_id"]) is None:
+            key = self.last_account = self.last_account + 1
+        taken = key in self.accounts or row["email"] in keyed(self.accounts.values(), "email")
+        valid = is_valid(row, ["email", *LIMITS]) and row["email"].endswith((".ru", ".com"))
+        if taken or not valid:
+            return False
+        self.accounts[key] = row | {"account_id": key}
+        return True
+
+    def _delete_account(self, key: int, action: str | None, stored: set) -> bool:
+        owned = [d for d in self.devices.values() if d["account_id"] == key and key in stored]
+        passes = {
+            "no_action": not owned,
+            "cascade": True,
+            "set_null": True,
+            "set_default": not owned or 1 in stored,
+        }
+        if key == 1 or not passes.get(action):
+            return False
+        del self.accounts[key]
+        self.deleted_accounts |= {key} & stored
+        for device in owned:
+            device["account_id"] = 1 if action == "set_default" else None
+            if action == "cascade":
+                self.deleted_devices.append(self.devices.pop(device["device_id"])["device_id"])
+        return True
 
     def _allowed(self, row: dict) -> bool:
         written = DEVICE_COLUMNS if row["op"] == "insert" else row["assigned"]
@@ -252,22 +310,38 @@ class FullReplay:
         owner = row["account_id"] if "account_id" in written else None
         return is_valid(row, written) and (owner is None or owner in self.accounts)
 
+    def _fits(self, statements: list[dict], chips: Counter) -> bool:
+        """Try a transaction's inserts and deletes. ``chips`` is updated only if none clashes."""
+        keys = {row["device_id"] for row in statements} & self.devices.keys()
+        present, moved = {key: self.devices[key]["chip_id"] for key in keys}, Counter()
+        for row in statements:
+            key, chip = row["device_id"], row["chip_id"]
+            if row["op"] == "insert":
+                if key in present or chips[chip] + moved[chip]:
+                    return False
+                present[key] = chip
+                moved[chip] += 1
+            elif row["op"] == "delete" and key in present:
+                moved[present.pop(key)] -= 1
+        chips.update(moved)
+        return True
+
     def _run_transactions(self, transactions: list[list[dict]]) -> None:
-        taken = self._chips() | set(self.devices)
+        transactions = [[dict(row) for row in statements] for statements in transactions]
+        for row in in_order([row for statements in transactions for row in statements]):
+            if row["op"] == "insert" and row["device_id"] is None:
+                row["device_id"] = self.last_device = self.last_device + 1
+        chips = Counter(self._chips())
         for statements in transactions:
-            inserts = [row for row in statements if row["op"] == "insert"]
-            claims = {row[name] for row in inserts for name in ("device_id", "chip_id")}
-            clash = len(claims) < 2 * len(inserts) or claims & taken
-            if clash or not all(map(self._allowed, statements)):
+            if not all(map(self._allowed, statements)) or not self._fits(statements, chips):
                 continue
-            taken |= claims
             for row in statements:
                 if run_statement(self.devices, row):
                     self.applied.add(("device_change", row["seq"]))
                     if row["op"] == "insert":
                         self._add(row["device_id"], row)
                     elif row["op"] == "delete":
-                        self.deleted_devices.add(row["device_id"])
+                        self.deleted_devices.append(row["device_id"])
 
     def _import(self, batches: list[tuple[int, list[dict]]]) -> None:
         chips = self._chips()
@@ -295,23 +369,3 @@ class FullReplay:
                 device = row | {"description": "", "account_id": owner["account_id"]}
                 self._add(self.last_device + 1, device)
                 self.applied.add(("device_request", row["seq"]))
-
-    def _delete_accounts(self, deletes: Iterable[dict]) -> None:
-        for row in deletes:
-            key, action = row["account_id"], row["fk_action"]
-            owned = [device for device in self.devices.values() if device["account_id"] == key]
-            passes = {
-                "no_action": not owned,
-                "cascade": True,
-                "set_null": True,
-                "set_default": not owned or 1 in self.accounts,
-            }
-            if key == 1 or key not in self.accounts or not passes.get(action):
-                continue
-            del self.accounts[key]
-            self.deleted_accounts.add(key)
-            self.applied.add(("account_change", row["seq"]))
-            for device in owned:
-                device["account_id"] = 1 if action == "set_default" else None
-                if action == "cascade":
-                    self.deleted_devices.add(self.devices.pop(device["device_id"])["device_id"])

@@ -6,7 +6,14 @@ from tablewarden.smarthome.full_replay import full_write_replay
 from tablewarden.smarthome.inputs import FEED_SCHEMAS
 from tablewarden.sources.store import Store
 from tests import sequential
-from tests.support import assert_same_rows, load_inputs, stop_at_commit, values
+from tests.support import (
+    assert_same_rows,
+    load_inputs,
+    mapping,
+    stop_at_commit,
+    values,
+    write_inputs,
+)
 
 
 def test_restarted_replay_equals_taking_the_writes_one_by_one(spark, data_dir, out_dir):
@@ -41,3 +48,48 @@ def test_restarted_replay_equals_taking_the_writes_one_by_one(spark, data_dir, o
     for name in ("account_user", "favourite", "device_group", "group_device", "plus_upgrade"):
         kept = [row for row in inputs[name] if not any(row.get(key) in gone[key] for key in gone)]
         assert_same_rows(store.read(name), [row.values() for row in kept])
+
+
+def test_what_a_delete_frees_can_be_taken_again(spark, tmp_path, out_dir):
+    # The emails and chips are made up.
+    accounts = [
+        ("delete", 7, None, "skipped"),
+        ("insert", 7, "seven.ru", "applied"),
+        ("insert", 8, "two.ru", "refused"),
+        ("delete", 2, None, "applied"),
+        ("insert", 2, "other.ru", "applied"),
+        ("insert", None, "two.ru", "applied"),
+    ]
+    transactions = [
+        ([("insert", 5, "A")], "refused"),
+        ([("delete", 1, None), ("insert", 6, "B")], "refused"),
+        ([("insert", 5, "A")], "refused"),
+        ([("delete", 1, None), ("insert", 1, "C")], "applied"),
+        ([("insert", None, "A"), ("delete", 1, None)], "applied"),
+        ([("insert", 1, "C")], "applied"),
+    ]
+    statements = [
+        {"txn_id": txn, "op": op, "device_id": key, "chip_id": chip, "device_type": 1, "is": status}
+        for txn, (writes, status) in enumerate(transactions)
+        for op, key, chip in [*writes, ("commit", None, None)]
+    ]
+    folder = write_inputs(
+        tmp_path / "in",
+        account=[{"account_id": 2, "email": "two.ru"}],
+        device=[{"device_id": 1, "chip_id": "A"}, {"device_id": 2, "chip_id": "B"}],
+        account_change=[
+            {"seq": seq, "op": op, "account_id": key, "email": email, "fk_action": "cascade"}
+            for seq, (op, key, email, _) in enumerate(accounts)
+        ],
+        device_change=[{"seq": seq, **row} for seq, row in enumerate(statements, 100)],
+    )
+    expected = {seq: row[-1] for seq, row in enumerate(accounts)}
+    expected |= {seq: row["is"] for seq, row in enumerate(statements, 100) if row["op"] != "commit"}
+    assert mapping(full_write_replay(spark, folder, out_dir), "position", "status") == expected
+
+    store = Store(spark, out_dir)
+    emails = {2: "other.ru", 7: "seven.ru", 9: "two.ru"}
+    assert mapping(store.read("account"), "account_id", "email") == emails
+    assert mapping(store.read("device"), "device_id", "chip_id") == {1: "C", 2: "B", 7: "A"}
+    audited = store.read("device_audit").select("device_id", "chip_id")
+    assert_same_rows(audited, [(1, "A"), (1, "C")])
