@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.statements import is_op, once_each
-from tablewarden.operators import mutations, snapshots, transactions
+from tablewarden.operators import mutations, screening, snapshots, transactions
+from tablewarden.operators.keys import assign_keys
 from tablewarden.operators.relational import matching, union_all, with_match
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome.inputs import read_input, read_inputs
-from tablewarden.smarthome.model import DEFAULT_NAME, DEVICE, DEVICE_GUARDS
+from tablewarden.smarthome.model import DEFAULT_NAME, DEVICE, DEVICE_GUARDS, DEVICE_VALUES
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
+from tablewarden.sources.feeds import unseen
 from tablewarden.sources.store import Append
 
 UNCHECKED_DEVICE = DEVICE.alter("device_type", dtype="int")
@@ -27,17 +29,50 @@ def _unguarded_effects() -> Effects:
 def transaction_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the committed transactions to the device table, in the order of their commits.
 
-    Rolled-back and unfinished transactions leave no trace. Values are taken unchecked.
+    Rolled-back and unfinished transactions leave no trace. Values are taken unchecked. The last
+    end of a transaction is committed with the table, so none is applied twice, in whatever files
+    it comes again.
     """
     run = Run(spark, data_dir, out_dir, "transaction_replay", "device_change")
     if run.pending:
-        committed = transactions.committed_statements(run.input("device_change"))
+        feed = run.input("device_change")
+        ends, counters = unseen(transactions.transaction_ends(feed), run.store, run.job, "end_seq")
+        committed = transactions.committed_statements(feed, ends)
         effects, order = _unguarded_effects(), transactions.COMMIT_ORDER
         write = replay(run.table("device"), committed, "device_id", effects, order)
-        run.commit({"device": write.rows})
+        run.commit({"device": write.rows}, counters=counters)
     return run.table("device")
 
 
+@job
+def transaction_identity_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Draw a key for every insert of the transactions as it arrives, and store the committed ones.
+
+    Keys follow arrival order and are never reused, so work that is undone leaves gaps. Returns
+    every insert as ``stored``, ``rolled_back``, ``open``, ``invalid`` or ``duplicate``; one that is
+    rejected doesn't affect its transaction. An insert that comes again keeps its first outcome.
+    """
+    run = Run(spark, data_dir, out_dir, "transaction_identity_keys", "device_change")
+    feed, outcomes = run.input("device_change"), "transaction_keys"
+    if run.pending:
+        new, counters = unseen(feed.filter(is_op("insert")), run.store, run.job)
+        inserts = stage(once_each(transactions.with_ends(new, transactions.transaction_ends(feed))))
+        inserts, last_key = assign_keys(inserts, "device_id", "seq", run.last_key(DEVICE))
+        inserts = screening.reject_where(inserts, F.isnull("end_seq"), "open")
+        inserts = screening.reject_where(inserts, ~F.col("committed"), "rolled_back")
+        inserts = screening.reject_invalid(inserts, DEVICE_VALUES)
+        inserts = screening.reject_duplicates(inserts, ["chip_id"], "seq", run.table("device"))
+        inserts = stage(screening.conclude(inserts, "stored"))
+        tables = {
+            "device": Append(DEVICE.conform(screening.accepted(inserts))),
+            outcomes: Append(inserts.select("seq", "txn_id", "device_id", "chip_id", "status")),
+        }
+        run.commit(tables, {"device": last_key}, counters, screened=inserts)
+    return matching(run.table(outcomes), feed.filter(is_op("insert")), "seq")
+
+
 @job
 def transaction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try each transaction alone against the stored devices, and name its first failure."""
