@@ -28,6 +28,7 @@ from tablewarden.operators.relational import distinct_keys, lookup, missing
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.operators.rules import guard_verdict
 from tablewarden.operators.spec import ForeignKey
+from tablewarden.plans.skew import narrowed_to, within_range_of
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome import model
 from tablewarden.smarthome.inputs import FEED_ORDER, SCHEMAS
@@ -37,6 +38,7 @@ from tablewarden.smarthome.quotas import device_usage
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run, key_counter
 from tablewarden.smarthome.stored_views import KEYED_LIMITS, refresh_limits
+from tablewarden.smarthome.view_upkeep import with_views
 from tablewarden.sources.datasets import write_split
 from tablewarden.sources.feeds import unseen
 from tablewarden.sources.store import Append, Patch
@@ -58,13 +60,19 @@ def _follow(
 ) -> DataFrame:
     """Stream a feed through ``prepare``, commit what ``handle`` makes of it, and read a table."""
     spark, store = run.spark, run.store
+
+    def with_upkeep(batch: DataFrame) -> BatchEffect:
+        effect = handle(batch)
+        return BatchEffect(with_views(store, effect.tables), effect.counters)
+
     if inbox is None:
         name = f"{run.job}/backfill-{run.delivery(feed)}"
         inboxes = deliver(run.input(feed), FEED_ORDER[feed], stream_folder(store, name))
     else:
         name, inboxes = f"{run.job}/inbox", [inbox]
     for folder in inboxes:
-        drain(prepare(read_inbox(spark, folder, SCHEMAS[feed])), store, name, handle, output_mode)
+        arriving = read_inbox(spark, folder, SCHEMAS[feed], whole=inbox is None)
+        drain(prepare(arriving), store, name, with_upkeep, output_mode)
     if output not in store:
         # A stream that has seen no file runs no batch, yet its tables should be there to read.
         effect = handle(prepare(spark.createDataFrame([], SCHEMAS[feed])))
@@ -292,23 +300,29 @@ def stream_committed_statements(
 ) -> DataFrame:
     """Hold back arriving statements until their transaction commits, and return the released.
 
-    Batches must follow seq order. Waiting statements are rows of a table, so an open transaction
-    may be of any size and age.
+    Batches must follow seq order. A statement that has to wait is appended to a table once, and
+    read back only when its transaction commits. So an open transaction may be of any size and
+    age, and costs later batches nothing.
     """
     run = Run(spark, data_dir, out_dir, "stream_committed_statements")
 
     def release(batch: DataFrame) -> BatchEffect:
         arrived, counters = unseen(batch, run.store, run.job)
         if "ended_transactions" in run.store:
-            arrived = missing(arrived, run.table("ended_transactions"), "txn_id", unique=True)
-            arrived = arrived.unionByName(run.table("waiting_statements"))
-        known = stage(once_each(arrived))
-        ends = transactions.transaction_ends(known)
-        waiting = transactions.with_ends(known, ends).filter("end_seq IS NULL")
+            over = within_range_of(run.table("ended_transactions"), arrived, "txn_id")
+            arrived = missing(arrived, over, "txn_id", unique=True)
+        known = arrived = stage(once_each(arrived))
+        ended = run.store.write("ended_transactions", transactions.transaction_ends(arrived))
+        ends = ended.read(spark)
+        if "held_statements" in run.store:
+            commits = ends.filter("committed")
+            held = within_range_of(run.table("held_statements"), commits, "txn_id")
+            known = arrived.unionByName(narrowed_to(held, commits, ["txn_id"]))
+        waiting = transactions.with_ends(arrived, ends).filter("end_seq IS NULL")
         tables = {
             "committed_statements": Append(transactions.committed_statements(known, ends)),
-            "ended_transactions": Append(ends),
-            "waiting_statements": waiting.select(known.columns),
+            "ended_transactions": Append(ended),
+            "held_statements": Append(waiting.select(arrived.columns)),
         }
         return BatchEffect(tables, counters)
 

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A row that is resent without end is shared among this many tasks.
+PIECES = 256
 
 
 def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
     """Pass on the first row with each never-null ``row_id``, which Spark's state then remembers.
 
-    Unlike its batch form, a streaming ``dropDuplicates`` shuffles every copy. Each Arrow batch is
-    therefore thinned out first, so that a row that is resent without end can't swamp one task.
+    Unlike its batch form, a streaming ``dropDuplicates`` shuffles every copy. So a first one drops
+    the copies within each piece of the input, and the second sees only one row per piece.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch.column(row_id).to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([row_id])
+    pieces = stream.withColumn("_piece", F.spark_partition_id() % PIECES)
+    return pieces.dropDuplicates([row_id, "_piece"]).drop("_piece").dropDuplicates([row_id])

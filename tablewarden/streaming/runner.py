@@ -12,6 +12,8 @@ from tablewarden.plans.staging import staging_scope
 from tablewarden.session import is_local
 from tablewarden.sources.store import Store, TableWrite
 
+BATCH_BYTES_SETTING = "spark.tablewarden.stream.maxBytesPerTrigger"
+
 # State that never expires would outgrow the heap, where Spark keeps it by default.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,9 +31,16 @@ class BatchEffect:
     counters: Mapping[str, int] = field(default_factory=dict)
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """Return the stream of Parquet files that arrive anywhere under a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+def read_inbox(spark: SparkSession, inbox: str, schema: str, whole: bool = False) -> DataFrame:
+    """Return the stream of Parquet files that arrive anywhere under a folder.
+
+    Unless it is to be taken ``whole``, a backlog is cut by file time into batches of the size in
+    the session's ``BATCH_BYTES_SETTING``, if that is set.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if not whole and (size := spark.conf.get(BATCH_BYTES_SETTING, None)):
+        reader = reader.option("maxBytesPerTrigger", size)
+    return reader.parquet(inbox)
 
 
 def stream_folder(store: Store, name: str) -> str:

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tablewarden.smarthome import JOBS, expected_sql
 from tablewarden.sources.store import Append, Store
-from tablewarden.streaming.runner import BatchEffect, apply_once
-from tests.support import assert_matches_sql, load_inputs, stop_at_commit, write_input
+from tablewarden.streaming.runner import BATCH_BYTES_SETTING, BatchEffect, apply_once
+from tests.support import (
+    assert_matches_sql,
+    load_inputs,
+    rows_in,
+    stop_at_commit,
+    values,
+    write_input,
+)
 
 SQL = expected_sql()
 FEEDS = {
@@ -68,6 +77,22 @@ def test_patched_view_joins_correctly_through_shuffles(
     assert_matches_sql(JOBS[name](spark, odd_dir), SQL[name], odd_dir)
 
 
+def test_open_transactions_add_nothing_to_later_batches(spark, empty_dir, out_dir, tmp_path):
+    waiting = [{"seq": n, "txn_id": n, "op": "delete"} for n in range(500)]
+    later = [{"seq": 500, "txn_id": 900, "op": "delete"}, {"seq": 501, "txn_id": 7, "op": "commit"}]
+    inbox, session = tmp_path / "inbox", spark.newSession()
+    inbox.mkdir()
+    for second, rows in enumerate([waiting, later]):
+        write_input(inbox / f"{second}.parquet", "device_change", rows)
+        os.utime(inbox / f"{second}.parquet", (second + 1, second + 1))
+    session.conf.set(BATCH_BYTES_SETTING, 1)
+    released = JOBS["stream_committed_statements"](session, empty_dir, out_dir, inbox=str(inbox))
+
+    store = Store(spark, out_dir)
+    assert values(released, "seq") == [7]
+    assert rows_in(store.paths - Store(spark, out_dir, store.version - 1).paths) == 3
+
+
 def test_lost_checkpoint_is_an_error_rather_than_a_skipped_batch(spark, out_dir):
     store = Store(spark, out_dir)
     apply = apply_once(store, "numbers", lambda batch: BatchEffect({"seen": Append(batch)}))
