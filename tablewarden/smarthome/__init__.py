@@ -14,7 +14,10 @@ from tablewarden.smarthome import (
     estimates,
     full_replay,
     housekeeping,
+    linked_devices,
     loads,
+    model_keys,
+    onboarding,
     predictions,
     provisioning,
     quotas,
@@ -40,7 +43,10 @@ __all__ = [
     "expected_sql",
     "full_replay",
     "housekeeping",
+    "linked_devices",
     "loads",
+    "model_keys",
+    "onboarding",
     "predictions",
     "provisioning",
     "quotas",

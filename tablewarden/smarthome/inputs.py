@@ -38,7 +38,11 @@ FEED_SCHEMAS = {
 }
 
 FEED_ORDER = {**dict.fromkeys(FEED_SCHEMAS, "seq"), "device_import": "line_id"}
-SCHEMAS = {**{name: spec.schema for name, spec in TABLES.items()}, **FEED_SCHEMAS}
+SCHEMAS = {
+    **{name: spec.schema for name, spec in TABLES.items()},
+    **FEED_SCHEMAS,
+    "write_sender": "seq bigint, user_id bigint, login_date date",
+}
 
 
 def input_path(data_dir: str, name: str) -> str:

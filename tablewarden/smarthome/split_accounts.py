@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tablewarden.functions.conditions import remainder_is
 from tablewarden.functions.statements import assigns, is_op, once_each
 from tablewarden.operators import screening
 from tablewarden.operators.fragments import FRAGMENT, Parts
+from tablewarden.operators.mutations import Statement
+from tablewarden.operators.relational import union_all
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_FRAGMENTS, EMAIL_ENDINGS
@@ -21,6 +25,21 @@ from tablewarden.sources.store import Append
 FRAGMENT_ROW = ACCOUNT.only("account_id", "email", "users_count_limit", "create_date")
 FRAGMENT_TABLES = {name: f"{name}/account" for name in EMAIL_ENDINGS}
 
+# A review of user limits, which runs unless the caller has other statements.
+LIMIT_REVIEW = (
+    Statement("delete", "users_count_limit < 2 OR create_date IS NULL"),
+    Statement(
+        "update",
+        "users_count_limit < 20 AND create_date < DATE '2024-01-01'",
+        {"users_count_limit": "users_count_limit + 5"},
+    ),
+    Statement(
+        "update", "create_date < DATE '2022-01-01'", {"users_count_limit": "users_count_limit * 2"}
+    ),
+    Statement("update", assign={"create_date": "DATE '2025-04-01'"}),
+    Statement("delete", "endswith(email, '.ru') AND users_count_limit > 10"),
+)
+
 _SHOWN = ["account_id", FRAGMENT, "email", "users_count_limit", "create_date"]
 
 
@@ -112,3 +131,34 @@ def fragment_apply_changes(
         write = replay(accounts, screening.accepted(feed), "account_id", effects)
         run.commit(_write_fragments(run, write.rows), screened=once_each(screening.rejected(feed)))
     return ACCOUNT_FRAGMENTS.union(stored_fragments(run)).select(_SHOWN)
+
+
+@job
+def fragment_write_where(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    statements: Sequence[Statement] = LIMIT_REVIEW,
+) -> DataFrame:
+    """Run a caller's updates and deletes on the stored fragments, as on one table.
+
+    Each statement sees those before it. An update is refused in both fragments if it assigns a
+    protected column or a limit out of range. Returns every account as it last stood, with the
+    number of the statement that deleted it. Both fragments change in one commit.
+    """
+    run = Run(spark, data_dir, out_dir, "fragment_write_where")
+    parts, deleted = stored_fragments(run), []
+    for number, statement in enumerate(statements, 1):
+        where = statement.condition
+        with run.refusals.attempt(str(statement)):
+            if statement.op == "update":
+                parts = ACCOUNT_FRAGMENTS.update(parts, where, statement.assignments, FRAGMENT_ROW)
+            else:
+                gone = ACCOUNT_FRAGMENTS.union(parts).filter(where)
+                deleted.append(gone.withColumn("deleted_by", F.lit(number)))
+                parts = ACCOUNT_FRAGMENTS.delete(parts, where)
+    run.commit({FRAGMENT_TABLES[name]: rows for name, rows in parts.items()})
+    left = ACCOUNT_FRAGMENTS.union(stored_fragments(run)).selectExpr("*", "int(NULL) AS deleted_by")
+    shown = ["account_id", FRAGMENT, "users_count_limit", "deleted_by"]
+    return union_all([left, *deleted]).select(shown)

@@ -5,6 +5,8 @@ Both halves are bucketed on the key, so putting them together takes no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tablewarden.functions.statements import assigns, is_op, once_each
 from tablewarden.operators import screening
 from tablewarden.operators.defaults import fill_omitted
 from tablewarden.operators.fragments import Parts
+from tablewarden.operators.mutations import Statement
 from tablewarden.operators.replay import Effects, net_changes
 from tablewarden.plans.staging import concurrently, stage
 from tablewarden.smarthome.model import DEVICE, DEVICE_HALVES
@@ -25,6 +28,18 @@ from tablewarden.sources.store import Append
 WHOLE_ROW = DEVICE.only(*DEVICE_HALVES.columns)
 HALF_TABLES = {name: f"{name}/device" for name in DEVICE_HALVES.groups}
 
+# A tidying of names and descriptions, which runs unless the caller has other statements.
+RELABELLING = (
+    Statement(
+        "update",
+        "device_name = 'Device' AND powered_by",
+        {"device_name": "chip_id", "description": "device_name"},
+    ),
+    Statement("update", "device_type = 2", {"device_name": "device_name || ' light'"}),
+    Statement("update", "device_type = 1", {"description": "'Broken'", "powered_by": "false"}),
+    Statement("delete", "device_type = 3 AND description = ''"),
+)
+
 
 def _split_devices(run: Run) -> None:
     """Replace both halves by the devices of the input."""
@@ -123,3 +138,41 @@ def split_device_apply_changes(
         halves = {name: net.apply(half).rows for name, half in stored_halves(run).items()}
         run.commit(_by_table(halves), screened=once_each(screening.rejected(feed)))
     return DEVICE_HALVES.assemble(stored_halves(run))
+
+
+@job
+def split_device_write_where(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    statements: Sequence[Statement] = RELABELLING,
+) -> DataFrame:
+    """Run a caller's updates and deletes on the stored halves, and read all devices.
+
+    Conditions and values may read both halves, and each statement sees those before it. An update
+    is refused whole if it assigns the key, a parameter or too long a text, so it only ever writes
+    the info half. A delete takes the same keys from both. All is published in one commit.
+    """
+    run = Run(spark, data_dir, out_dir, "split_device_write_where")
+    halves, written = dict(stored_halves(run)), {}
+    for statement in statements:
+        where, changed = statement.condition, {}
+        with run.refusals.attempt(str(statement)):
+            if statement.op == "update":
+                changed = DEVICE_HALVES.update(halves, where, statement.assignments, WHOLE_ROW)
+            else:
+                changed = DEVICE_HALVES.delete(halves, where)
+        for name, rows in changed.items():
+            written[name] = run.store.write(HALF_TABLES[name], rows)
+            halves[name] = written[name].read(spark)
+    run.commit({HALF_TABLES[name]: files for name, files in written.items()})
+    return DEVICE_HALVES.assemble(stored_halves(run))
+
+
+@job
+def stored_halves_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """List every device of the stored halves, and whether it is whole or lacks one of them."""
+    return reconcile_halves(**stored_halves(Run(spark, data_dir, out_dir, "stored_halves_audit")))

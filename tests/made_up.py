@@ -178,4 +178,8 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "device_change": draw.redelivered(
             [device_statement(*place) for place in enumerate(draw.places(400))]
         ),
+        "write_sender": [
+            {"seq": seq, "user_id": draw.hot(users[::-1]), "login_date": draw.choice(DAYS)}
+            for seq in draw.places(600)
+        ],
     }
