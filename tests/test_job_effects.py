@@ -27,6 +27,7 @@ from tests.support import (
     plan,
     stop_at_commit,
     values,
+    write_input,
     write_inputs,
 )
 
@@ -48,11 +49,13 @@ def account(account_id: int) -> dict:
         "account_limit_view_refresh",
         "account_merge",
         "account_migration",
+        "account_onboarding",
         "delete_accounts_set_default",
         "device_delete_audit",
         "device_upsert_by_chip",
         "quota_admission",
         "rekey_accounts",
+        "transaction_identity_keys",
         "transaction_replay",
     ],
 )
@@ -67,7 +70,17 @@ def test_stopped_job_is_finished_by_the_next_run_and_then_left_alone(spark, odd_
 
 
 @pytest.mark.parametrize(
-    "name", ["device_upsert_by_chip", "view_insert_normalize", "quota_admission", "account_merge"]
+    "name",
+    [
+        "account_merge",
+        "account_onboarding",
+        "device_upsert_by_chip",
+        "quota_admission",
+        "stored_views_follow_writes",
+        "transaction_identity_keys",
+        "transaction_replay",
+        "view_insert_normalize",
+    ],
 )
 def test_feed_that_is_delivered_again_changes_no_table(spark, odd_dir, out_dir, tmp_path, name):
     JOBS[name](spark, odd_dir, out_dir)
@@ -87,6 +100,14 @@ def test_feed_may_come_in_overlapping_pieces(spark, odd_dir, out_dir, tmp_path,
     assert_matches_sql(JOBS[name](spark, second, out_dir), SQL[name], odd_dir)
 
 
+def test_store_begun_from_a_partial_folder_adopts_the_rest(spark, odd_dir, out_dir, tmp_path):
+    for name in ("device_import", "app_user"):
+        write_input(input_path(tmp_path, name), name, load_inputs(odd_dir)[name])
+    JOBS["device_load_identity"](spark, str(tmp_path), out_dir)
+    name = "quota_admission"
+    assert_matches_sql(JOBS[name](spark, odd_dir, out_dir), SQL[name], odd_dir)
+
+
 def test_load_stores_or_quarantines_every_line(spark, odd_dir, out_dir):
     verdicts = JOBS["device_load_identity"](spark, odd_dir, out_dir)
     store, loaded = Store(spark, out_dir), verdicts.filter("status = 'loaded'")
@@ -193,8 +214,10 @@ def test_strict_audit_fails(spark, odd_dir, name):
 def test_stored_view_is_bound_to_its_columns(spark, odd_dir, out_dir, tmp_path, columns):
     before = bag(JOBS["account_limit_view"](spark, odd_dir, out_dir))
     pq.write_table(pa.table(columns), input_path(tmp_path, "account"))
-    with pytest.raises(StatementRefused, match="schema_bound"):
-        JOBS["account_limit_view"](spark, str(tmp_path), out_dir)
+    Store(spark, out_dir).commit({"account": spark.read.parquet(input_path(tmp_path, "account"))})
+    for store in (out_dir, None):
+        with pytest.raises(StatementRefused, match="schema_bound"):
+            JOBS["account_limit_view"](spark, str(tmp_path), store)
     assert bag(Store(spark, out_dir).read("account_limit_view")) == before
 
 
@@ -218,13 +241,16 @@ def test_name_lookup_reads_only_the_ordered_copy(spark, odd_dir, empty_dir, out_
         assert names == sorted(names)
 
 
-def test_provisioning_resumes_and_replaces(spark, odd_dir, empty_dir, out_dir):
+def test_provisioning_resumes_outlives_its_catalog_and_replaces(spark, odd_dir, empty_dir, out_dir):
     def filled_tables(folder: str, **options) -> set:
         counts = JOBS["provision_model_tables"](spark, folder, out_dir, namespace="new", **options)
         return set(values(counts.filter("row_count > 0"), "table_name"))
 
-    assert filled_tables(empty_dir) == set()
-    spark.sql("DROP TABLE new.device")
+    with stop_at_commit(2):
+        filled_tables(odd_dir)
+    spark.range(3).write.saveAsTable("new.device", path=f"{out_dir}-foreign")
+    assert filled_tables(empty_dir) == {"device"}
+    spark.sql("DROP DATABASE new CASCADE")
     assert filled_tables(odd_dir) == {"device"}
     assert len(filled_tables(odd_dir, replace=True)) == 8
 
@@ -287,6 +313,11 @@ def test_selection_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(device_type,3)" in found and "description" not in found
 
 
+def test_filter_reaches_the_scan_below_a_salted_join(spark, odd_dir, no_broadcast):
+    found = plan(JOBS["account_devices"](spark, odd_dir).filter("chip_id = 'C7'"))
+    assert "_salt" in found and "EqualTo(chip_id,C7)" in found
+
+
 def test_command_line_runs_a_job_with_options(spark, odd_dir, tmp_path):
     result = str(tmp_path / "result")
     assert cli.main(["devices_of_types", odd_dir, "--types", "2", "3", "--result", result]) == 0

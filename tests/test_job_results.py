@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tablewarden.plans.staging import stage
 from tablewarden.smarthome import JOBS, expected_sql
 from tests import sequential
 from tests.support import assert_matches_sql, assert_same_rows, load_inputs
@@ -17,28 +18,44 @@ LOOPS = {
     "device_append_statements": sequential.device_append_statements,
     "model_repair": sequential.model_repair,
     "quota_admission_live": sequential.quota_admission_live,
+    "stored_views_follow_writes": sequential.stored_views_follow_writes,
     "transaction_replay": sequential.transaction_replay,
 }
+# Input and broadcast limit under which jobs take the plans for small tables, for small batches
+# against large tables, and for inputs that are all large.
+PLANS = {"small": ("odd", "10m"), "mixed": ("sample", "150k"), "large": ("odd", "-1")}
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark):
-    """Start the jobs of all selected tests, four at a time: one small job leaves cores idle."""
-    tests = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    cases = [(test["name"], request.getfixturevalue(f"{test['data_dir']}_dir")) for test in tests]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (name, folder): pool.submit(JOBS[name], spark.newSession(), folder)
-        for name, folder in dict.fromkeys(cases)
-    }
+    """Start the jobs of all selected tests, six at a time: one small job leaves cores idle."""
+
+    def run(name: str, folder: str, limit: str) -> tuple:
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        return stage(JOBS[name](session, folder)), folder
+
+    pool, started = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        if item.parent is request.node:
+            case = name, plans = item.callspec.params["name"], item.callspec.params["plans"]
+            tables, limit = PLANS[plans]
+            if case not in started:
+                folder = request.getfixturevalue(f"{tables}_dir")
+                started[case] = pool.submit(run, name, folder, limit)
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("plans", PLANS)
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_sql(runs, data_dir, name):
-    assert_matches_sql(runs[name, data_dir].result(), SQL[name], data_dir)
+def test_job_matches_sql(runs, plans, name):
+    result, folder = runs[name, plans].result()
+    assert_matches_sql(result, SQL[name], folder)
 
 
+@pytest.mark.parametrize("plans", PLANS)
 @pytest.mark.parametrize("name", LOOPS)
-def test_job_matches_loop(runs, data_dir, name):
-    assert_same_rows(runs[name, data_dir].result(), LOOPS[name](load_inputs(data_dir)))
+def test_job_matches_loop(runs, plans, name):
+    result, folder = runs[name, plans].result()
+    assert_same_rows(result, LOOPS[name](load_inputs(folder)))
