@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -31,17 +31,22 @@ _ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_DIGITS = re.compile(r"\d+")
+# Without a name only their place tells these apart, so each gets a path of its own.
+_REGIONS = frozenset("article div section td".split())
 
 
 @dataclass(eq=False)
 class TagPath:
-    """A path of block elements, shared by all that have the same tags and names along the way."""
+    """A path of block elements, shared by all that have the same tags and names along the way.
+
+    ``elements`` counts those that end the path, and ``is_leaf`` says that none holds another.
+    """
 
     parent: TagPath | None
     tag: str
     names: str
-    children: dict[tuple[str, str], TagPath] = field(default_factory=dict)
+    elements: int = 0
+    is_leaf: bool = True
 
 
 class Block(NamedTuple):
@@ -59,6 +64,7 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
+    reader.merge_bare_lines()
     return reader.paths, reader.blocks
 
 
@@ -71,8 +77,9 @@ class _Element(NamedTuple):
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.paths = [TagPath(None, "body", "")]
+        self.paths = [TagPath(None, "body", "", elements=1)]
         self.blocks: list[Block] = []
+        self._shared: dict[tuple[TagPath, str, str], TagPath] = {}
         self._stack = [_Element("", self.paths[0], False)]
         self._open: Counter[str] = Counter()
         self._text: list[str] = []
@@ -89,8 +96,8 @@ class _BlockReader(HTMLParser):
                 self.handle_endtag(inner)
         _, path, hidden = self._stack[-1]
         if tag in BLOCKS:
-            names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-            path = self._step(path, tag, names and _DIGITS.sub("", names))
+            naming = ("class", "role") if tag == "p" else ("class", "id", "role")
+            path = self._step(path, tag, " ".join(given[name] for name in naming if name in given))
         hidden = hidden or tag in _NOT_SHOWN or "hidden" in given
         if "style" in given and _HIDING_STYLE.search(given["style"]):
             hidden = True
@@ -122,8 +129,18 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(self._stack[-1].path, text, unlinked))
         self._text, self._unlinked = [], []
 
+    def merge_bare_lines(self) -> None:
+        """Read an unnamed ``div`` that holds just one line as the paragraph that it stands for."""
+        lines = Counter(block.path for block in self.blocks)
+        for index, (path, text, unlinked) in enumerate(self.blocks):
+            if path.tag == "div" and not path.names and path.is_leaf and lines[path] == 1:
+                self.blocks[index] = Block(self._step(path.parent, "p", ""), text, unlinked)
+
     def _step(self, parent: TagPath, tag: str, names: str) -> TagPath:
-        if (tag, names) not in parent.children:
-            parent.children[tag, names] = TagPath(parent, tag, names)
-            self.paths.append(parent.children[tag, names])
-        return parent.children[tag, names]
+        path = self._shared.get((parent, tag, names))
+        if path is None or (tag in _REGIONS and not names):
+            path = self._shared[parent, tag, names] = TagPath(parent, tag, names)
+            self.paths.append(path)
+        parent.is_leaf = False
+        path.elements += 1
+        return path

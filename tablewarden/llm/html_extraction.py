@@ -8,7 +8,8 @@ blocks of all paths above a threshold are the content.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from statistics import geometric_mean
 
 import pyarrow as pa
@@ -19,19 +20,17 @@ from tablewarden.llm.batches import with_computed
 from tablewarden.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
 
 # The share of the best path's score from which a path is content.
-THRESHOLD = 0.35
-# The share of a value that smoothing carries one step: out of a container, into a part of
-# running text, and into a container.
-OUTWARDS, INTO_PROSE, INTO_CONTAINER = 0.25, 0.95, 0.6
-# How much text counts outside the article, on a page that marks one.
-OUTSIDE_ARTICLE = 0.02
+THRESHOLD = 0.6
+# The share of a value that smoothing carries one step within running text, and across the edge
+# of a container.
+WITHIN_PROSE, ACROSS_EDGE = 0.97, 0.3
+# How much text counts outside the part that the page marks as its content, by kind of mark.
+OUTSIDE = {"article": 0.02, "main": 0.02, "h1": 0.15}
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।؟،]")
 _PROSE = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure header hgroup li ol p pre table td th tr "
-    "ul".split()
+    "blockquote caption dd dl dt figcaption figure header hgroup li ol p pre table th tr ul".split()
 )
-_ARTICLE_TAGS = frozenset(["article", "main"])
 # Tags, and words in a class, id or role, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
@@ -43,6 +42,7 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" describe the layout around an element, not the element.
 _LAYOUT_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_ARTICLE_HEAD = re.compile(r"(?:article|entry|post)[-_]*header", re.IGNORECASE)
 
 
 def extract_text(pages: DataFrame, html: str = "html", threshold: float = THRESHOLD) -> DataFrame:
@@ -65,36 +65,88 @@ def extract_text(pages: DataFrame, html: str = "html", threshold: float = THRESH
 def main_text(html: str, threshold: float) -> str:
     """Return the blocks of one page that lie on its content paths."""
     paths, blocks = read_blocks(html)
-    measures = _measures(blocks, _weights(paths, blocks))
+    articles = _below(paths, lambda path: path.tag == "article")
+    measures = _measures(blocks, _weights(paths, blocks, articles))
     if not measures:
         return ""
-    smoothed = [_smooth(paths, dict(zip(measures, values))) for values in zip(*measures.values())]
+    steps = [(path, *_decays(path, path.parent in articles)) for path in paths[1:]]
+    smoothed = [_smooth(steps, dict(zip(measures, values))) for values in zip(*measures.values())]
     fused = {path: geometric_mean(values[path] for values in smoothed) for path in measures}
     least = threshold * max(fused.values())
     return "\n".join(block.text for block in blocks if fused.get(block.path, -1) >= least)
 
 
-def _weights(paths: Sequence[TagPath], blocks: Sequence[Block]) -> dict[TagPath, float]:
-    """Return how much the text of each path counts; furniture is left out."""
-    in_article, furniture = {None: False}, {None: False}
+def _below(paths: Sequence[TagPath], is_top: Callable[[TagPath], bool]) -> set[TagPath]:
+    """Return the paths that pass a test, and all that go through them."""
+    found = set()
     for path in paths:
-        in_article[path] = in_article[path.parent] or path.tag in _ARTICLE_TAGS
-        marks = {path.tag} & _FURNITURE_TAGS
-        if path.names:
-            words = _NAME_WORD.findall(_LAYOUT_NAME.sub("", path.names))
-            marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
-        if in_article[path]:
-            marks.discard("header")
-        furniture[path] = path.tag != "main" and (furniture[path.parent] or bool(marks))
-    worded = {block.path for block in blocks if block.unlinked and not furniture[block.path]}
-    outside = OUTSIDE_ARTICLE if any(in_article[path] for path in worded) else 1
-    return {path: 1 if in_article[path] else outside for path in worded}
+        if path.parent in found or is_top(path):
+            found.add(path)
+    return found
+
+
+def _ancestors(path: TagPath | None) -> Iterator[TagPath]:
+    while path and (path := path.parent):
+        yield path
+
+
+def _is_furniture(path: TagPath, in_article: bool) -> bool:
+    marks = {path.tag} & _FURNITURE_TAGS
+    if path.names:
+        words = _NAME_WORD.findall(_LAYOUT_NAME.sub("", path.names))
+        marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
+    if in_article or _ARTICLE_HEAD.search(path.names):
+        marks.discard("header")
+    return bool(marks)
+
+
+def _headed_part(paths: Sequence[TagPath], blocks: Sequence[Block]) -> TagPath | None:
+    """Return the closest container around a main heading that has other text, the most of it."""
+    lengths = Counter()
+    for block in blocks:
+        lengths[block.path] += 0 if block.path.tag == "h1" else len(block.unlinked)
+    closest = {}
+    for path in reversed(paths):
+        lengths[path.parent] += lengths[path]
+    for path in paths:
+        closest[path] = path if lengths[path] else closest.get(path.parent)
+    return max((closest[path] for path in paths if path.tag == "h1"), key=lengths.get, default=None)
+
+
+def _weights(
+    paths: Sequence[TagPath], blocks: Sequence[Block], articles: set[TagPath]
+) -> dict[TagPath, float]:
+    """Return how much the text of each path counts; furniture is left out.
+
+    What surrounds the ``main`` element, or a form around the headed part, is the page's frame and
+    no furniture.
+    """
+    headed = _headed_part(paths, blocks)
+    frame = {path for path in _ancestors(headed) if path.tag == "form"}
+    frame.update(_ancestors(next((path for path in paths if path.tag == "main"), None)))
+    marked = {path for path in paths if _is_furniture(path, path in articles)} - frame
+    furniture = _below(paths, lambda path: path in marked)
+    weights = dict.fromkeys({block.path for block in blocks if block.unlinked} - furniture, 1.0)
+    parts = {
+        "article": articles,
+        "main": _below(paths, lambda path: path.tag == "main"),
+        "h1": _below(paths, lambda path: path is headed),
+    }
+    for mark, inside in parts.items():
+        if not inside.isdisjoint(weights):
+            for path in weights.keys() - inside:
+                weights[path] *= OUTSIDE[mark]
+    return weights
 
 
 def _measures(
     blocks: Sequence[Block], weights: dict[TagPath, float]
 ) -> dict[TagPath, tuple[float, ...]]:
-    """Return text length and punctuation per path, in total and per block, unless links prevail."""
+    """Return each path's text length and punctuation, per container and per block.
+
+    An article has many blocks in one container, where comments and teasers have few in each.
+    Paths on which links prevail are left out.
+    """
     by_path: dict[TagPath, list[Block]] = {}
     for block in blocks:
         if block.path in weights:
@@ -103,24 +155,36 @@ def _measures(
     for path, own in by_path.items():
         unlinked = "".join(block.unlinked for block in own)
         if path.tag == "p" or 2 * len(unlinked) > sum(len(block.text) for block in own):
-            length = weights[path] * len(unlinked)
-            marks = weights[path] * (1 + len(_PUNCTUATION.findall(unlinked)))
+            totals = len(unlinked), 1 + len(_PUNCTUATION.findall(unlinked))
             # The extra block keeps one lucky line from giving its path the highest ratios.
-            measures[path] = (length, marks, length / (len(own) + 1), marks / (len(own) + 1))
+            counts = (path.parent or path).elements, len(own) + 1
+            measures[path] = tuple(weights[path] * total / n for total in totals for n in counts)
     return measures
 
 
-def _smooth(paths: Sequence[TagPath], values: dict[TagPath, float]) -> dict[TagPath, float]:
+def _decays(path: TagPath, in_article: bool) -> tuple[float, float]:
+    """Return the shares of a value that pass from a path to its parent, and back."""
+    if path.tag == "h1":
+        # A title often stands beside the container of its text rather than in it.
+        return WITHIN_PROSE, WITHIN_PROSE / ACROSS_EDGE
+    repeated_line = path.is_leaf and path.elements > path.parent.elements
+    if path.tag in _PROSE or repeated_line or (in_article and not path.names):
+        return WITHIN_PROSE, WITHIN_PROSE
+    outwards = WITHIN_PROSE if in_article else ACROSS_EDGE
+    return outwards, WITHIN_PROSE if path.tag == "td" else ACROSS_EDGE
+
+
+def _smooth(
+    steps: Sequence[tuple[TagPath, float, float]], values: dict[TagPath, float]
+) -> dict[TagPath, float]:
     """Scale a measure to its maximum, and let it spread through the tree of paths with decay.
 
     A heading or list thus shares the value of the paragraphs beside it.
     """
     greatest = max(values.values())
-    spread = {path: values.get(path, 0) / greatest for path in paths}
-    for path in reversed(paths[1:]):
-        carried = spread[path] * (1 if path.tag in _PROSE else OUTWARDS)
-        spread[path.parent] = max(spread[path.parent], carried)
-    for path in paths[1:]:
-        carried = spread[path.parent] * (INTO_PROSE if path.tag in _PROSE else INTO_CONTAINER)
-        spread[path] = max(spread[path], carried)
+    spread = defaultdict(float, {path: value / greatest for path, value in values.items()})
+    for path, outwards, _ in reversed(steps):
+        spread[path.parent] = max(spread[path.parent], outwards * spread[path])
+    for path, _, inwards in steps:
+        spread[path] = max(spread[path], min(inwards * spread[path.parent], 1))
     return spread

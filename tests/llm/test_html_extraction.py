@@ -32,6 +32,12 @@ REMARK = "<p>I was there, and I must say, it was much worse than this. Really, m
         f"<div class='has-sidebar'><div>{STORY}</div><div class='sidebar'>{REMARK}</div></div>",
         f"<article>{STORY}<div class='ad-2'>Buy now.</div><form><p>Your name, please.</form>",
         f"<div><p>We store data. Agree, or leave.</p></div><article>{STORY}</article>",
+        f"<div>{LINKS}</div><div>{STORY}</div><div><p>Made in 2020, by us.</p></div>",
+        f"<div class=c1>{STORY}</div><div class=c2>{f'<div class=c3><p>{FIRST}</div>' * 9}</div>",
+        f"<div><h1>Flood</h1><div class=k>{STORY.partition('</h1>')[2]}</div></div><p>Made by us.",
+        f"<div>{''.join(f'<div>{line}</div>' for line in EXPECTED.splitlines())}</div><div>Us.",
+        f"<table><tr><td>Dry today.<td>{'<br>'.join(EXPECTED.splitlines())}<tr><td>By us.</table>",
+        f"<form><div class=a>{LINKS}</div><div class=b>{STORY}<div class=q>Buy now!</div></div>",
         f"<table><tr><td class=l>{LINKS}<td class=r>{STORY}</table>",
         f"<title>Tab</title><script>a='</p><p>x'</script><style>p{{}}</style><!-- <p>y -->{STORY}",
         f"<article>{STORY}<p hidden>No.</p><div style='display: none'>No.</div></article>",
