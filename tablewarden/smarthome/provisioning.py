@@ -197,7 +197,7 @@ def reload_and_publish_views(
         NAME_COPY: name_copy(loaded),
         LIMIT_VIEW.name: unique_view(accounts, LIMIT_VIEW),
     }
-    quarantine = {f"rejects/{run.job}": screening.rejected(devices)}
+    quarantine = {f"rejects/{run.job}/device": screening.rejected(devices)}
     stored = run.model_tables()
     key_maps = {
         spec.name: _reloaded_keys(stored[spec.name], tables[spec.name], spec)
