@@ -14,7 +14,8 @@ import numpy as np
 from tablewarden.llm.optimizer import Adam
 
 STEPS = 400
-WEIGHT_DECAY = 1e-4
+# Divided by the root of the number of positives, as is the noise in the estimated risk.
+WEIGHT_DECAY = 0.04
 
 
 class PuModel(NamedTuple):
@@ -49,7 +50,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
     A first model, fitted on half of the rows under an even prior, ranks the other half. Above a
     good cut nearly all rows are positive, so the ratio of the two samples' shares there is the
-    prior. One standard error is taken off: too high a prior excuses true negatives, while a
+    prior. Two standard errors are taken off: too high a prior excuses true negatives, while a
     slightly low one moves no decision.
     """
     if min(len(positives), len(unlabelled)) < 2:
@@ -62,9 +63,10 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     known, unknown = np.concatenate(known), np.concatenate(unknown)
     cuts = np.unique(known)
     above_known, above_unknown = 1 - _ranks(cuts, known), 1 - _ranks(cuts, unknown)
-    error = np.sqrt(0.25 / len(known) + 0.25 / len(unknown))
-    best = np.argmin((above_unknown + 4 * error) / above_known)
-    return float(np.clip((above_unknown[best] - error) / above_known[best], 0.01, 0.99))
+    best = np.argmin((above_unknown + 2 * np.sqrt(1 / len(known) + 1 / len(unknown))) / above_known)
+    shares = np.array([above_unknown[best], above_known[best]]).clip(min=0.01)
+    relative_error = np.sqrt(((1 - shares) / shares / [len(unknown), len(known)]).sum())
+    return float(np.clip(shares[0] / shares[1] / (1 + 2 * relative_error), 0.01, 0.99))
 
 
 def _ranks(values: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -89,13 +91,13 @@ def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float)
     loss is flat, before the negatives stand out.
     """
     weights = np.zeros(positives.shape[1])
-    decay = np.append(np.full(len(weights) - 1, WEIGHT_DECAY), 0)
+    decay = np.append(np.full(len(weights) - 1, WEIGHT_DECAY / np.sqrt(len(positives))), 0)
     optimizer = Adam([weights], rate=0.1, steps=STEPS)
     for step in range(STEPS):
         share = min(prior, 0.5 + step / STEPS)
         on_positives, positive_slope = _mean_score(positives, weights)
         on_unlabelled, unlabelled_slope = _mean_score(unlabelled, weights)
-        slope = decay * weights - share * positive_slope
+        slope = share * (decay * weights - positive_slope)
         if on_unlabelled > share * on_positives:
             slope += unlabelled_slope - share * positive_slope
         optimizer.step([slope])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 import string
 from collections import Counter
 from collections.abc import Sequence
@@ -26,11 +27,15 @@ _MEMBERSHIP = np.array(
 # Added to every denominator, so that one odd word in a very short text weighs little.
 _EXTRA_BYTES, _EXTRA_WORDS = 20, 4
 
-FEATURES = len(_BYTE_CLASSES) + 5
+FEATURES = len(_BYTE_CLASSES) + 6
 
 
 def describe(texts: Sequence[bytes]) -> np.ndarray:
-    """Return one row of ``FEATURES`` numbers per whole UTF-8 text."""
+    """Return one row of ``FEATURES`` numbers per whole UTF-8 text.
+
+    They are the shares of some kinds of characters, then word length, variety of words, the shares
+    of the commonest word, of doubled words and of repeated triples, and the text's length.
+    """
     return np.array([_describe(text) for text in texts]).reshape(len(texts), FEATURES)
 
 
@@ -44,6 +49,7 @@ def _describe(text: bytes) -> list[float]:
         math.log((len(text) + _EXTRA_BYTES) / total),
         math.log(len(counts) + _EXTRA_WORDS) / math.log(total),
         (max(counts.values(), default=1) - 1) / total,
+        sum(map(operator.eq, words, words[1:])) / total,
         repeated_triples / total,
         math.log(total),
     ]
