@@ -89,15 +89,14 @@ def format_chats(
 def review_calls(calls: list[dict | None], tools: Mapping[str, Schema]) -> list[dict]:
     """Check the calls of one message, and sort them topologically; ties keep their order.
 
-    Each gets canonical ``arguments``, its ``faults``, and the ids that it ``needs`` from other
-    messages. Calls in or behind a cycle come last.
+    Each gets canonical ``arguments``, its ``faults``, and the ids of the calls whose results it
+    ``needs``. Calls in or behind a cycle come last.
     """
     reviewed = [_review(call, tools) for call in calls if call is not None]
     first = {call["id"]: index for index, call in reversed(list(enumerate(reviewed)))}
     sorter = TopologicalSorter()
     for index, call in enumerate(reviewed):
         sorter.add(index, *(first[need] for need in call["needs"] if need in first))
-        call["needs"] = [need for need in call["needs"] if need not in first]
     with suppress(CycleError):
         sorter.prepare()
     order = []
