@@ -2,29 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All letters that have a case lie in the first two Unicode planes.
-_CASED_PLANES_END = 0x20000
-
-
-@cache
-def _changed_by_upper_casing() -> str:
-    beyond_ascii = map(chr, range(0x80, _CASED_PLANES_END))
-    letters = "".join(letter for letter in beyond_ascii if letter.upper() != letter)
-    return rf"[a-z]|(?![\p{{ASCII}}\p{{Lu}}\p{{Lo}}])[{letters}]"
-
 
 def is_upper(text: Column) -> Column:
-    """Tell whether Unicode upper-casing would leave ``text`` as it is.
-
-    This equals ``upper(text) = text``, but spares each executor the seconds that Spark takes
-    to load its case tables.
-    """
-    return ~text.rlike(_changed_by_upper_casing())
+    """Tell whether Unicode upper-casing would leave ``text`` as it is."""
+    return F.upper(text) == text
 
 
 def folded(text: Column) -> Column:

@@ -20,7 +20,9 @@ def evaluate(spark, dtype, inputs, expression):
 def test_upper_case_test_agrees_with_unicode_on_every_letter(spark):
     letters = [chr(point) for point in range(0x30000) if not 0xD800 <= point <= 0xDFFF]
     rows = frame(spark, "value string", [(f"A{letter}",) for letter in letters])
-    changed = [(f"A{letter}",) for letter in letters if letter.upper() != letter]
+    # The letters that got a capital in Unicode 16, which Spark knows and Python 3.13 doesn't.
+    newer = set(map(chr, [0x19B, 0x264, 0x1C8A, 0xA7CD, 0xA7DB, *range(0x10D70, 0x10D86)]))
+    changed = [(f"A{letter}",) for letter in letters if letter.upper() != letter or letter in newer]
     assert_same_rows(rows.filter(~text.is_upper(F.col("value"))), changed)
     assert evaluate(spark, "string", ["", None], text.is_upper) == [True, None]
 
