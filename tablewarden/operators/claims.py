@@ -51,7 +51,7 @@ def losing_claimants(claims: DataFrame, releases: DataFrame | None = None) -> Da
         rest = lookup(pending, settled, "claimant").filter("lost IS NULL OR NOT (lost OR certain)")
         pending = _line_up(rest.drop("lost"), like=pending)
         before, size = size, pending.count()
-        slow_passes += size > before / 2
+        slow_passes += SLOW_PASSES if size == before else size > before / 2
     if size:
         if releases is not None:
             releases = missing(matching(releases, pending, "holder"), union_all(losers), "claimant")
