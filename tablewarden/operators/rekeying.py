@@ -52,7 +52,7 @@ def rekey_model(
 
     Children of a quarantined row are quarantined too. So are old orphans of a mapped table, since
     their ids have lost their meaning; with ``keep_orphans``, only those whose id is given to a
-    parent now. Returns the mapped tables and all below them, each visited once.
+    parent now. Returns the mapped tables and all below them, each joined and staged once.
     """
     links = [link for link in links if link.child in tables and link.parent in tables]
     parents = {name: [link.parent for link in links if link.child == name] for name in tables}
@@ -69,8 +69,8 @@ def rekey_model(
             rows = _follow(rows, link.column, fates[link.parent], strict, like=tables[name])
         if name in key_maps:
             rows = _with_new_keys(rows, name, key_maps[name])
-        elif name in keys:
-            rows = stage(rows.withColumn(f"new_{keys[name]}", F.col(keys[name])))
+        else:
+            rows = stage(rows)
         if name in keys:
             fates[name] = _fates(rows, keys[name], keep_orphans and name in key_maps)
         rekeyed[name] = Rekeyed(rows, tables[name].columns)
@@ -92,7 +92,8 @@ def _with_new_keys(rows: DataFrame, name: str, key_map: DataFrame) -> DataFrame:
 def _fates(rows: DataFrame, key: str, with_reissued: bool) -> DataFrame:
     """Return, by old key, the new one and the reason why children can't follow it, if any."""
     fault = F.when(~screening.is_accepted(), "parent_quarantined")
-    fates = rows.select(key, F.col(f"new_{key}").alias("_new"), fault.alias("_fault"))
+    new = f"new_{key}" if f"new_{key}" in rows.columns else key
+    fates = rows.select(key, F.col(new).alias("_new"), fault.alias("_fault"))
     if not with_reissued:
         return fates
     issued = fates.filter("_fault IS NULL")
