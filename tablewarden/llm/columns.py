@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.relational import lookup
+from tablewarden.plans.skew import join_many_to_one
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -57,16 +57,18 @@ def with_looked_up(
     side: DataFrame,
     added: Mapping[str, Column],
     like: DataFrame | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Left-join ``side``, which has one row per key, and add columns computed from the match.
 
     ``keys`` are computed from ``rows``, and those that ``side`` has too are joined on. Input rows
     cross the join as the struct ``_row``, so none of their names can clash. ``added`` may read
     that struct, the keys and ``side``, and replaces input columns of the same names. Hot keys are
-    salted as in ``lookup``, which also explains ``like``.
+    salted as in ``join_many_to_one``, which also explains ``like`` and ``wide``.
     """
     packed = rows.select(F.struct("*").alias("_row"), *[key.alias(n) for n, key in keys.items()])
-    joined = lookup(packed, side, [name for name in keys if name in side.columns], like=like)
+    shared = [name for name in keys if name in side.columns]
+    joined = join_many_to_one(packed, side, shared, like=like, wide=wide)
     columns = {name.lower(): F.col("_row")[name].alias(name) for name in rows.columns}
     columns.update({name.lower(): value.alias(name) for name, value in added.items()})
     return joined.select(*columns.values())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewarden.llm.batches import utf8, with_computed
 from tablewarden.llm.components import lowest_reachable
 from tablewarden.operators.relational import lookup, union_all
+from tablewarden.plans.skew import join_many_to_one
 from tablewarden.plans.staging import stage
 
 SEED = 42
@@ -94,7 +95,7 @@ def drop_near_duplicates(
         F.col(text).alias("text"),
         F.struct("*").alias("row"),
     )
-    counted = lookup(rows, survivors, "id")
+    counted = join_many_to_one(rows, survivors, ["id"], wide=True)
     kept = counted.filter("rows = 1 OR id IS NULL").select("row")
     if not survivors.filter("rows > 1").isEmpty():
         first = F.min_by("row", F.struct("text")).alias("row")
