@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.llm import stages
 from tablewarden.llm.queries import read_table
-from tablewarden.plans.staging import stage
+from tablewarden.plans.staging import scratch_folder, staging_scope
 from tablewarden.session import build_session
+from tablewarden.sources import files
 
 STAGES = [
     ("quality_classifier", stages.keep_good_documents),
@@ -21,10 +22,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Each result is written to the shared folder, and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    """Apply all stages. Each result is written to the shared folder, and read by the next.
+
+    A result is removed once the next one is whole, so at most two copies of the corpus lie there.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, apply in STAGES:
+        folder = scratch_folder(spark, name)
+        with staging_scope(spark):
+            result = apply(spark, docs, sf_dir)
+            result.write.parquet(folder, mode="append")
+        if previous:
+            files.remove_now(spark, previous)
+        docs, previous = spark.read.schema(result.schema).parquet(folder), folder
     return docs
 
 
