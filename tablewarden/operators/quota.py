@@ -12,7 +12,7 @@ from tablewarden.functions.statements import SEQ
 from tablewarden.operators import screening
 from tablewarden.operators.relational import union_all
 from tablewarden.plans.ordered import BEFORE_ALL, Running, with_preceding
-from tablewarden.plans.skew import narrowed_to
+from tablewarden.plans.skew import narrowed_to, shuffle_partitions
 from tablewarden.plans.staging import stage
 
 HELD = "held"
@@ -55,14 +55,14 @@ def within_quota(
 ) -> DataFrame:
     """Return the requests that ``reject_over_quota`` would admit, in a single pass over them.
 
-    No owner gets more than the highest quota. So each task keeps only that many of an owner's
-    requests before the shuffle, and a hot owner needs no search and no salt.
+    No owner gets more than the highest quota. So each of a bounded number of tasks keeps only that
+    many of an owner's requests before the shuffle, and a hot owner needs no search and no salt.
     """
     most = max(usage.agg(F.max(LIMIT)).first()[0] or 0, default_limit)
     settings = requests.sparkSession.conf
     if most > int(settings.get(_EARLY_CUT_UP_TO)):
         settings.set(_EARLY_CUT_UP_TO, most)
-    asking = screening.accepted(requests)
+    asking = screening.accepted(requests).coalesce(shuffle_partitions(requests))
     place = F.row_number().over(Window.partitionBy(owner).orderBy(order))
     hopeful = asking.withColumn("_place", place).filter(F.col("_place") <= most)
     free = f"IF({HELD} IS NULL, {int(default_limit)}, {LIMIT} - {HELD})"

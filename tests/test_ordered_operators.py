@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tablewarden.operators import graphs
 from tablewarden.operators.all_or_nothing import reject_whole_transactions
 from tablewarden.operators.claims import losing_claimants
-from tablewarden.operators.quota import admit_while_changing
+from tablewarden.operators.quota import admit_while_changing, within_quota
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.smarthome.model import DEVICE
 from tests import sequential
@@ -59,6 +59,14 @@ def test_small_feed_is_applied_to_a_large_table_by_broadcast(spark):
     assert result.count() == 2_000_000
 
 
+def test_requests_beyond_the_highest_quota_are_cut_before_the_shuffle(spark):
+    requests = spark.range(30_000, numPartitions=20).selectExpr("id AS seq", "id % 3 AS owner")
+    usage = frame(spark, "owner bigint, held bigint, quota int", [(0, 10, 2000), (1, 0, None)])
+    admitted = within_quota(requests, usage, "owner", "seq", default_limit=2)
+    assert "2000, Partial" in plan(admitted)
+    assert values(admitted, "seq") == sorted([2, 5, *range(0, 3 * 1990, 3)])
+
+
 def assert_quota_is_exact(spark, events: int) -> None:
     draw = random.Random(3)
     held, limit = {"busy": 40, "calm": 1, "new": 0}, {"busy": 41, "calm": None, "new": 5}
