@@ -23,12 +23,15 @@ class Rekeyed:
     marked: DataFrame
     columns: Sequence[str]
 
+    def new(self, column: str) -> Column:
+        """Return the next value of any column of ``marked``."""
+        return F.col(f"new_{column}" if f"new_{column}" in self.marked.columns else column)
+
     @property
     def rows(self) -> DataFrame:
         """The table's next state."""
-        new = {name: f"new_{name}" for name in self.columns if f"new_{name}" in self.marked.columns}
         kept = screening.accepted(self.marked)
-        return kept.select([F.col(new.get(name, name)).alias(name) for name in self.columns])
+        return kept.select([self.new(name).alias(name) for name in self.columns])
 
     @property
     def quarantined(self) -> DataFrame:
@@ -71,9 +74,9 @@ def rekey_model(
             rows = _with_new_keys(rows, name, key_maps[name])
         else:
             rows = stage(rows)
-        if name in keys:
-            fates[name] = _fates(rows, keys[name], keep_orphans and name in key_maps)
         rekeyed[name] = Rekeyed(rows, tables[name].columns)
+        if name in keys:
+            fates[name] = _fates(rekeyed[name], keys[name], keep_orphans and name in key_maps)
     return rekeyed
 
 
@@ -89,11 +92,10 @@ def _with_new_keys(rows: DataFrame, name: str, key_map: DataFrame) -> DataFrame:
     return marked
 
 
-def _fates(rows: DataFrame, key: str, with_reissued: bool) -> DataFrame:
+def _fates(table: Rekeyed, key: str, with_reissued: bool) -> DataFrame:
     """Return, by old key, the new one and the reason why children can't follow it, if any."""
     fault = F.when(~screening.is_accepted(), "parent_quarantined")
-    new = f"new_{key}" if f"new_{key}" in rows.columns else key
-    fates = rows.select(key, F.col(new).alias("_new"), fault.alias("_fault"))
+    fates = table.marked.select(key, table.new(key).alias("_new"), fault.alias("_fault"))
     if not with_reissued:
         return fates
     issued = fates.filter("_fault IS NULL")

@@ -35,7 +35,7 @@ def rekeyed_tables(run: Run, rekeyed: Mapping[str, Rekeyed], *but: str) -> dict[
 def _old_and_new_ids(name: str, table: Rekeyed) -> DataFrame:
     kept = screening.is_accepted()
     ids = {key: F.col(key) if key in table.columns else F.lit(None) for key in _MAPPED_IDS}
-    new = {key: F.col(f"new_{key}") if key in table.columns else F.lit(None) for key in ids}
+    new = {key: table.new(key) if key in table.columns else F.lit(None) for key in ids}
     others = [key for key in ("user_id", "group_id") if key in table.columns]
     return table.marked.select(
         F.lit(name).alias("table_name"),

@@ -197,7 +197,9 @@ def reload_and_publish_views(
         NAME_COPY: name_copy(loaded),
         LIMIT_VIEW.name: unique_view(accounts, LIMIT_VIEW),
     }
-    quarantine = {f"rejects/{run.job}/device": screening.rejected(devices)}
+    old_ids = {key: F.col(f"old_{key}") for key in ("device_id", "account_id")}
+    strays = DEVICE.conform(screening.rejected(devices).withColumns(old_ids), "status", "reason")
+    quarantine = {f"rejects/{run.job}/device": strays}
     stored = run.model_tables()
     key_maps = {
         spec.name: _reloaded_keys(stored[spec.name], tables[spec.name], spec)
