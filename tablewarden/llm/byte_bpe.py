@@ -108,16 +108,14 @@ class Codec:
         tokens = [by_id.get(index, "\ufffd".encode()) for index in range(self._unknown + 1)]
         self._tokens = pa.array(tokens, pa.binary())
         self._lengths = np.array([len(token) for token in tokens], np.int32)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._segments = self._packed = pa.array([], pa.binary())
 
     def encode(self, batch: pa.Array) -> list[pa.Array]:
         """Return each text's number of tokens, and lists of their ids, starts and ends."""
         texts = utf8(batch)
         data = np.frombuffer(b"".join(texts), np.uint8)
         bounds = np.cumsum([0, *map(len, texts)])
-        segments = _slices(data, _safe_cuts(data, bounds)).dictionary_encode()
-        packed = self._packed_ids(segments.dictionary.to_pylist()).take(segments.indices)
+        packed = self._packed_ids(_slices(data, _safe_cuts(data, bounds)))
         ids = _contents(packed).view(_ID).astype(np.int32)
 
         lengths = self._lengths[ids]
@@ -137,22 +135,24 @@ class Codec:
         byte_ends = np.cumsum(np.append(0, self._lengths[ids]))
         return _slices(_contents(self._tokens.take(ids)), byte_ends[list_offsets(batch)])
 
-    def _packed_ids(self, segments: list[bytes]) -> pa.Array:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [segment for segment in segments if segment not in self._known]
-        for first in range(0, len(new), SEGMENTS_PER_CALL):
-            self._learn(new[first : first + SEGMENTS_PER_CALL])
-        return pa.array([self._known[segment] for segment in segments], pa.binary())
-
-    def _learn(self, segments: list[bytes]) -> None:
+    def _packed_ids(self, segments: pa.Array) -> pa.Array:
+        """Return each segment's ids. A dictionary lists the known segments first, then the new."""
+        known = len(self._segments) if self._segments.nbytes <= CACHE_BYTES else 0
+        coded = pa.concat_arrays([self._segments[:known], segments]).dictionary_encode()
+        self._segments = coded.dictionary
+        starts = range(known, len(self._segments), SEGMENTS_PER_CALL)
+        new = [self._tokenize(self._segments.slice(start, SEGMENTS_PER_CALL)) for start in starts]
+        self._packed = pa.concat_arrays([self._packed[:known], *new])
+        return self._packed.take(coded.indices[known:])
+
+    def _tokenize(self, segments: pa.Array) -> pa.Array:
+        texts = segments.to_pylist()
         (encoding,) = self._tokenizer.encode_batch_fast(
-            [list(map(bytes.decode, segments))], is_pretokenized=True, add_special_tokens=False
+            [list(map(bytes.decode, texts))], is_pretokenized=True, add_special_tokens=False
         )
-        ids, bounds = np.array(encoding.ids, _ID), np.cumsum([0, *map(len, segments)])
+        ids, bounds = np.array(encoding.ids, _ID), np.cumsum([0, *map(len, texts)])
         offsets = np.searchsorted(np.cumsum(self._lengths[ids]), bounds, side="right")
-        self._known.update(zip(segments, _slices(ids, offsets * _ID.itemsize).to_pylist()))
-        self._known_bytes += bounds[-1]
+        return _slices(ids, offsets * _ID.itemsize)
 
 
 def _with_codec(
@@ -170,6 +170,7 @@ def _with_codec(
             # Spark already runs a task on every core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             codec = Codec(Tokenizer.from_str(definition.value))
+        pa.default_memory_pool().release_unused()
         return work(codec, batch)
 
     return with_computed(rows, source, fields, compute)
