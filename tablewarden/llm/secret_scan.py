@@ -7,14 +7,16 @@ places, never the secrets themselves. Everything here runs in the JVM.
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.llm.columns import or_empty, with_looked_up
+from tablewarden.llm.columns import bind, or_empty, with_looked_up
 from tablewarden.operators.relational import lookup
 from tablewarden.plans.skew import narrowed_to
 from tablewarden.plans.staging import scratch_folder, stage
@@ -198,5 +200,13 @@ def _without(text: Column, spans: Column) -> Column:
         F.array_append(spans["start"], F.length(text)).alias("end"),
     )
     real = F.filter(gaps, lambda gap, at: (gap["start"] < gap["end"]) | at.isin(0, F.size(spans)))
-    kept = F.transform(real, lambda gap: text.substr(gap["start"] + 1, gap["end"] - gap["start"]))
+    kept = bind(F.encode(text, "UTF-32"), lambda units: F.transform(real, partial(_cut, units)))
     return F.when(spans.isNull(), text).otherwise(F.array_join(kept, REDACTED))
+
+
+def _cut(units: Column, stretch: Column) -> Column:
+    """Return a stretch of a UTF-32 text. In UTF-8 each cut would walk the text from its start."""
+    start, length = stretch["start"], stretch["end"] - stretch["start"]
+    # The decoder drops one byte order mark, which must not be a character of the text.
+    marked = F.concat(F.lit(codecs.BOM_UTF32_BE), units.substr(4 * start + 1, 4 * length))
+    return F.decode(marked, "UTF-32")
