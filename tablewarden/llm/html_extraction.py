@@ -85,9 +85,10 @@ def _below(paths: Sequence[TagPath], is_top: Callable[[TagPath], bool]) -> set[T
     return found
 
 
-def _ancestors(path: TagPath | None) -> Iterator[TagPath]:
-    while path and (path := path.parent):
+def _lineage(path: TagPath | None) -> Iterator[TagPath]:
+    while path:
         yield path
+        path = path.parent
 
 
 def _is_furniture(path: TagPath, in_article: bool) -> bool:
@@ -100,31 +101,49 @@ def _is_furniture(path: TagPath, in_article: bool) -> bool:
     return bool(marks)
 
 
-def _headed_part(paths: Sequence[TagPath], blocks: Sequence[Block]) -> TagPath | None:
-    """Return the closest container around a main heading that has other text, the most of it."""
+def _lengths(paths: Sequence[TagPath], blocks: Sequence[Block]) -> Counter[TagPath]:
+    """Return the length of the text on and below each path, without links and main headings."""
     lengths = Counter()
     for block in blocks:
         lengths[block.path] += 0 if block.path.tag == "h1" else len(block.unlinked)
-    closest = {}
-    for path in reversed(paths):
+    for path in reversed(paths[1:]):
         lengths[path.parent] += lengths[path]
+    return lengths
+
+
+def _headed_part(paths: Sequence[TagPath], lengths: Counter[TagPath]) -> TagPath | None:
+    """Return the closest container around a main heading that has other text, the most of it."""
+    closest = {}
     for path in paths:
         closest[path] = path if lengths[path] else closest.get(path.parent)
-    return max((closest[path] for path in paths if path.tag == "h1"), key=lengths.get, default=None)
+    headed = (closest[path] for path in paths if path.tag == "h1")
+    return max(filter(None, headed), key=lengths.get, default=None)
+
+
+def _frame(
+    paths: Sequence[TagPath], headed: TagPath | None, lengths: Counter[TagPath]
+) -> set[TagPath]:
+    """Return the paths that hold the content, and so are no furniture whatever their names say.
+
+    Those lead to the ``main`` element, or to a headed part that has most of the page's text. Some
+    sites put a form around everything, so a form around the headed part always counts.
+    """
+    frame = set(_lineage(next((path for path in paths if path.tag == "main"), None)))
+    prevails = 2 * lengths[headed] > lengths[paths[0]]
+    for path in _lineage(headed):
+        if path.tag == "form" or (prevails and path.tag not in _FURNITURE_TAGS):
+            frame.add(path)
+    return frame
 
 
 def _weights(
     paths: Sequence[TagPath], blocks: Sequence[Block], articles: set[TagPath]
 ) -> dict[TagPath, float]:
-    """Return how much the text of each path counts; furniture is left out.
-
-    What surrounds the ``main`` element, or a form around the headed part, is the page's frame and
-    no furniture.
-    """
-    headed = _headed_part(paths, blocks)
-    frame = {path for path in _ancestors(headed) if path.tag == "form"}
-    frame.update(_ancestors(next((path for path in paths if path.tag == "main"), None)))
-    marked = {path for path in paths if _is_furniture(path, path in articles)} - frame
+    """Return how much the text of each path counts; furniture is left out."""
+    lengths = _lengths(paths, blocks)
+    headed = _headed_part(paths, lengths)
+    marked = {path for path in paths if _is_furniture(path, path in articles)}
+    marked -= _frame(paths, headed, lengths)
     furniture = _below(paths, lambda path: path in marked)
     weights = dict.fromkeys({block.path for block in blocks if block.unlinked} - furniture, 1.0)
     parts = {

@@ -41,6 +41,11 @@ REMARK = "<p>I was there, and I must say, it was much worse than this. Really, m
         f"<table><tr><td class=l>{LINKS}<td class=r>{STORY}</table>",
         f"<title>Tab</title><script>a='</p><p>x'</script><style>p{{}}</style><!-- <p>y -->{STORY}",
         f"<article>{STORY}<p hidden>No.</p><div style='display: none'>No.</div></article>",
+        f"<div class=content-sidebar-wrap><article>{STORY}</article><div class=sidebar><p>Dry.",
+        f"<div class='page sidebar-left'><div>{STORY}</div><div class=sidebar><p>Dry.</div></div>",
+        f"<article class='post comments-open'>{STORY}</article><div class=comments><p>Well put.",
+        f"<main class=sidebar-right>{STORY}</main><div class=sidebar>{REMARK}</div>",
+        f"<div class=masthead><h1>Daily</h1><p>News, since 1901.</div><div>{STORY}</div>",
     ],
 )
 def test_article_is_found_in_any_layout(page):
