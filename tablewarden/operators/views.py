@@ -27,14 +27,20 @@ _SHOWN = "_shown"
 class ViewInsert:
     """The rows to append to each table, and both key counters.
 
-    ``verdicts`` is the whole screened batch, with the key and parent of each accepted row.
+    The batch falls into ``accepted`` rows, each with its key and parent, and ``rejected`` ones.
     """
 
     parents: DataFrame
     children: DataFrame
-    verdicts: DataFrame
+    accepted: DataFrame
+    rejected: DataFrame
     last_keys: Mapping[str, int]
 
+    @property
+    def verdicts(self) -> DataFrame:
+        """The whole screened batch."""
+        return union_all([self.accepted, self.rejected])
+
 
 @dataclass(frozen=True)
 class JoinedView:
@@ -58,11 +64,15 @@ class JoinedView:
         children: DataFrame,
         where: Column,
         assignments: Mapping[str, object],
+        like: DataFrame | None = None,
     ) -> Write:
-        """Update the children that the view shows under a condition on any of its columns."""
+        """Update the children that the view shows under a condition on any of its columns.
+
+        Hot parents are looked for in ``like``, if the children are cheaper to read there.
+        """
         check_guards(self.guards, assignments)
         mutations.require_columns(children, assignments)
-        marked = self._marked(parents, children)
+        marked = self._marked(parents, children, like)
         return mutations.update(marked, F.col(_SHOWN) & where, assignments).select(children.columns)
 
     def update_from(
@@ -101,12 +111,14 @@ class JoinedView:
         order: str,
         last_keys: Mapping[str, int],
         as_of: date | None = None,
+        bounded: bool = False,
     ) -> ViewInsert:
         """Split screened flat rows into new parents and new children.
 
         Rejected rows create nothing and keep null keys; they pass by all joins. ``last_keys``
         holds the last key issued for each of the two tables. ``rows`` is read several times:
-        stage it if it is costly.
+        stage it if it is costly. Say ``bounded`` if a quota limits the rows of each label, which
+        spares the search for hot ones.
         """
         parent, child, rows = self.parent, self.child, rows.drop(self.parent.key)
         taken = screening.accepted(rows)
@@ -114,12 +126,14 @@ class JoinedView:
         owners, last_parent = draw_keys(
             owners, parent.key, "_since", F.col("_new"), last_keys[parent.name]
         )
-        resolved = lookup(taken, owners.drop("_since", "_new"), self.label)
+        side, label = owners.drop("_since", "_new"), self.label
+        resolved = taken.join(side, label, "left") if bounded else lookup(taken, side, label)
         keyed, last_child = assign_keys(resolved, child.key, order, last_keys[child.name])
         return ViewInsert(
             parent.conform(fill_absent(owners.filter("_new"), parent, as_of)),
             child.conform(fill_absent(keyed, child, as_of)),
-            union_all([keyed, screening.rejected(rows)]),
+            keyed,
+            screening.rejected(rows),
             {parent.name: last_parent, child.name: last_child},
         )
 
@@ -137,6 +151,8 @@ class JoinedView:
         }
         return senders.join(known, self.label, "left").withColumns({**defaults, "_new": opens})
 
-    def _marked(self, parents: DataFrame, children: DataFrame) -> DataFrame:
+    def _marked(
+        self, parents: DataFrame, children: DataFrame, like: DataFrame | None = None
+    ) -> DataFrame:
         owners = parents.select(self.parent.key, self.label, F.lit(True).alias(_SHOWN))
-        return lookup(children, owners, self.parent.key)
+        return lookup(children, owners, self.parent.key, like=like)

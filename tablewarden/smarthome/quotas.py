@@ -57,10 +57,9 @@ def admit_requests(
     """Insert requests through a view, but for the invalid, duplicate and over-quota ones."""
     requests, usage = screen_requests(requests, devices), device_usage(accounts, devices)
     admitted = stage(within_quota(requests, usage, "email", "seq", DEFAULT_LIMIT))
-    new = view.insert(accounts, admitted, "seq", last_keys, today)
+    new = view.insert(accounts, admitted, "seq", last_keys, today, bounded=True)
     others = requests.join(admitted, "seq", "left_anti")
-    others = screening.reject_where(others, F.lit(True), EXCEEDED)
-    return replace(new, verdicts=union_all([new.verdicts, others]))
+    return replace(new, rejected=screening.reject_where(others, F.lit(True), EXCEEDED))
 
 
 @job
@@ -75,7 +74,7 @@ def quota_admission(
     if run.pending:
         tables = run.table("account"), run.table("device"), run.input("device_request")
         new = admit_requests(model.ACCOUNT_DEVICES, *tables, run.last_keys(ACCOUNT, DEVICE), today)
-        new = replace(new, verdicts=new.verdicts.withColumn("message", model.quota_notice()))
+        new = replace(new, rejected=new.rejected.withColumn("message", model.quota_notice()))
         commit_insert(run, new, "admitted", ["seq", "email", "status", "account_id", "device_id"])
     return run.report()
 

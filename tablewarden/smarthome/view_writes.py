@@ -13,7 +13,7 @@ from tablewarden.functions.text import matches
 from tablewarden.operators import mutations, screening
 from tablewarden.operators.relational import union_all, with_match
 from tablewarden.operators.views import ViewInsert
-from tablewarden.plans.staging import stage
+from tablewarden.plans.staging import concurrently, stage
 from tablewarden.smarthome import model
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_DEVICES, BUSINESS_DAY, DEVICE
 from tablewarden.smarthome.registry import job
@@ -44,11 +44,17 @@ def last_keys_clear_of(run: Run, *pointing: DataFrame) -> dict[str, int]:
 
 
 def commit_insert(run: Run, new: ViewInsert, status: str, shown: Sequence[str]) -> None:
-    """Publish the new rows, the rejects, and a report that calls the rest ``status``."""
-    rejects = run.store.write(f"rejects/{run.job}", screening.rejected(new.verdicts))
-    taken = screening.conclude(screening.accepted(new.verdicts), status)
+    """Publish the new rows, the rejects, and a report that calls the rest ``status``.
+
+    The report shares the files of the rejects, and reads only the ``shown`` columns from them.
+    """
+    parts = {
+        f"rejects/{run.job}": screening.rejected(new.verdicts),
+        f"report/{run.job}": screening.conclude(new.accepted, status).select(*shown),
+    }
+    rejects, taken = concurrently(run.spark, lambda part: run.store.write(*part), parts.items())
     added = {"account": new.parents, "device": new.children, f"rejects/{run.job}": rejects}
-    report = union_all([taken, rejects.read(run.spark)]).select(*shown)
+    report = taken + rejects
     run.commit({name: Append(rows) for name, rows in added.items()}, new.last_keys, report=report)
 
 
@@ -142,13 +148,13 @@ def joined_view_lifecycle(
         deletes = first_deletes(run.input("account_change"), "account_id")
         closing = accounts.join(deletes, "account_id")
         accounts = accounts.unionByName(new.parents)
-        devices = devices.unionByName(model.number_default_names(new.children))
-        devices = mutations.delete_matching(devices, closing, "account_id").rows
+        grown = devices.unionByName(model.number_default_names(new.children))
+        devices = mutations.delete_matching(grown, closing, "account_id").rows
 
         in_ru = matches(F.col("email"), model.EMAIL_ENDINGS["ru"])
         for assignments in LIFECYCLE_UPDATES:
             with run.refusals.attempt(f"assign {', '.join(assignments)} through the view"):
-                devices = view.update(accounts, devices, in_ru, assignments).rows
+                devices = view.update(accounts, devices, in_ru, assignments, like=grown).rows
         tables = {"account": Append(new.parents), "device": devices}
         run.commit(tables, new.last_keys, screened=requests)
     shown = view.read(run.table("account"), run.table("device"))
