@@ -128,7 +128,7 @@ def stable_snapshot_report(
     """
     run = Run(spark, data_dir, out_dir, "stable_snapshot_report")
     store, feed = run.store, run.input("device_change")
-    stored = store.write("live_device", UNCHECKED_DEVICE.conform(run.input("device")))
+    stored = store.write("live_device", UNCHECKED_DEVICE.conform(run.source("device")))
     store.commit({"live_device": stored, "device_snapshot": stored})
     first = stage(_reading("first", store.read("device_snapshot")))
 

@@ -59,7 +59,7 @@ def approx_known_chip_screen(
     run = Run(spark, data_dir, out_dir, "approx_known_chip_screen")
     size = f"blocks/{CHIP_SUMMARY}"
     if rebuild or CHIP_SUMMARY not in run.store:
-        built = sketches.BloomTable.build(run.input("device"), "chip_id")
+        built = sketches.BloomTable.build(run.source("device"), "chip_id")
         run.commit({CHIP_SUMMARY: built.blocks}, counters={size: built.block_count})
     summary = sketches.BloomTable(run.table(CHIP_SUMMARY), run.store.counter(size))
     chips = distinct_keys(run.input("device_request"), "chip_id").dropna()

@@ -152,7 +152,7 @@ def account_schema_move(
     run = Run(spark, data_dir, out_dir, "account_schema_move")
     namespace = run.create_database(namespace or run.namespace)
     home = f"{namespace}.account"
-    catalog.save_table(run.input("account"), home, run.store.folder(home), "replace")
+    catalog.save_table(run.source("account"), home, run.store.folder(home), "replace")
     with catalog.passing_database(spark, f"{namespace}_transit") as transit:
         catalog.move_table(spark, home, f"{transit}.account")
         moved = catalog.scan(spark, f"{transit}.account")
@@ -167,7 +167,7 @@ def cross_database_devices(
 ) -> DataFrame:
     """Store accounts and devices in two databases, and list owned devices through one view."""
     run = Run(spark, data_dir, out_dir, "cross_database_devices")
-    run.commit({"accounts/account": run.input("account"), "devices/device": run.input("device")})
+    run.commit({"accounts/account": run.source("account"), "devices/device": run.source("device")})
     return link_databases(run, namespace or run.namespace, "accounts/account", "devices/device")
 
 

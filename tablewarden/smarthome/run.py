@@ -90,6 +90,10 @@ class Run:
         """Read the current state of a stored table."""
         return self.store.read(name)
 
+    def source(self, name: str) -> DataFrame:
+        """Read a model table to make a copy from: the store's if it has one, else the input's."""
+        return self.table(name) if name in self.store else self.input(name)
+
     def model_tables(self) -> dict[str, DataFrame]:
         """Read all tables of the model that the store has."""
         return {name: self.table(name) for name in TABLES if name in self.store}

@@ -51,14 +51,14 @@ def _write_fragments(run: Run, labelled: DataFrame) -> dict[str, Dataset]:
 
 
 def _split_accounts(run: Run) -> None:
-    """Replace both fragments by the accounts of the input, and list those that fit neither."""
-    routed = ACCOUNT_FRAGMENTS.route(run.input("account"))
+    """Replace both fragments by the current accounts, and list those that fit neither."""
+    routed = ACCOUNT_FRAGMENTS.route(run.source("account"))
     tables = _write_fragments(run, screening.accepted(routed))
     run.store.commit({**tables, "rejects/unrouted_accounts": screening.rejected(routed)})
 
 
 def stored_fragments(run: Run) -> Parts:
-    """Read the fragments, which are split off the input's accounts the first time."""
+    """Read the fragments, which are split off the account table the first time."""
     if any(table not in run.store for table in FRAGMENT_TABLES.values()):
         _split_accounts(run)
     return {name: run.table(table) for name, table in FRAGMENT_TABLES.items()}

@@ -42,8 +42,8 @@ RELABELLING = (
 
 
 def _split_devices(run: Run) -> None:
-    """Replace both halves by the devices of the input."""
-    devices = run.input("device")
+    """Replace both halves by the devices as they now stand."""
+    devices = run.source("device")
     halves, buckets = DEVICE_HALVES.split(devices), bucket_count(devices)
 
     def write(name: str) -> Dataset:
@@ -53,7 +53,7 @@ def _split_devices(run: Run) -> None:
 
 
 def stored_halves(run: Run) -> Parts:
-    """Read the halves, which are split off the input's devices the first time."""
+    """Read the halves, which are split off the device table the first time."""
     if any(table not in run.store for table in HALF_TABLES.values()):
         _split_devices(run)
     return {name: run.table(table) for name, table in HALF_TABLES.items()}

@@ -7,6 +7,7 @@ import pytest
 from tablewarden import cli
 from tablewarden.operators.mutations import Statement
 from tablewarden.smarthome import JOBS
+from tablewarden.smarthome.run import Run
 from tablewarden.sources.store import Store
 from tests.support import assert_same_rows, mapping, values, write_inputs
 
@@ -61,6 +62,23 @@ def test_halves_take_conditions_and_values_from_each_other(spark, folder, out_di
     assert values(refusals, "reason") == ["constraint", "parameters"]
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "key", "left"),
+    [
+        ("account_fragments_lifecycle", "com/account", "account_id", []),
+        ("fragment_apply_changes", "com/account", "account_id", [3]),
+        ("stored_halves_audit", "info/device", "device_id", [1, 3]),
+        ("cross_database_devices", "accounts/account", "account_id", [1, 3]),
+        ("stable_snapshot_report", "device_snapshot", "device_id", [1, 3]),
+    ],
+)
+def test_deleted_rows_never_return_in_a_new_copy(spark, folder, out_dir, name, table, key, left):
+    run = Run(spark, folder, out_dir, "earlier_deletes")
+    run.commit({base: run.table(base).filter(f"{base}_id != 2") for base in ("account", "device")})
+    JOBS[name](spark, folder, out_dir)
+    assert values(Store(spark, out_dir).read(table), key) == left
+
+
 def test_linked_table_guards_the_callers_statements_too(spark, folder, out_dir):
     name = "linked_device_update"
     statements = [
