@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewarden.operators.graphs import connected_components
 from tablewarden.operators.relational import lookup, matching, missing, union_all, with_match
 from tablewarden.plans.ordered import BEFORE_ALL
-from tablewarden.plans.staging import stage
+from tablewarden.plans.staging import LoopState, stage
 
 # Claims that this many parallel passes fail to halve hang on each other in long chains.
 SLOW_PASSES = 3
@@ -42,14 +42,15 @@ def losing_claimants(claims: DataFrame, releases: DataFrame | None = None) -> Da
         claims = claims.selectExpr("*", "0L AS step", "claimant AS holder", never)
         claims = claims.withColumn("certain", F.lit(True))
     else:
-        claims = _with_ends(_line_up(claims), releases)
-    pending = _line_up(claims)
+        claims = _with_ends(stage(_line_up(claims)), releases)
+    state = LoopState()
+    pending = state.advance(_line_up(claims))
     size, slow_passes, losers = pending.count(), 0, [pending.select("claimant").limit(0)]
     while size and slow_passes < SLOW_PASSES:
         settled = stage(_settle_heads(pending))
         losers.append(settled.filter("lost").select("claimant"))
         rest = lookup(pending, settled, "claimant").filter("lost IS NULL OR NOT (lost OR certain)")
-        pending = _line_up(rest.drop("lost"), like=pending)
+        pending = state.advance(_line_up(rest.drop("lost"), like=pending))
         before, size = size, pending.count()
         slow_passes += SLOW_PASSES if size == before else size > before / 2
     if size:
@@ -60,13 +61,13 @@ def losing_claimants(claims: DataFrame, releases: DataFrame | None = None) -> Da
 
 
 def _line_up(claims: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Stage the contested claims, each with the ``head`` and the ``last`` claimant of its line."""
+    """Return the contested claims, each with the ``head`` and the ``last`` claimant of its line."""
     claims = claims.drop("head", "last")
     head = F.struct([name for name in ("claimant", "step", "until") if name in claims.columns])
     lines = claims.groupBy("item").agg(
         F.min(head).alias("head"), F.max("claimant").alias("last"), F.count("*").alias("length")
     )
-    return stage(lookup(claims, lines.filter("length > 1").drop("length"), "item", "inner", like))
+    return lookup(claims, lines.filter("length > 1").drop("length"), "item", "inner", like)
 
 
 def _with_ends(claims: DataFrame, releases: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.relational import lookup, union_all
 from tablewarden.plans.ordered import Running, with_preceding
-from tablewarden.plans.staging import stage
+from tablewarden.plans.staging import LoopState, stage
 
 
 def follow_moves(moves: DataFrame) -> DataFrame:
@@ -59,16 +59,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pair merge. A star collapses at once, and a chain shrinks to about a quarter however it is
     numbered, so the number of passes is logarithmic.
     """
-    merges = []
-    edges = _simple(edges)
+    merges, graph, pointing = [], LoopState(), LoopState()
+    edges = graph.advance(_simple(edges))
     while not edges.isEmpty():
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, near)")
         lowest = F.expr(f"min_by(near, xxhash64({len(merges)}, near)) AS label")
-        pointers = stage(both_ways.groupBy("node").agg(lowest))
+        pointers = pointing.advance(both_ways.groupBy("node").agg(lowest))
         walked = _relabel(_relabel(pointers, "label", pointers), "label", pointers)
         paired = _relabel(walked.withColumn("partner", F.col("label")), "partner", pointers)
         merges.append(stage(paired.selectExpr("node", "least(label, partner) AS label")))
-        edges = _simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1], like=edges))
+        merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1], like=edges)
+        edges = graph.advance(_simple(merged))
 
     labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS label")
     for merge in reversed(merges):
@@ -78,7 +79,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return stage(ordered.distinct())
+    return ordered.distinct()
 
 
 def _relabel(

@@ -63,10 +63,27 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors, gives the planner true sizes and
     lets later reads skip columns.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    unmarked_writer(rows).parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    unmarked_writer(rows).parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class LoopState:
+    """What each pass of a loop hands to the next. At most two passes take up space at a time."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``stage`` the next state, and then free the last one, which may not be used again."""
+        last, self._folder = self._folder, scratch_folder(rows.sparkSession, "pass")
+        staged = _written(rows, self._folder)
+        if last:
+            files.remove_now(rows.sparkSession, last)
+        return staged
 
 
 @contextmanager

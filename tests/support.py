@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.plans.staging import staging_scope
 from tablewarden.smarthome.inputs import SCHEMAS, input_path
+from tablewarden.sources import files
 from tablewarden.sources.store import Store
 
 ARROW_TYPES = {
@@ -119,7 +120,9 @@ def rows_in(folders: Iterable[str]) -> int:
 
 
 def rows_staged_by(spark: SparkSession, work: Callable[[], object]) -> int:
-    with staging_scope(spark) as folders:
+    """Count all that ``work`` stages, including the passes that its loops would have freed."""
+    with staging_scope(spark) as folders, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "remove_now", lambda *_: None)
         work()
         return rows_in(folders)
 

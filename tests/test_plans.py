@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.plans.ordered import Running, number_rows, with_preceding
 from tablewarden.plans.skew import join_many_to_one, narrowed_to, pieces_per_key
-from tablewarden.plans.staging import concurrently, shared_folder, stage, staging_scope
+from tablewarden.plans.staging import LoopState, concurrently, shared_folder, stage, staging_scope
 from tablewarden.sources import files
 from tests.support import assert_same_rows, frame, mapping, plan, values
 
@@ -113,6 +113,15 @@ def test_scope_frees_only_what_was_staged_within_it(spark):
     assert values(outside, "id") == [0, 1, 2]
 
 
+def test_loop_keeps_only_its_last_pass(spark):
+    state, rows = LoopState(), spark.range(3)
+    with staging_scope(spark) as folders:
+        for _ in range(3):
+            rows = state.advance(rows.selectExpr("id + 1 AS id"))
+        assert [files.exists(spark, folder) for folder in folders] == [False, False, True]
+        assert values(rows, "id") == [3, 4, 5]
+
+
 def test_concurrent_actions_keep_the_order_and_the_pool_of_the_caller(spark):
     context, pool = spark.sparkContext, "spark.scheduler.pool"
     context.setLocalProperty(pool, "nightly")
