@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.relational import lookup
-from tablewarden.plans.staging import stage
+from tablewarden.plans.staging import LoopState
 
 # Links that a task holds in memory at once. More of them only take more batches.
 LINKS_PER_BATCH = 500_000
@@ -31,12 +31,13 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
     # Sorted, so that a task that is run again cuts the same batches and emits the same links.
     forest = links.toDF("node", "parent").sortWithinPartitions("node", "parent")
     forest = forest.mapInArrow(_contract_batches, _LINKS)
+    forests, tallies = LoopState(), LoopState()
     while True:
         dealt = forest.repartition("node").sortWithinPartitions("node")
-        forest = stage(dealt.mapInArrow(_contract_batches, _LINKS))
+        forest = forests.advance(dealt.mapInArrow(_contract_batches, _LINKS))
         ends = forest.selectExpr("stack(2, node, parent, parent, NULL) AS (parent, above)")
         tally = ends.groupBy("parent").agg(F.min("above").alias("above"), F.count("*").alias("n"))
-        inner_nodes = stage(tally.filter("above IS NOT NULL AND n > 1").drop("n"))
+        inner_nodes = tallies.advance(tally.filter("above IS NOT NULL AND n > 1").drop("n"))
         if inner_nodes.isEmpty():
             return forest
         forest = lookup(forest, inner_nodes, "parent")
