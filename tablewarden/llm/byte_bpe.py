@@ -56,10 +56,10 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFra
 
     ``token_starts`` and ``token_ends`` count code points, the end excluded. Tokens that share a
     character each span all of it. A null text is an empty one and has no tokens; long texts are
-    encoded whole. Each input row gives one output row, repeats included; other columns stay,
-    unless an added one replaces them.
+    encoded whole. Bytes that aren't UTF-8 are read as U+FFFD. Each input row gives one output row,
+    repeats included; other columns stay, unless an added one replaces them.
     """
-    return _with_codec(docs, F.col(text), _TOKEN_FIELDS, tokenizer, Codec.encode)
+    return _with_codec(docs, F.make_valid_utf8(text), _TOKEN_FIELDS, tokenizer, Codec.encode)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataFrame:
@@ -91,7 +91,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> Dat
         return [count, ids, *places, packed, codec.decode(ids)]
 
     fields = f"{_TOKEN_FIELDS}, packed_ids binary, decoded_bytes binary"
-    return _with_codec(docs, F.col(text), fields, tokenizer, there_and_back)
+    return _with_codec(docs, F.make_valid_utf8(text), fields, tokenizer, there_and_back)
 
 
 class Codec:

@@ -15,6 +15,7 @@ from statistics import geometric_mean
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewarden.llm.batches import with_computed
 from tablewarden.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
@@ -50,16 +51,16 @@ def extract_text(pages: DataFrame, html: str = "html", threshold: float = THRESH
 
     Blocks are joined in page order by one line break. A path is content if it scores at least
     ``threshold`` times the best one, so paths that tie are treated alike. A page that is null,
-    empty or all furniture has empty text. Pages of any length or depth are read whole. Each input
-    row gives one output row, repeats included; other columns stay, unless an added one replaces
-    them.
+    empty or all furniture has empty text. Pages of any length or depth are read whole, and bytes
+    that aren't UTF-8 as U+FFFD. Each input row gives one output row, repeats included; other
+    columns stay, unless an added one replaces them.
     """
 
     def extract(batch: pa.Array) -> list[pa.Array]:
         texts = pa.array([main_text(page or "", threshold) for page in batch.to_pylist()], "string")
         return [texts, pc.utf8_length(texts).cast(pa.int64())]
 
-    return with_computed(pages, html, "text string, n_chars long", extract)
+    return with_computed(pages, F.make_valid_utf8(html), "text string, n_chars long", extract)
 
 
 def main_text(html: str, threshold: float) -> str:

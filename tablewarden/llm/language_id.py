@@ -81,15 +81,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     positions labelled with it, which is low for a text that mixes languages.
 
     A text that is null, empty or without a letter is ``und`` with score and share 0, and so is
-    every text under a model that has learned nothing. Long texts are read whole. Each input row
-    gives one output row, repeats included; other columns stay, unless an added one replaces them.
+    every text under a model that has learned nothing. Long texts are read whole, and bytes that
+    aren't UTF-8 as U+FFFD. Each input row gives one output row, repeats included; other columns
+    stay, unless an added one replaces them.
     """
     fields = "lang_pred string, score double, lang_share double"
     return with_computed(docs, _if_lettered(F.col(text)), fields, partial(_pool, model))
 
 
 def _if_lettered(text: Column) -> Column:
-    return F.when(text.rlike(r"\p{L}"), text)
+    return F.when(text.rlike(r"\p{L}"), F.make_valid_utf8(text))
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -59,7 +59,7 @@ def format_chats(
     content. A null role or text is left out of the JSON, and long texts stay whole. A message
     without a conversation or a turn can't be placed, so it is a row of its own, with the problem
     ``unplaced`` and a null part. Absent tool columns are null, other columns are ignored, and an
-    empty table gives no rows.
+    empty table gives no rows. Bytes that aren't UTF-8 are read as U+FFFD.
     """
     for schema in tools.values():
         json_values.require_supported(schema)
@@ -137,7 +137,10 @@ def _references(arguments: Any) -> Iterator[str]:
 
 
 def _call_fields(calls: Column, *names: str) -> Column:
-    return F.transform(calls, lambda call: F.struct([call[name].alias(name) for name in names]))
+    def fields(call: Column) -> Column:
+        return F.struct([F.make_valid_utf8(call[name]).alias(name) for name in names])
+
+    return F.transform(calls, fields)
 
 
 def _normalised(messages: DataFrame) -> DataFrame:
@@ -154,7 +157,7 @@ def _normalised(messages: DataFrame) -> DataFrame:
         "role",
         "text",
         F.when(F.size(calls) > 0, calls).alias("tool_calls"),
-        F.col("tool_call_id").alias("call_id"),
+        F.make_valid_utf8("tool_call_id").alias("call_id"),
     )
     return rows.withColumn("key", F.xxhash64(F.to_json(F.struct("*"))))
 
