@@ -13,13 +13,16 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.session import is_local
+from tablewarden.session import is_local, lent_settings
 from tablewarden.sources import files
 from tablewarden.sources.datasets import unmarked_writer
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Without this, shuffle files stay until the JVM happens to collect their plan as garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -66,21 +69,33 @@ def stage(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    unmarked_writer(rows).parquet(folder, mode="append")
+def stage_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` what ``work`` returns, and free all that it has staged or shuffled on the way."""
+    folder = scratch_folder(spark, "stage")
+    with staging_scope(spark), lent_settings(spark, _FREE_SHUFFLES):
+        schema = _written(work(), folder).schema
+    return spark.read.schema(schema).parquet(folder)
+
+
+def _written(rows: DataFrame, folder: str, **options: int) -> DataFrame:
+    unmarked_writer(rows).options(**options).parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 class LoopState:
-    """What each pass of a loop hands to the next. At most two passes take up space at a time."""
+    """What each pass of a loop hands to the next. At most two passes take up space at a time.
+
+    Spark reads thousands of rows of a row group at once, so give large rows ``row_group_bytes``.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, row_group_bytes: int | None = None) -> None:
         self._folder: str | None = None
+        self._options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """``stage`` the next state, and then free the last one, which may not be used again."""
         last, self._folder = self._folder, scratch_folder(rows.sparkSession, "pass")
-        staged = _written(rows, self._folder)
+        staged = _written(rows, self._folder, **self._options)
         if last:
             files.remove_now(rows.sparkSession, last)
         return staged

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,19 @@ def keep_unions_exact(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.unionOutputPartitioning", "false")
 
 
+@contextmanager
+def lent_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Lend a block those of the ``wanted`` settings that the session leaves open."""
+    lent = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.plans.staging import staging_scope
-from tablewarden.session import is_local
+from tablewarden.session import is_local, lent_settings
 from tablewarden.sources.store import Store, TableWrite
 
 BATCH_BYTES_SETTING = "spark.tablewarden.stream.maxBytesPerTrigger"
@@ -86,7 +85,7 @@ def drain(
         .option("checkpointLocation", f"{stream_folder(store, name)}/checkpoint")
         .trigger(availableNow=True)
     )
-    with _state_defaults(stream.sparkSession):
+    with lent_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -94,18 +93,9 @@ def drain(
         query.stop()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend a stream that is starting those state settings which the session leaves open."""
+def _state_settings(spark: SparkSession) -> dict[str, str]:
     wanted = dict(_STATE_ON_DISK)
     if is_local(spark):
         # Spark never merges state partitions, and each is a database of its own.
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    lent = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, wanted[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
+    return wanted
