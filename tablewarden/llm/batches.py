@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewarden.llm.columns import with_fields
 
 BATCH_BYTES = 2 * 1024**2
+BATCH_ROWS = 10_000
 
 BatchFunction = Callable[[pa.Array], Sequence[pa.Array]]
 
@@ -45,6 +48,23 @@ def with_computed(
     return with_fields(rows, computed(source))
 
 
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Yield the rows of a task as tuples, holding one batch at a time."""
+    for batch in batches:
+        yield from zip(*batch.to_pydict().values())
+
+
+def as_batches(fields: str) -> Callable[[Iterator[tuple]], Iterator[pa.RecordBatch]]:
+    """Return the function with which a task turns tuples of the declared fields into batches."""
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(rows, BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+
+    return batches
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """Return the bytes of each text; a null has none."""
     return [data or b"" for data in texts.cast(pa.large_binary()).to_pylist()]
@@ -54,3 +74,9 @@ def list_offsets(lists: pa.Array) -> np.ndarray:
     """Return where each list starts in ``lists.flatten()``, and where the last one ends."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+
+
+def lists_by_owner(items: pa.Array, owners: np.ndarray, count: int) -> pa.Array:
+    """Deal items to ``count`` lists. ``owners`` has each item's list, in ascending order."""
+    offsets = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, items)

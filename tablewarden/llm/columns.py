@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.llm.sparse_join import join_sparse
 from tablewarden.plans.skew import join_many_to_one
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +28,11 @@ def word_count(text: Column | str) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def total(items: Column, amount: Callable[[Column], Column]) -> Column:
+    """Add up a whole number per item of an array."""
+    return F.aggregate(items, F.lit(0).cast("long"), lambda so_far, item: so_far + amount(item))
+
+
 def uniform(seed: int, *keys: Column | str) -> Column:
     """Return a draw strictly between 0 and 1 that depends only on the seed and the keys."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / 2.0**52
@@ -57,18 +63,20 @@ def with_looked_up(
     side: DataFrame,
     added: Mapping[str, Column],
     like: DataFrame | None = None,
-    wide: bool = False,
+    sparse: bool = False,
 ) -> DataFrame:
     """Left-join ``side``, which has one row per key, and add columns computed from the match.
 
     ``keys`` are computed from ``rows``, and those that ``side`` has too are joined on. Input rows
     cross the join as the struct ``_row``, so none of their names can clash. ``added`` may read
     that struct, the keys and ``side``, and replaces input columns of the same names. Hot keys are
-    salted as in ``join_many_to_one``, which also explains ``like`` and ``wide``.
+    salted as in ``join_many_to_one``, which also explains ``like``. If few rows have a match, say
+    ``sparse``, and the others stay out of the shuffle as in ``join_sparse``.
     """
     packed = rows.select(F.struct("*").alias("_row"), *[key.alias(n) for n, key in keys.items()])
     shared = [name for name in keys if name in side.columns]
-    joined = join_many_to_one(packed, side, shared, like=like, wide=wide)
+    joined = (join_sparse if sparse else join_many_to_one)(packed, side, shared, like=like)
+    computed = F.struct([value.alias(name) for name, value in added.items()])
     columns = {name.lower(): F.col("_row")[name].alias(name) for name in rows.columns}
-    columns.update({name.lower(): value.alias(name) for name, value in added.items()})
-    return joined.select(*columns.values())
+    columns.update({name.lower(): F.col("_added")[name].alias(name) for name in added})
+    return joined.select("_row", computed.alias("_added")).select(*columns.values())

@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, applied to the tables of a folder.
 
-It holds ``documents``, ``labels``, ``pages`` and ``embeddings``, each as ``<name>.parquet``.
+It holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversations``, each as
+``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from tablewarden.llm.html_extraction import extract_text
 from tablewarden.llm.language_id import fit_language_model, identify_languages
 from tablewarden.llm.line_rules import LINE_RULES, clean_lines
 from tablewarden.llm.mixing import apply_mix, plan_mix
+from tablewarden.llm.periodic_runs import RUN_FIELDS, collapse_runs, strongest_run
+from tablewarden.llm.prefix_trie import build_trie, ending_digests
 from tablewarden.llm.quality import fit_quality_model, score_quality
 from tablewarden.llm.secret_scan import BASE_RULES, find_secrets
 from tablewarden.llm.simhash import near_duplicates
+from tablewarden.llm.substring_dedup import remove_repeats
 from tablewarden.plans.staging import stage
 
 MIX = {"weights": (5, 2, 1), "volume": 1.5, "max_copies": 2}
@@ -119,3 +123,40 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of each label that nearly coincide, and keep one of each group."""
     return embedding_duplicates(read_table(spark, data_dir, "embeddings"), group="label")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Count each document's runs, give its strongest, and digest them and the collapsed text."""
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", *[run[name] for name in RUN_FIELDS])
+    )
+    found = collapse_runs(docs.select("doc_id", "text"))
+    return found.withColumn("strongest", strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what each document loses to repeated passages, and give a digest of what it keeps."""
+    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """List the nodes of a prefix trie, with a digest of who ends at each. A token is a byte."""
+    trie = build_trie(turns, conversations)
+    return trie.nodes.join(ending_digests(trie.endings), "node_id", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )

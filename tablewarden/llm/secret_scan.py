@@ -107,7 +107,7 @@ def redact_secrets(
     whole = [name for name, dtype in docs.dtypes if dtype in ("bigint", "int")]
     keys = {"blob_id": _blob_id(text), "spread": F.xxhash64(F.lit(0), *whole)}
     cleaned = _without(F.col("_row")[text], F.col("spans"))
-    return with_looked_up(docs, keys, spans, {text: cleaned}, like=addresses, wide=True)
+    return with_looked_up(docs, keys, spans, {text: cleaned}, like=addresses, sparse=True)
 
 
 def _blob_id(text: str) -> Column:

@@ -58,7 +58,8 @@ def in_id_order(rows: DataFrame) -> list:
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns named like outputs and like the operators' own working columns."""
     working = ["id", "row", "rows", "_row", "_record", "_salt", "count", "key", "a.b"]
-    return rows.withColumns({name: F.lit("extra") for name in [*working, *names]})
+    extras = {name: F.lit("extra") for name in [*working, *names]}
+    return rows.withColumns({**extras, "meta.year": F.lit(2020), "_key": F.lit(1).cast("long")})
 
 
 def prose(draw: random.Random, words: int, language: str = "aa") -> str:
