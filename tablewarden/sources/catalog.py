@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Literal
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.errors import StatementRefused
 from tablewarden.plans.staging import new_folder
+from tablewarden.sources import files
 from tablewarden.sources.datasets import Dataset, sql_text, write_dataset
 
 IfExists = Literal["keep", "replace", "refuse"]
@@ -53,6 +55,32 @@ def passing_database(spark: SparkSession, name: str) -> Iterator[str]:
             spark.sql(f"DROP DATABASE {identifier(name)} RESTRICT")
 
 
+@contextmanager
+def passing_twin(spark: SparkSession, name: str, folder: str) -> Iterator[str]:
+    """Yield the name of a table that is declared like another, in a new folder whose files stay."""
+    twin = f"{name}_{uuid.uuid4().hex}"
+    files.make_folder(spark, folder)
+    like = f"LIKE {identifier(name)} LOCATION {sql_text(folder)}"
+    spark.sql(f"CREATE TABLE {identifier(twin)} {like}")
+    try:
+        yield twin
+    finally:
+        drop_table(spark, twin)
+
+
+def table_names(spark: SparkSession, database: str) -> list[str]:
+    """Return the full names, in lower case, of the tables and views of a database if it exists."""
+    if not spark.catalog.databaseExists(database):
+        return []
+    listed = spark.sql(f"SHOW TABLES IN {identifier(database)}").collect()
+    return [f"{database}.{entry.tableName}".lower() for entry in listed if not entry.isTemporary]
+
+
+def location(spark: SparkSession, name: str) -> str:
+    """Return the folder of a table."""
+    return _details(spark, name)["location"]
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Take an external table out of the catalog, if it is there. Its files stay."""
     if spark.catalog.tableExists(name):
@@ -82,8 +110,7 @@ def move_table(spark: SparkSession, source: str, target: str) -> None:
     """Give a table another name, in any database. The old name goes last, so nothing is lost."""
     _require_absent(spark, target)
     _require_external(spark, source)
-    description = spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(source)} AS JSON")
-    details = json.loads(description.first()[0])
+    details = _details(spark, source)
     spark.sql(
         f"CREATE TABLE {identifier(target)} LIKE {identifier(source)} "
         f"LOCATION {sql_text(details['location'])}"
@@ -105,6 +132,10 @@ def define_session_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def _details(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(name)} AS JSON").first()[0])
+
+
 def _require_absent(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(name):
         raise StatementRefused("table_exists", f"There is a table {name} already.")

@@ -41,15 +41,21 @@ def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The rows of some Parquet folders with one schema, possibly bucketed on a column."""
+    """The rows of some Parquet folders with one schema, possibly bucketed on a column.
+
+    If each folder is a range of some key, as in ``parts``, then ``cuts`` has the keys between them
+    as JSON, and ``part_rows`` about how many rows each holds.
+    """
 
     paths: Sequence[str]
     schema: str
     bucket_by: str | None = None
     buckets: int = 0
+    cuts: str | None = None
+    part_rows: Sequence[int] | None = None
 
     def __add__(self, other: Dataset) -> Dataset:
-        return replace(self, paths=[*self.paths, *other.paths])
+        return replace(self, paths=[*self.paths, *other.paths], cuts=None, part_rows=None)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the rows. Datasets with equal buckets join on that column without a shuffle."""
@@ -64,9 +70,9 @@ class Dataset:
             spark.sql(f"DROP TABLE {name}")
 
     def declare(self, spark: SparkSession, name: str) -> None:
-        """Enter the dataset in the catalog as an external table. Its folders must be siblings."""
-        (parent,) = {posixpath.dirname(path) for path in self.paths}
-        folders = ",".join(map(posixpath.basename, self.paths))
+        """Enter the dataset in the catalog as an external table. It must lie on one volume."""
+        parent = posixpath.commonprefix([*self.paths]).rpartition("/")[0]
+        folders = ",".join(path.removeprefix(f"{parent}/") for path in self.paths)
         location = sql_text(f"{parent}/{{{folders}}}" if len(self.paths) > 1 else self.paths[0])
         layout = ""
         if self.bucket_by:

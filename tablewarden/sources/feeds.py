@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.functions.hashes import row_hash
 from tablewarden.functions.statements import SEQ
 from tablewarden.sources.store import Store
 
@@ -21,6 +23,24 @@ class FeedPiece(NamedTuple):
     counters: dict[str, int]
 
 
+def content_digest(*feeds: DataFrame) -> DataFrame:
+    """Return one row, whose ``content`` names the rows of some feeds in any order and any files."""
+    parts = [feed.select(row_hash(n, feed.columns).alias("hash")) for n, feed in enumerate(feeds)]
+    totals = "count(*), bit_xor(hash), sum(shiftright(hash, 44))"
+    hashes = reduce(lambda left, right: left.union(right), parts)
+    return hashes.selectExpr(f"left(sha2(concat_ws(':', {totals}), 256), 16) AS content")
+
+
+def content_name(*feeds: DataFrame) -> str:
+    """Read some feeds, and return their ``content_digest``."""
+    return content_digest(*feeds).first()[0]
+
+
+def position_counter(reader: str) -> str:
+    """Return the name of the counter that says how far a reader has come in its feed."""
+    return f"last_seq/{reader}"
+
+
 def unseen(piece: DataFrame, store: Store, reader: str, order: str = SEQ) -> FeedPiece:
     """Return the part of a piece that lies beyond the last ``order`` that ``reader`` committed.
 
@@ -28,7 +48,7 @@ def unseen(piece: DataFrame, store: Store, reader: str, order: str = SEQ) -> Fee
     delivery, so one number recognises all of those, however late they are. A piece that is itself
     late looks the same, so such rows are logged and added up in the counter ``set_aside/<reader>``.
     """
-    position, tally = f"last_seq/{reader}", f"set_aside/{reader}"
+    position, tally = position_counter(reader), f"set_aside/{reader}"
     seen = store.counter(position)
     is_new = F.lit(True) if seen is None else F.isnull(order) | (F.col(order) > seen)
     last, old = piece.agg(F.max(F.when(is_new, F.col(order))), F.count_if(~is_new)).first()

@@ -36,6 +36,13 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{status.getPath().toString()}:{size}:{status.getModificationTime()}"
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names of what a folder holds, without the markers that Spark's readers skip."""
+    system, location = _locate(spark, folder)
+    names = [status.getPath().getName() for status in system.listStatus(location)]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

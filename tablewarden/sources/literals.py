@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewarden.operators.spec import TableSpec
 
@@ -32,3 +33,9 @@ def from_rows(
     record_type = ", ".join(f"`{field.name}` {field.dtype}" for field in fields)
     table = F.array(*records).cast(f"array<struct<{record_type}>>")
     return spark.range(1, numPartitions=1).select(F.inline(table))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """Return an empty table that Spark knows to be empty."""
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.range(0).select(nulls)
