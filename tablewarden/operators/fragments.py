@@ -59,6 +59,10 @@ class RowFragments:
         """Present the fragments as one table. A filter on ``fragment`` skips the others' files."""
         return union_all(rows.withColumn(FRAGMENT, F.lit(name)) for name, rows in parts.items())
 
+    def split(self, rows: DataFrame) -> Parts:
+        """Take a ``union`` apart again."""
+        return {name: rows.filter(F.col(FRAGMENT) == name).drop(FRAGMENT) for name in self.patterns}
+
     def update(
         self,
         parts: Parts,

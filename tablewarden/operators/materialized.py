@@ -1,29 +1,32 @@
-"""Derived tables that are stored: lookup copies, unique views and grouped counts."""
+"""Derived tables that are stored: lookup copies, unique and joined views, and grouped counts.
+
+A view moves by a *delta*: rows of the view, each with the number of copies that it gains or loses.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewarden.errors import StatementRefused
 from tablewarden.functions.conditions import choose
 from tablewarden.operators.constraints import enforce, repeated_keys
 from tablewarden.operators.mutations import CHANGE_TYPE, Write
-from tablewarden.operators.relational import with_match
+from tablewarden.operators.relational import lookup, union_all, with_match
 from tablewarden.operators.spec import TableSpec
+from tablewarden.plans.staging import concurrently, stage
+from tablewarden.sources.datasets import Dataset
+from tablewarden.sources.parts import PART, Layout
 
 COPIES_PER_PIECE = 100_000
 
-
-def covering_copy(rows: DataFrame, by: str, include: Sequence[str], row_id: str) -> DataFrame:
-    """Return a narrow copy laid out in order of ``by``, so that lookups skip most of its files.
-
-    The unique ``row_id`` lets a very common value span several files. It isn't kept.
-    """
-    spread = rows.select(by, *include, F.col(row_id).alias("_id")).repartitionByRange(by, "_id")
-    return spread.drop("_id").sortWithinPartitions(by, *include)
+_COUNT = "_count"
 
 
 def bound_columns(source: DataFrame, view: TableSpec) -> DataFrame:
@@ -35,6 +38,30 @@ def bound_columns(source: DataFrame, view: TableSpec) -> DataFrame:
     return source.select(view.names)
 
 
+def require_bound_files(source: DataFrame, view: TableSpec) -> None:
+    """Refuse a source of which any Parquet file lacks one of a view's columns or has retyped it.
+
+    The executors merge the schemas of all files, which shows a changed type. A column that only
+    some files lack reads as null there, unless a default stands in: so values are counted twice.
+    """
+    spark, paths = source.sparkSession, [unquote(path) for path in source.inputFiles()]
+    if not paths:
+        return
+    complaint = f"{view.name} is bound to columns that not all files hold alike."
+    try:
+        rows = bound_columns(spark.read.parquet(*paths, mergeSchema=True), view)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise StatementRefused("schema_bound", complaint) from error
+    filled = StructType.fromDDL(view.schema)
+    for field in filled:
+        field.metadata = {"EXISTS_DEFAULT": f"CAST(0 AS {field.dataType.simpleString()})"}
+    counts = [F.count(name) for name in view.names]
+    if rows.agg(*counts).first() != spark.read.schema(filled).parquet(*paths).agg(*counts).first():
+        raise StatementRefused("schema_bound", complaint)
+
+
 def unique_view(source: DataFrame, view: TableSpec) -> DataFrame:
     """Return the rows of a stored view once its columns and unique keys are known to hold."""
     rows = bound_columns(source, view)
@@ -62,20 +89,88 @@ def _sign() -> Column:
     return choose(F.col(CHANGE_TYPE).isin("insert", "update_after"), 1, -1)
 
 
+def signed(changes: DataFrame) -> DataFrame:
+    """Turn row images into a delta: an old one takes a copy away, and a new one adds one."""
+    return changes.withColumn(_COUNT, _sign()).drop(CHANGE_TYPE)
+
+
+def _net(delta: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return delta.groupBy(*columns).agg(F.sum(_COUNT).alias(_COUNT)).filter(f"{_COUNT} != 0")
+
+
+def _terms(view: DataFrame, delta: DataFrame) -> DataFrame:
+    return union_all([view.withColumn(_COUNT, F.lit(1)), delta.select(*view.columns, _COUNT)])
+
+
 def refresh_rows(view: DataFrame, changes: DataFrame, copy: str) -> DataFrame:
-    """Bring a view without a key up to date from row images, without reading its table.
+    """Bring a view without a key up to date from row images, without reading its table."""
+    return with_delta(view, signed(changes), copy)
+
 
-    Each old image takes one equal row away and each new one adds one. Equal rows travel as a
-    count, and are spelled out again in pieces, numbered in the column ``copy``.
+def with_delta(view: DataFrame, delta: DataFrame, copy: str) -> DataFrame:
+    """Apply a delta to rows of a view, of which any number may be equal.
+
+    Equal rows travel as a count, and are spelled out again in pieces, numbered in ``copy``.
     """
-    images = changes.select(*view.columns, _sign().alias("_count"))
-    terms = view.withColumn("_count", F.lit(1)).unionByName(images)
-    counts = terms.groupBy(view.columns).agg(F.sum("_count").alias("_count")).filter("_count > 0")
+    counts = _net(_terms(view, delta), view.columns).filter(f"{_COUNT} > 0")
     pieces = counts.selectExpr("*", f"explode(sequence(1L, _count, {COPIES_PER_PIECE}L)) AS _first")
     copies = F.explode(F.expr(f"sequence(_first, least(_first + {COPIES_PER_PIECE - 1}, _count))"))
     return pieces.repartition(*view.columns, "_first").select(*view.columns, copies.alias(copy))
 
 
+def delta_by_part(
+    delta: DataFrame, layout: Layout, stored: Dataset
+) -> tuple[DataFrame, dict[int, int]]:
+    """Return what a delta amounts to in each ``part``, and the rows by which each of those grows.
+
+    An update of columns that the view doesn't show cancels out here, and so touches no part.
+    """
+    net = stage(_net(layout.with_part(delta, stored), [PART, *layout.columns]))
+    return net, dict(net.groupBy(PART).agg(F.sum(_COUNT)).collect())
+
+
+def refresh_parts(parts: DataFrame, delta: DataFrame) -> DataFrame:
+    """Apply a delta to the parts that it touches, in one shuffle that deals the rows by part."""
+    counts = _net(_terms(parts, delta).repartition(PART), parts.columns)
+    copies = F.explode(F.array_repeat(F.lit(True), F.col(_COUNT).cast("int")))
+    return counts.select(*parts.columns, copies.alias("_copy")).drop("_copy")
+
+
+class JoinSide(NamedTuple):
+    """The columns that a join takes from a table as it was, and its images if it has changed."""
+
+    before: DataFrame
+    changes: DataFrame | None
+
+    def delta(self) -> DataFrame | None:
+        """Return the net change of those columns, or None if there is none."""
+        if self.changes is None:
+            return None
+        net = stage(_net(signed(self.changes), self.before.columns))
+        return None if net.isEmpty() else net
+
+
+def join_delta(children: JoinSide, parents: JoinSide, key: str) -> DataFrame:
+    """Return the delta of the inner join of children to their parents, which are unique on ``key``.
+
+    That is the changed children joined to the old parents, and the changed parents joined to the
+    new children. A change is on one side of either join, so the two tables never meet, and a small
+    change shuffles neither.
+    """
+    moved, changed = concurrently(parents.before.sparkSession, JoinSide.delta, [children, parents])
+    current = children.before.withColumn(_COUNT, F.lit(1))
+    terms = [current.limit(0).join(parents.before.limit(0), key)]
+    if moved is not None:
+        terms.append(lookup(moved, parents.before, key, "inner"))
+        current = union_all([current, moved])
+    if changed is not None:
+        version = F.struct(*parents.before.drop(key).columns, F.col(_COUNT).alias("_sign"))
+        versions = changed.groupBy(key).agg(F.collect_list(version).alias("_versions"))
+        paired = lookup(current, versions, key, "inner").select("*", F.inline("_versions"))
+        terms.append(paired.withColumn(_COUNT, F.expr(f"{_COUNT} * _sign")))
+    return union_all(terms).drop("_versions", "_sign")
+
+
 def refresh_counts(counts: DataFrame, write: Write, group: str, counted: str) -> DataFrame:
     """Bring ``grouped_counts`` up to date from a write's images, without reading the table."""
     images, sign = write.changes(), _sign()

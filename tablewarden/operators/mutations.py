@@ -18,9 +18,10 @@ from tablewarden.operators.constraints import (
     table_violations,
 )
 from tablewarden.operators.defaults import fill_absent
-from tablewarden.operators.relational import Keys, as_list, latest, lookup, with_match
+from tablewarden.operators.relational import Keys, as_list, latest, lookup, union_all, with_match
 from tablewarden.operators.rules import check_guards
 from tablewarden.operators.spec import Guard, TableSpec
+from tablewarden.plans.staging import LoopState, stage
 
 CHANGE_TYPE = "change_type"
 
@@ -65,6 +66,10 @@ class Write:
         """Narrow the table and its images to some columns."""
         return Write(self.rows.select(*columns), self.transitions)
 
+    def staged(self) -> Write:
+        """Return the same write with its images computed once, to be read several times."""
+        return Write(self.rows, stage(self.transitions))
+
     def _image(self, side: str, where: str) -> DataFrame:
         columns = [f"{side}.`{name}`" for name in self.rows.columns]
         return self.transitions.filter(where).select(columns)
@@ -190,3 +195,34 @@ class Statement:
         if self.op == "delete":
             return delete(table, self.condition)
         return update(table, self.condition, self.assignments, guards, spec)
+
+
+class Series:
+    """Writes that follow each other on a table with a unique ``key``, which none of them changes.
+
+    Only their net transitions are kept. So the table is never copied between two statements, and
+    no statement is planned through those before it.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self._table, self._key, self._state = table, key, LoopState()
+        self.write = delete(table, F.lit(False))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The table as the next statement finds it."""
+        return self.write.rows
+
+    def add(self, write: Write) -> None:
+        """Take in a write that was made on the present ``rows``."""
+        key = F.coalesce(F.col("before")[self._key], F.col("after")[self._key]).alias(self._key)
+        steps = union_all(
+            made.transitions.select("*", key, F.lit(turn).alias("turn"))
+            for turn, made in enumerate([self.write, write])
+        )
+        first, last = F.min_by("before", "turn"), F.max_by("after", "turn")
+        net = steps.groupBy(self._key).agg(first.alias("before"), last.alias("after"))
+        net = self._state.advance(net)
+        untouched = self._table.join(net, self._key, "left_anti").select(self._table.columns)
+        rows = union_all([untouched, net.filter("after IS NOT NULL").select("after.*")])
+        self.write = Write(rows, net.drop(self._key))

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import first_match, holds
+from tablewarden.functions.hashes import row_hash
 from tablewarden.functions.statements import OP, SEQ, assigns, is_op
 from tablewarden.operators.mutations import CHANGE_TYPE
 from tablewarden.operators.relational import union_all
 from tablewarden.plans.ordered import BEFORE_ALL, Running, with_preceding
 from tablewarden.plans.staging import stage
 
+# The numbers of the differing buckets are broadcast, so this bounds their size.
+MOST_BUCKETS = 2**20
+
+_BUCKET = "_bucket"
+
 
 def diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Return the keys on which two reads differ, as ``added``, ``removed`` or ``changed``.
@@ -37,6 +43,42 @@ def diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
+def differing_buckets(before: DataFrame, after: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Return the numbers of the key buckets in which two reads with unique keys differ.
+
+    A bucket's digest is the exclusive or of 128 bits per row. Equal rows of the two reads cancel
+    out in it, and tasks fold their rows before the shuffle, which moves only digests.
+    """
+    rows = union_all([before, after])
+    high, low = (F.bit_xor(row_hash(seed, rows.columns)) != 0 for seed in (0, 1))
+    compared = rows.groupBy(_bucket(key, buckets)).agg((high | low).alias("differs"))
+    return compared.filter("differs").select(_BUCKET)
+
+
+def diff_by_digests(
+    before: DataFrame, after: DataFrame, key: str, buckets: int = 2**16
+) -> DataFrame:
+    """Return the ``diff`` of two large reads that mostly agree, joining only where they don't.
+
+    Both are scanned twice, but only the rows of ``differing_buckets`` are ever shuffled. That pays
+    while there are fewer changed keys than ``buckets``.
+    """
+    if not 0 < buckets <= MOST_BUCKETS:
+        raise ValueError(f"There can be 1 to {MOST_BUCKETS} buckets.")
+    differing = F.broadcast(stage(differing_buckets(before, after, key, buckets)))
+    common_types = {name: F.col(name).cast(to) for name, to in union_all([before, after]).dtypes}
+
+    def suspects(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumns(common_types).select("*", _bucket(key, buckets))
+        return placed.join(differing, _BUCKET, "left_semi").select(rows.columns)
+
+    return diff(suspects(before), suspects(after), key)
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).alias(_BUCKET)
+
+
 def column_history(table: DataFrame, statements: DataFrame, key: str, column: str) -> DataFrame:
     """Return every value that a column of the stored rows has held, up to their first delete.
 

@@ -17,7 +17,7 @@ from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_CREATOR, DEVICE, RELATI
 from tablewarden.smarthome.model_keys import rekeyed_tables
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
-from tablewarden.smarthome.view_upkeep import LIMIT_VIEW, NAME_COPY, name_copy
+from tablewarden.smarthome.view_upkeep import LIMIT_VIEW, NAME_COPY, VIEWS
 from tablewarden.sources import catalog
 
 # Migration checks that values are there and unique. Stored values keep their size.
@@ -33,19 +33,29 @@ COUNT_BY_TYPE_VIEW = """
     SELECT device_type AS type, count(device_name) AS count FROM {devices} GROUP BY device_type
 """
 OWNED_DEVICES_VIEW = """
-    SELECT chip_id, email, device_name, device_type
+    SELECT {columns}
     FROM (SELECT *, pmod(xxhash64(device_id), {salts}) AS salt FROM {devices})
     JOIN (SELECT *, explode(sequence(0L, {salts} - 1)) AS salt FROM {accounts})
     USING (account_id, salt)
 """
+CROSS_DATABASE_TABLES = {"account": "accounts/account", "device": "devices/device"}
 
 
-def _define_owned_devices(spark: SparkSession, name: str, accounts: str, devices: str) -> DataFrame:
-    """Define the view of owned devices, salted for the owners that hold many of them by now."""
-    few_owners = fits_broadcast(spark.table(accounts))
-    salts = None if few_owners else pieces_per_key(spark.table(devices), ["account_id"])
-    query = OWNED_DEVICES_VIEW.format(accounts=accounts, devices=devices, salts=salts or "1L")
-    return catalog.define_view(spark, name, query)
+def owned_devices_query(
+    columns: str, accounts: str, devices: str, account_rows: DataFrame, device_rows: DataFrame
+) -> str:
+    """Return SQL that joins two relations, salted for the owners that hold many of these rows."""
+    salts = None if fits_broadcast(account_rows) else pieces_per_key(device_rows, ["account_id"])
+    return OWNED_DEVICES_VIEW.format(
+        columns=columns, accounts=accounts, devices=devices, salts=salts or "1L"
+    )
+
+
+def _define_owned_devices(run: Run, name: str, accounts: str, devices: str) -> DataFrame:
+    shown = "chip_id, email, device_name, device_type"
+    rows = map(run.spark.table, (accounts, devices))
+    query = owned_devices_query(shown, "{accounts}", "{devices}", *rows)
+    return run.store.publish_view(name, query, accounts=accounts, devices=devices)
 
 
 def provision(run: Run, namespace: str, replace: bool = False) -> None:
@@ -75,7 +85,7 @@ def _reloaded_keys(stored: DataFrame, reloaded: DataFrame, spec: TableSpec) -> D
 def link_databases(run: Run, namespace: str, accounts: str, devices: str) -> DataFrame:
     """Publish two stored tables in a database each, and return the view across them."""
     return _define_owned_devices(
-        run.spark,
+        run,
         f"{run.create_database(namespace)}.account_devices",
         run.publish(accounts, f"{namespace}_accounts", "account"),
         run.publish(devices, f"{namespace}_devices", "device"),
@@ -167,8 +177,8 @@ def cross_database_devices(
 ) -> DataFrame:
     """Store accounts and devices in two databases, and list owned devices through one view."""
     run = Run(spark, data_dir, out_dir, "cross_database_devices")
-    run.commit({"accounts/account": run.source("account"), "devices/device": run.source("device")})
-    return link_databases(run, namespace or run.namespace, "accounts/account", "devices/device")
+    run.commit({copy: run.source(name) for name, copy in CROSS_DATABASE_TABLES.items()})
+    return link_databases(run, namespace or run.namespace, *CROSS_DATABASE_TABLES.values())
 
 
 @job
@@ -191,11 +201,11 @@ def reload_and_publish_views(
     devices = screening.reject_where(devices, unknown_owner, "missing_parent")
     devices, last_device = renumber(devices, "device_id", screening.is_accepted())
     loaded = DEVICE.conform(screening.accepted(devices))
+    views = {NAME_COPY: loaded, LIMIT_VIEW.name: unique_view(accounts, LIMIT_VIEW)}
     tables = {
         "account": ACCOUNT.conform(accounts),
         "device": loaded,
-        NAME_COPY: name_copy(loaded),
-        LIMIT_VIEW.name: unique_view(accounts, LIMIT_VIEW),
+        **{name: VIEWS[name].lay_out(run.store, rows) for name, rows in views.items()},
     }
     old_ids = {key: F.col(f"old_{key}") for key in ("device_id", "account_id")}
     strays = DEVICE.conform(screening.rejected(devices).withColumns(old_ids), "status", "reason")
@@ -212,9 +222,9 @@ def reload_and_publish_views(
 
     namespace = namespace or run.namespace
     names = {table: run.publish(table, namespace) for table in tables}
-    by_type = COUNT_BY_TYPE_VIEW.format(devices=names["device"])
-    catalog.define_view(spark, f"{namespace}.device_count_by_type", by_type)
-    _define_owned_devices(spark, f"{namespace}.account_devices", names["account"], names["device"])
+    by_type = f"{namespace}.device_count_by_type"
+    run.store.publish_view(by_type, COUNT_BY_TYPE_VIEW, devices=names["device"])
+    _define_owned_devices(run, f"{namespace}.account_devices", names["account"], names["device"])
 
     shown = ["device_id", "chip_id", "device_name", "device_type", "account_id"]
     emails = spark.table(names["account"]).select("account_id", "email")

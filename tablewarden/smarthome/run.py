@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewarden.operators import screening
 from tablewarden.operators.keys import greatest_key
@@ -13,12 +15,15 @@ from tablewarden.operators.mutations import Write
 from tablewarden.operators.relational import union_all
 from tablewarden.operators.rules import RefusalLog
 from tablewarden.operators.spec import TableSpec
-from tablewarden.plans.staging import concurrently, new_folder
-from tablewarden.smarthome.inputs import input_path, read_input, require_declared_columns
+from tablewarden.plans.staging import concurrently, new_folder, stage
+from tablewarden.smarthome.inputs import SCHEMAS, input_path, read_input, require_declared_columns
 from tablewarden.smarthome.model import TABLES
 from tablewarden.smarthome.view_upkeep import with_views
 from tablewarden.sources import catalog, files
-from tablewarden.sources.datasets import Dataset
+from tablewarden.sources.datasets import Dataset, schema_text
+from tablewarden.sources.feeds import content_digest
+from tablewarden.sources.literals import no_rows
+from tablewarden.sources.published import PublishedStore
 from tablewarden.sources.store import Append, Store, TableWrite
 
 
@@ -37,6 +42,9 @@ class Run:
     The store in ``out_dir`` holds the tables that jobs maintain; without one, a new folder under
     ``spark.checkpoint.dir`` is used. It adopts the model tables in ``data_dir`` that it lacks.
     It points to their files instead of copying them, so those must stay as they are.
+
+    A delivery is known by its files and by a digest of its rows. So it is applied once, even if it
+    comes again under another path.
     """
 
     def __init__(
@@ -49,15 +57,28 @@ class Run:
         **settings: object,
     ):
         self.spark, self.data_dir, self.job = spark, data_dir, job
-        self.store = Store(spark, str(out_dir or new_folder(spark, job)))
+        self.store = PublishedStore(spark, str(out_dir or new_folder(spark, job)))
         self.refusals = RefusalLog()
-        deliveries = [self.delivery(feed) for feed in feeds]
-        self._step = f"{job}/{_digest(deliveries, sorted(settings.items()))}"
+        places = [files.fingerprint(spark, input_path(data_dir, feed)) for feed in feeds]
+        self._step = f"{job}/{_digest(places, sorted(settings.items()))}"
+        self._receipt: dict[str, TableWrite] = {}
+        if feeds and self.pending:
+            self._recognise(self.inputs(*feeds), _digest(sorted(settings.items())))
         self._greatest_keys: dict[str, int | None] = {}
         if adopted := self._tables_to_adopt():
             versions = {f"adopted/{name}": self.store.version + 1 for name in adopted}
             self.store.commit(adopted, versions)
 
+    def _recognise(self, feeds: Mapping[str, DataFrame], settings: str) -> None:
+        """Become the earlier run that was given the same rows, or else prepare a receipt."""
+        receipts, receipt = f"deliveries/{self.job}/{settings}", content_digest(*feeds.values())
+        if receipts in self.store:
+            receipt = stage(receipt)
+            if earlier := self.table(receipts).join(receipt, "content").first():
+                self._step = earlier.step
+                return
+        self._receipt = {receipts: Append(receipt.withColumn("step", F.lit(self._step)))}
+
     def _tables_to_adopt(self) -> dict[str, Dataset]:
         folder = files.qualified(self.spark, str(self.data_dir))
         return {
@@ -76,11 +97,16 @@ class Run:
         """The default prefix for this store's databases in the catalog."""
         return f"smarthome_{_digest(self.store.root)}"
 
-    def delivery(self, feed: str) -> str:
-        """Return a short name for the delivered files of a feed, once they have its columns."""
-        fingerprint = files.fingerprint(self.spark, input_path(self.data_dir, feed))
-        require_declared_columns(self.spark, self.data_dir, feed)
-        return _digest(fingerprint)
+    @property
+    def report_table(self) -> str:
+        """The name of this run's report in the store."""
+        return f"report/{self._step}"
+
+    def inputs(self, *feeds: str) -> dict[str, DataFrame]:
+        """Read delivered feeds, by name, and refuse one that lacks a declared column."""
+        for feed in feeds:
+            require_declared_columns(self.spark, self.data_dir, feed)
+        return {feed: self.input(feed) for feed in feeds}
 
     def input(self, name: str) -> DataFrame:
         """Read a feed or table from the input folder."""
@@ -98,10 +124,21 @@ class Run:
         """Read all tables of the model that the store has."""
         return {name: self.table(name) for name in TABLES if name in self.store}
 
+    def widen(self, name: str, feed: str) -> None:
+        """Let a table hold a feed's unchecked numbers. Its files are only read as wider types."""
+        stored = self.table(name)
+        wider = union_all([stored, no_rows(self.spark, SCHEMAS[feed])]).select(stored.columns)
+        if wider.dtypes != stored.dtypes:
+            self.store.commit({name: replace(self.store.folders(name), schema=schema_text(wider))})
+
+    def store_before(self) -> Store:
+        """Open the store as it stood before this run's commit."""
+        committed = self.store.counter(f"done/{self._step}") or self.store.version + 1
+        return Store(self.spark, self.store.root, committed - 1)
+
     def table_before(self, name: str) -> DataFrame:
         """Read a stored table as it stood before this run's commit."""
-        committed = self.store.counter(f"done/{self._step}") or self.store.version + 1
-        return Store(self.spark, self.store.root, committed - 1).read(name)
+        return self.store_before().read(name)
 
     def table_after(self, name: str) -> DataFrame:
         """Read a stored table as this run's commit has left it."""
@@ -134,7 +171,7 @@ class Run:
 
     def report(self) -> DataFrame:
         """Read the report that this run committed, now or before a restart."""
-        return self.table(f"report/{self._step}")
+        return self.table(self.report_table)
 
     def commit(
         self,
@@ -143,15 +180,17 @@ class Run:
         counters: Mapping[str, int] | None = None,
         screened: DataFrame | None = None,
         report: DataFrame | Dataset | None = None,
+        as_patches: bool = False,
     ) -> None:
         """Publish the run's tables and counters at once, and mark it as done.
 
         The rejected rows among ``screened`` are added to the table ``rejects/<job>``, and the
-        statements noted in ``refusals`` to ``refusals/<job>``. Stored views follow their tables.
+        statements noted in ``refusals`` to ``refusals/<job>``. Stored views follow their tables,
+        as in ``with_views``, which also explains ``as_patches``.
         """
-        tables = with_views(self.store, tables)
+        tables = with_views(self.store, tables, as_patches) | self._receipt
         if report is not None:
-            tables[f"report/{self._step}"] = report
+            tables[self.report_table] = report
         if screened is not None:
             tables[f"rejects/{self.job}"] = Append(screening.rejected(screened))
         if self.refusals:
@@ -166,7 +205,7 @@ class Run:
         return name
 
     def publish(self, table: str, database: str, name: str | None = None) -> str:
-        """Enter a stored table's current state in the catalog, and return its name there."""
+        """Enter a stored table in the catalog, where it follows every commit, and name it."""
         published = f"{self.create_database(database)}.{name or table}"
-        catalog.register_table(self.spark, published, self.store.dataset(table))
+        self.store.publish_table(published, table)
         return published

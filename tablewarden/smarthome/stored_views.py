@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +10,31 @@ from pyspark.sql import functions as F
 from tablewarden.functions.conditions import choose
 from tablewarden.functions.statements import is_op, once_each
 from tablewarden.operators import screening
-from tablewarden.operators.materialized import bound_columns, unique_view, with_conflicts
-from tablewarden.operators.mutations import Write, delete_matching
+from tablewarden.operators.materialized import require_bound_files, unique_view, with_conflicts
+from tablewarden.operators.mutations import Series, Statement, Write, delete_matching
 from tablewarden.operators.relational import union_all
 from tablewarden.operators.replay import Effects, replay, with_presence
 from tablewarden.plans.staging import stage
-from tablewarden.smarthome.model import ACCOUNT, DEFAULT_NAME
+from tablewarden.smarthome.model import ACCOUNT, DEFAULT_NAME, DEVICE, DEVICE_GUARDS
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
-from tablewarden.smarthome.view_upkeep import LIMIT_VIEW, NAME_COPY, name_copy
+from tablewarden.smarthome.view_upkeep import LIMIT_VIEW, NAME_COPY, VIEWS
 from tablewarden.sources.datasets import Dataset, write_split
 from tablewarden.sources.feeds import unseen
 
 # A view that is refreshed from changes needs the account's key, and takes limits unchecked.
 KEYED_LIMITS = ACCOUNT.only("account_id", *LIMIT_VIEW.names).alter("users_count_limit", dtype="int")
 
+# A tidying of near-default names and unnamed strays, which runs unless the caller has others.
+TIDYING = (
+    Statement(
+        "update",
+        "lower(rtrim(device_name)) = 'device' AND device_name != 'Device'",
+        {"device_name": "'Device'"},
+    ),
+    Statement("delete", "device_name IS NULL AND account_id IS NULL"),
+)
+
 _REFRESHED = {"stored": "account_limits", "conflict": "account_limit_conflicts"}
 
 
@@ -33,6 +43,15 @@ def refresh_limits(view: DataFrame, changes: DataFrame) -> Write:
     return replay(view, changes, "account_id", Effects.standard(LIMIT_VIEW.names))
 
 
+def _name_copy(run: Run) -> dict[str, Dataset]:
+    return {NAME_COPY: VIEWS[NAME_COPY].lay_out(run.store, run.table("device"))}
+
+
+def _limit_view(run: Run) -> dict[str, Dataset]:
+    rows = unique_view(run.table("account"), LIMIT_VIEW)
+    return {LIMIT_VIEW.name: VIEWS[LIMIT_VIEW.name].lay_out(run.store, rows)}
+
+
 def _view_and_conflicts(run: Run, rows: DataFrame) -> dict[str, Dataset]:
     flagged = with_conflicts(rows, "email", "status")
     labelled = flagged.withColumn("status", choose(F.col("status"), "conflict", "stored"))
@@ -56,7 +75,7 @@ def covering_name_lookup(
     """
     run = Run(spark, data_dir, out_dir, "covering_name_lookup")
     if rebuild or NAME_COPY not in run.store:
-        run.commit({NAME_COPY: name_copy(run.table("device"))})
+        run.commit(_name_copy(run))
     return run.table(NAME_COPY).filter(F.col("device_name") == name).drop("device_name")
 
 
@@ -64,14 +83,12 @@ def covering_name_lookup(
 def account_limit_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each account's email and user limit as a table of its own, unique on email.
 
-    Later writes to the store's accounts keep it current. A column that the table or its files
-    have lost or retyped refuses the rebuild, and leaves the earlier version in place.
+    Later writes to the store's accounts keep it current. A column that the table or any of its
+    files has lost or retyped refuses the rebuild, and leaves the earlier version in place.
     """
     run = Run(spark, data_dir, out_dir, "account_limit_view")
-    source = run.table("account")
-    for file in source.inputFiles()[:1]:
-        bound_columns(spark.read.parquet(unquote(file)), LIMIT_VIEW)
-    run.commit({LIMIT_VIEW.name: unique_view(source, LIMIT_VIEW)})
+    require_bound_files(run.table("account"), LIMIT_VIEW)
+    run.commit(_limit_view(run))
     return run.table(LIMIT_VIEW.name)
 
 
@@ -97,12 +114,39 @@ def account_limit_view_refresh(
     )
 
 
+@job
+def device_write_where(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    statements: Sequence[Statement] = TIDYING,
+) -> DataFrame:
+    """Run a caller's updates and deletes on the devices, and write only what they change.
+
+    Each statement sees those before it. An update is refused whole if it assigns the key, a
+    parameter or too long a text. The table is scanned for each statement, but only patched. Of the
+    store's views only the parts with a changed row are rewritten, in the same commit. Returns the
+    distinct rows of the copy by name, each with its ``device_count``, from that copy alone.
+    """
+    run = Run(spark, data_dir, out_dir, "device_write_where")
+    if NAME_COPY not in run.store:
+        run.store.commit(_name_copy(run))
+    series = Series(run.table("device"), "device_id")
+    for statement in statements:
+        with run.refusals.attempt(str(statement)):
+            series.add(statement.apply(series.rows, DEVICE_GUARDS["halves_view"], DEVICE))
+    run.commit({"device": series.write}, as_patches=True)
+    copy = run.table(NAME_COPY)
+    return copy.groupBy(copy.columns).agg(F.count("*").alias("device_count"))
+
+
 def _write_devices(run: Run) -> None:
-    accounts, devices = run.table("account"), run.table("device")
+    devices = run.table("device")
     if NAME_COPY not in run.store:
-        run.store.commit({NAME_COPY: name_copy(devices)})
+        run.store.commit(_name_copy(run))
     if LIMIT_VIEW.name not in run.store:
-        run.store.commit({LIMIT_VIEW.name: unique_view(accounts, LIMIT_VIEW)})
+        run.store.commit(_limit_view(run))
     feed, counters = unseen(run.input("device_change"), run.store, run.job)
     write = replay(devices, feed, "device_id", Effects.standard(["device_name"]))
     run.commit({"device": write}, counters=counters)

@@ -11,6 +11,7 @@ committed together with its output.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -20,15 +21,16 @@ from pyspark.sql import functions as F
 from tablewarden.functions.conditions import choose
 from tablewarden.functions.dates import utc_date
 from tablewarden.functions.statements import assigns, first_deletes, is_op, once_each
-from tablewarden.operators import materialized, screening, transactions
+from tablewarden.operators import materialized, screening
 from tablewarden.operators.fragments import FRAGMENT
-from tablewarden.operators.mutations import CHANGE_TYPE, Write
+from tablewarden.operators.mutations import Write
+from tablewarden.operators.open_transactions import carry_over
 from tablewarden.operators.quota import HELD, LIMIT, reject_over_quota
-from tablewarden.operators.relational import distinct_keys, lookup, missing
+from tablewarden.operators.relational import distinct_keys, lookup
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.operators.rules import guard_verdict
 from tablewarden.operators.spec import ForeignKey
-from tablewarden.plans.skew import narrowed_to, within_range_of
+from tablewarden.operators.transactions import COMMIT_ORDER, COMMIT_SEQ
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome import model
 from tablewarden.smarthome.inputs import FEED_ORDER, SCHEMAS
@@ -38,9 +40,10 @@ from tablewarden.smarthome.quotas import device_usage
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run, key_counter
 from tablewarden.smarthome.stored_views import KEYED_LIMITS, refresh_limits
-from tablewarden.smarthome.view_upkeep import with_views
+from tablewarden.smarthome.view_upkeep import patch_of, with_views
 from tablewarden.sources.datasets import write_split
-from tablewarden.sources.feeds import unseen
+from tablewarden.sources.feeds import content_name, unseen
+from tablewarden.sources.literals import no_rows
 from tablewarden.sources.store import Append, Patch
 from tablewarden.streaming.inbox import deliver
 from tablewarden.streaming.repeats import first_deliveries
@@ -63,19 +66,20 @@ def _follow(
 
     def with_upkeep(batch: DataFrame) -> BatchEffect:
         effect = handle(batch)
-        return BatchEffect(with_views(store, effect.tables), effect.counters)
+        return BatchEffect(with_views(store, effect.tables, as_patches=True), effect.counters)
 
     if inbox is None:
-        name = f"{run.job}/backfill-{run.delivery(feed)}"
-        inboxes = deliver(run.input(feed), FEED_ORDER[feed], stream_folder(store, name))
+        stored = run.inputs(feed)
+        name = f"{run.job}/backfill-{content_name(stored[feed])}"
+        deliveries = deliver(stored, FEED_ORDER[feed], stream_folder(store, name))
     else:
-        name, inboxes = f"{run.job}/inbox", [inbox]
-    for folder in inboxes:
-        arriving = read_inbox(spark, folder, SCHEMAS[feed], whole=inbox is None)
+        name, deliveries = f"{run.job}/inbox", [{feed: inbox}]
+    for folders in deliveries:
+        arriving = read_inbox(spark, folders[feed], SCHEMAS[feed], whole=inbox is None)
         drain(prepare(arriving), store, name, with_upkeep, output_mode)
     if output not in store:
         # A stream that has seen no file runs no batch, yet its tables should be there to read.
-        effect = handle(prepare(spark.createDataFrame([], SCHEMAS[feed])))
+        effect = with_upkeep(prepare(no_rows(spark, SCHEMAS[feed])))
         store.commit(effect.tables, effect.counters)
     return store.read(output)
 
@@ -84,11 +88,6 @@ def _senders(requests: DataFrame) -> DataFrame:
     return requests.select("seq", "email")
 
 
-def _patch(write: Write, key: str) -> Patch:
-    images = write.changes().filter(F.col(CHANGE_TYPE) != "update_before")
-    return Patch(key, images, removed=F.col(CHANGE_TYPE) == "delete")
-
-
 @job
 def stream_request_routing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, inbox: str | None = None
@@ -184,7 +183,7 @@ def stream_limit_view_refresh(
     def refresh(batch: DataFrame) -> BatchEffect:
         changes, counters = unseen(batch, run.store, run.job)
         write = refresh_limits(run.store.read(view, for_batch=changes), changes)
-        return BatchEffect({view: _patch(write, "account_id")}, counters)
+        return BatchEffect({view: patch_of(write, "account_id")}, counters)
 
     return _follow(run, "account_change", inbox, refresh, view)
 
@@ -287,7 +286,7 @@ def stream_type_count_view(
         write = replay(known, statements, "device_id", effects)
         write = Write(write.rows, stage(write.transitions))
         counts = materialized.refresh_counts(run.table("type_counts"), write, *counted)
-        tables = {"counted_devices": _patch(write, "device_id"), "type_counts": counts}
+        tables = {"counted_devices": patch_of(write, "device_id"), "type_counts": counts}
         return BatchEffect(tables, counters)
 
     view = _follow(run, "device_change", inbox, refresh, "type_counts")
@@ -307,24 +306,42 @@ def stream_committed_statements(
     run = Run(spark, data_dir, out_dir, "stream_committed_statements")
 
     def release(batch: DataFrame) -> BatchEffect:
-        arrived, counters = unseen(batch, run.store, run.job)
-        if "ended_transactions" in run.store:
-            over = within_range_of(run.table("ended_transactions"), arrived, "txn_id")
-            arrived = missing(arrived, over, "txn_id", unique=True)
-        known = arrived = stage(once_each(arrived))
-        ended = run.store.write("ended_transactions", transactions.transaction_ends(arrived))
-        ends = ended.read(spark)
-        if "held_statements" in run.store:
-            commits = ends.filter("committed")
-            held = within_range_of(run.table("held_statements"), commits, "txn_id")
-            known = arrived.unionByName(narrowed_to(held, commits, ["txn_id"]))
-        waiting = transactions.with_ends(arrived, ends).filter("end_seq IS NULL")
-        tables = {
-            "committed_statements": Append(transactions.committed_statements(known, ends)),
-            "ended_transactions": Append(ended),
-            "held_statements": Append(waiting.select(arrived.columns)),
-        }
-        return BatchEffect(tables, counters)
+        progress = carry_over(batch, run.store, run.job)
+        released = Append(once_each(progress.committed))
+        return BatchEffect({"committed_statements": released, **progress.tables}, progress.counters)
 
     released = _follow(run, "device_change", inbox, release, "committed_statements")
-    return released.select("seq", "txn_id", "op", "device_id", transactions.COMMIT_SEQ)
+    return released.select("seq", "txn_id", "op", "device_id", COMMIT_SEQ)
+
+
+@job
+def stream_transaction_apply(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Keep the device table current from arriving transactions, each applied whole at its commit.
+
+    Batches must follow seq order, and a transaction may span any number of them. After each batch
+    the table holds all that has committed, unchecked, and nothing else. Returns the devices, each
+    with the ``commit_seq`` of the last transaction that added or updated it.
+    """
+    run, stamps = Run(spark, data_dir, out_dir, "stream_transaction_apply"), "device_commits"
+    run.widen("device", "device_change")
+    if stamps not in run.store:
+        run.store.commit({stamps: no_rows(spark, f"device_id bigint, {COMMIT_SEQ} bigint")})
+    effects = Effects.standard(DEVICE.without("device_id").names)
+    effects = replace(effects, sets={**effects.sets, COMMIT_SEQ: is_op("update")})
+
+    def apply(batch: DataFrame) -> BatchEffect:
+        progress = carry_over(batch, run.store, run.job)
+        committed = stage(progress.committed)
+        devices = run.store.read("device", for_batch=committed)
+        unstamped = devices.withColumn(COMMIT_SEQ, F.lit(None).cast("long"))
+        write = replay(unstamped, committed, "device_id", effects, COMMIT_ORDER)
+        # An insert that found its key taken has touched nothing.
+        touched = write.transitions.filter(f"after IS NULL OR after.{COMMIT_SEQ} IS NOT NULL")
+        write = Write(write.rows, touched).staged()
+        tables = {"device": write.select(devices.columns), stamps: patch_of(write, "device_id")}
+        return BatchEffect(tables | progress.tables, progress.counters)
+
+    stamped = _follow(run, "device_change", inbox, apply, stamps)
+    return run.table("device").join(stamped, "device_id", "left")

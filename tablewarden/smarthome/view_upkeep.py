@@ -1,75 +1,203 @@
-"""Keep the stored view of user limits and the copy by device name in step with their tables."""
+"""Keep the stored views in step with their tables, rewriting only the parts that change."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import holds
-from tablewarden.operators.materialized import covering_copy, refresh_rows, with_conflicts
+from tablewarden.operators import materialized
 from tablewarden.operators.mutations import CHANGE_TYPE, Write
-from tablewarden.operators.relational import matching, union_all
-from tablewarden.plans.staging import stage
+from tablewarden.operators.relational import lookup, matching, union_all
+from tablewarden.plans.staging import concurrently, stage
 from tablewarden.smarthome.model import ACCOUNT, TABLES
 from tablewarden.sources.datasets import Dataset
-from tablewarden.sources.store import Append, Patch, Store, TableWrite
+from tablewarden.sources.parts import PART, Layout, has_room, read_parts
+from tablewarden.sources.published import PublishedStore
+from tablewarden.sources.store import Append, Patch, TableWrite
 
 NAME_COPY = "device_by_name"
+OWNER_VIEW = "device_owners"
 LIMIT_VIEW = replace(ACCOUNT.only("email", "users_count_limit"), name="account_limit_view")
 # Accounts that a write has left with a shared email wait here, so that the view stays unique.
 LIMIT_CONFLICTS = "account_limit_view_conflicts"
 
-
-def name_copy(devices: DataFrame) -> DataFrame:
-    """Return the copy of devices that answers lookups of type and power source by name."""
-    return covering_copy(devices, "device_name", ["device_type", "powered_by"], "device_id")
-
-
-def with_views(store: Store, tables: Mapping[str, TableWrite | Write]) -> dict[str, TableWrite]:
+Tables = Mapping[str, DataFrame]
+Writes = dict[str, TableWrite]
+Growth = Mapping[int, int]
+
+
+@dataclass(frozen=True)
+class StoredView:
+    """A view of some columns of a table, stored in parts. Subclasses show other rows."""
+
+    name: str
+    tables: Sequence[str]
+    layout: Layout
+
+    def build(self, store: PublishedStore, tables: Tables) -> Writes:
+        """Write the whole view of ``tables``, and return what to commit."""
+        return {self.name: self.lay_out(store, tables[self.tables[0]])}
+
+    def lay_out(self, store: PublishedStore, rows: DataFrame) -> Dataset:
+        """Write rows as a new version of the view, cut into parts afresh."""
+        return self.layout.write(rows, store.folder(self.name))
+
+    def refresh(self, store: PublishedStore, changes: Tables) -> Writes | None:
+        """Write the parts that the images of some tables change. None asks for a new ``build``."""
+        stored = store.folders(self.name)
+        if stored.cuts is None:
+            return None
+        delta, growth = materialized.delta_by_part(self._delta(store, changes), self.layout, stored)
+        if not has_room(stored, growth):
+            return None
+        return self._rewrite(store, delta, growth) if growth else {}
+
+    def _delta(self, store: PublishedStore, changes: Tables) -> DataFrame:
+        return materialized.signed(changes[self.tables[0]])
+
+    def _rewrite(self, store: PublishedStore, delta: DataFrame, growth: Growth) -> Writes:
+        stored, folder = store.folders(self.name), store.folder(self.name)
+        rows = materialized.refresh_parts(read_parts(store.spark, stored, growth), delta)
+        return {self.name: self.layout.overwrite_dealt(stored, rows, growth, folder)}
+
+
+class _UniqueLimits(StoredView):
+    """The view of user limits. An email's rows lie in one part of it, or among its conflicts."""
+
+    def build(self, store: PublishedStore, tables: Tables) -> Writes:
+        unique, conflicts = self._apart(tables["account"])
+        return {self.name: self.lay_out(store, unique), LIMIT_CONFLICTS: conflicts}
+
+    def _rewrite(self, store: PublishedStore, delta: DataFrame, growth: Growth) -> Writes:
+        stored, folder = store.folders(self.name), store.folder(self.name)
+        known = read_parts(store.spark, stored, growth).drop(PART)
+        if LIMIT_CONFLICTS in store:
+            known = union_all([known, store.read(LIMIT_CONFLICTS)])
+        unique, conflicts = self._apart(stage(materialized.with_delta(known, delta, "_copy")))
+        rows = self.layout.with_part(unique, stored)
+        written = self.layout.overwrite(stored, rows, growth, folder)
+        return {self.name: written, LIMIT_CONFLICTS: conflicts}
+
+    def _apart(self, rows: DataFrame) -> list[DataFrame]:
+        flagged = materialized.with_conflicts(rows, "email", "_conflict")
+        flagged = stage(flagged.select(*self.layout.columns, "_conflict"))
+        return [flagged.filter(test).drop("_conflict") for test in ("NOT _conflict", "_conflict")]
+
+
+class _OwnedDevices(StoredView):
+    """The join of devices to their owners' emails."""
+
+    _DEVICE = ("account_id", "device_id", "device_name", "device_type")
+    _OWNER = ("account_id", "email")
+
+    def build(self, store: PublishedStore, tables: Tables) -> Writes:
+        devices, owners = tables["device"].select(*self._DEVICE), tables["account"]
+        joined = lookup(devices, owners.select(*self._OWNER), "account_id", "inner")
+        return {self.name: self.lay_out(store, stage(joined))}
+
+    def _delta(self, store: PublishedStore, changes: Tables) -> DataFrame:
+        def side(table: str, columns: Sequence[str]) -> materialized.JoinSide:
+            return materialized.JoinSide(store.read(table).select(*columns), changes.get(table))
+
+        sides = side("device", self._DEVICE), side("account", self._OWNER)
+        return materialized.join_delta(*sides, "account_id")
+
+
+# The hash of the device's id lets a very common name or a large account span several parts. Unlike
+# the id itself, it keeps new rows from gathering in the last of them.
+_BY_NAME = Layout(
+    columns=("device_name", "device_type", "powered_by"),
+    order=("device_name", "xxhash64(device_id)"),
+)
+_BY_OWNER = Layout(
+    columns=("account_id", "device_id", "email", "device_name", "device_type"),
+    order=("xxhash64(account_id)", "xxhash64(device_id)"),
+)
+VIEWS = {
+    view.name: view
+    for view in (
+        StoredView(NAME_COPY, ["device"], _BY_NAME),
+        _UniqueLimits(LIMIT_VIEW.name, ["account"], Layout(LIMIT_VIEW.names, ["email"])),
+        _OwnedDevices(OWNER_VIEW, ["account", "device"], _BY_OWNER),
+    )
+}
+
+
+def patch_of(write: Write, key: str) -> Patch:
+    """Return a write with one transition per key as a patch, which spares rewriting its table."""
+    images = write.changes().filter(F.col(CHANGE_TYPE) != "update_before")
+    return Patch(key, images, removed=F.col(CHANGE_TYPE) == "delete")
+
+
+def with_views(
+    store: PublishedStore, tables: Mapping[str, TableWrite | Write], as_patches: bool = False
+) -> Writes:
     """Add to a commit's tables the next state of those views that the store holds.
 
-    A ``Write`` or ``Patch`` moves a view by its old and new rows, and an ``Append`` adds to it.
-    If a table is replaced without row images, its view is built anew from the written files.
+    A ``Write``, ``Patch`` or ``Append`` moves a view by its old and new rows, and only the parts in
+    which those lie are rewritten. If a table is replaced without row images, or a part would grow
+    too large, the view is built anew. A ``Write`` replaces its table, or patches it if asked to.
     """
-    writes = {name: new.rows if isinstance(new, Write) else new for name, new in tables.items()}
-    for table, parts, lay_out in (
-        ("account", [LIMIT_VIEW.name, LIMIT_CONFLICTS], _limits_and_conflicts),
-        ("device", [NAME_COPY], lambda rows: [name_copy(rows)]),
-    ):
-        if table in tables and parts[0] in store and parts[0] not in tables:
-            writes.update(_follow(store, table, tables[table], parts, lay_out))
+    held = [view for view in VIEWS.values() if view.name in store and view.name not in tables]
+    due = [view for view in held if tables.keys() & view.tables]
+    read = {table for view in due for table in view.tables}
+    moved = {name: _unfold(store, name, tables[name], as_patches) for name in read & tables.keys()}
+
+    def follow(view: StoredView) -> Writes:
+        changes = {name: moved[name].changes for name in view.tables if name in moved}
+        has_images = all(images is not None for images in changes.values())
+        if has_images and (refreshed := view.refresh(store, changes)) is not None:
+            return refreshed
+        states = {name: moved[name].rows if name in moved else store.read(name) for name in read}
+        return view.build(store, states)
+
+    writes = {**tables, **{name: move.write for name, move in moved.items()}}
+    for name, write in writes.items():
+        if isinstance(write, Write):
+            writes[name] = patch_of(write, TABLES[name].key) if as_patches else write.rows
+    for view_writes in concurrently(store.spark, follow, due):
+        writes.update(view_writes)
     if LIMIT_VIEW.name in tables and LIMIT_CONFLICTS in store:
         writes[LIMIT_CONFLICTS] = store.read(LIMIT_CONFLICTS).limit(0)
     return writes
 
 
-def _limits_and_conflicts(rows: DataFrame) -> list[DataFrame]:
-    flagged = with_conflicts(stage(rows.select(LIMIT_VIEW.names)), "email", "_conflict")
-    return [flagged.filter(test).drop("_conflict") for test in ("NOT _conflict", "_conflict")]
+class _Move(NamedTuple):
+    """A ``write`` that is cheap to use again, its table's next ``rows``, and any images."""
 
+    write: TableWrite | Write
+    rows: DataFrame
+    changes: DataFrame | None
 
-def _follow(
-    store: Store,
-    table: str,
-    write: TableWrite | Write,
-    parts: Sequence[str],
-    lay_out: Callable[[DataFrame], Sequence[DataFrame]],
-) -> dict[str, TableWrite]:
-    if isinstance(write, Write | Patch):
-        changes = write.changes() if isinstance(write, Write) else _images(store.read(table), write)
-        view = union_all(store.read(name) for name in parts if name in store)
-        return dict(zip(parts, lay_out(refresh_rows(view, changes, TABLES[table].key))))
-    rows = write.rows if isinstance(write, Append) else write
-    written = rows if isinstance(rows, Dataset) else store.write(table, rows)
-    states = {table: written, **dict(zip(parts, lay_out(written.read(store.spark))))}
-    return {name: Append(new) if isinstance(write, Append) else new for name, new in states.items()}
 
+def _unfold(store: PublishedStore, table: str, write: TableWrite | Write, as_patch: bool) -> _Move:
+    if isinstance(write, Write):
+        # A write that becomes a patch may have been made on just the rows that it needed.
+        write = write.staged()
+        rows = _patched(store.read(table), patch_of(write, TABLES[table].key))
+        return _Move(write, rows if as_patch else write.rows, write.changes())
+    if isinstance(write, Patch):
+        write, before = replace(write, rows=stage(write.rows)), store.read(table)
+        old = stage(matching(before, write.rows, write.key, unique=True))
+        images = _images(delete=old, insert=_patched(old.limit(0), write))
+        return _Move(write, _patched(before, write), images)
+    given = write.rows if isinstance(write, Append) else write
+    written = given if isinstance(given, Dataset) else store.write(table, given)
+    new = written.read(store.spark)
+    if isinstance(write, Append):
+        return _Move(Append(written), union_all([store.read(table), new]), _images(insert=new))
+    return _Move(written, new, None)
 
-def _images(table: DataFrame, patch: Patch) -> DataFrame:
-    old = matching(table, patch.rows, patch.key, unique=True)
+
+def _patched(table: DataFrame, patch: Patch) -> DataFrame:
     new = patch.rows.filter(~holds(F.lit(patch.removed)))
-    images = {"delete": old, "insert": new}
-    return union_all(rows.withColumn(CHANGE_TYPE, F.lit(kind)) for kind, rows in images.items())
+    return union_all([table.join(patch.rows, patch.key, "left_anti"), new]).select(table.columns)
+
+
+def _images(**by_kind: DataFrame) -> DataFrame:
+    return union_all(rows.withColumn(CHANGE_TYPE, F.lit(kind)) for kind, rows in by_kind.items())

@@ -1,14 +1,17 @@
-"""Deliver a stored feed to an inbox folder piece by piece, to backfill a stream with it."""
+"""Deliver stored feeds to inbox folders piece by piece, to backfill a stream with them."""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 
+from tablewarden.operators.relational import union_all
 from tablewarden.plans.ordered import block_cutter
 from tablewarden.plans.skew import input_bytes, shuffle_partitions
+from tablewarden.plans.staging import concurrently
 from tablewarden.sources import files
 from tablewarden.sources.datasets import write_split
 
@@ -16,23 +19,31 @@ FEWEST_PIECES = 3
 PIECE_BYTES_PER_PARTITION = 128 * 1024**2
 
 
-def deliver(feed: DataFrame, order: str, folder: str) -> Iterator[str]:
-    """Move one piece after another into ``folder/inbox``, yielding that path after each.
+def deliver(feeds: Mapping[str, DataFrame], order: str, folder: str) -> Iterator[dict[str, str]]:
+    """Move the next piece of every feed into its inbox under ``folder``, and yield the inboxes.
 
-    Pieces are ranges of ``order``, each small enough for one wave of shuffle tasks.
-    They are cut once and listed in ``folder``, so that a restart goes on with the same pieces.
+    Pieces are ranges of ``order``, the same in all feeds, each small enough for one wave of shuffle
+    tasks. They are cut once and listed in ``folder``, so that a restart goes on with the same ones.
     """
-    spark = feed.sparkSession
-    listing = f"{folder}/pieces.txt"
+    places = union_all(feed.select(order) for feed in feeds.values())
+    spark, listing = places.sparkSession, f"{folder}/pieces.json"
     if not files.exists(spark, listing):
-        piece_bytes = PIECE_BYTES_PER_PARTITION * shuffle_partitions(feed)
-        pieces = max(FEWEST_PIECES, math.ceil(input_bytes(feed) / piece_bytes))
-        labels = [str(number) for number in range(pieces)]
-        numbered = block_cutter(feed, order, pieces, "piece").transform(feed)
-        numbered = numbered.withColumn("piece", numbered["piece"].cast("int"))
-        cut = write_split(numbered, folder, "piece", labels)
-        files.create_text(spark, listing, "\n".join(part.paths[0] for part in cut.values()))
-    for number, piece in enumerate(files.read_text(spark, listing).splitlines()):
-        if files.exists(spark, piece):
-            files.move(spark, piece, f"{folder}/inbox/{number}")
-        yield f"{folder}/inbox"
+        piece_bytes = PIECE_BYTES_PER_PARTITION * shuffle_partitions(places)
+        count = max(FEWEST_PIECES, math.ceil(input_bytes(places) / piece_bytes))
+        cutter = block_cutter(places, order, count, "piece")
+
+        def cut(feed: DataFrame) -> list[str]:
+            numbered = feed.withColumn("piece", feed["piece"].cast("int"))
+            parts = write_split(numbered, folder, "piece", [*map(str, range(count))])
+            return [part.paths[0] for part in parts.values()]
+
+        pieces = concurrently(spark, cut, [*map(cutter.transform, feeds.values())])
+        files.create_text(spark, listing, json.dumps(dict(zip(feeds, pieces))))
+
+    pieces = json.loads(files.read_text(spark, listing))
+    inboxes = {name: f"{folder}/inbox/{name}" for name in pieces}
+    for number, due in enumerate(zip(*pieces.values())):
+        for piece, inbox in zip(due, inboxes.values()):
+            if files.exists(spark, piece):
+                files.move(spark, piece, f"{inbox}/{number}")
+        yield inboxes
