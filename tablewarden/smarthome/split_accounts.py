@@ -14,11 +14,10 @@ from tablewarden.operators.fragments import FRAGMENT, Parts
 from tablewarden.operators.mutations import Statement
 from tablewarden.operators.relational import union_all
 from tablewarden.operators.replay import Effects, replay
-from tablewarden.plans.staging import stage
+from tablewarden.plans.staging import LoopState, stage
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_FRAGMENTS, EMAIL_ENDINGS
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
-from tablewarden.sources import catalog
 from tablewarden.sources.datasets import Dataset, write_split
 from tablewarden.sources.store import Append
 
@@ -71,7 +70,8 @@ def account_fragments_lifecycle(
     """Split accounts over two databases, then update, delete and read them as one table.
 
     Every third id gets a user limit of 10, an update of their emails is refused, and then all
-    accounts with that limit are deleted. Both databases offer the whole as ``account_view``.
+    accounts with that limit are deleted. Both databases offer the whole as ``account_view``,
+    which shows every later write to the fragments.
     """
     run = Run(spark, data_dir, out_dir, "account_fragments_lifecycle")
     _split_accounts(run)
@@ -83,13 +83,11 @@ def account_fragments_lifecycle(
     parts = ACCOUNT_FRAGMENTS.delete(parts, F.col("users_count_limit") == 10)
     run.commit({FRAGMENT_TABLES[name]: rows for name, rows in parts.items()})
 
-    databases = {name: f"{namespace or run.namespace}_{name}" for name in FRAGMENT_TABLES}
-    whole = " UNION ALL ".join(
-        f"SELECT *, '{name}' AS {FRAGMENT} FROM {run.publish(table, databases[name], 'account')}"
-        for name, table in FRAGMENT_TABLES.items()
-    )
-    for database in databases.values():
-        view = catalog.define_view(spark, f"{database}.account_view", whole)
+    homes = {part: f"{namespace or run.namespace}_{part}" for part in parts}
+    names = {part: run.publish(FRAGMENT_TABLES[part], homes[part], "account") for part in parts}
+    selects = [f"SELECT *, '{part}' AS {FRAGMENT} FROM {{{part}}}" for part in parts]
+    for home in homes.values():
+        view = run.store.publish_view(f"{home}.account_view", " UNION ALL ".join(selects), **names)
     return view.select(_SHOWN)
 
 
@@ -148,7 +146,8 @@ def fragment_write_where(
     number of the statement that deleted it. Both fragments change in one commit.
     """
     run = Run(spark, data_dir, out_dir, "fragment_write_where")
-    parts, deleted = stored_fragments(run), []
+    parts, deleted, state = stored_fragments(run), [], LoopState()
+    shown = ["account_id", FRAGMENT, "users_count_limit", "deleted_by"]
     for number, statement in enumerate(statements, 1):
         where = statement.condition
         with run.refusals.attempt(str(statement)):
@@ -156,9 +155,11 @@ def fragment_write_where(
                 parts = ACCOUNT_FRAGMENTS.update(parts, where, statement.assignments, FRAGMENT_ROW)
             else:
                 gone = ACCOUNT_FRAGMENTS.union(parts).filter(where)
-                deleted.append(gone.withColumn("deleted_by", F.lit(number)))
+                deleted.append(stage(gone.withColumn("deleted_by", F.lit(number)).select(shown)))
                 parts = ACCOUNT_FRAGMENTS.delete(parts, where)
+            # Otherwise each statement would be planned and run through all those before it.
+            if number < len(statements):
+                parts = ACCOUNT_FRAGMENTS.split(state.advance(ACCOUNT_FRAGMENTS.union(parts)))
     run.commit({FRAGMENT_TABLES[name]: rows for name, rows in parts.items()})
     left = ACCOUNT_FRAGMENTS.union(stored_fragments(run)).selectExpr("*", "int(NULL) AS deleted_by")
-    shown = ["account_id", FRAGMENT, "users_count_limit", "deleted_by"]
     return union_all([left, *deleted]).select(shown)

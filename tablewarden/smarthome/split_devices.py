@@ -21,12 +21,12 @@ from tablewarden.plans.staging import concurrently, stage
 from tablewarden.smarthome.model import DEVICE, DEVICE_HALVES
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
-from tablewarden.sources import catalog
 from tablewarden.sources.datasets import Dataset, bucket_count
 from tablewarden.sources.store import Append
 
 WHOLE_ROW = DEVICE.only(*DEVICE_HALVES.columns)
 HALF_TABLES = {name: f"{name}/device" for name in DEVICE_HALVES.groups}
+WHOLE_DEVICES_VIEW = "SELECT * FROM {info} AS i JOIN {parameters} AS p USING (device_id)"
 
 # A tidying of names and descriptions, which runs unless the caller has other statements.
 RELABELLING = (
@@ -79,7 +79,8 @@ def device_halves_lifecycle(
     """Split devices over two databases, then update, delete and read them as one table.
 
     Even ids are described as ``Broken``, which rewrites only the info half. An update of the
-    power source is refused. Then all broken devices are deleted from both halves.
+    power source is refused. Then all broken devices are deleted from both halves. The whole is
+    offered as ``device_view``, which shows every later write to the halves.
     """
     run = Run(spark, data_dir, out_dir, "device_halves_lifecycle")
     _split_devices(run)
@@ -95,11 +96,11 @@ def device_halves_lifecycle(
     run.commit(_by_table(DEVICE_HALVES.delete(stored_halves(run), broken)))
 
     namespace = run.create_database(namespace or run.namespace)
-    info, parameters = (
-        run.publish(table, f"{namespace}_{name}", "device") for name, table in HALF_TABLES.items()
-    )
-    whole = f"SELECT * FROM {info} AS info JOIN {parameters} AS parameters USING (device_id)"
-    return catalog.define_view(spark, f"{namespace}.device_view", whole)
+    halves = {
+        name: run.publish(table, f"{namespace}_{name}", "device")
+        for name, table in HALF_TABLES.items()
+    }
+    return run.store.publish_view(f"{namespace}.device_view", WHOLE_DEVICES_VIEW, **halves)
 
 
 @job
