@@ -99,11 +99,13 @@ def rekey_accounts(
     An account's last key change counts. It is dropped if the new key is null, belongs to an
     account or is wanted by another one too. Groups, memberships and upgrades can't be without
     their account, so they always follow it. Orphans that point to a new key are quarantined.
+    Changes that an earlier delivery has applied are set aside, in whatever files they come again.
     """
     action = Action(action)
     run = Run(spark, data_dir, out_dir, "rekey_accounts", "account_change", action=action.value)
     accounts, devices = run.table_before("account"), run.table_before("device")
-    moves = run.input("account_change").filter(assigns("account_id"))
+    feed, counters = unseen(run.input("account_change"), run.store_before(), run.job)
+    moves = feed.filter(assigns("account_id"))
     moves = moves.select("seq", "account_id", F.col("new_account_id").alias(NEW_KEY))
     entries = latest(moves, "account_id", "seq")
     entries = stage(referential.screen_key_changes(entries, accounts, "account_id"))
@@ -117,7 +119,7 @@ def rekey_accounts(
             staying = screening.accepted(tables["device"].marked).select(devices.columns)
             owned = referential.follow_key_changes(staying, rekeyed, DEVICE_OWNER, key_map, action)
             changed = {**rekeyed_tables(run, tables), "device": owned}
-        run.commit(changed, screened=entries)
+        run.commit(changed, counters=counters if changed else {}, screened=entries)
 
     owner, blocks = F.col("account_id"), F.isnotnull(NEW_KEY)
     heir = DEVICE_OWNER.default if referential.has_default_parent(rekeyed, DEVICE_OWNER) else owner

@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.statements import is_op, once_each
 from tablewarden.operators import mutations, screening, snapshots, transactions
-from tablewarden.operators.keys import assign_keys
-from tablewarden.operators.relational import matching, union_all, with_match
+from tablewarden.operators.keys import Keyed, assign_keys, draw_keys
+from tablewarden.operators.open_transactions import carry_over
+from tablewarden.operators.relational import lookup, matching, union_all, with_match
 from tablewarden.operators.replay import Effects, replay
-from tablewarden.plans.staging import stage
+from tablewarden.plans.skew import within_range_of
+from tablewarden.plans.staging import new_folder, stage
 from tablewarden.smarthome.inputs import read_input, read_inputs
 from tablewarden.smarthome.model import DEFAULT_NAME, DEVICE, DEVICE_GUARDS, DEVICE_VALUES
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
-from tablewarden.sources.feeds import unseen
-from tablewarden.sources.store import Append
+from tablewarden.sources.store import Append, Patch
 
 UNCHECKED_DEVICE = DEVICE.alter("device_type", dtype="int")
 
+_OUTCOMES = "transaction_keys"
+
 
 def _unguarded_effects() -> Effects:
     return Effects.standard(DEVICE.without("device_id").names)
@@ -29,21 +32,61 @@ def _unguarded_effects() -> Effects:
 def transaction_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the committed transactions to the device table, in the order of their commits.
 
-    Rolled-back and unfinished transactions leave no trace. Values are taken unchecked. The last
-    end of a transaction is committed with the table, so none is applied twice, in whatever files
-    it comes again.
+    Rolled-back and unfinished transactions leave no trace in it. Values are taken unchecked. The
+    feed may come in consecutive, even overlapping, deliveries: an open transaction is held until
+    a later one ends it, and none is applied twice.
     """
     run = Run(spark, data_dir, out_dir, "transaction_replay", "device_change")
     if run.pending:
-        feed = run.input("device_change")
-        ends, counters = unseen(transactions.transaction_ends(feed), run.store, run.job, "end_seq")
-        committed = transactions.committed_statements(feed, ends)
+        progress = carry_over(run.input("device_change"), run.store, run.job)
         effects, order = _unguarded_effects(), transactions.COMMIT_ORDER
-        write = replay(run.table("device"), committed, "device_id", effects, order)
-        run.commit({"device": write.rows}, counters=counters)
+        write = replay(run.table("device"), progress.committed, "device_id", effects, order)
+        run.commit({"device": write, **progress.tables}, counters=progress.counters)
     return run.table("device")
 
 
+def _draw_keys(run: Run, inserts: DataFrame) -> Keyed:
+    """Key the new inserts. Those that were held have their key from when they arrived."""
+    inserts, after = inserts.drop("device_id"), run.last_key(DEVICE)
+    if _OUTCOMES not in run.store:
+        return assign_keys(inserts, "device_id", "seq", after)
+    drawn = within_range_of(run.table(_OUTCOMES), inserts, "seq").select("seq", "device_id")
+    inserts = stage(lookup(inserts, drawn, "seq"))
+    return draw_keys(inserts, "device_id", "seq", F.isnull("device_id"), after)
+
+
+def _overtaken(run: Run, claims: DataFrame) -> DataFrame:
+    """Return the stored inserts whose chip an earlier insert claims, now that it has committed."""
+    first = claims.groupBy("chip_id").agg(F.min("seq").alias("first_seq"))
+    rivals = lookup(run.table(_OUTCOMES).filter("status = 'stored'"), first, "chip_id", "inner")
+    losers = rivals.filter("first_seq < seq").drop("first_seq", screening.STATUS)
+    return stage(screening.reject_where(losers, F.lit(True), "duplicate", "chip_id_unique"))
+
+
+def _store_inserts(run: Run) -> None:
+    feed = run.input("device_change").filter(~is_op("update", "delete"))
+    progress, resumed = carry_over(feed, run.store, run.job), _OUTCOMES in run.store
+    inserts = stage(once_each(transactions.with_ends(progress.writes, progress.ends)))
+    inserts, last_key = _draw_keys(run, inserts)
+    inserts = screening.reject_where(inserts, F.isnull("end_seq"), "open")
+    inserts = screening.reject_where(inserts, ~F.col("committed"), "rolled_back")
+    inserts = screening.reject_invalid(inserts, DEVICE_VALUES)
+
+    losers = _overtaken(run, screening.accepted(inserts)) if resumed else inserts.limit(0)
+    devices = run.table("device").join(losers, "device_id", "left_anti")
+    inserts = screening.reject_duplicates(inserts, ["chip_id"], "seq", devices)
+    inserts = stage(screening.conclude(inserts, "stored"))
+    added, judged = screening.accepted(inserts), union_all([inserts, losers])
+    outcomes = judged.select("seq", "txn_id", "device_id", "chip_id", screening.STATUS)
+    tables = {"device": Append(DEVICE.conform(added)), _OUTCOMES: outcomes, **progress.tables}
+    if resumed:
+        changed = DEVICE.conform(union_all([added, losers]), screening.REASON)
+        tables["device"] = Patch("device_id", changed, removed=~screening.is_accepted())
+        tables[_OUTCOMES] = Patch("seq", outcomes)
+    settled = judged.filter("status != 'open'")
+    run.commit(tables, {"device": last_key}, progress.counters, screened=settled)
+
+
 @job
 def transaction_identity_keys(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -51,26 +94,17 @@ def transaction_identity_keys(
     """Draw a key for every insert of the transactions as it arrives, and store the committed ones.
 
     Keys follow arrival order and are never reused, so work that is undone leaves gaps. Returns
-    every insert as ``stored``, ``rolled_back``, ``open``, ``invalid`` or ``duplicate``; one that is
-    rejected doesn't affect its transaction. An insert that comes again keeps its first outcome.
+    every insert so far as ``stored``, ``rolled_back``, ``open``, ``invalid`` or ``duplicate``; one
+    that is rejected doesn't affect its transaction.
+
+    An open insert keeps its key until a later delivery ends its transaction. A chip goes to the
+    committed insert that arrived first, even if another one was stored with it in the meantime. So
+    any cut of the feed into deliveries gives the same table.
     """
     run = Run(spark, data_dir, out_dir, "transaction_identity_keys", "device_change")
-    feed, outcomes = run.input("device_change"), "transaction_keys"
     if run.pending:
-        new, counters = unseen(feed.filter(is_op("insert")), run.store, run.job)
-        inserts = stage(once_each(transactions.with_ends(new, transactions.transaction_ends(feed))))
-        inserts, last_key = assign_keys(inserts, "device_id", "seq", run.last_key(DEVICE))
-        inserts = screening.reject_where(inserts, F.isnull("end_seq"), "open")
-        inserts = screening.reject_where(inserts, ~F.col("committed"), "rolled_back")
-        inserts = screening.reject_invalid(inserts, DEVICE_VALUES)
-        inserts = screening.reject_duplicates(inserts, ["chip_id"], "seq", run.table("device"))
-        inserts = stage(screening.conclude(inserts, "stored"))
-        tables = {
-            "device": Append(DEVICE.conform(screening.accepted(inserts))),
-            outcomes: Append(inserts.select("seq", "txn_id", "device_id", "chip_id", "status")),
-        }
-        run.commit(tables, {"device": last_key}, counters, screened=inserts)
-    return matching(run.table(outcomes), feed.filter(is_op("insert")), "seq")
+        _store_inserts(run)
+    return run.table(_OUTCOMES)
 
 
 @job
@@ -101,7 +135,27 @@ def device_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     # The reads can differ only in the devices that the feed names.
     first = matching(devices, feed, "device_id")
     later = replay(first, feed, "device_id", _unguarded_effects()).rows
-    return snapshots.diff(first, later, "device_id").selectExpr(
+    return _shown_changes(snapshots.diff(first, later, "device_id"))
+
+
+@job
+def committed_snapshot_diff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = 2**16
+) -> DataFrame:
+    """Replay the committed transactions, and compare the store's devices before and after.
+
+    The comparison knows nothing of the feed. It takes digests of both versions per bucket of keys,
+    and joins only the buckets that differ. Choose more ``buckets`` than devices may have changed.
+    """
+    out_dir = out_dir or new_folder(spark, "committed_snapshot_diff")
+    transaction_replay(spark, data_dir, out_dir)
+    run = Run(spark, data_dir, out_dir, "transaction_replay", "device_change")
+    versions = run.table_before("device"), run.table_after("device")
+    return _shown_changes(snapshots.diff_by_digests(*versions, "device_id", buckets))
+
+
+def _shown_changes(differences: DataFrame) -> DataFrame:
+    return differences.selectExpr(
         "device_id",
         mutations.CHANGE_TYPE,
         "array_join(changed_columns, ',') AS changed_columns",

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import choose, first_match, holds
 from tablewarden.functions.statements import assigns, is_op, once_each
-from tablewarden.operators import referential, screening, transactions
+from tablewarden.operators import referential, screening
 from tablewarden.operators.all_or_nothing import reject_whole_transactions
 from tablewarden.operators.keys import Keyed, assign_keys
+from tablewarden.operators.open_transactions import carry_over
 from tablewarden.operators.referential import Action
 from tablewarden.operators.relational import distinct_keys, lookup, union_all, with_match
 from tablewarden.operators.replay import Effects, replay, with_presence
@@ -22,11 +23,14 @@ from tablewarden.plans.staging import stage, staging_scope
 from tablewarden.smarthome import model
 from tablewarden.smarthome.account_writes import LIMITS
 from tablewarden.smarthome.device_writes import AUDIT_TABLE, WRITABLE
+from tablewarden.smarthome.inputs import input_path
 from tablewarden.smarthome.loads import key_lines, screen_batches
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_DEVICES, BUSINESS_DAY, DEVICE
+from tablewarden.smarthome.onboarding import known_senders
 from tablewarden.smarthome.quotas import admit_requests
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
+from tablewarden.sources import files
 from tablewarden.sources.feeds import unseen
 from tablewarden.sources.store import Append, TableWrite
 
@@ -81,6 +85,14 @@ def _life(spec: TableSpec, born: Column) -> Column:
     return F.struct(spec.key, born.cast("long").alias("born"))
 
 
+def _signed(run: Run, rows: DataFrame) -> DataFrame:
+    """Give rows with a unique ``seq`` their sender as creator, and the day of that one's login."""
+    if not files.exists(run.spark, input_path(run.data_dir, "write_sender")):
+        return rows
+    senders = known_senders(run).select("sender.*")
+    return rows.drop("creator_id", "last_login_date").join(senders, "seq", "left")
+
+
 def _write_accounts(run: Run) -> None:
     accounts, devices = run.table("account"), run.table("device")
     feed, counters = unseen(run.input("account_change"), run.store, run.job)
@@ -106,7 +118,7 @@ def _write_accounts(run: Run) -> None:
     closed = screening.accepted(deletes)
     cascading = closed.filter(F.col("fk_action") == Action.CASCADE.value)["account_id", "seq"]
     lost = stage(lookup(devices, cascading, "account_id", "inner"))
-    applied = screening.accepted(decided)
+    applied = _signed(run, screening.accepted(decided))
     write = replay(accounts, applied, "account_id", Effects.standard(LIMITS.names))
     tables = _aftermath(run, {"account": closed, "device": lost})
     tables.update(account=ACCOUNT.conform(write.rows), device=family.children)
@@ -114,10 +126,9 @@ def _write_accounts(run: Run) -> None:
     run.commit(tables, {"account": last_key}, counters, screened=decided, report=report)
 
 
-def _screen_writes(feed: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Return each write once with its ``end_seq``, rejecting those that never committed."""
-    writes = feed.filter(is_op(*transactions.WRITES))
-    ended = lookup(writes, transactions.transaction_ends(feed), "txn_id")
+def _screen_writes(writes: DataFrame, ends: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Return each write once with its ``end_seq``, rejecting those that haven't committed."""
+    ended = lookup(writes, ends, "txn_id")
     writes = with_match(ended, accounts, "account_id", "owned", unique=True, like=writes)
     unreleased = {
         "open": F.isnull("end_seq"),
@@ -140,8 +151,8 @@ def _check_writes(writes: DataFrame) -> DataFrame:
 
 def _run_transactions(run: Run) -> None:
     devices, order = run.table("device"), ["end_seq", "seq"]
-    writes = _screen_writes(run.input("device_change"), run.table("account"))
-    writes, counters = unseen(writes, run.store, run.job, "end_seq")
+    arrived, ends, carried, counters = carry_over(run.input("device_change"), run.store, run.job)
+    writes = _screen_writes(arrived, ends, run.table("account"))
     committed, last_key = _draw_missing_keys(run, screening.accepted(writes), DEVICE)
     decided = _decide(_check_writes(committed), devices, DEVICE, order)
 
@@ -159,7 +170,7 @@ def _run_transactions(run: Run) -> None:
     tables["device"] = union_all([devices.join(named, "device_id", "left_anti"), standing])
     verdicts = union_all([decided, screening.rejected(writes)]).drop("life", "owned")
     report = _outcomes(verdicts, "seq", "op", "device_id")
-    run.commit(tables, {"device": last_key}, counters, screened=verdicts, report=report)
+    run.commit(tables | carried, {"device": last_key}, counters, screened=verdicts, report=report)
 
 
 def _import_devices(run: Run) -> None:
@@ -177,7 +188,9 @@ def _admit_requests(run: Run, today: date) -> None:
     new = admit_requests(ACCOUNT_DEVICES, *stored, requests, run.last_keys(ACCOUNT, DEVICE), today)
     added = model.number_default_names(new.children)
     report = _outcomes(new.verdicts, "seq", "'insert'", "device_id")
-    tables = {"account": Append(new.parents), "device": Append(added)}
+    first = new.accepted.groupBy("account_id").agg(F.min("seq").alias("seq"))
+    opened = ACCOUNT.conform(_signed(run, new.parents.join(first, "account_id")))
+    tables = {"account": Append(opened), "device": Append(added)}
     run.commit(tables, new.last_keys, counters, screened=new.verdicts, report=report)
 
 
@@ -194,12 +207,14 @@ def full_write_replay(
        delete under its own referential action. Rows that were orphans before are no children.
     2. Device transactions in commit order. One failing write refuses its whole transaction: a
        guard, a column rule, an unknown owner, or an id or chip that is taken at that moment.
+       An open transaction is held, and reported again by the delivery that ends it.
     3. Imported batches, each whole or not at all, with defaults and consecutive keys.
     4. Requests under the device limits, creating accounts for unknown emails.
 
     An id, email or chip that a delete frees can be taken again, and an insert without an id gets
     one. New devices with the default name get their key added. Deleted devices are audited, and
-    all that hangs on a deleted account or device goes with it.
+    all that hangs on a deleted account or device goes with it. A new account has its creator and
+    login date from ``write_sender``, wherever that names a known user for the write that opens it.
 
     A write is known by ``feed`` and ``position``, its seq or line id. Its ``status`` is
     ``applied``, or else comes with a ``reason``. ``target_id`` is the key it named or was given.

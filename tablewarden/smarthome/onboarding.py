@@ -18,14 +18,19 @@ from tablewarden.smarthome.run import Run
 from tablewarden.sources.store import Append
 
 
+def known_senders(run: Run) -> DataFrame:
+    """Return each ``seq`` that a known, logged-in user sent, with the ``sender`` of an account."""
+    senders = run.input("write_sender").dropna()
+    return matching(senders, run.table("app_user"), "user_id", unique=True).selectExpr(
+        "seq", "struct(seq, user_id AS creator_id, login_date AS last_login_date) AS sender"
+    )
+
+
 def _applicants(run: Run) -> DataFrame:
     """Return each valid unknown email, with its first request by a known, logged-in user."""
     requests = run.input("device_request").select("seq", "email")
     requests = screening.accepted(screening.reject_invalid(requests, ACCOUNT.only("email")))
-    senders = run.input("write_sender").dropna()
-    senders = matching(senders, run.table("app_user"), "user_id", unique=True).selectExpr(
-        "seq", "struct(seq, user_id AS creator_id, login_date AS last_login_date) AS sender"
-    )
+    senders = known_senders(run)
     first = lookup(requests, senders, "seq").groupBy("email").agg(F.min("sender").alias("sender"))
     known = narrowed_to(run.table("account"), requests, ["email"])
     unknown = first.join(known, "email", "left_anti").select("email", "sender.*")
