@@ -16,6 +16,7 @@ from tablewarden.operators.referential import Action, Family
 from tablewarden.operators.relational import child_counts, matching, union_all, with_match
 from tablewarden.operators.spec import ForeignKey
 from tablewarden.plans.staging import concurrently, stage
+from tablewarden.smarthome.copies import without_erased
 from tablewarden.smarthome.model import ACCOUNT_CREATOR, DEVICE_OWNER, RELATIONSHIPS, TABLES
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
@@ -154,7 +155,8 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Erase the targeted accounts with all that hangs on them, and list the keys that went.
 
     Devices, groups, memberships, upgrades, favourites and group links go in the same commit as
-    the accounts. Users stay.
+    the accounts, and so do their rows in the store's fragments, halves and linked databases.
+    Users stay.
     """
     run = Run(spark, data_dir, out_dir, "account_erasure", "account_change")
     if run.pending:
@@ -164,7 +166,8 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
         writes = referential.cascade(tables, RELATIONSHIPS, {"account": erased})
         writes["account"] = accounts
         report = _removed_keys({name: write.deleted for name, write in writes.items()})
-        run.commit(writes, report=report)
+        copies = without_erased(run, accounts.deleted, writes["device"].deleted)
+        run.commit(writes | copies, report=report)
     return run.report()
 
 
