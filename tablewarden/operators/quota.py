@@ -122,6 +122,28 @@ def admit_while_changing(
     )
 
 
+def usage_after(
+    admitted: DataFrame,
+    usage: DataFrame,
+    releases: DataFrame,
+    limit_changes: DataFrame,
+    owner: str,
+    default_limit: int,
+) -> DataFrame:
+    """Return the ``usage`` with which ``admit_while_changing`` goes on after these events."""
+    setting = f"struct({SEQ}, {LIMIT}) AS _setting"
+    events = union_all([
+        usage.withColumn(SEQ, F.expr(BEFORE_ALL)).selectExpr(owner, HELD, setting),
+        limit_changes.selectExpr(owner, setting),
+        releases.selectExpr(owner, f"-1L AS {HELD}"),
+        admitted.selectExpr(owner, f"1L AS {HELD}"),
+    ])
+    return events.groupBy(owner).agg(
+        F.expr(f"coalesce(sum({HELD}), 0L) AS {HELD}"),
+        F.expr(f"IF(count(_setting) = 0, {int(default_limit)}, max(_setting).{LIMIT}) AS {LIMIT}"),
+    )
+
+
 def _as_found(
     requests: DataFrame,
     usage: DataFrame,

@@ -46,6 +46,13 @@ def device_usage(accounts: DataFrame, devices: DataFrame) -> DataFrame:
     return counted.select("email", HELD, F.col("devices_limit").cast("int").alias(LIMIT))
 
 
+def limit_changes(account_feed: DataFrame) -> DataFrame:
+    """Return, once each, the updates that set a device limit and leave id and email alone."""
+    allowed = assigns("devices_limit") & ~assigns(*model.ACCOUNT_IDENTITY.columns)
+    changes = account_feed.filter(allowed).withColumnRenamed("devices_limit", LIMIT)
+    return changes.select("account_id", "seq", LIMIT).distinct()
+
+
 def admit_requests(
     view: JoinedView,
     accounts: DataFrame,
@@ -90,16 +97,11 @@ def quota_admission_live(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     emails = accounts.select("account_id", "email")
     deleted = devices.join(first_deletes(device_feed, "device_id"), "device_id")
-    new_limits = (
-        account_feed.filter(assigns("devices_limit") & ~assigns(*model.ACCOUNT_IDENTITY.columns))
-        .select("account_id", "seq", F.col("devices_limit").alias(LIMIT))
-        .distinct()
-    )
     decided = admit_while_changing(
         requests.select("email", "seq").dropna().distinct(),
         device_usage(accounts, devices),
         lookup(deleted.select("account_id", "seq"), emails, "account_id", "inner"),
-        lookup(new_limits, emails, "account_id", "inner"),
+        lookup(limit_changes(account_feed), emails, "account_id", "inner"),
         "email",
         DEFAULT_LIMIT,
     )

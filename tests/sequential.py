@@ -127,6 +127,35 @@ def account_merge(inputs: Inputs) -> list[tuple]:
     return [tuple(account[name] for name in shown) for account in accounts.values()]
 
 
+def replay_accounts(inputs: Inputs) -> dict[int, str | None]:
+    """Return each account's email after unchecked inserts, deletes, updates and moves."""
+    emails = {row["account_id"]: row["email"] for row in inputs["account"]}
+    for row in in_order(inputs["account_change"]):
+        key, target = row["account_id"], row["new_account_id"]
+        if row["op"] == "insert" and key is not None:
+            emails.setdefault(key, row["email"])
+        elif row["op"] == "delete":
+            emails.pop(key, None)
+        elif row["op"] == "update" and key in emails:
+            if "email" in row["assigned"]:
+                emails[key] = row["email"]
+            if "account_id" in row["assigned"] and target is not None and target not in emails:
+                emails[target] = emails.pop(key)
+    return emails
+
+
+def stream_joined_view_upkeep(inputs: Inputs) -> list[tuple]:
+    emails, devices = replay_accounts(inputs), keyed(inputs["device"], "device_id")
+    for row in in_order(inputs["device_change"]):
+        if row["op"] in ("insert", "update", "delete"):
+            run_statement(devices, row)
+    return [
+        (key, row["account_id"], emails[row["account_id"]], row["device_name"], row["device_type"])
+        for key, row in devices.items()
+        if row["account_id"] in emails
+    ]
+
+
 def quota_admission_live(inputs: Inputs) -> list[tuple]:
     emails = {row["account_id"]: row["email"] for row in inputs["account"]}
     limits = {row["email"]: row["devices_limit"] for row in inputs["account"]}

@@ -19,6 +19,8 @@ LOOPS = {
     "model_repair": sequential.model_repair,
     "quota_admission_live": sequential.quota_admission_live,
     "stored_views_follow_writes": sequential.stored_views_follow_writes,
+    "stream_joined_view_upkeep": sequential.stream_joined_view_upkeep,
+    "stream_live_quota": sequential.quota_admission_live,
     "transaction_replay": sequential.transaction_replay,
 }
 # Input and broadcast limit under which jobs take the plans for small tables, for small batches
