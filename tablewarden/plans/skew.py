@@ -55,8 +55,13 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
     That number is 1 for most keys, and for a hot one grows with its share of ``rows``. Null is a
     key like any other. Only the hashes of hot keys are collected: four per partition at most.
     The same keys of the same input are searched only once.
+
+    Text under a collation is hot in all its spellings together. Spark's hash functions would tell
+    those apart, so for such keys one spelling is collected instead, and compared.
     """
     types, partitions = dict(rows.dtypes), shuffle_partitions(rows)
+    if any(" collate " in types[key] for key in keys):
+        return _pieces_by_value(rows.select(*keys), partitions)
     key_hash = "xxhash64({})".format(", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys))
     hashes = rows.selectExpr(f"{key_hash} AS hash")
     search = hashes._jdf.queryExecution().optimizedPlan().semanticHash(), key_hash, partitions
@@ -67,20 +72,37 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
     return _searches.setdefault(search, _pieces_by_hash(hashes, key_hash, partitions))
 
 
-def _pieces_by_hash(hashes: DataFrame, key_hash: str, partitions: int) -> str | None:
-    counts = planning_sample(hashes).groupBy("hash").count()
-    total = counts.selectExpr("sum(count)").scalar()
-    shares = counts.select("hash", F.try_divide("count", total).alias("share"))
-    hot = shares.filter(f"share * {HOT_KEYS_PER_PARTITION * partitions} > 1")
+def _hot_values(values: DataFrame, partitions: int) -> DataFrame:
+    """Return the hot ones among the rows of ``values``, each once, with its ``_pieces``."""
+    counts = planning_sample(values).groupBy(values.columns).agg(F.count("*").alias("_rows"))
+    share = F.try_divide("_rows", counts.selectExpr("sum(_rows)").scalar())
+    hot = counts.withColumn("_share", share)
+    hot = hot.filter(f"_share * {HOT_KEYS_PER_PARTITION * partitions} > 1")
+    pieces = f"shiftleft(1L, int(ceil(log2(_share * {PIECES_PER_PARTITION * partitions}))))"
+    return hot.select(*values.columns, F.expr(pieces).alias("_pieces"))
 
+
+def _pieces_by_hash(hashes: DataFrame, key_hash: str, partitions: int) -> str | None:
     by_size = defaultdict(list)
-    for value, share in hot.collect():
-        pieces = 2 ** math.ceil(math.log2(share * PIECES_PER_PARTITION * partitions))
+    for value, pieces in _hot_values(hashes, partitions).collect():
         by_size[pieces].append(f"{value}L")
     cases = [f"WHEN {key_hash} IN ({', '.join(found)}) THEN {n}L" for n, found in by_size.items()]
     return f"CASE {' '.join(cases)} ELSE 1L END" if cases else None
 
 
+def _pieces_by_value(keys: DataFrame, partitions: int) -> str | None:
+    def equals(key: str, dtype: str, spelling: str | None) -> str:
+        text = "NULL" if spelling is None else f"string(X'{spelling}')"
+        return f"`{key}` <=> CAST({text} AS {dtype})"
+
+    spelled = [F.hex(F.col(key).cast("string")) for key in keys.columns]
+    cases = []
+    for *spellings, pieces in _hot_values(keys, partitions).select(*spelled, "_pieces").collect():
+        tests = [equals(*key, spelling) for key, spelling in zip(keys.dtypes, spellings)]
+        cases.append(f"WHEN {' AND '.join(tests)} THEN {pieces}L")
+    return f"CASE {' '.join(cases)} ELSE 1L END" if cases else None
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """Return at least the rows of ``table`` whose key, null included, occurs in ``batch``.
 
