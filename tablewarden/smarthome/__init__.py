@@ -9,12 +9,16 @@ from tablewarden.smarthome import (
     account_links,
     account_writes,
     audits,
+    collated_keys,
+    declared_tables,
     device_transactions,
     device_writes,
     estimates,
     full_replay,
     housekeeping,
+    late_accounts,
     linked_devices,
+    live_tables,
     loads,
     model_keys,
     onboarding,
@@ -25,6 +29,7 @@ from tablewarden.smarthome import (
     selections,
     split_accounts,
     split_devices,
+    split_model,
     stored_views,
     streams,
     view_writes,
@@ -37,13 +42,17 @@ __all__ = [
     "account_links",
     "account_writes",
     "audits",
+    "collated_keys",
+    "declared_tables",
     "device_transactions",
     "device_writes",
     "estimates",
     "expected_sql",
     "full_replay",
     "housekeeping",
+    "late_accounts",
     "linked_devices",
+    "live_tables",
     "loads",
     "model_keys",
     "onboarding",
@@ -54,6 +63,7 @@ __all__ = [
     "selections",
     "split_accounts",
     "split_devices",
+    "split_model",
     "stored_views",
     "streams",
     "view_writes",
