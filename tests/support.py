@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -127,6 +128,27 @@ def rows_staged_by(spark: SparkSession, work: Callable[[], object]) -> int:
         return rows_in(folders)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Yield a tally that, once the block ends, has its Spark jobs and what they read and moved."""
+    context, group, tally = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tally
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    tally["jobs"] = len(jobs)
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            tally["rows_read"] += stage.inputRecords()
+            tally["shuffled_rows"] += stage.shuffleWriteRecords()
+            tally["shuffled_bytes"] += stage.shuffleWriteBytes()
+
+
 @contextmanager
 def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
     """Expect the block to be cut short just before, or after, its nth commit to a store."""
