@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.llm.columns import bind, or_empty, with_looked_up
-from tablewarden.operators.relational import lookup
+from tablewarden.llm.sparse_join import split_by_keys
+from tablewarden.operators.constraints import repeated_keys
+from tablewarden.operators.relational import lookup, union_all
 from tablewarden.plans.skew import narrowed_to
 from tablewarden.plans.staging import scratch_folder, stage
 from tablewarden.sources.store import Append, Store
 
 REDACTED = "[REDACTED]"
+# The folder of the ledger, for callers that name none.
+LEDGER_SETTING = "spark.tablewarden.secrets.ledger"
 
 
 class Rule(NamedTuple):
@@ -54,15 +58,22 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+
+# A private key runs to its END line. One that is cut off runs as far as its headers, its long runs
+# of base64 and its whole lines of it, between line breaks that may be escaped.
+_KEY_LABEL = r" [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = rf"[^-]*+(?:-(?!----)[^-]*+)*+-----END{_KEY_LABEL}"
+_CUT_KEY = (
+    r"(?:(?:\s|\\[nr])*+(?:(?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*+"
+    r"""|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?![^\r\n\\"'])))*+"""
+)
+# No pattern has a bound, and none reads a stretch of text over and over.
 RULES = (
     *BASE_RULES,
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[\s\S]{0,10000}?-----END [A-Z ]*PRIVATE KEY-----)?",
-    ),
-    Rule("web_token", r"eyJ[\w-]{8,1000}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
+    Rule("private_key", f"-----BEGIN{_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_KEY})"),
+    Rule("web_token", r"(eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+)|eyJ[\w-]*+", group=1),
     Rule("bearer", r"Bearer ([\w.~+/=-]{20,})", group=1),
-    Rule("url_password", r"://[^\s:/@]{1,200}+:([^\s/@]{1,200}+)(?=@)", group=1),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1),
 )
 
 
@@ -77,10 +88,12 @@ def find_secrets(
 
     A span is a struct of ``kind``, ``start`` and ``end``, in code points with the end excluded.
     Spans are ordered by start, and ties by the order of ``rules``. Only blobs and rule versions
-    that the ledger in ``ledger_dir`` lacks are scanned; without one, a new ledger is used.
+    that the ledger in ``ledger_dir`` lacks are scanned. That is by default the folder in the
+    session's ``LEDGER_SETTING``; without either, a new ledger is used.
 
-    A null text is an empty one, and long texts are scanned whole. Keys may be null or repeat: each
-    row gets the spans of its own text. Other columns are ignored, and no rows give no rows.
+    A null text is an empty one, long texts are scanned whole, and bytes that aren't UTF-8 are read
+    as U+FFFD. Keys may be null or repeat: each row gets the spans of its own text. Other columns
+    are ignored, and no rows give no rows.
     """
     addresses = versions.select(F.struct(*keys).alias("keys"), _blob_id(text).alias("blob_id"))
     addresses = stage(addresses.withColumn("spread", F.xxhash64("keys")))
@@ -100,11 +113,13 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace what ``find_secrets`` finds by ``REDACTED``, once for spans that touch or overlap.
 
-    All rows and columns stay, and so does every text without a finding, a null one included.
+    All rows and columns stay, and so does every text without a finding, a null one included. In
+    a text with one, bytes that aren't UTF-8 become U+FFFD. Texts and secrets may be of any length,
+    and columns have any name. Repeated rows are redacted alike, and no rows give no rows.
     """
     addresses = stage(docs.select(_blob_id(text).alias("blob_id")))
     spans = _scan(docs, addresses, text, rules, ledger_dir)
-    whole = [name for name, dtype in docs.dtypes if dtype in ("bigint", "int")]
+    whole = [F.struct("*")[name] for name, dtype in docs.dtypes if dtype in ("bigint", "int")]
     keys = {"blob_id": _blob_id(text), "spread": F.xxhash64(F.lit(0), *whole)}
     cleaned = _without(F.col("_row")[text], F.col("spans"))
     return with_looked_up(docs, keys, spans, {text: cleaned}, like=addresses, sparse=True)
@@ -123,16 +138,21 @@ def _scan(
 ) -> DataFrame:
     """Bring the ledger up to date in one commit, and return the spans of blobs that have any."""
     spark = versions.sparkSession
+    ledger_dir = ledger_dir or spark.conf.get(LEDGER_SETTING, None)
     ledger = Store(spark, ledger_dir or scratch_folder(spark, "ledger"))
     pending = ledger.write("scanned", _unseen(addresses, rules, ledger))
     unseen = pending.read(spark)
     if "findings" not in ledger or not unseen.isEmpty():
         blobs = versions.select(_blob_id(text).alias("blob_id"), or_empty(text).alias("text"))
-        blobs = narrowed_to(blobs, unseen, ["blob_id"]).dropDuplicates(["blob_id"])
-        findings = _findings(blobs.join(unseen, "blob_id"), rules)
+        if "scanned" in ledger:
+            possible, _ = split_by_keys(blobs, unseen, ["blob_id"])
+            blobs = possible.dropDuplicates(["blob_id"]).join(unseen, "blob_id")
+        else:
+            blobs = _once_each(blobs, addresses).withColumn("rule_versions", _versions(rules))
+        findings = _findings(blobs.withColumn("text", F.make_valid_utf8("text")), rules)
         ledger.commit({"scanned": Append(pending), "findings": Append(findings)})
 
-    place = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version"))
+    place = F.array_position(_versions(rules), F.col("rule_version"))
     current = ledger.read("findings").withColumn("place", place.cast("int")).filter("place > 0")
     kinds = F.lit([rule.kind for rule in rules])
     spans = F.transform(
@@ -146,9 +166,19 @@ def _scan(
     return current.groupBy("blob_id").agg(spans.alias("spans"))
 
 
+def _versions(rules: Sequence[Rule]) -> Column:
+    return F.lit([rule.version for rule in rules])
+
+
+def _once_each(blobs: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Drop the copies of blobs. A text that has none is scanned where it lies."""
+    copied, single = split_by_keys(blobs, stage(repeated_keys(addresses, "blob_id")), ["blob_id"])
+    return union_all([copied.dropDuplicates(["blob_id"]), single])
+
+
 def _unseen(addresses: DataFrame, rules: Sequence[Rule], ledger: Store) -> DataFrame:
     """Return each blob that some rules have yet to scan, with their ``rule_versions``."""
-    blobs, wanted = addresses.select("blob_id").distinct(), F.lit([rule.version for rule in rules])
+    blobs, wanted = addresses.select("blob_id").distinct(), _versions(rules)
     if "scanned" in ledger:
         seen = narrowed_to(ledger.read("scanned"), addresses, ["blob_id"]).groupBy("blob_id")
         seen = seen.agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
@@ -193,15 +223,16 @@ def _matches(rule: Rule) -> Column:
     return F.when(due & text.rlike(rule.pattern), measured)
 
 
-def _without(text: Column, spans: Column) -> Column:
+def _without(original: Column, spans: Column) -> Column:
     """Join the stretches between spans. Sorting starts and ends apart merges those that overlap."""
+    text = F.make_valid_utf8(original)
     gaps = F.arrays_zip(
         F.array_prepend(F.sort_array(spans["end"]), 0).alias("start"),
         F.array_append(spans["start"], F.length(text)).alias("end"),
     )
     real = F.filter(gaps, lambda gap, at: (gap["start"] < gap["end"]) | at.isin(0, F.size(spans)))
     kept = bind(F.encode(text, "UTF-32"), lambda units: F.transform(real, partial(_cut, units)))
-    return F.when(spans.isNull(), text).otherwise(F.array_join(kept, REDACTED))
+    return F.when(spans.isNull(), original).otherwise(F.array_join(kept, REDACTED))
 
 
 def _cut(units: Column, stretch: Column) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm.batches import utf8, with_computed
 from tablewarden.llm.components import lowest_reachable
+from tablewarden.llm.sparse_join import join_sparse
 from tablewarden.operators.relational import lookup, union_all
-from tablewarden.plans.skew import join_many_to_one
 from tablewarden.plans.staging import stage
 
 SEED = 42
@@ -85,19 +85,21 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each component of ``near_duplicates``.
 
     That is the row with the lowest id, and among rows that repeat it the one with the lowest
-    text. Rows without an id can't be told apart, and all stay.
+    text. Rows without an id can't be told apart, and all stay. A row that is alone in its
+    component, or the first of it, is hardly ever shuffled.
     """
     groups = near_duplicates(docs, id_column, text, shingle_words, max_distance)
     groups = groups.toDF("id", "fingerprint", "lowest")
-    survivors = stage(groups.filter("id = lowest").groupBy("id").agg(F.count("*").alias("rows")))
+    survivors = groups.dropna().groupBy("id").agg(F.count_if(F.expr("id = lowest")).alias("rows"))
+    unusual = stage(survivors.filter("rows != 1"))
     rows = docs.select(
         F.col(id_column).cast("long").alias("id"),
         F.col(text).alias("text"),
         F.struct("*").alias("row"),
     )
-    counted = join_many_to_one(rows, survivors, ["id"], wide=True)
-    kept = counted.filter("rows = 1 OR id IS NULL").select("row")
-    if not survivors.filter("rows > 1").isEmpty():
+    counted = join_sparse(rows, unusual, ["id"])
+    kept = counted.filter("rows IS NULL").select("row")
+    if not unusual.filter("rows > 1").isEmpty():
         first = F.min_by("row", F.struct("text")).alias("row")
         kept = union_all([kept, counted.filter("rows > 1").groupBy("id").agg(first).drop("id")])
     return kept.select("row.*")

@@ -17,27 +17,32 @@ from tablewarden.plans.staging import stage
 MAX_FILTER_BLOCKS = 2**20
 
 
-def join_sparse(
-    rows: DataFrame,
-    side: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Do a left or inner ``join_many_to_one``, but only for the rows that may have a match.
+def split_by_keys(
+    rows: DataFrame, side: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Return the rows whose key may occur in the staged ``side``, and those whose key surely won't.
 
-    A Bloom filter of the keys of ``side``, which should be staged, tells those apart as the rows
-    are scanned. A left join scans them again for the others. If the filter would be larger than
-    ``MAX_FILTER_BLOCKS``, all rows go through the join. The result is the same either way.
+    A Bloom filter tells them apart as they are scanned, once for each of the two. If it would be
+    larger than ``MAX_FILTER_BLOCKS``, all rows count as possible matches.
     """
     key = F.xxhash64(*on).alias("_key")
     keys = BloomTable.build(side.select(key), "_key")
     if keys.block_count > MAX_FILTER_BLOCKS:
-        return join_many_to_one(rows, side, on, how, like)
+        return rows, rows.limit(0)
     keys = replace(keys, blocks=F.broadcast(stage(keys.blocks)))
     tested = keys.test(rows.select("*", key), "_key", "_possible")
-    like = rows if like is None else like
-    joined = join_many_to_one(tested.filter("_possible"), side, on, how, like)
-    if how == "left":
-        joined = union_all([joined, tested.filter("NOT _possible")])
-    return joined.drop("_key", "_possible")
+    possible, others = tested.filter("_possible"), tested.filter("NOT _possible")
+    return possible.drop("_key", "_possible"), others.drop("_key", "_possible")
+
+
+def join_sparse(
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Do a left or inner ``join_many_to_one``, but shuffle only the rows that may have a match."""
+    possible, others = split_by_keys(rows, side, on)
+    joined = join_many_to_one(possible, side, on, how, rows if like is None else like)
+    return union_all([joined, others]) if how == "left" else joined

@@ -35,7 +35,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Redact secrets, and set ``n_chars`` to the length of the text that is left. All rows stay."""
+    """Redact secrets, and set ``n_chars`` to the length of the text that is left. All rows stay.
+
+    If the session names a ledger, the texts that an earlier run has scanned aren't scanned again.
+    """
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted

@@ -9,6 +9,8 @@ import pytest
 from tablewarden.llm import byte_bpe
 from tablewarden.llm.html_extraction import extract_text
 from tablewarden.llm.language_id import fit_language_model, identify_languages
+from tablewarden.llm.periodic_runs import collapse_runs
+from tablewarden.llm.secret_scan import redact_secrets
 from tablewarden.llm.tool_calls import format_chats
 from tests.llm.corpus import rows_of
 
@@ -34,6 +36,16 @@ def test_language_is_learned_and_told(docs):
     assert identify_languages(docs, fit_language_model(docs, steps=1)).first().lang_pred == "fr"
 
 
+def test_redaction_keeps_all_text_around_a_secret(docs):
+    leaking = docs.selectExpr("concat(text, ' 0123456789abcdef end') AS text")
+    assert redact_secrets(leaking).first().text == f"{REPAIRED} [REDACTED] end"
+
+
+def test_run_is_collapsed(docs):
+    looping = docs.selectExpr("repeat(concat(text, ' '), 5) AS text")
+    assert collapse_runs(looping).first().collapsed == REPAIRED
+
+
 def test_call_finds_its_result(docs):
     call = "array(named_struct('id', text, 'name', 'say', 'arguments', concat('\"', text, '\"')))"
     messages = docs.selectExpr(
