@@ -32,19 +32,21 @@ _ENDS = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Without a name only their place tells these apart, so each gets a path of its own.
-_REGIONS = frozenset("article div section td".split())
+_REGIONS = frozenset("article div dl ol section td ul".split())
 
 
 @dataclass(eq=False)
 class TagPath:
     """A path of block elements, shared by all that have the same tags and names along the way.
 
+    ``names`` are classes and roles. An id is no name, but a container's is kept as its ``anchor``.
     ``elements`` counts those that end the path, and ``is_leaf`` says that none holds another.
     """
 
     parent: TagPath | None
     tag: str
     names: str
+    anchor: str = ""
     elements: int = 0
     is_leaf: bool = True
 
@@ -72,6 +74,7 @@ class _Element(NamedTuple):
     tag: str
     path: TagPath
     hidden: bool
+    linked: bool
 
 
 class _BlockReader(HTMLParser):
@@ -79,8 +82,8 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.paths = [TagPath(None, "body", "", elements=1)]
         self.blocks: list[Block] = []
-        self._shared: dict[tuple[TagPath, str, str], TagPath] = {}
-        self._stack = [_Element("", self.paths[0], False)]
+        self._shared: dict[tuple[TagPath, str, str, str], TagPath] = {}
+        self._stack = [_Element("", self.paths[0], False, False)]
         self._open: Counter[str] = Counter()
         self._text: list[str] = []
         self._unlinked: list[str] = []
@@ -94,14 +97,16 @@ class _BlockReader(HTMLParser):
         if tag in BLOCKS:
             while (inner := self._stack[-1].path.tag) == "p" or inner in _ENDS.get(tag, ()):
                 self.handle_endtag(inner)
-        _, path, hidden = self._stack[-1]
+        _, path, hidden, linked = self._stack[-1]
         if tag in BLOCKS:
-            naming = ("class", "role") if tag == "p" else ("class", "id", "role")
-            path = self._step(path, tag, " ".join(given[name] for name in naming if name in given))
+            names = " ".join(given[name] for name in ("class", "role") if name in given)
+            anchor = "" if tag == "p" or tag in HEADINGS else given.get("id", "")
+            path = self._step(path, tag, names, anchor)
+        linked = "href" in given if tag == "a" else linked
         hidden = hidden or tag in _NOT_SHOWN or "hidden" in given
         if "style" in given and _HIDING_STYLE.search(given["style"]):
             hidden = True
-        self._stack.append(_Element(tag, path, hidden))
+        self._stack.append(_Element(tag, path, hidden, linked))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -117,7 +122,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].hidden:
             self._text.append(data)
-            if not self._open["a"]:
+            if not self._stack[-1].linked:
                 self._unlinked.append(data)
 
     def end_block(self) -> None:
@@ -133,13 +138,14 @@ class _BlockReader(HTMLParser):
         """Read an unnamed ``div`` that holds just one line as the paragraph that it stands for."""
         lines = Counter(block.path for block in self.blocks)
         for index, (path, text, unlinked) in enumerate(self.blocks):
-            if path.tag == "div" and not path.names and path.is_leaf and lines[path] == 1:
+            is_bare = path.tag == "div" and not path.names and not path.anchor
+            if is_bare and path.is_leaf and lines[path] == 1:
                 self.blocks[index] = Block(self._step(path.parent, "p", ""), text, unlinked)
 
-    def _step(self, parent: TagPath, tag: str, names: str) -> TagPath:
-        path = self._shared.get((parent, tag, names))
+    def _step(self, parent: TagPath, tag: str, names: str, anchor: str = "") -> TagPath:
+        path = self._shared.get((parent, tag, names, anchor))
         if path is None or (tag in _REGIONS and not names):
-            path = self._shared[parent, tag, names] = TagPath(parent, tag, names)
+            path = self._shared[parent, tag, names, anchor] = TagPath(parent, tag, names, anchor)
             self.paths.append(path)
         parent.is_leaf = False
         path.elements += 1

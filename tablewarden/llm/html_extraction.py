@@ -7,10 +7,10 @@ blocks of all paths above a threshold are the content.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from statistics import geometric_mean
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm.batches import with_computed
 from tablewarden.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
+from tablewarden.llm.html_marks import FURNITURE, path_trust
 
 # The share of the best path's score from which a path is content.
 THRESHOLD = 0.6
 # The share of a value that smoothing carries one step within running text, and across the edge
 # of a container.
-WITHIN_PROSE, ACROSS_EDGE = 0.97, 0.3
+WITHIN_PROSE, ACROSS_EDGE = 0.99, 0.3
 # How much text counts outside the part that the page marks as its content, by kind of mark.
 OUTSIDE = {"article": 0.02, "main": 0.02, "h1": 0.15}
 
@@ -32,18 +33,13 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।؟،]")
 _PROSE = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure header hgroup li ol p pre table th tr ul".split()
 )
-# Tags, and words in a class, id or role, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
-    "sponsored subscribe widget".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "has-sidebar" describe the layout around an element, not the element.
-_LAYOUT_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-_ARTICLE_HEAD = re.compile(r"(?:article|entry|post)[-_]*header", re.IGNORECASE)
+# Blocks that sites put in wrappers of their own, to style or scroll them.
+_EXHIBITS = frozenset("blockquote figure pre table".split())
+# Containers that a page may name after anything, even if they hold its content.
+_NEUTRAL_TAGS = frozenset("article body center div main section table td tr".split())
+
+# A path, and the shares of a value that pass from it to its parent and back.
+Step = tuple[TagPath, float, float]
 
 
 def extract_text(pages: DataFrame, html: str = "html", threshold: float = THRESHOLD) -> DataFrame:
@@ -67,14 +63,27 @@ def main_text(html: str, threshold: float) -> str:
     """Return the blocks of one page that lie on its content paths."""
     paths, blocks = read_blocks(html)
     articles = _below(paths, lambda path: path.tag == "article")
-    measures = _measures(blocks, _weights(paths, blocks, articles))
-    if not measures:
-        return ""
-    steps = [(path, *_decays(path, path.parent in articles)) for path in paths[1:]]
+    lengths = _lengths(paths, blocks)
+    headed = _headed_part(paths, lengths)
+    trust = path_trust(paths, blocks, articles, _frame(paths, headed, lengths))
+    weights = _weights(paths, blocks, trust, articles, headed)
+    scores = path_scores(blocks, weights, _steps(paths, blocks, articles))
+    least = threshold * max(scores.values(), default=0)
+    kept = {path for path, score in scores.items() if score * trust[path] >= least}
+    return "\n".join(block.text for block in blocks if block.path in kept)
+
+
+def path_scores(
+    blocks: Sequence[Block], weights: dict[TagPath, float], steps: Sequence[Step]
+) -> dict[TagPath, float]:
+    """Measure the paths that have a weight, smooth each measure, and fuse them for every block."""
+    if not (measures := _measures(blocks, weights)):
+        return {}
     smoothed = [_smooth(steps, dict(zip(measures, values))) for values in zip(*measures.values())]
-    fused = {path: geometric_mean(values[path] for values in smoothed) for path in measures}
-    least = threshold * max(fused.values())
-    return "\n".join(block.text for block in blocks if fused.get(block.path, -1) >= least)
+    return {
+        path: math.prod(values[path] for values in smoothed) ** (1 / len(smoothed))
+        for path in {block.path for block in blocks}
+    }
 
 
 def _below(paths: Sequence[TagPath], is_top: Callable[[TagPath], bool]) -> set[TagPath]:
@@ -92,16 +101,6 @@ def _lineage(path: TagPath | None) -> Iterator[TagPath]:
         path = path.parent
 
 
-def _is_furniture(path: TagPath, in_article: bool) -> bool:
-    marks = {path.tag} & _FURNITURE_TAGS
-    if path.names:
-        words = _NAME_WORD.findall(_LAYOUT_NAME.sub("", path.names))
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
-    if in_article or _ARTICLE_HEAD.search(path.names):
-        marks.discard("header")
-    return bool(marks)
-
-
 def _lengths(paths: Sequence[TagPath], blocks: Sequence[Block]) -> Counter[TagPath]:
     """Return the length of the text on and below each path, without links and main headings."""
     lengths = Counter()
@@ -132,28 +131,28 @@ def _frame(
     frame = set(_lineage(next((path for path in paths if path.tag == "main"), None)))
     prevails = 2 * lengths[headed] > lengths[paths[0]]
     for path in _lineage(headed):
-        if path.tag == "form" or (prevails and path.tag not in _FURNITURE_TAGS):
+        if path.tag == "form" or (prevails and path.tag in _NEUTRAL_TAGS):
             frame.add(path)
     return frame
 
 
 def _weights(
-    paths: Sequence[TagPath], blocks: Sequence[Block], articles: set[TagPath]
+    paths: Sequence[TagPath],
+    blocks: Sequence[Block],
+    trust: dict[TagPath, float],
+    articles: set[TagPath],
+    headed: TagPath | None,
 ) -> dict[TagPath, float]:
-    """Return how much the text of each path counts; furniture is left out."""
-    lengths = _lengths(paths, blocks)
-    headed = _headed_part(paths, lengths)
-    marked = {path for path in paths if _is_furniture(path, path in articles)}
-    marked -= _frame(paths, headed, lengths)
-    furniture = _below(paths, lambda path: path in marked)
-    weights = dict.fromkeys({block.path for block in blocks if block.unlinked} - furniture, 1.0)
+    """Return how much the text of each path counts, for those that have any outside links."""
+    weights = {block.path: trust[block.path] for block in blocks if block.unlinked}
+    credible = {path for path, weight in weights.items() if weight > FURNITURE}
     parts = {
         "article": articles,
         "main": _below(paths, lambda path: path.tag == "main"),
         "h1": _below(paths, lambda path: path is headed),
     }
     for mark, inside in parts.items():
-        if not inside.isdisjoint(weights):
+        if not inside.isdisjoint(credible):
             for path in weights.keys() - inside:
                 weights[path] *= OUTSIDE[mark]
     return weights
@@ -165,7 +164,7 @@ def _measures(
     """Return each path's text length and punctuation, per container and per block.
 
     An article has many blocks in one container, where comments and teasers have few in each.
-    Paths on which links prevail are left out.
+    Text within links doesn't count.
     """
     by_path: dict[TagPath, list[Block]] = {}
     for block in blocks:
@@ -174,29 +173,56 @@ def _measures(
     measures = {}
     for path, own in by_path.items():
         unlinked = "".join(block.unlinked for block in own)
-        if path.tag == "p" or 2 * len(unlinked) > sum(len(block.text) for block in own):
-            totals = len(unlinked), 1 + len(_PUNCTUATION.findall(unlinked))
-            # The extra block keeps one lucky line from giving its path the highest ratios.
-            counts = (path.parent or path).elements, len(own) + 1
-            measures[path] = tuple(weights[path] * total / n for total in totals for n in counts)
+        totals = len(unlinked), 1 + len(_PUNCTUATION.findall(unlinked))
+        # The extra block keeps one lucky line from giving its path the highest ratios.
+        counts = (path.parent or path).elements, len(own) + 1
+        measures[path] = tuple(weights[path] * total / n for total in totals for n in counts)
     return measures
 
 
-def _decays(path: TagPath, in_article: bool) -> tuple[float, float]:
+def _steps(paths: Sequence[TagPath], blocks: Sequence[Block], articles: set[TagPath]) -> list[Step]:
+    wrappers = _wrappers(paths, blocks)
+    content = _below(paths, lambda path: path in wrappers or path.parent in articles)
+    return [(path, *_decays(path, path in content)) for path in paths[1:]]
+
+
+def _wrappers(paths: Sequence[TagPath], blocks: Sequence[Block]) -> set[TagPath]:
+    """Return the containers that belong to the running text of their parent, however named.
+
+    Those stand between its headings and paragraphs, or beside them around an exhibit.
+    """
+    starts, prose = {}, defaultdict(list)
+    for number, block in enumerate(blocks):
+        starts.setdefault(block.path, number)
+        if block.path.tag == "p" or block.path.tag in HEADINGS:
+            prose[block.path.parent].append(number)
+    exhibits = {path for path in paths if path.tag in _EXHIBITS}
+    for path in reversed(paths[1:]):
+        if path in starts:
+            starts[path.parent] = min(starts[path], starts.get(path.parent, len(blocks)))
+        if path in exhibits and path.parent not in prose:
+            exhibits.add(path.parent)
+    return {
+        path
+        for path, start in starts.items()
+        if path.parent is not paths[0] and (beside := prose.get(path.parent))
+        if beside[0] < start < beside[-1] or path in exhibits
+    }
+
+
+def _decays(path: TagPath, in_content: bool) -> tuple[float, float]:
     """Return the shares of a value that pass from a path to its parent, and back."""
     if path.tag == "h1":
         # A title often stands beside the container of its text rather than in it.
         return WITHIN_PROSE, WITHIN_PROSE / ACROSS_EDGE
     repeated_line = path.is_leaf and path.elements > path.parent.elements
-    if path.tag in _PROSE or repeated_line or (in_article and not path.names):
+    chapter = path.tag == "section" and not path.names and path.parent.parent is not None
+    if path.tag in _PROSE or repeated_line or chapter or in_content:
         return WITHIN_PROSE, WITHIN_PROSE
-    outwards = WITHIN_PROSE if in_article else ACROSS_EDGE
-    return outwards, WITHIN_PROSE if path.tag == "td" else ACROSS_EDGE
+    return ACROSS_EDGE, WITHIN_PROSE if path.tag == "td" else ACROSS_EDGE
 
 
-def _smooth(
-    steps: Sequence[tuple[TagPath, float, float]], values: dict[TagPath, float]
-) -> dict[TagPath, float]:
+def _smooth(steps: Sequence[Step], values: dict[TagPath, float]) -> dict[TagPath, float]:
     """Scale a measure to its maximum, and let it spread through the tree of paths with decay.
 
     A heading or list thus shares the value of the paragraphs beside it.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import html
+import math
+import random
 import re
 
 import pytest
@@ -10,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewarden.llm import queries
-from tablewarden.llm.html_extraction import THRESHOLD, extract_text, main_text
-from tests.llm.corpus import assert_no_shuffle, in_id_order, read_rows, rows_of, with_clashes
+from tablewarden.llm.html_blocks import read_blocks
+from tablewarden.llm.html_extraction import THRESHOLD, extract_text, main_text, path_scores
+from tests.llm.corpus import assert_no_shuffle, in_id_order, prose, read_rows, rows_of, with_clashes
 
 SOUP = "<p> </p> <b> </b> <li> <td> </div> <div> <h1> </h2> <a> <svg> </svg> <![x <! &# < > <br/>"
 FIRST = "The river rose all night, and by morning the fields, the road and the mill were gone."
@@ -52,6 +55,80 @@ def test_article_is_found_in_any_layout(page):
     assert main_text(page, THRESHOLD) == EXPECTED
 
 
+ARTICLE_PARTS = [
+    "<p>{}</p>",
+    "<h2><a href='#x'>{}</a></h2>",
+    "<h2 id='related-work'>{}</h2>",
+    "<section id='social-history'><h2>{}</h2><p>{}</p></section>",
+    "<section id='results'><p>{}</p></section>",
+    "<div class='highlight'><div class='code'><pre>{}</pre></div></div>",
+    "<div class='table-wrap'><table><tr><th>{}<tr><td>{}<td><a href=x>{}</a></table></div>",
+    "<div class='lead'>{}</div>",
+    "<a name=top><p>{}</p>",
+    "<ol><li><p>{}</p><li><p>{}</p></ol>",
+    "<figure><img src=x><figcaption>{}</figcaption></figure>",
+]
+FURNITURE = [
+    "",
+    LINKS,
+    f"<nav>{LINKS}</nav>",
+    f"<aside>{REMARK}</aside>",
+    f"<ol class='commentlist'><li>{REMARK}<li>{REMARK}</ol>",
+    f"<section id='comments'><h2>Comments</h2>{REMARK}</section>",
+    f"<div id='related-posts'><h3>Related posts</h3>{LINKS}</div>",
+    "<div class='cookiebar'>We store data. Agree, or leave.</div>",
+]
+FRAMES = [
+    "<article>{}</article>",
+    "<div id=page><main><article class=post><div class=body>{}</div></article></main></div>",
+    "<div class=w1><div class=w2>{}</div></div>",
+]
+
+
+@pytest.mark.parametrize("frame", FRAMES)
+def test_generated_layouts_keep_every_block_of_the_article(frame):
+    draw = random.Random(1)
+    for _ in range(200):
+        title = draw.choice(["<h1>{}</h1>", "<h1><a href='/'>{}</a></h1>"])
+        parts = [title, *draw.choices(ARTICLE_PARTS, k=draw.randrange(8)), "<p>{}</p>"]
+        body = "".join(parts)
+        sizes = [draw.choice([1, 3, 12]) for _ in range(body.count("{}") - 1)]
+        texts = [" ".join(prose(draw, size).split()) for size in [*sizes, 80]]
+        before, inside, after = draw.choices(FURNITURE, k=3)
+        page = before + frame.format(body.format(*texts) + inside) + after
+        assert main_text(page, THRESHOLD).split("\n") == texts, page
+
+
+def test_scores_equal_a_plain_walk_between_every_two_paths():
+    draw = random.Random(2)
+    body = "".join(draw.choices(ARTICLE_PARTS, k=20))
+    paths, blocks = read_blocks(body.format(*[prose(draw, n + 1) for n in range(body.count("{}"))]))
+    weights = {block.path: draw.random() for block in blocks if block.unlinked}
+    shares = {path: (draw.random(), draw.random()) for path in paths[1:]}
+
+    def lineage(path) -> set:
+        return {path} | lineage(path.parent) if path else set()
+
+    def measures(path) -> list[float]:
+        texts = [block.unlinked for block in blocks if block.path is path]
+        totals = len("".join(texts)), 1 + "".join(texts).count(".")
+        counts = path.parent.elements, len(texts) + 1
+        return [weights[path] * total / count for total in totals for count in counts]
+
+    def smoothed(target, kind: int) -> float:
+        reaching = [
+            measures(source)[kind]
+            * math.prod(shares[step][0] for step in lineage(source) - lineage(target))
+            * math.prod(shares[step][1] for step in lineage(target) - lineage(source))
+            for source in weights
+        ]
+        return max(reaching) / max(measures(source)[kind] for source in weights)
+
+    expected = {b.path: math.prod(smoothed(b.path, n) for n in range(4)) ** 0.25 for b in blocks}
+    steps = [(path, *both) for path, both in shares.items()]
+    assert path_scores(blocks, weights, steps) == pytest.approx(expected)
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> A&amp;B &#x41;&#66;\n\t&lt;i&gt; <b>bo</b>ld&nbsp;<a href=x>link</a>. <p><p>C"
     assert main_text(page, THRESHOLD) == "A&B AB <i> bold link.\nC"
