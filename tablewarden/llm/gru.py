@@ -16,6 +16,7 @@ from tablewarden.llm.optimizer import Adam
 PAD = 0xFF
 # Windows that advance together: enough to hide numpy's call overhead, few enough to stay in cache.
 LANES = 1024
+MINIBATCH = 96
 
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 
@@ -145,7 +146,7 @@ def _unroll(recurrent: np.ndarray, tape: list, at_states: np.ndarray) -> tuple[n
 
 
 def train(
-    windows: np.ndarray, classes: np.ndarray, hidden: int, steps: int, batch: int = 96
+    windows: np.ndarray, classes: np.ndarray, hidden: int, steps: int, batch: int = MINIBATCH
 ) -> Weights:
     """Fit a network to windows that each have one class, by minibatches from a fixed seed."""
     random = np.random.default_rng(0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import zlib
 from functools import partial
 from typing import NamedTuple
 
@@ -34,16 +36,16 @@ def fit_language_model(
     text: str = "text",
     language: str = "lang",
     sample_size: int = 8000,
-    excerpt_chars: int = 512,
     hidden: int = 8,
     steps: int = 300,
 ) -> LanguageModel:
     """Train on at most ``sample_size`` documents, shared equally among the languages.
 
-    Each gives ``excerpt_chars`` characters from a hashed place in its text, which bounds what is
-    collected. ``hidden`` is the state size of each direction; raise it, and ``steps``, for many
-    languages. Rows without an id, a language or a letter teach nothing, and a repeated id counts
-    once. The same rows give the same model in any order.
+    Training takes ``steps`` minibatches of windows. The executors draw those, with equal chances
+    from the whole of each sampled text, so no long text is collected. ``hidden`` is the state size
+    of each direction; raise it, and ``steps``, for many languages. Rows without an id, a language
+    or a letter teach nothing, and a repeated id counts once. The same rows give the same model in
+    any order.
     """
     labelled = docs.select(
         F.col(id_column).alias("id"), F.col(language).alias("language"), F.col(text).alias("text")
@@ -56,20 +58,21 @@ def fit_language_model(
 
     sizes = F.create_map(*[F.lit(part) for entry in counts.items() for part in entry])
     chosen = bounded_sample(labelled.drop("text"), sample_size, sizes[F.col("language")])
-    places = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring("text", F.pmod(F.xxhash64("text"), places).cast("int") + 1, excerpt_chars)
+    draws = math.ceil(2 * steps * gru.MINIBATCH / min(sample_size, sum(counts.values())))
+    texts = labelled.join(F.broadcast(chosen), ["id", "language"])
+    draw = partial(_draw_windows, draws=draws)
     sample = (
-        labelled.join(F.broadcast(chosen), ["id", "language"])
+        with_computed(texts, _if_lettered(F.col("text")), "windows binary", draw)
         .groupBy("id", "language")
-        .agg(F.min(_if_lettered(excerpt)).alias("text"))
+        .agg(F.min("windows").alias("windows"))
         .dropna()
         .toArrow()
-        .sort_by([("language", "ascending"), ("text", "ascending")])
+        .sort_by([("language", "ascending"), ("windows", "ascending")])
     )
     if not sample.num_rows:
         return LanguageModel((), None)
     languages, classes = np.unique(sample["language"].to_numpy(), return_inverse=True)
-    windows, owners = _windows(sample["text"])
+    windows, owners = gru.cut_windows(utf8(sample["windows"]), WINDOW_BYTES)
     return LanguageModel(tuple(languages), gru.train(windows, classes[owners], hidden, steps))
 
 
@@ -97,6 +100,15 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return gru.cut_windows(utf8(pc.utf8_lower(texts)), WINDOW_BYTES)
 
 
+def _draw_windows(texts: pa.Array, draws: int) -> list[pa.Array]:
+    drawn = []
+    for text in utf8(pc.utf8_lower(texts)):
+        windows, _ = gru.cut_windows([text], WINDOW_BYTES)
+        places = np.random.default_rng(zlib.crc32(text)).permutation(len(windows))[:draws]
+        drawn.append(windows[places].tobytes() or None)
+    return [pa.array(drawn, pa.binary())]
+
+
 def _pool(model: LanguageModel, texts: pa.Array) -> list[pa.Array]:
     names = [UNDETERMINED, *model.languages]
     pooled, agreeing = np.zeros((len(texts), len(names))), np.zeros(len(texts))

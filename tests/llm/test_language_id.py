@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tablewarden.llm import gru, queries
-from tablewarden.llm.language_id import fit_language_model, identify_languages
+from tablewarden.llm.language_id import WINDOW_BYTES, fit_language_model, identify_languages
 from tests.llm.corpus import (
     DOCUMENTS,
     SYLLABLES,
@@ -60,6 +60,45 @@ def test_padding_changes_no_probability():
     assert np.allclose(tight[1], padded[1]) and tight[1].sum() == pytest.approx(4)
 
 
+def plain_probabilities(weights: gru.Weights, window: bytes) -> np.ndarray:
+    """Run both directions one byte at a time."""
+    scores = np.tile(weights.bias.astype(float), (len(window), 1))
+    for side, places in enumerate([range(len(window)), reversed(range(len(window)))]):
+        state = np.zeros(weights.recurrent.shape[-1])
+        for place in places:
+            given, carried = weights.inputs[side, :, window[place]], state @ weights.recurrent[side]
+            update, reset = 1 / (1 + np.exp(-given[:2] - carried[:2]))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * carried[2])
+            scores[place] += weights.outputs[side] @ state
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+def test_predictions_equal_a_plain_forward_pass_and_pooling(spark, model):
+    draw = random.Random(4)
+    texts = [prose(draw, n, "aa") + prose(draw, 40 - n, "dd") for n in (1, 10, 25, 39)]
+    for text, found in zip(texts, in_id_order(identify_languages(texts_of(spark, texts), model))):
+        data = text.lower().encode()
+        windows = [data[at : at + WINDOW_BYTES] for at in range(0, len(data), WINDOW_BYTES)]
+        labelled = np.vstack([plain_probabilities(model.weights, window) for window in windows])
+        best = labelled.mean(axis=0).argmax()
+        assert found.lang_pred == model.languages[best]
+        assert found.score == pytest.approx(labelled[:, best].mean(), abs=1e-4)
+        assert found.lang_share == pytest.approx(np.mean(labelled.argmax(axis=1) == best))
+
+
+def test_every_stretch_of_a_training_text_teaches(spark):
+    draw, mixes = random.Random(5), {"x": ("aa", "bb"), "y": ("cc", "dd")}
+    rows = [
+        (n, prose(draw, 2000, first) + prose(draw, 2000, second), name)
+        for n, (name, (first, second)) in enumerate(mixes.items())
+    ]
+    learned = fit_language_model(rows_of(spark, DOCUMENTS, rows), steps=120)
+    found = identify_languages(texts_of(spark, [prose(draw, 50, s) for s in SYLLABLES]), learned)
+    assert [(row.lang_pred, row.score > 0.9) for row in in_id_order(found)] == [
+        (name, True) for name in "xxyy"
+    ]
+
+
 def test_rare_languages_are_learned_from_a_small_sample(spark, model):
     draw, languages = random.Random(2), [*SYLLABLES] * 25
     texts = [prose(draw, 12, language) for language in languages]
