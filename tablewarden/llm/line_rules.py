@@ -1,6 +1,7 @@
 """Clean documents line by line, and reject those that lose too much or repeat themselves.
 
-Everything is computed within a row by JVM expressions, so nothing is shuffled.
+Everything runs in the JVM. Cleaning stays within a row, so texts are never shuffled. Only the
+search for the corpus's own boilerplate shuffles hashes of lines.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.columns import WORD, bind, or_empty, with_fields, words
+from tablewarden.llm.columns import WORD, bind, or_empty, total, with_fields, words
+from tablewarden.plans.staging import stage, stage_result
 
 MIN_WORDS = 10
 WINDOW_WORDS = 5
@@ -62,6 +64,49 @@ LINE_RULES: Mapping[str, LineRule] = {
 }
 
 
+def corpus_rules(
+    docs: DataFrame, text: str = "text", min_documents: int = 5, one_line_in: int = 100_000
+) -> Mapping[str, LineRule]:
+    """Return ``LINE_RULES``, with every line as boilerplate too that unrelated documents share.
+
+    That needs no phrases, and so works in any language. Such a line is in at least
+    ``min_documents``, and makes up one in ``one_line_in`` of all lines, which bounds how many there
+    are. Near copies of one document share all their lines, so no family of those may hold over half
+    of its uses. Each document counts once per line, and a null text has no line.
+    """
+
+    def shared_lines() -> DataFrame:
+        lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
+        hashes = F.array_distinct(F.transform(lines, _line_hash)).alias("lines")
+        uses = stage(docs.select(hashes, bind(words(text), _family).alias("family")))
+        all_lines = uses.agg(F.sum(F.size("lines"))).first()[0] or 0
+        uses = uses.select(F.explode("lines").alias("line"), "family")
+        enough = F.col("count") >= max(min_documents, all_lines / one_line_in)
+        frequent = stage(uses.groupBy("line").count().filter(enough))
+        families = uses.join(F.broadcast(frequent), "line", "left_semi").groupBy("line", "family")
+        spread = F.expr("2 * max(count) <= sum(count) AS spread")
+        return families.count().groupBy("line").agg(spread).filter("spread").select("line")
+
+    shared = [line for (line,) in stage_result(docs.sparkSession, shared_lines).collect()]
+
+    def is_shared_or_notice(line: Column) -> Column:
+        return _line_hash(line).isin(shared) | is_boilerplate(line)
+
+    return {**LINE_RULES, "boilerplate": is_shared_or_notice}
+
+
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
+
+
+def _family(found: Column) -> Column:
+    """Return a text's lowest hash of three words in a row, which near copies mostly share."""
+    triples = F.transform(
+        found, lambda word, at: F.xxhash64(word, F.get(found, at + 1), F.get(found, at + 2))
+    )
+    return F.array_min(triples)
+
+
 def clean_lines(
     docs: DataFrame,
     text: str = "text",
@@ -94,10 +139,6 @@ def clean_lines(
     return cleaned.withColumns({"base_failed": failed, "kept": kept})
 
 
-def _total(items: Column, amount: Callable[[Column], Column]) -> Column:
-    return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + amount(item))
-
-
 def _judge(line: Column, rules: Mapping[str, LineRule]) -> Column:
     failures = [F.when(fails(line), name) for name, fails in rules.items()]
     failure = F.when(line.rlike(WORD), F.coalesce(*failures, F.lit(None).cast("string")))
@@ -115,7 +156,7 @@ def _cleaning(lines: Column, rules: Mapping[str, LineRule]) -> Column:
     return F.struct(
         (F.size(worded) - F.size(F.array_distinct(worded))).cast("long").alias("n_dup_lines"),
         F.array_join(passed, "\n").alias("clean_text"),
-        (_total(failed, F.length) / F.greatest(_total(worded, F.length), F.lit(1))).alias(
+        (total(failed, F.length) / F.greatest(total(worded, F.length), F.lit(1))).alias(
             "lost_share"
         ),
         *[failing(rule).alias(f"n_{rule}_lines") for rule in rules],
@@ -158,4 +199,4 @@ def _starts_of_repeats(windows: Column) -> Column:
 def _words_covered(starts: Column) -> Column:
     """Each window adds its words up to the start of the next."""
     gaps = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
-    return _total(gaps, lambda gap: F.least(gap, F.lit(WINDOW_WORDS)))
+    return total(gaps, lambda gap: F.least(gap, F.lit(WINDOW_WORDS)))

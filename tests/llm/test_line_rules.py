@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 from tablewarden.llm import queries
-from tablewarden.llm.line_rules import clean_lines
+from tablewarden.llm.line_rules import clean_lines, corpus_rules
 from tests.llm.corpus import (
     ODD_TEXTS,
     WORD,
@@ -73,6 +73,27 @@ def test_failing_lines_go_and_heavy_losses_reject(spark):
     assert clean_lines(texts_of(spark, texts[1:2]), rules={}).first().kept
 
 
+def test_verdicts_equal_a_plain_count_of_lines_of_known_kinds(spark):
+    draw = random.Random(4)
+    # A made-up licence that no list knows, and lines that each break one other rule.
+    failing = ["Лицензия на этот текст выдана всем его читателям.", "Home", "a caption", "W!! O!!"]
+    docs = [
+        [draw.choice([draw.choice(failing), f"{prose(draw, 4)} No {n}.{k}."]) for k in range(n % 9)]
+        for n in range(300)
+    ]
+    original = prose(draw, 300).split("\n")
+    docs += [[*original, f"This is copy {n}."] for n in range(150)]
+    expected = []
+    for lines in docs:
+        lost = sum(len(line) for line in lines if line in failing) / max(len("".join(lines)), 1)
+        clean = "\n".join(line for line in lines if line not in failing)
+        expected.append((clean, lost, lost <= 0.4 and not measures("\n".join(lines))[-1]))
+    rows = with_clashes(texts_of(spark, [*map("\n".join, docs), None]), "line", "lines", "family")
+    found = in_id_order(clean_lines(rows, rules=corpus_rules(rows)))
+    assert [(r.clean_text, r.lost_share, r.kept) for r in found] == [*expected, ("", 0, False)]
+    assert clean_lines(rows.limit(0), rules=corpus_rules(rows.limit(0))).isEmpty()
+
+
 def test_junk_goes_and_prose_stays(spark):
     draw = random.Random(3)
     texts = [make(draw, 60) for _ in range(30) for make in (prose, junk)]
