@@ -6,6 +6,8 @@ It holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversation
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from tablewarden.llm import byte_bpe
 from tablewarden.llm.columns import word_count
 from tablewarden.llm.embedding_dedup import embedding_duplicates
 from tablewarden.llm.html_extraction import extract_text
+from tablewarden.llm.json_values import Schema
 from tablewarden.llm.language_id import fit_language_model, identify_languages
-from tablewarden.llm.line_rules import LINE_RULES, clean_lines
+from tablewarden.llm.line_rules import LINE_RULES, clean_lines, corpus_rules
 from tablewarden.llm.mixing import apply_mix, plan_mix
 from tablewarden.llm.periodic_runs import RUN_FIELDS, collapse_runs, strongest_run
 from tablewarden.llm.prefix_trie import build_trie, ending_digests
@@ -22,6 +25,7 @@ from tablewarden.llm.quality import fit_quality_model, score_quality
 from tablewarden.llm.secret_scan import BASE_RULES, find_secrets
 from tablewarden.llm.simhash import near_duplicates
 from tablewarden.llm.substring_dedup import remove_repeats
+from tablewarden.llm.tool_calls import format_chats
 from tablewarden.plans.staging import stage
 
 MIX = {"weights": (5, 2, 1), "volume": 1.5, "max_copies": 2}
@@ -78,8 +82,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as ``kind:start:end``, and count and digest the base kinds."""
+def document_secrets(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
+    """List each document's secrets as ``kind:start:end``, and count and digest the base kinds.
+
+    With the ledger of an earlier run, only the texts that it hasn't seen are scanned.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -89,7 +98,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(texts, ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), ledger_dir=ledger_dir).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(spelled(of_kinds(*base)), 256).alias("base_sha256"),
@@ -99,7 +108,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which documents survive line-first cleaning, with the measures behind each verdict."""
-    return clean_lines(read_table(spark, data_dir, "documents")).select(
+    docs = read_table(spark, data_dir, "documents")
+    return clean_lines(docs, rules=corpus_rules(docs)).select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "lost_share"),
@@ -107,6 +117,13 @@ def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_chats(
+    spark: SparkSession, data_dir: str, tools: Mapping[str, Schema] | None = None
+) -> DataFrame:
+    """Write every conversation as canonical JSON, with any calls checked against ``tools``."""
+    return format_chats(read_table(spark, data_dir, "conversations"), tools or {})
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that has seen only good and unlabelled ones."""
     docs = read_table(spark, data_dir, "documents")

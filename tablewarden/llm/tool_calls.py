@@ -22,6 +22,8 @@ from tablewarden.llm import json_values
 from tablewarden.llm.batches import with_computed
 from tablewarden.llm.json_values import Schema
 from tablewarden.operators.relational import lookup, union_all
+from tablewarden.plans.ordered import Running, with_preceding
+from tablewarden.plans.skew import input_bytes, shuffle_partitions
 from tablewarden.plans.staging import stage
 
 MESSAGE_COLUMNS = {
@@ -36,18 +38,22 @@ _REVIEWED = (
     "array<struct<id:string,name:string,arguments:string,needs:array<string>,faults:array<string>>>"
 )
 _CALL = ["conv_id", "call_id"]
+# A task's hash table can't spill. Beyond this much input per task, Spark chooses how to join.
+_HASHED_BYTES_PER_TASK = 256 * 1024**2
 
 
 def format_chats(
-    messages: DataFrame, tools: Mapping[str, Schema], turns_per_part: int = 1000
+    messages: DataFrame, tools: Mapping[str, Schema], turns_per_part: int | None = None
 ) -> DataFrame:
     """Return each ``conv_id`` and ``part`` as ``json``, with counts, ``problems`` and ``valid``.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. ``json`` lists the
     messages with sorted keys and no spaces, in an order that respects all dependencies: by turn,
     the calls of a message after those that they refer to, and each result right after the message
-    that made its call. A conversation is cut into parts of ``turns_per_part`` turns, so none is
-    ever gathered whole; a result always lies in the part of its call.
+    that made its call. A conversation is one row, part 0, whatever its length.
+
+    With ``turns_per_part`` it is cut into parts of about so many turn numbers, but only between
+    exchanges: all that follows a user's message stays with it, and a result with its call.
 
     Faulty messages stay, and ``problems`` lists each fault with its call id: ``unknown_tool``,
     ``invalid_json``, ``invalid_arguments <where>``, ``missing_id``, ``duplicate_id``,
@@ -175,7 +181,9 @@ def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Pair each id's first call with its first result. Both sides are reduced before they meet."""
     asked = calls.dropna(subset="call_id").groupBy(_CALL).agg(F.min("at").alias("asked"))
     answered = results.groupBy(_CALL).agg(F.min(F.struct("turn", "key")).alias("answered"))
-    return asked.join(answered.hint("shuffle_hash"), _CALL, "left")
+    if input_bytes(results) <= _HASHED_BYTES_PER_TASK * shuffle_partitions(results):
+        answered = answered.hint("shuffle_hash")
+    return asked.join(answered, _CALL, "left")
 
 
 def _problem(kind: Column) -> Column:
@@ -198,6 +206,7 @@ def _entries(
         (own_place if place is None else F.coalesce(place, own_place)).alias("place"),
         F.to_json(message, {"ignoreNullFields": "true"}).alias("json"),
         F.coalesce(F.array_size("tool_calls"), F.lit(0)).alias("n_calls"),
+        F.expr("role = 'user' AND call_id IS NULL AS asks"),
         *([] if problem is None else [_problem(problem)]),
     )
 
@@ -230,8 +239,20 @@ def _call_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
     return found.select("conv_id", F.col("at").alias("place"), _problem(F.col("kind")))
 
 
-def _parts(entries: DataFrame, turns_per_part: int) -> DataFrame:
-    part = F.when(F.isnull("alone"), F.floor(F.col("place.turn") / turns_per_part))
+def _with_exchanges(entries: DataFrame) -> DataFrame:
+    """Add the turn at which an entry's ``exchange`` starts: the user's last, or else its own."""
+    order = {"turn": F.expr("coalesce(place.turn, 0)"), "rest": F.expr("asks IS NOT TRUE")}
+    entries = stage(entries.withColumns(order))
+    start = F.when(F.col("asks") & F.isnull("alone"), F.col("turn"))
+    found = with_preceding(entries, ["conv_id"], [*order], asked=Running(F.max, start))
+    return found.withColumn("exchange", F.coalesce(start, "asked", "turn"))
+
+
+def _parts(entries: DataFrame, turns_per_part: int | None) -> DataFrame:
+    part = F.lit(0).cast("long")
+    if turns_per_part is not None:
+        entries, part = _with_exchanges(entries), F.floor(F.col("exchange") / turns_per_part)
+    part = F.when(F.isnull("alone"), part)
     message = F.when(F.isnotnull("json"), F.struct("place", "json", "n_calls"))
     parts = entries.groupBy("conv_id", part.alias("part"), "alone").agg(
         F.sort_array(F.collect_set(message)).alias("messages"),

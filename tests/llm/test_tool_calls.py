@@ -7,9 +7,9 @@ import random
 
 import pytest
 
-from tablewarden.llm import json_values
+from tablewarden.llm import json_values, queries
 from tablewarden.llm.tool_calls import MESSAGE_COLUMNS, format_chats, review_calls
-from tests.llm.corpus import in_id_order, rows_of, with_clashes
+from tests.llm.corpus import in_id_order, read_rows, rows_of, with_clashes
 from tests.support import assert_same_rows
 
 MESSAGES = ", ".join(["conv_id long", *map(" ".join, MESSAGE_COLUMNS.items())])
@@ -92,6 +92,63 @@ def test_long_conversation_is_cut_without_parting_a_call_from_its_result(spark):
     assert_same_rows(shown, [(part, 100, 50, True, part == 0) for part in range(10)])
 
 
+def test_conversation_is_one_row_unless_cut_between_exchanges(spark):
+    rows = [(1, turn, ("assistant", "user")[turn % 2], "x") for turn in range(1, 1201)]
+    messages = rows_of(spark, MESSAGES, rows)
+    assert_same_rows(format_chats(messages, {}).select("part", "n_messages"), [(0, 1200)])
+    parts = format_chats(messages, {}, turns_per_part=250).collect()
+    roles = [[message["role"] for message in json.loads(part.json)["messages"]] for part in parts]
+    assert sorted(roles) == [["user", "assistant"] * n for n in (100, 125, 125, 125, 125)]
+
+
+def plainly_linked(chat: list[tuple]) -> tuple[list[dict], set[tuple]]:
+    """Link a chat with one call per message by searching it, and return messages and problems."""
+    asked, answered, problems, placed = {}, {}, set(), []
+    for turn, _, _, calls, result_of in chat:
+        firsts, call_id = (asked, calls[0]["id"]) if calls else (answered, result_of)
+        firsts.setdefault(call_id, turn)
+    for turn, role, text, calls, result_of in chat:
+        place = turn, 0
+        if calls and asked[calls[0]["id"]] != turn:
+            problems.add((calls[0]["id"], "duplicate_id"))
+        elif calls and calls[0]["id"] not in answered:
+            problems.add((calls[0]["id"], "missing_result"))
+        elif result_of and result_of not in asked:
+            problems.add((result_of, "orphan_result"))
+        elif result_of and answered[result_of] != turn:
+            problems.add((result_of, "duplicate_result"))
+        elif result_of:
+            place = asked[result_of], 1
+            problems |= {(result_of, "result_before_call")} if turn < place[0] else set()
+        message = {"role": role, "content": text, "tool_calls": calls, "tool_call_id": result_of}
+        placed.append((place, {name: value for name, value in message.items() if value}))
+    return [message for _, message in sorted(placed)], problems
+
+
+def test_random_chats_equal_a_plain_linker(spark, no_broadcast):
+    draw = random.Random(2)
+
+    def message(turn: int) -> tuple:
+        name = draw.choice("abcd")
+        asking, plain = asks(turn, call(name, arguments='{"n":1}')), (turn, "user", "?", None, None)
+        return draw.choice([asking, answers(turn, name, str(turn)), plain])
+
+    chats = [[*map(message, range(draw.randint(1, 10)))] for _ in range(200)]
+    rows = [(number, *row) for number, chat in enumerate(chats) for row in chat]
+    found = in_id_order(format_chats(rows_of(spark, MESSAGES, rows), TOOLS))
+    linked = [(json.loads(row.json)["messages"], {*map(tuple, row.problems)}) for row in found]
+    assert linked == [*map(plainly_linked, chats)]
+
+
+def test_sample_conversations_keep_every_turn_in_order(spark, sample_dir):
+    expected = {}
+    for row in sorted(read_rows(sample_dir, "conversations"), key=lambda row: row["turn"]):
+        message = {"content": row["text"], "role": row["role"]}
+        expected.setdefault(row["conv_id"], {"messages": []})["messages"].append(message)
+    found = queries.conversation_chats(spark, sample_dir).select("conv_id", "valid", "json")
+    assert_same_rows(found, [(n, True, json_values.canonical(expected[n])) for n in expected])
+
+
 def test_plain_chats_with_nulls_and_ties(spark):
     rows = [(1, 0, None, None), (1, 1, "user", "a"), (1, 1, "user", ""), (1, None, "user", "b")]
     rows.append((None, 0, "user", "c"))
