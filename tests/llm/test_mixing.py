@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import struct
 from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
+import xxhash
 
 from tablewarden.llm import queries
 from tablewarden.llm.mixing import apply_mix, plan_mix
@@ -90,6 +92,35 @@ def test_chances_grow_with_size_until_they_are_certain(spark):
     assert shares == {1: pytest.approx(0.2, abs=0.03), 3: pytest.approx(0.6, abs=0.03), 16: 1}
 
 
+def plain_draw(doc_id: int, size: int) -> float:
+    """Chain Spark's hash over two zero seeds, the hashed id and the size."""
+    value, hashed_id = 42, xxhash.xxh64_intdigest(struct.pack("<q", doc_id), 42)
+    for part in (bytes(4), bytes(4), struct.pack("<Q", hashed_id), struct.pack("<q", size)):
+        value = xxhash.xxh64_intdigest(part, value)
+    return ((value >> 12) + 0.5) / 2**52
+
+
+def test_sample_equals_a_plain_pareto_order_in_which_repeated_rows_tie(spark):
+    draw = random.Random(2)
+    rows = [(n, "a", draw.randint(10, 30)) for n in range(300)]
+    rows += rows[:40] * 2
+    sizes = [size for _, _, size in rows]
+    remainder = 0.25 * sum(sizes)
+
+    def rank(row: tuple) -> float:
+        chance, value = row[2] * remainder / sum(s * s for s in sizes), plain_draw(*row[::2])
+        return value / (1 - value) * (1 - chance) / chance
+
+    drawn, taken = set(), 0
+    for row in sorted(rows, key=rank):
+        drawn |= {row} if taken + row[2] / 2 <= remainder else set()
+        taken += row[2]
+    docs = rows_of(spark, SIZED, rows)
+    mixed = apply_mix(docs, plan_mix(docs, [1], volume=1.25)).select("doc_id", "copies")
+    assert_same_rows(mixed, [(row[0], 1 + (row in drawn)) for row in rows])
+    assert drawn & set(rows[:40])
+
+
 def test_odd_rows_and_more_volume_than_the_sources_have(spark):
     rows = [(1, "a", 5), (1, "a", 5), (None, "a", 7), (2, None, None), (3, None, 4)]
     docs = with_clashes(rows_of(spark, SIZED, rows), "target", "cutoff", "whole", "seed")
