@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.llm import stages
 from tablewarden.llm.queries import read_table
+from tablewarden.llm.secret_scan import LEDGER_SETTING
 from tablewarden.plans.staging import scratch_folder, staging_scope
 from tablewarden.session import build_session
 from tablewarden.sources import files
@@ -43,8 +44,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("result", help="new folder for the token ids")
+    parser.add_argument("--ledger", help="folder that remembers the texts scanned for secrets")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.result)
+    settings = {LEDGER_SETTING: options.ledger} if options.ledger else {}
+    run(build_session(settings=settings), options.data_dir).write.parquet(options.result)
 
 
 if __name__ == "__main__":
