@@ -7,6 +7,7 @@ it would only fit noise (Kiryo et al., 2017).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,8 @@ from tablewarden.llm.optimizer import Adam
 STEPS = 400
 # Divided by the root of the number of positives, as is the noise in the estimated risk.
 WEIGHT_DECAY = 0.04
+# The weight that a suspect feature's excess has unless the examples speak for another.
+SUSPICION = -1.0
 
 
 class PuModel(NamedTuple):
@@ -37,12 +40,34 @@ class PuModel(NamedTuple):
         return _logistic((self.inputs(features) * self.weights).sum(axis=1))
 
 
-def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> PuModel:
-    """Fit a model. ``prior``, the share of positives among the unlabelled, is estimated if None."""
+def fit(
+    positives: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float | None = None,
+    suspect: Sequence[int] = (),
+) -> PuModel:
+    """Fit a model. ``prior``, the share of positives among the unlabelled, is estimated if None.
+
+    Too much of a ``suspect`` feature counts against a row even if no unlabelled one shows that: its
+    weight decays towards ``SUSPICION``, where the others decay towards zero.
+    """
     blank = PuModel(np.median(positives, axis=0), positives.std(axis=0) + 0.005, np.empty(0), 0)
     positives, unlabelled = blank.inputs(positives), blank.inputs(unlabelled)
     prior = estimate_prior(positives, unlabelled) if prior is None else prior
-    return blank._replace(weights=_minimise_risk(positives, unlabelled, prior), prior=prior)
+    weights = _minimise_risk(positives, unlabelled, prior, suspect)
+    return blank._replace(weights=weights, prior=prior)
+
+
+def risk_and_gradient(
+    positives: np.ndarray, unlabelled: np.ndarray, weights: np.ndarray, prior: float
+) -> tuple[float, np.ndarray]:
+    """Return the non-negative risk of a linear model under the sigmoid loss, and its gradient."""
+    on_positives, positive_slope = _mean_score(positives, weights)
+    on_unlabelled, unlabelled_slope = _mean_score(unlabelled, weights)
+    risk, slope = prior * (1 - on_positives), -prior * positive_slope
+    if (on_negatives := on_unlabelled - prior * on_positives) > 0:
+        return risk + on_negatives, slope + unlabelled_slope - prior * positive_slope
+    return risk, slope
 
 
 def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -84,21 +109,20 @@ def _mean_score(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndar
     return scores.mean(), (scores * (1 - scores)) @ inputs / len(inputs)
 
 
-def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def _minimise_risk(
+    positives: np.ndarray, unlabelled: np.ndarray, prior: float, suspect: Sequence[int] = ()
+) -> np.ndarray:
     """Descend the non-negative risk under the sigmoid loss.
 
     A high prior is approached from an even one. Otherwise every score would rise to 1, where the
     loss is flat, before the negatives stand out.
     """
-    weights = np.zeros(positives.shape[1])
+    weights, resting = np.zeros((2, positives.shape[1]))
+    resting[[*suspect]] = SUSPICION
     decay = np.append(np.full(len(weights) - 1, WEIGHT_DECAY / np.sqrt(len(positives))), 0)
     optimizer = Adam([weights], rate=0.1, steps=STEPS)
     for step in range(STEPS):
         share = min(prior, 0.5 + step / STEPS)
-        on_positives, positive_slope = _mean_score(positives, weights)
-        on_unlabelled, unlabelled_slope = _mean_score(unlabelled, weights)
-        slope = share * (decay * weights - positive_slope)
-        if on_unlabelled > share * on_positives:
-            slope += unlabelled_slope - share * positive_slope
-        optimizer.step([slope])
+        _, slope = risk_and_gradient(positives, unlabelled, weights, share)
+        optimizer.step([slope + share * decay * (weights - resting)])
     return weights

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,12 +12,29 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm import pu_learning
 from tablewarden.llm.batches import utf8, with_computed
+from tablewarden.llm.ngram_profile import BYTE_KINDS, KINDS, common_ngrams, strange_shares
 from tablewarden.llm.pu_learning import PuModel
 from tablewarden.llm.sampling import bounded_sample
 from tablewarden.llm.text_features import FEATURES, describe
 from tablewarden.operators.relational import union_all
+from tablewarden.plans.staging import stage, staging_scope
 
 UNDECIDED = 0.5
+# The classifier overlooks differences of half a percent. For strange n-grams that should be a few
+# percent, which a name, a code or a foreign sentence brings into any good text.
+_STRANGE_SCALE = 0.15
+
+
+class QualityModel(NamedTuple):
+    """The n-grams that trusted texts have in ``common``, and the ``classifier``."""
+
+    common: np.ndarray
+    classifier: PuModel
+
+    @property
+    def prior(self) -> float:
+        """The share of good documents that the classifier has assumed."""
+        return self.classifier.prior
 
 
 def fit_quality_model(
@@ -24,13 +44,16 @@ def fit_quality_model(
     text: str = "text",
     sample_size: int = 10_000,
     prior: float | None = None,
-) -> PuModel | None:
+) -> QualityModel | None:
     """Learn what sets the ``trusted`` documents, given by id, apart from the rest of ``docs``.
 
     At most ``sample_size`` trusted documents are the positives, and as many drawn from all
     documents are the unlabelled ones; only their features are collected. ``prior``, the share of
     good documents in the corpus, is estimated unless given. A null id is never drawn, and a
     repeated one counts once. Returns None if no trusted document with a word is found.
+
+    A text's features are its shape, and the shares of its hashed byte and word n-grams that are
+    strange to the positives. Those tell gibberish in the shape of prose from prose.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     trusted_ids = trusted.select(F.col(id_column).alias("id"))
@@ -38,22 +61,25 @@ def fit_quality_model(
         bounded_sample(ids.dropna(), sample_size).withColumn("positive", F.lit(positive))
         for ids, positive in ((trusted_ids, True), (texts.select("id"), False))
     )
-    described = with_computed(
-        texts.join(F.broadcast(chosen), "id"), "text", "features array<double>", _features
-    )
-    sample = described.groupBy("positive", "id").agg(F.min("features").alias("features"))
-    sample = sample.dropna().toArrow()
-
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    with staging_scope(docs.sparkSession):
+        drawn = texts.join(F.broadcast(chosen), "id").groupBy("positive", "id")
+        drawn = stage(drawn.agg(F.max("text").alias("text")))
+        common = common_ngrams(drawn.filter("positive"))
+        described = with_computed(drawn, "text", "features array<double>", partial(_listed, common))
+        sample = described.select("positive", "features").dropna().toArrow()
+
+    features = sample["features"].combine_chunks().flatten().to_numpy()
+    features = features.reshape(-1, KINDS + FEATURES)
     order = np.lexsort(features.T)
     features, positive = features[order], sample["positive"].to_numpy()[order]
     if positive.all() or not positive.any():
         return None
-    return pu_learning.fit(features[positive], features[~positive], prior)
+    fitted = pu_learning.fit(features[positive], features[~positive], prior, range(BYTE_KINDS))
+    return QualityModel(common, fitted)
 
 
 def score_quality(
-    docs: DataFrame, model: PuModel | None, text: str = "text", threshold: float = 0.3
+    docs: DataFrame, model: QualityModel | None, text: str = "text", threshold: float = 0.3
 ) -> DataFrame:
     """Add a ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` upwards, else 0.
 
@@ -64,8 +90,9 @@ def score_quality(
     """
 
     def score(batch: pa.Array) -> list[pa.Array]:
-        texts = utf8(batch)
-        scores = UNDECIDED if model is None else model.score(describe(texts)).round(9)
+        texts, scores = utf8(batch), UNDECIDED
+        if model is not None:
+            scores = model.classifier.score(_features(model.common, texts)).round(9)
         scores = np.where(_wordless(texts), 0.0, scores)
         return [pa.array(scores), pa.array((scores >= threshold).astype(np.int32))]
 
@@ -76,6 +103,10 @@ def _wordless(texts: list[bytes]) -> np.ndarray:
     return np.array([not text or text.isspace() for text in texts], dtype=bool)
 
 
-def _features(batch: pa.Array) -> list[pa.Array]:
+def _features(common: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    return np.hstack([_STRANGE_SCALE * strange_shares(texts, common), describe(texts)])
+
+
+def _listed(common: np.ndarray, batch: pa.Array) -> list[pa.Array]:
     texts = utf8(batch)
-    return [pa.array(list(describe(texts)), pa.list_(pa.float64()), mask=_wordless(texts))]
+    return [pa.array(list(_features(common, texts)), pa.list_(pa.float64()), mask=_wordless(texts))]

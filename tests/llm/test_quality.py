@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -44,6 +45,39 @@ def test_prior_and_classes_are_recovered_without_a_negative_label(prior):
     assert np.mean((fitted.score(unlabelled) >= 0.5) == good) > 0.98
 
 
+@pytest.mark.parametrize("prior", [0.1, 0.95])
+def test_risk_and_gradient_equal_a_plain_sum_and_its_differences(prior):
+    draw = np.random.default_rng(1)
+    positives, unlabelled = draw.normal(1, size=(30, 3)), draw.normal(size=(40, 3))
+
+    def plain_risk(weights: np.ndarray) -> float:
+        def loss(rows: np.ndarray, label: int) -> float:
+            return sum(1 / (1 + np.exp(label * row @ weights)) for row in rows) / len(rows)
+
+        on_negatives = loss(unlabelled, -1) - prior * loss(positives, -1)
+        assert (on_negatives < 0) == (prior > 0.5)
+        return prior * loss(positives, 1) + max(on_negatives, 0)
+
+    weights, steps = np.array([0.5, 1, 0.2]), 1e-6 * np.eye(3)
+    risk, gradient = pu_learning.risk_and_gradient(positives, unlabelled, weights, prior)
+    slopes = [(plain_risk(weights + step) - plain_risk(weights - step)) / 2e-6 for step in steps]
+    assert risk == pytest.approx(plain_risk(weights)) and gradient == pytest.approx(slopes)
+
+
+def as_noise(draw: random.Random, text: str) -> str:
+    """Corrupt a text on purpose: keep its shape, and replace its small letters by consonants."""
+    return re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), text)
+
+
+def test_noise_in_the_shape_of_prose_is_rejected(spark, model, sample_dir):
+    draw, docs = random.Random(4), queries.read_table(spark, sample_dir, "documents")
+    trusted = queries.trusted_documents(spark, sample_dir)
+    good = values(docs.join(trusted, "doc_id").filter("length(text) > 200"), "text")
+    for fitted, texts in (model, [prose(draw, 80)] * 20), (fit_quality_model(docs, trusted), good):
+        noise = texts_of(spark, [as_noise(draw, text) for text in texts])
+        assert not any(values(score_quality(noise, fitted), "predicted"))
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     draw = random.Random(2)
     texts = [make(draw, 80) for _ in range(50) for make in (prose, junk)]
