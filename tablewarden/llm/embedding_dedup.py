@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm.components import contract, lowest_reachable
-from tablewarden.llm.kmeans import fit_centroids, unit_rows, with_cells
+from tablewarden.llm.kmeans import Cells, fit_cells, unit_rows, with_cells
 from tablewarden.operators.relational import lookup, union_all
-from tablewarden.plans.staging import stage
+from tablewarden.plans.staging import stage, stage_result
+from tablewarden.sources.literals import no_rows
 
 # Covers the single-precision error of a cosine to a centroid.
 _CORE_MARGIN = 1e-4
-_NO_CORE = -1
+# Among a vector's places, cells count up from 0 and cores down from -2.
+_NO_CORE = _NOWHERE = -1
 _CONTENT = ["high", "low"]
 _CELL = ["group", "length", "cell"]
 _LINKS = "id long, n_links long, parent long"
@@ -29,7 +31,7 @@ def embedding_duplicates(
     group: str | None = None,
     threshold: float = 0.93,
     cell_size: int = 256,
-    probes: int = 4,
+    probes: int | None = None,
     block_size: int = 2048,
 ) -> DataFrame:
     """Return each row's id, ``n_links``, ``component_id`` and whether it is ``kept``.
@@ -38,9 +40,10 @@ def embedding_duplicates(
     in double precision. A component is named by its lowest id, and that vector is kept.
 
     Exact copies are merged first. There is a cell for every ``cell_size`` vectors of the largest
-    group, and each vector joins its ``probes`` nearest. Two vectors are compared if they share a
-    cell, so a link can be missed but never invented. Cells of any size are compared in full, in
-    tiles of about ``block_size`` by ``block_size`` that return counts and stars, not pairs.
+    group, and each vector joins its ``probes`` nearest: by default more, the more cells there are.
+    Two vectors are compared if they share a cell, so a link can be missed but never invented. Cells
+    of any size are compared in full, in tiles of about ``block_size`` by ``block_size`` that return
+    counts and stars, not pairs.
 
     A row links with nothing if its id, group or vector is null, or its vector is empty, zero or
     has a null or non-finite component. It is kept, as its own component. Repeated rows are copies:
@@ -50,20 +53,26 @@ def embedding_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     keyed = _with_content_keys(rows, id_column, vector, group)
-    distinct = stage(
-        keyed.dropna(subset=_CONTENT)
-        .groupBy(*_CONTENT, "group", F.size("vector").alias("length"))
-        .agg(
+    spark = rows.sparkSession
+
+    def place() -> DataFrame:
+        copies = keyed.dropna(subset=_CONTENT).groupBy(*_CONTENT, "group")
+        distinct = copies.agg(
             F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         )
-    )
-    largest = distinct.groupBy("group", "length").count().orderBy(F.desc("count"), "length").first()
-    links = rows.sparkSession.createDataFrame([], _LINKS)
-    if largest is not None:
-        cells = math.ceil(largest["count"] / cell_size)
-        centroids = fit_centroids(distinct, cells, largest["length"], threshold)
-        placed = stage(_with_cores(distinct.drop(*_CONTENT), centroids, probes, threshold))
-        links = stage(union_all([_core_links(placed), _tile_links(placed, threshold, block_size)]))
+        distinct = stage(distinct.withColumn("length", F.size("vector")))
+        sizes = distinct.groupBy("group", "length").count()
+        if (largest := sizes.orderBy(F.desc("count"), "length").first()) is None:
+            return distinct
+        wanted = math.ceil(largest["count"] / cell_size)
+        cells = fit_cells(distinct, wanted, largest["length"], threshold)
+        return _with_cores(distinct, cells, probes or cells.probes, threshold)
+
+    distinct, links = stage_result(spark, place), no_rows(spark, _LINKS)
+    if not distinct.isEmpty():
+        placed = distinct.drop(*_CONTENT)
+        found = [_core_links(placed), _tile_links(placed, threshold, block_size)]
+        links = stage_result(spark, lambda: union_all(found))
 
     counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     lowest = lowest_reachable(links.select("id", "parent")).toDF("id", "lowest")
@@ -97,16 +106,14 @@ def _with_content_keys(
     return named.withColumns({key: F.when(usable, value) for key, value in hashes.items()})
 
 
-def _with_cores(
-    vectors: DataFrame, centroids: np.ndarray, probes: int, threshold: float
-) -> DataFrame:
+def _with_cores(vectors: DataFrame, cells: Cells, probes: int, threshold: float) -> DataFrame:
     """Add ``cells``, and as ``core`` the nearest one if it lies within half the linking angle.
 
     All vectors of a core link with each other, so those pairs are counted, never compared.
     """
     central = F.col("cosine") >= math.cos(math.acos(threshold) / 2) + _CORE_MARGIN
-    core = F.when(central & (F.col("length") == centroids.shape[1]), F.col("cells")[0])
-    placed = with_cells(vectors, centroids, probes)
+    core = F.when(central & (F.col("length") == cells.dimensions), F.col("cells")[0])
+    placed = with_cells(vectors, cells, probes)
     return placed.withColumn("core", core.otherwise(_NO_CORE)).drop("cosine")
 
 
@@ -154,22 +161,43 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """Return the linked vectors of a tile, with their link counts and lowest reachable ids."""
     cell, length, i, j = (tile[name][0].as_py() for name in ("cell", "length", "i", "j"))
     ids, copies, cores, blocks = (tile[n].to_numpy() for n in ("id", "copies", "core", "block"))
-    units = unit_rows(tile["vector"].combine_chunks(), length)
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    rows, columns = np.flatnonzero(blocks == i), np.flatnonzero(blocks == j)
+    # A pair counts in the core that it shares, or else in the lowest cell that it shares.
+    elsewhere = np.column_stack([np.where(cells < cell, cells, _NOWHERE), -2 - cores])
+    if any((elsewhere == place).any(axis=1).all() for place in {*elsewhere[0]} - {_NOWHERE}):
+        return pa.table(dict.fromkeys(("id", "n_links", "parent"), ids[:0]))
 
+    units = unit_rows(tile["vector"].combine_chunks(), length)
+    rows, columns = np.flatnonzero(blocks == i), np.flatnonzero(blocks == j)
     close = units[rows] @ units[columns].T >= threshold
-    one, other = np.nonzero(np.triu(close, 1) if i == j else close)
-    one, other = rows[one], columns[other]
-    # A pair counts in the core that it shares, or else in the lowest cell that it shares.
-    counted = (cores[one] == _NO_CORE) | (cores[one] != cores[other])
-    for probed in cells[one].T:
-        counted &= (probed >= cell) | (probed[:, None] != cells[other]).all(axis=1)
-    one, other = one[counted], other[counted]
-
-    counts = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
-    parents = np.arange(len(ids))
-    nodes, roots = contract(one, other)
-    parents[nodes] = roots
-    found = {"id": ids, "n_links": counts.astype(np.int64), "parent": ids[parents]}
-    return pa.table(found).filter(counts > 0)
+    close = np.triu(close, 1) if i == j else close
+    in_rows, in_columns = close.any(axis=1), close.any(axis=0)
+    rows, columns, close = rows[in_rows], columns[in_columns], close[in_rows][:, in_columns]
+    close &= ~_share_a_place(elsewhere[rows], elsewhere[columns])
+
+    counts, weighed = np.zeros(len(ids), np.int64), close.astype(np.float64)
+    counts[rows] += (weighed @ copies[columns]).astype(np.int64)
+    counts[columns] += (copies[rows] @ weighed).astype(np.int64)
+    parents = _lowest_linked(close, rows, columns, len(ids))
+    return pa.table({"id": ids, "n_links": counts, "parent": ids[parents]}).filter(counts > 0)
+
+
+def _share_a_place(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Tell for each two vectors, given by their places, whether they have one in common."""
+    shared = np.setdiff1d(np.intersect1d(rows, columns), [_NOWHERE])
+    one, other = ((side[:, :, None] == shared).any(axis=1) for side in (rows, columns))
+    return one.astype(np.float32) @ other.astype(np.float32).T > 0
+
+
+def _lowest_linked(
+    close: np.ndarray, rows: np.ndarray, columns: np.ndarray, size: int
+) -> np.ndarray:
+    """Find a tile's components from one link per vector and pass, without listing its pairs."""
+    parents = np.arange(size)
+    while (apart := close & (parents[rows, None] != parents[columns])).any():
+        across, down = apart.any(axis=1), apart.any(axis=0)
+        one = [np.arange(size), rows[across], columns[down]]
+        other = [parents, columns[apart.argmax(axis=1)[across]], rows[apart.argmax(axis=0)[down]]]
+        nodes, roots = contract(np.concatenate(one), np.concatenate(other))
+        parents[nodes] = roots
+    return parents

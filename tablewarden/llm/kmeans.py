@@ -1,8 +1,15 @@
-"""Spherical k-means: unit centroids, and the cells that vectors belong to by cosine."""
+"""Spherical k-means: unit centroids, and the cells that vectors belong to by cosine.
+
+Many cells have two levels. Their centroids are all pairs of a centroid for one half of the axes and
+one for the other (after Babenko and Lempitsky, 2012). So a million cells take two thousand cosines
+per vector, and as few centroids to collect and broadcast, and the nearest are still found exactly.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +20,9 @@ from tablewarden.llm.batches import list_offsets, with_computed
 from tablewarden.llm.columns import uniform
 from tablewarden.plans.staging import stage
 
-# Bounds on what is collected and broadcast: 32 MiB of centroids at most.
-MAX_CELLS = 65_536
+ONE_LEVEL_CELLS = 4096
+# A level that is collected and broadcast has 32 MiB at most. Two of them give 2**36 cells in 64
+# dimensions, and 2**28 in 1,024.
 MAX_CENTROID_VALUES = 2**23
 
 _SCORES_AT_ONCE = 2**22
@@ -22,6 +30,39 @@ _SCORES_AT_ONCE = 2**22
 _FIXED_POINT = 2**24
 
 
+class Cells(NamedTuple):
+    """The unit centroids of one or two ``levels``, which take every axis or every other one."""
+
+    levels: Sequence[np.ndarray]
+
+    @property
+    def count(self) -> int:
+        """The number of cells."""
+        return math.prod(map(len, self.levels))
+
+    @property
+    def dimensions(self) -> int:
+        """The length of a whole centroid."""
+        return sum(level.shape[1] for level in self.levels)
+
+    @property
+    def probes(self) -> int:
+        """How many cells a vector should join, to meet over nine in ten of those at cosine 0.93."""
+        return max(4, math.ceil(self.count**0.17))
+
+    def nearest(self, units: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return each unit vector's nearest cells in order, and its cosines to their centroids."""
+        cells, sums = np.zeros((len(units), 1), np.int64), np.zeros((len(units), 1), np.float32)
+        for first, level in enumerate(self.levels):
+            # The best pairs are made of the best of each level.
+            own, scores = _nearest(units[:, first :: len(self.levels)], level, probes)
+            cells = (cells[:, :, None] * len(level) + own[:, None]).reshape(len(units), -1)
+            sums = (sums[:, :, None] + scores[:, None]).reshape(len(units), -1)
+            best = np.argsort(-sums, axis=1, kind="stable")[:, :probes]
+            cells, sums = np.take_along_axis(cells, best, 1), np.take_along_axis(sums, best, 1)
+        return cells, sums / math.sqrt(len(self.levels))
+
+
 def unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Return the vectors cut or padded to ``dimensions``, at length 1 in double precision."""
     offsets = list_offsets(vectors)
@@ -35,6 +76,18 @@ def unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(min=1)
 
 
+def fit_cells(vectors: DataFrame, cells: int, dimensions: int, max_cosine: float) -> Cells:
+    """Fit about ``cells`` cells to rows of ``id`` and ``vector``, each level by itself."""
+    if cells <= ONE_LEVEL_CELLS or dimensions < 2:
+        return Cells([fit_centroids(vectors, cells, dimensions, max_cosine)])
+    levels = []
+    for first in (0, 1):
+        half = vectors.withColumn("vector", F.expr(f"filter(vector, (x, at) -> at % 2 = {first})"))
+        axes = (dimensions + 1 - first) // 2
+        levels.append(fit_centroids(half, math.ceil(math.sqrt(cells)), axes, max_cosine))
+    return Cells(levels)
+
+
 def fit_centroids(
     vectors: DataFrame,
     cells: int,
@@ -49,7 +102,7 @@ def fit_centroids(
     centroids that end up within ``max_cosine`` only the first stays, so that a tight group,
     however large, is not torn into many cells.
     """
-    cells = max(1, min(cells, MAX_CELLS, MAX_CENTROID_VALUES // dimensions))
+    cells = max(1, min(cells, MAX_CENTROID_VALUES // dimensions))
     draw = uniform(0, "id")
     sample = vectors.filter(draw * vectors.count() <= cells * sample_per_cell)
     sample = stage(sample.select("id", "vector"))
@@ -64,15 +117,16 @@ def fit_centroids(
     return centroids[np.concatenate(distinct)]
 
 
-def with_cells(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
+def with_cells(vectors: DataFrame, cells: Cells, probes: int) -> DataFrame:
     """Add each vector's ``probes`` nearest ``cells`` in order, and its ``cosine`` to the first."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
+    shared = vectors.sparkSession.sparkContext.broadcast([*cells.levels])
 
     def assign(batch: pa.Array) -> list[pa.Array]:
-        cells, cosines = _nearest(unit_rows(batch, shared.value.shape[1]), shared.value, probes)
-        return [_lists(cells), pa.array(cosines)]
+        index = Cells(shared.value)
+        nearest, cosines = index.nearest(unit_rows(batch, index.dimensions), probes)
+        return [_lists(nearest), pa.array(cosines[:, 0])]
 
-    return with_computed(vectors, "vector", "cells array<int>, cosine float", assign)
+    return with_computed(vectors, "vector", "cells array<long>, cosine float", assign)
 
 
 def _cosines(units: np.ndarray, centroids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -83,13 +137,12 @@ def _cosines(units: np.ndarray, centroids: np.ndarray) -> Iterator[tuple[int, np
 
 def _nearest(units: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     cells = np.empty((len(units), min(count, len(centroids))), np.int32)
-    cosines = np.empty(len(units), np.float32)
+    cosines = np.empty(cells.shape, np.float32)
     for first, scores in _cosines(units, centroids):
         rows = np.arange(len(scores))
-        cosines[first + rows] = scores.max(axis=1)
         for probe in range(cells.shape[1]):
             cells[first + rows, probe] = best = scores.argmax(axis=1)
-            scores[rows, best] = -np.inf
+            cosines[first + rows, probe], scores[rows, best] = scores[rows, best], -np.inf
     return cells, cosines
 
 

@@ -7,11 +7,11 @@ import math
 import numpy as np
 import pytest
 
-from tablewarden.llm import queries
+from tablewarden.llm import kmeans, queries
 from tablewarden.llm.embedding_dedup import embedding_duplicates
-from tablewarden.llm.kmeans import fit_centroids
+from tablewarden.llm.kmeans import Cells, fit_cells, fit_centroids
 from tests import sequential
-from tests.llm.corpus import in_id_order, rows_of, with_clashes, write_table
+from tests.llm.corpus import in_id_order, read_rows, rows_of, with_clashes, write_table
 from tests.support import assert_same_rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -64,6 +64,53 @@ def test_recall_at_the_threshold_with_many_cells(spark):
     assert len(dropped) >= 0.9 * 1000
 
 
+def test_loose_crowd_and_two_levels_of_cells_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "ONE_LEVEL_CELLS", 1)
+    draw = np.random.default_rng(4)
+    centres = unit(draw.normal(size=(200, 63)))
+    crowd = turned(draw, centres[[0] * 700], draw.uniform(0.96, 0.98, (700, 1)))
+    vectors = np.vstack([centres, crowd, turned(draw, centres[[1] * 300], 0.999)])
+    labels = np.zeros(len(vectors), int)
+    rows = rows_of(spark, EMBEDDINGS, as_rows(vectors, labels))
+    found = embedding_duplicates(rows, cell_size=20, block_size=256)
+    assert in_id_order(found) == all_pairs(vectors, labels)
+
+
+def share_that_meets(cells: Cells, draw: np.random.Generator) -> float:
+    vectors = unit(draw.normal(size=(2000, 64)))
+    pairs = vectors, turned(draw, vectors, 0.931)
+    one, other = (cells.nearest(side, cells.probes)[0] for side in pairs)
+    return (one[:, :, None] == other[:, None]).any(axis=(1, 2)).mean()
+
+
+def test_recall_holds_with_any_number_of_cells(spark):
+    draw = np.random.default_rng(5)
+    vectors = enumerate(draw.normal(size=(10_000, 64)).tolist())
+    fitted = fit_cells(rows_of(spark, "id long, vector array<double>", vectors), 2**16, 64, 0.93)
+    assert fitted.count == 2**16 and share_that_meets(fitted, draw) >= 0.9
+    for size in (2**10, 2**12, 2**14):
+        levels = [unit(draw.normal(size=(size, 32))).astype(np.float32) for _ in range(2)]
+        assert share_that_meets(Cells(levels), draw) >= 0.9
+
+
+def test_two_levels_find_the_nearest_of_all_their_centroids():
+    draw = np.random.default_rng(6)
+    even, odd, vectors = (unit(draw.normal(size=shape)) for shape in ((9, 3), (7, 2), (50, 5)))
+    whole = np.empty((9, 7, 5))
+    whole[:, :, ::2], whole[:, :, 1::2] = even[:, None], odd
+    cosines = vectors @ unit(whole.reshape(63, 5)).T
+    cells, found = Cells([even, odd]).nearest(vectors, 5)
+    assert np.array_equal(cells, np.argsort(-cosines)[:, :5])
+    assert np.allclose(found, -np.sort(-cosines)[:, :5], atol=1e-6)
+
+
+def test_sample_embeddings_equal_all_pairs(spark, sample_dir):
+    rows = sorted(read_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
+    ids, *given = (np.array([row[n] for row in rows]) for n in ("vec_id", "embedding", "label"))
+    expected = [(ids[n], links, ids[lowest], kept) for n, links, lowest, kept in all_pairs(*given)]
+    assert in_id_order(queries.embedding_near_duplicates(spark, sample_dir)) == expected
+
+
 def test_odd_vectors_link_with_nothing(spark, tmp_path):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
