@@ -42,6 +42,21 @@ def test_restarted_replay_equals_taking_the_writes_one_by_one(spark, data_dir, o
         assert_same_rows(store.read(name).select(columns), wanted)
     assert values(store.read("device_audit"), "device_id") == sorted(expected.deleted_devices)
 
+    users = {row["user_id"] for row in inputs["app_user"]}
+    senders = {
+        row["seq"]: (row["user_id"], row["login_date"])
+        for row in inputs["write_sender"]
+        if row["user_id"] in users and row["login_date"]
+    }
+    requests = sequential.in_order(inputs["device_request"])
+    admitted = [row for row in requests if ("device_request", row["seq"]) in expected.applied]
+    first_requests = {row["email"]: row["seq"] for row in reversed(admitted)}
+    for account in store.read("account").collect():
+        known = expected.accounts[account.account_id]
+        if "creator_id" not in known:
+            sender = senders.get(known.get("seq", first_requests.get(account.email)), (None, None))
+            assert (account.creator_id, account.last_login_date) == sender
+
     gone = {"account_id": expected.deleted_accounts, "device_id": expected.deleted_devices}
     groups = [row for row in inputs["device_group"] if row["account_id"] in gone["account_id"]]
     gone["group_id"] = {row["group_id"] for row in groups}

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome import JOBS, expected_sql
+from tablewarden.sources.store import Store
 from tests import sequential
-from tests.support import assert_matches_sql, assert_same_rows, load_inputs
+from tests.support import assert_matches_sql, assert_same_rows, load_inputs, write_inputs
 
 SQL = expected_sql()
 LOOPS = {
@@ -26,16 +29,28 @@ LOOPS = {
 # Input and broadcast limit under which jobs take the plans for small tables, for small batches
 # against large tables, and for inputs that are all large.
 PLANS = {"small": ("odd", "10m"), "mixed": ("sample", "150k"), "large": ("odd", "-1")}
+# The streams, and the jobs that tie their run to a delivery of a feed.
+FEED_JOBS = [
+    name
+    for name, job in JOBS.items()
+    if re.search(r'inbox|Run\([^)]*(_change"|_request"|_import"|feed)', inspect.getsource(job))
+]
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark):
+def stores(tmp_path_factory):
+    return tmp_path_factory.mktemp("stores")
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, stores):
     """Start the jobs of all selected tests, six at a time: one small job leaves cores idle."""
 
     def run(name: str, folder: str, limit: str) -> tuple:
         session = spark.newSession()
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-        return stage(JOBS[name](session, folder)), folder
+        out_dir = [str(stores / limit / name)] if name in FEED_JOBS else []
+        return stage(JOBS[name](session, folder, *out_dir)), folder
 
     pool, started = ThreadPoolExecutor(6), {}
     for item in request.session.items:
@@ -61,3 +76,14 @@ def test_job_matches_sql(runs, plans, name):
 def test_job_matches_loop(runs, plans, name):
     result, folder = runs[name, plans].result()
     assert_same_rows(result, LOOPS[name](load_inputs(folder)))
+
+
+@pytest.mark.parametrize("plans", ["small"])
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_feed_that_is_copied_to_other_files_commits_nothing(spark, runs, stores, plans, name):
+    _, folder = runs[name, plans].result()
+    out_dir = str(stores / PLANS[plans][1] / name)
+    version = Store(spark, out_dir).version
+    reordered = {table: rows[::-1] for table, rows in load_inputs(folder).items()}
+    JOBS[name](spark, write_inputs(stores / "copies" / name, **reordered), out_dir)
+    assert Store(spark, out_dir).version == version

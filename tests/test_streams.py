@@ -28,6 +28,7 @@ FEEDS = {
     "stream_limit_view_refresh": "account_change",
     "stream_quota_admission": "device_request",
     "stream_request_routing": "device_request",
+    "stream_transaction_apply": "device_change",
     "stream_type_count_view": "device_change",
 }
 
