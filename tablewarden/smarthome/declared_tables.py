@@ -77,8 +77,9 @@ def _load(run: Run, table: str) -> None:
             given = [name for name, bit in zip(_VALUES.names, shape) if bit == "1"]
             declared.insert_columns(lines.select("line_id", *given), twin)
     counters = {f"{kind}_lines/{run.job}": count for kind, count in counts.items()}
-    loaded = Dataset([folder], DECLARED_DEVICE.schema)
-    run.commit({_ARRIVING: loaded}, counters=counters, screened=rejected)
+    folders = {_ARRIVING: folder, DECLARED_DEVICE.name: run.store.folder(DECLARED_DEVICE.name)}
+    tables = {name: Dataset([path], DECLARED_DEVICE.schema) for name, path in folders.items()}
+    run.commit(tables, counters=counters, screened=rejected)
     log.info("%s takes %d lines and rejects %d.", table, counts["stored"], counts[_REJECTED])
 
 
