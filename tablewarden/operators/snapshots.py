@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from tablewarden.operators.relational import union_all
 from tablewarden.plans.ordered import BEFORE_ALL, Running, with_preceding
 from tablewarden.plans.staging import stage
 
-# The numbers of the differing buckets are broadcast, so this bounds their size.
-MOST_BUCKETS = 2**20
+# The numbers of the differing buckets are broadcast, so there must be a bound on those.
+BUCKETS, MOST_BUCKETS = 2**16, 2**20
 
 _BUCKET = "_bucket"
 
@@ -43,6 +45,14 @@ def diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
+class Suspects(NamedTuple):
+    """The rows of two reads in the key buckets where they differ, and the ``share`` of those."""
+
+    before: DataFrame
+    after: DataFrame
+    share: float
+
+
 def differing_buckets(before: DataFrame, after: DataFrame, key: str, buckets: int) -> DataFrame:
     """Return the numbers of the key buckets in which two reads with unique keys differ.
 
@@ -55,24 +65,31 @@ def differing_buckets(before: DataFrame, after: DataFrame, key: str, buckets: in
     return compared.filter("differs").select(_BUCKET)
 
 
+def suspects(before: DataFrame, after: DataFrame, key: str, buckets: int = BUCKETS) -> Suspects:
+    """Narrow two reads, as they are scanned, to their ``differing_buckets``."""
+    if not 0 < buckets <= MOST_BUCKETS:
+        raise ValueError(f"There can be 1 to {MOST_BUCKETS} buckets.")
+    differing = stage(differing_buckets(before, after, key, buckets))
+    common_types = dict(union_all([before, after]).dtypes)
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        rows = rows.select([rows[name].cast(common_types[name]) for name in rows.columns])
+        placed = rows.select("*", _bucket(key, buckets))
+        return placed.join(F.broadcast(differing), _BUCKET, "left_semi").select(rows.columns)
+
+    return Suspects(narrowed(before), narrowed(after), differing.count() / buckets)
+
+
 def diff_by_digests(
-    before: DataFrame, after: DataFrame, key: str, buckets: int = 2**16
+    before: DataFrame, after: DataFrame, key: str, buckets: int = BUCKETS
 ) -> DataFrame:
     """Return the ``diff`` of two large reads that mostly agree, joining only where they don't.
 
-    Both are scanned twice, but only the rows of ``differing_buckets`` are ever shuffled. That pays
-    while there are fewer changed keys than ``buckets``.
+    Both are scanned twice, but only their ``suspects`` are ever shuffled. That pays while there are
+    fewer changed keys than ``buckets``.
     """
-    if not 0 < buckets <= MOST_BUCKETS:
-        raise ValueError(f"There can be 1 to {MOST_BUCKETS} buckets.")
-    differing = F.broadcast(stage(differing_buckets(before, after, key, buckets)))
-    common_types = {name: F.col(name).cast(to) for name, to in union_all([before, after]).dtypes}
-
-    def suspects(rows: DataFrame) -> DataFrame:
-        placed = rows.withColumns(common_types).select("*", _bucket(key, buckets))
-        return placed.join(differing, _BUCKET, "left_semi").select(rows.columns)
-
-    return diff(suspects(before), suspects(after), key)
+    narrowed = suspects(before, after, key, buckets)
+    return diff(narrowed.before, narrowed.after, key)
 
 
 def _bucket(key: str, buckets: int) -> Column:

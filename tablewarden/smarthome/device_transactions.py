@@ -140,7 +140,11 @@ def device_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def committed_snapshot_diff(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = 2**16
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    buckets: int = snapshots.BUCKETS,
 ) -> DataFrame:
     """Replay the committed transactions, and compare the store's devices before and after.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import holds
-from tablewarden.operators import materialized
+from tablewarden.operators import materialized, snapshots
 from tablewarden.operators.mutations import CHANGE_TYPE, Write
 from tablewarden.operators.relational import lookup, matching, union_all
 from tablewarden.plans.staging import concurrently, stage
@@ -140,8 +140,9 @@ def with_views(
     """Add to a commit's tables the next state of those views that the store holds.
 
     A ``Write``, ``Patch`` or ``Append`` moves a view by its old and new rows, and only the parts in
-    which those lie are rewritten. If a table is replaced without row images, or a part would grow
-    too large, the view is built anew. A ``Write`` replaces its table, or patches it if asked to.
+    which those lie are rewritten. For a table that is replaced without such images, digests of its
+    key buckets find them. If most buckets differ, or a part would grow too large, the view is built
+    anew. A ``Write`` replaces its table, or patches it if asked to.
     """
     held = [view for view in VIEWS.values() if view.name in store and view.name not in tables]
     due = [view for view in held if tables.keys() & view.tables]
@@ -191,7 +192,8 @@ def _unfold(store: PublishedStore, table: str, write: TableWrite | Write, as_pat
     new = written.read(store.spark)
     if isinstance(write, Append):
         return _Move(Append(written), union_all([store.read(table), new]), _images(insert=new))
-    return _Move(written, new, None)
+    old, current, share = snapshots.suspects(store.read(table), new, TABLES[table].key)
+    return _Move(written, new, None if share > 0.5 else _images(delete=old, insert=current))
 
 
 def _patched(table: DataFrame, patch: Patch) -> DataFrame:

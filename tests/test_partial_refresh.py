@@ -60,6 +60,15 @@ def test_one_row_write_rewrites_only_its_parts_and_shuffles_no_table(spark, samp
     assert_views_equal_a_rebuild(run.store)
 
 
+def test_table_that_is_replaced_whole_moves_only_the_parts_that_differ(spark, odd_dir, out_dir):
+    run = with_all_views(spark, odd_dir, out_dir)
+    before = {name: {*run.store.folders(name).paths} for name in VIEWS}
+    owned = run.table(OWNER_VIEW).first().device_id
+    run.commit({"device": run.table("device").filter(f"device_id != {owned}")})
+    assert [len({*run.store.folders(name).paths} - before[name]) for name in VIEWS] == [1, 0, 1]
+    assert_views_equal_a_rebuild(run.store)
+
+
 def test_hot_name_spans_parts_which_may_empty_or_be_cut_anew(spark, odd_dir, out_dir, monkeypatch):
     monkeypatch.setattr(parts, "PART_ROWS", 6)
     run = with_all_views(spark, odd_dir, out_dir)
