@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import replace
 
@@ -16,13 +17,15 @@ from tablewarden.operators.referential import Action, Family
 from tablewarden.operators.relational import child_counts, matching, union_all, with_match
 from tablewarden.operators.spec import ForeignKey
 from tablewarden.plans.staging import concurrently, stage
-from tablewarden.smarthome.copies import without_erased
+from tablewarden.smarthome.copies import other_holders, without_erased
 from tablewarden.smarthome.model import ACCOUNT_CREATOR, DEVICE_OWNER, RELATIONSHIPS, TABLES
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
 from tablewarden.sources.datasets import Dataset, schema_text, write_split
 from tablewarden.sources.store import Append
 
+log = logging.getLogger(__name__)
+
 
 def account_deletes(run: Run) -> DataFrame:
     """Return the delete statements of the account feed."""
@@ -156,7 +159,7 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Devices, groups, memberships, upgrades, favourites and group links go in the same commit as
     the accounts, and so do their rows in the store's fragments, halves and linked databases.
-    Users stay.
+    Users stay. So do earlier reports, rejects and audits, which a warning lists.
     """
     run = Run(spark, data_dir, out_dir, "account_erasure", "account_change")
     if run.pending:
@@ -167,6 +170,8 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
         writes["account"] = accounts
         report = _removed_keys({name: write.deleted for name, write in writes.items()})
         copies = without_erased(run, accounts.deleted, writes["device"].deleted)
+        if holders := other_holders(run, writes | copies):
+            log.warning("These tables may still name erased accounts: %s.", ", ".join(holders))
         run.commit(writes | copies, report=report)
     return run.report()
 

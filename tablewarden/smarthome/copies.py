@@ -6,7 +6,7 @@ So its rows are found by email and by chip, which no such change touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from tablewarden.smarthome import split_accounts, split_devices, split_model
 from tablewarden.smarthome.provisioning import CROSS_DATABASE_TABLES
 from tablewarden.smarthome.quotas import LINKED_VIEW
 from tablewarden.smarthome.run import Run
+from tablewarden.smarthome.view_upkeep import LIMIT_CONFLICTS, VIEWS
 
 
 class _Copy(NamedTuple):
@@ -59,3 +60,14 @@ def without_erased(run: Run, accounts: DataFrame, devices: DataFrame) -> dict[st
             lost = stage(union_all(found))
             tables |= {name: missing(rows, lost, "device_id") for name, rows in parts.items()}
     return tables
+
+
+def other_holders(run: Run, erased_from: Collection[str]) -> list[str]:
+    """Return the store's other tables with emails or chips, such as reports, rejects and audits."""
+    others = [name for name in run.store.table_names if name not in erased_from]
+    kept_in_step = {*VIEWS, LIMIT_CONFLICTS}
+    return [
+        name
+        for name in others
+        if name not in kept_in_step and {"email", "chip_id"} & {*run.table(name).columns}
+    ]

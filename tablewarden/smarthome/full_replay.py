@@ -118,7 +118,9 @@ def _write_accounts(run: Run) -> None:
     closed = screening.accepted(deletes)
     cascading = closed.filter(F.col("fk_action") == Action.CASCADE.value)["account_id", "seq"]
     lost = stage(lookup(devices, cascading, "account_id", "inner"))
-    applied = _signed(run, screening.accepted(decided))
+    applied = screening.accepted(decided)
+    opening = stage(_signed(run, applied.filter(is_op("insert"))))
+    applied = union_all([opening, applied.filter(~is_op("insert"))])
     write = replay(accounts, applied, "account_id", Effects.standard(LIMITS.names))
     tables = _aftermath(run, {"account": closed, "device": lost})
     tables.update(account=ACCOUNT.conform(write.rows), device=family.children)
