@@ -18,12 +18,14 @@ from tablewarden.functions.conditions import choose, first_match
 from tablewarden.functions.statements import SEQ, assigns
 from tablewarden.operators.graphs import connected_components
 from tablewarden.operators.mutations import Write
-from tablewarden.operators.relational import latest, lookup, missing, union_all
+from tablewarden.operators.relational import latest, lookup, matching, missing, union_all
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.plans.ordered import BEFORE_ALL, Running, with_preceding
-from tablewarden.plans.skew import fits_broadcast
 from tablewarden.plans.staging import concurrently, stage
 
+# So many steps are walked as one group, in less time than the search for their groups would take.
+WALKED_TOGETHER = 200_000
+
 # A row's identity, whatever key it has: the key that it started with, and since when it is there.
 _LIFE = "_life"
 
@@ -41,18 +43,18 @@ def replay_with_moves(
     links = statements.filter(moves).select(F.col(key).alias("a"), F.col(new_key).alias("b"))
     if links.isEmpty():
         return replay(table, statements, key, effects)
-    groups = stage(_groups(links).toDF(key, "_group"))
-    plain = replay(table, missing(statements, groups, key, unique=True), key, effects)
-    grouped = [lookup(rows, groups, key, "inner") for rows in (table, statements)]
-    stored, tangled = concurrently(table.sparkSession, stage, grouped)
+    linked = stage(links.select(F.explode(F.array("a", "b")).alias(key)).distinct())
+    plain = replay(table, missing(statements, linked, key, unique=True), key, effects)
+    involved = [matching(rows, linked, key, unique=True) for rows in (table, statements)]
+    stored, tangled = concurrently(table.sparkSession, stage, involved)
 
     steps = first_match({"enter": effects.creates, "leave": effects.removes, "move": moves})
     events = union_all([
-        stored.selectExpr("_group", f"{BEFORE_ALL} AS {SEQ}", "'enter' AS step", key),
-        tangled.select("_group", SEQ, steps.alias("step"), key, new_key).dropna(subset="step"),
+        stored.selectExpr(f"{BEFORE_ALL} AS {SEQ}", "'enter' AS step", key),
+        tangled.select(SEQ, steps.alias("step"), key, new_key).dropna(subset="step"),
     ])
-    tenures = stage(_tenures(events).toDF(key, SEQ, _LIFE))
-    lives = stored.drop("_group").withColumn(_LIFE, _life(key, F.expr(BEFORE_ALL)))
+    tenures = stage(_tenures(_with_groups(events, links, key)).toDF(key, SEQ, _LIFE))
+    lives = stored.withColumn(_LIFE, _life(key, F.expr(BEFORE_ALL)))
     edits = Effects(effects.sets, effects.creates)
     edited = replay(lives, _with_lives(tangled, tenures, key, effects), _LIFE, edits).rows
     standing = edited.drop(key).join(latest(tenures, key, SEQ), _LIFE).select(table.columns)
@@ -62,16 +64,16 @@ def replay_with_moves(
         for side, rows in (("before", stored), ("after", standing))
     )
     return Write(
-        union_all([missing(plain.rows, groups, key, unique=True), standing]),
+        union_all([missing(plain.rows, linked, key, unique=True), standing]),
         union_all([plain.transitions, before.join(after, key, "full").drop(key)]),
     )
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    """Return each linked key with its group. A small batch is one group, which spares a search."""
-    if not fits_broadcast(links):
-        return connected_components(links).select("node", "label")
-    return links.selectExpr("explode(array(a, b)) AS node", "0L AS label").distinct()
+def _with_groups(events: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    if events.count() <= WALKED_TOGETHER:
+        return events.withColumn("_group", F.lit(0))
+    groups = connected_components(links).select("node", "label").toDF(key, "_group")
+    return lookup(events, stage(groups), key)
 
 
 def _life(key: str, since: Column) -> Column:
@@ -98,7 +100,7 @@ def _tenures(events: DataFrame) -> DataFrame:
         holders, current = {}, None
         for batch in batches:
             turns = []
-            for group, seq, step, key, target in zip(*batch.to_pydict().values()):
+            for seq, step, key, target, group in zip(*batch.to_pydict().values()):
                 if group != current:
                     holders, current = {}, group
                 if step == "enter" and key not in holders:

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from tablewarden.operators.moves import replay_with_moves
+from tablewarden.operators import moves
 from tablewarden.operators.replay import Effects
 from tablewarden.smarthome import JOBS
 from tablewarden.smarthome.inputs import read_inputs
@@ -102,12 +102,13 @@ def test_joined_view_equals_a_rebuild_however_the_feeds_interleave(spark, odd_di
     assert stored == sequential.replay_accounts(inputs)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_moves_that_chain_and_collide_equal_a_loop(spark, tmp_path, no_broadcast, seed):
-    inputs = odd_rows(seed)
+@pytest.mark.parametrize("together", [0, 1001])
+def test_moves_that_chain_and_collide(spark, tmp_path, no_broadcast, monkeypatch, together):
+    monkeypatch.setattr(moves, "WALKED_TOGETHER", together)
+    inputs = odd_rows(seed=together)
     folder, effects = write_inputs(tmp_path, **inputs), Effects.standard(["email"])
     accounts, feed = read_inputs(spark, folder, "account", "account_change")
-    write = replay_with_moves(accounts, feed, "account_id", "new_account_id", effects)
+    write = moves.replay_with_moves(accounts, feed, "account_id", "new_account_id", effects)
     assert mapping(write.rows, "account_id", "email") == sequential.replay_accounts(inputs)
 
 
