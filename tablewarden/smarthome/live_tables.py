@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import choose
-from tablewarden.functions.statements import SEQ, first_deletes
+from tablewarden.functions.statements import SEQ, first_deletes, once_each
 from tablewarden.operators import quota, screening
 from tablewarden.operators.moves import replay_with_moves
 from tablewarden.operators.quota import HELD, LIMIT
@@ -36,7 +36,7 @@ _QUOTA_FEEDS = {
     for name, columns in {
         "account_change": ("op", "assigned", "account_id", "devices_limit"),
         "device_change": ("op", "device_id"),
-        "device_request": ("email",),
+        "device_request": ("email", "chip_id", "device_name", "device_type", "powered_by"),
     }.items()
 }
 _CHANGE_FEEDS = {name: Feed(SCHEMAS[name]) for name in ("account_change", "device_change")}
@@ -56,7 +56,7 @@ def _decide(run: Run, in_step: bool, batch: Batch) -> BatchEffect:
     deletes = first_deletes(due["device_change"], "device_id")
     freed = stage(lookup(store.read(_HOLDINGS, for_batch=deletes), deletes, "device_id", "inner"))
     events = [
-        due["device_request"].dropna().distinct(),
+        once_each(due["device_request"].dropna(subset="email")),
         lookup(freed, emails, "account_id", "inner"),
         lookup(limit_changes(due["account_change"]), emails, "account_id", "inner"),
     ]
@@ -65,7 +65,7 @@ def _decide(run: Run, in_step: bool, batch: Batch) -> BatchEffect:
     usage = stage(matching(store.read(_USAGE, for_batch=named), named, "email"))
 
     changes = usage, releases, limits, "email", DEFAULT_LIMIT
-    decided = quota.admit_while_changing(requests, *changes)
+    decided = requests.join(quota.admit_while_changing(requests, *changes).drop("email"), SEQ)
     decided = screening.reject_where(decided, ~F.col("admitted"), quota.EXCEEDED)
     decided = decided.withColumn("verdict", choose(F.col("admitted"), "admitted", "rejected"))
     parts = write_split(decided, store.folder("live_quota"), "verdict", [*_DECISIONS])
