@@ -171,7 +171,12 @@ def _versions(rules: Sequence[Rule]) -> Column:
 
 
 def _once_each(blobs: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Drop the copies of blobs. A text that has none is scanned where it lies."""
+    """Drop the copies of blobs. A text that has none is scanned where it lies.
+
+    With fewer files than cores all texts are shuffled, since that spreads the costly scan.
+    """
+    if len(blobs.inputFiles()) < blobs.sparkSession.sparkContext.defaultParallelism:
+        return blobs.dropDuplicates(["blob_id"])
     copied, single = split_by_keys(blobs, stage(repeated_keys(addresses, "blob_id")), ["blob_id"])
     return union_all([copied.dropDuplicates(["blob_id"]), single])
 
