@@ -17,6 +17,8 @@ from tablewarden.plans.staging import LoopState, stage
 
 # Claims that this many parallel passes fail to halve hang on each other in long chains.
 SLOW_PASSES = 3
+# If a pass leaves so few, walking them as one group takes less time than another pass.
+FEW_CLAIMS = 20_000
 
 _AT = "struct(claimant, step)"
 _IS_HEAD = "(claimant = head.claimant AND step = head.step)"
@@ -52,11 +54,12 @@ def losing_claimants(claims: DataFrame, releases: DataFrame | None = None) -> Da
         rest = lookup(pending, settled, "claimant").filter("lost IS NULL OR NOT (lost OR certain)")
         pending = state.advance(_line_up(rest.drop("lost"), like=pending))
         before, size = size, pending.count()
-        slow_passes += SLOW_PASSES if size == before else size > before / 2
+        slow_passes += SLOW_PASSES if size == before or size <= FEW_CLAIMS else size > before / 2
     if size:
         if releases is not None:
             releases = missing(matching(releases, pending, "holder"), union_all(losers), "claimant")
-        losers.append(stage(_walk(_in_groups(pending, releases))))
+        grouped = _in_one_group if size <= FEW_CLAIMS else _in_groups
+        losers.append(stage(_walk(grouped(pending, releases))))
     return union_all(losers)
 
 
@@ -96,6 +99,11 @@ def _settle_heads(pending: DataFrame) -> DataFrame:
     return union_all([winners, beaten.distinct()])
 
 
+def _in_one_group(pending: DataFrame, releases: DataFrame | None) -> DataFrame:
+    events = pending if releases is None else union_all([pending, releases])
+    return events.withColumn("label", F.lit(0))
+
+
 def _in_groups(pending: DataFrame, releases: DataFrame | None) -> DataFrame:
     """Return claims and releases with a ``label`` that all share which can affect each other.
 

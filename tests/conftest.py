@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tablewarden.operators import claims
 from tablewarden.session import build_session
 from tests.made_up import odd_rows
 from tests.support import write_inputs
@@ -45,6 +46,12 @@ def fixed_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_shortcut_for_few_claims(monkeypatch):
+    """Make a few contested claims take the passes and groups of many."""
+    monkeypatch.setattr(claims, "FEW_CLAIMS", 0)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from tablewarden.operators import claims
 from tablewarden.smarthome.full_replay import full_write_replay
 from tablewarden.smarthome.inputs import FEED_SCHEMAS
 from tablewarden.sources.store import Store
@@ -65,7 +68,9 @@ def test_restarted_replay_equals_taking_the_writes_one_by_one(spark, data_dir, o
         assert_same_rows(store.read(name), [row.values() for row in kept])
 
 
-def test_what_a_delete_frees_can_be_taken_again(spark, tmp_path, out_dir):
+@pytest.mark.parametrize("few_claims", [0, claims.FEW_CLAIMS])
+def test_what_a_delete_frees_can_be_taken_again(spark, tmp_path, out_dir, monkeypatch, few_claims):
+    monkeypatch.setattr(claims, "FEW_CLAIMS", few_claims)
     # The emails and chips are made up.
     accounts = [
         ("delete", 7, None, "skipped"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from functools import partial
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,6 +18,8 @@ from tablewarden.smarthome.model import DEVICE
 from tests import sequential
 from tests.support import assert_same_rows, frame, mapping, plan, rows_staged_by, values
 
+pytestmark = pytest.mark.usefixtures("no_shortcut_for_few_claims")
+
 STATEMENTS = st.lists(
     st.tuples(
         st.sampled_from(["insert", "update", "delete"]),
