@@ -53,7 +53,7 @@ def _start_quota(run: Run) -> None:
 def _decide(run: Run, in_step: bool, batch: Batch) -> BatchEffect:
     store, emails = run.store, run.table(_EMAILS).select("account_id", "email")
     due, early, counters = in_order(batch, store, run.job, in_step)
-    deletes = first_deletes(due["device_change"], "device_id")
+    deletes = stage(first_deletes(due["device_change"], "device_id"))
     freed = stage(lookup(store.read(_HOLDINGS, for_batch=deletes), deletes, "device_id", "inner"))
     events = [
         once_each(due["device_request"].dropna(subset="email")),
