@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
@@ -67,7 +68,7 @@ def main_text(html: str, threshold: float) -> str:
     headed = _headed_part(paths, lengths)
     trust = path_trust(paths, blocks, articles, _frame(paths, headed, lengths))
     weights = _weights(paths, blocks, trust, articles, headed)
-    scores = path_scores(blocks, weights, _steps(paths, blocks, articles))
+    scores = path_scores(blocks, weights, _steps(paths, blocks, articles, lengths))
     least = threshold * max(scores.values(), default=0)
     kept = {path for path, score in scores.items() if score * trust[path] >= least}
     return "\n".join(block.text for block in blocks if block.path in kept)
@@ -180,16 +181,25 @@ def _measures(
     return measures
 
 
-def _steps(paths: Sequence[TagPath], blocks: Sequence[Block], articles: set[TagPath]) -> list[Step]:
-    wrappers = _wrappers(paths, blocks)
+def _steps(
+    paths: Sequence[TagPath],
+    blocks: Sequence[Block],
+    articles: set[TagPath],
+    lengths: Counter[TagPath],
+) -> list[Step]:
+    wrappers = _wrappers(paths, blocks, lengths)
     content = _below(paths, lambda path: path in wrappers or path.parent in articles)
-    return [(path, *_decays(path, path in content)) for path in paths[1:]]
+    titled = {path.parent for path in paths if path.tag == "h1"}
+    return [(path, *_decays(path, path in content, path.parent in titled)) for path in paths[1:]]
 
 
-def _wrappers(paths: Sequence[TagPath], blocks: Sequence[Block]) -> set[TagPath]:
+def _wrappers(
+    paths: Sequence[TagPath], blocks: Sequence[Block], lengths: Counter[TagPath]
+) -> set[TagPath]:
     """Return the containers that belong to the running text of their parent, however named.
 
-    Those stand between its headings and paragraphs, or beside them around an exhibit.
+    Those stand between its headings, its paragraphs and the child with most of its text, or beside
+    them around an exhibit.
     """
     starts, prose = {}, defaultdict(list)
     for number, block in enumerate(blocks):
@@ -200,7 +210,9 @@ def _wrappers(paths: Sequence[TagPath], blocks: Sequence[Block]) -> set[TagPath]
     for path in reversed(paths[1:]):
         if path in starts:
             starts[path.parent] = min(starts[path], starts.get(path.parent, len(blocks)))
-        if path in exhibits and path.parent not in prose:
+        if path.parent in prose and 2 * lengths[path] > lengths[path.parent]:
+            insort(prose[path.parent], starts[path])
+        elif path in exhibits and path.parent not in prose:
             exhibits.add(path.parent)
     return {
         path
@@ -210,16 +222,17 @@ def _wrappers(paths: Sequence[TagPath], blocks: Sequence[Block]) -> set[TagPath]
     }
 
 
-def _decays(path: TagPath, in_content: bool) -> tuple[float, float]:
+def _decays(path: TagPath, in_content: bool, under_title: bool) -> tuple[float, float]:
     """Return the shares of a value that pass from a path to its parent, and back."""
     if path.tag == "h1":
         # A title often stands beside the container of its text rather than in it.
         return WITHIN_PROSE, WITHIN_PROSE / ACROSS_EDGE
     repeated_line = path.is_leaf and path.elements > path.parent.elements
-    chapter = path.tag == "section" and not path.names and path.parent.parent is not None
+    chapter = path.tag == "section" and not path.names and (under_title or path.parent.parent)
     if path.tag in _PROSE or repeated_line or chapter or in_content:
         return WITHIN_PROSE, WITHIN_PROSE
-    return ACROSS_EDGE, WITHIN_PROSE if path.tag == "td" else ACROSS_EDGE
+    outwards = WITHIN_PROSE if under_title and path.parent.parent else ACROSS_EDGE
+    return outwards, WITHIN_PROSE if path.tag == "td" else ACROSS_EDGE
 
 
 def _smooth(steps: Sequence[Step], values: dict[TagPath, float]) -> dict[TagPath, float]:

@@ -99,6 +99,18 @@ def test_generated_layouts_keep_every_block_of_the_article(frame):
         assert main_text(page, THRESHOLD).split("\n") == texts, page
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><h1>Flood</h1><div class=lead>Wet.</div><div class=k>{}</div><div class=z>Us.</div>",
+        "<h1>Flood</h1><section id=summary><p>Wet.</section><section id=story>{}</section>",
+    ],
+)
+def test_short_part_between_the_title_and_its_text_stays(page):
+    found = main_text(page.format(f"<p>{FIRST}<p>{SECOND}"), THRESHOLD)
+    assert found.split("\n") == ["Flood", "Wet.", FIRST, SECOND]
+
+
 def test_scores_equal_a_plain_walk_between_every_two_paths():
     draw = random.Random(2)
     body = "".join(draw.choices(ARTICLE_PARTS, k=20))
