@@ -83,7 +83,7 @@ def _with_ends(claims: DataFrame, releases: DataFrame) -> DataFrame:
     )
     until = F.expr(f"CASE WHEN earliest > {_AT} THEN earliest WHEN latest > {_AT} THEN {_AT} END")
     ended = lookup(claims, spans, "holder").withColumns({"until": until, "by": until["claimant"]})
-    ended = with_match(ended, claims.selectExpr("claimant AS by"), "by", "open", like=claims)
+    ended = with_match(ended, claims.selectExpr("claimant AS by"), "by", "open")
     certain = F.expr(f"until IS NULL OR (until != {_AT} AND (by = claimant OR NOT open))")
     return stage(ended.select(*claims.columns, "until", certain.alias("certain")))
 

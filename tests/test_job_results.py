@@ -78,6 +78,13 @@ def test_job_matches_loop(runs, plans, name):
     assert_same_rows(result, LOOPS[name](load_inputs(folder)))
 
 
+@pytest.mark.parametrize("plans", ["large"])
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*SQL, *LOOPS, "full_write_replay"}))
+def test_job_with_an_open_result_runs_under_the_plans_of_large_inputs(runs, plans, name):
+    result, _ = runs[name, plans].result()
+    assert not result.isEmpty()
+
+
 @pytest.mark.parametrize("plans", ["small"])
 @pytest.mark.parametrize("name", FEED_JOBS)
 def test_feed_that_is_copied_to_other_files_commits_nothing(spark, runs, stores, plans, name):
