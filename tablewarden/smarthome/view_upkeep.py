@@ -13,6 +13,7 @@ from tablewarden.functions.conditions import holds
 from tablewarden.operators import materialized, snapshots
 from tablewarden.operators.mutations import CHANGE_TYPE, Write
 from tablewarden.operators.relational import lookup, matching, union_all
+from tablewarden.plans.skew import fits_broadcast
 from tablewarden.plans.staging import concurrently, stage
 from tablewarden.smarthome.model import ACCOUNT, TABLES
 from tablewarden.sources.datasets import Dataset
@@ -134,6 +135,11 @@ def patch_of(write: Write, key: str) -> Patch:
     return Patch(key, images, removed=F.col(CHANGE_TYPE) == "delete")
 
 
+def patch_if_large(table: DataFrame, patch: Patch) -> TableWrite:
+    """Keep a patch beside a large table. A small one is rewritten, to make its reads cheaper."""
+    return _patched(table, patch) if fits_broadcast(table) else patch
+
+
 def with_views(
     store: PublishedStore, tables: Mapping[str, TableWrite | Write], as_patches: bool = False
 ) -> Writes:
@@ -142,7 +148,8 @@ def with_views(
     A ``Write``, ``Patch`` or ``Append`` moves a view by its old and new rows, and only the parts in
     which those lie are rewritten. For a table that is replaced without such images, digests of its
     key buckets find them. If most buckets differ, or a part would grow too large, the view is built
-    anew. A ``Write`` replaces its table, or patches it if asked to.
+    anew. A ``Write`` replaces its table, or patches it if asked to. An ``Append`` would rewrite a
+    model table that is patched, so its rows, whose keys must be new, become one more patch.
     """
     held = [view for view in VIEWS.values() if view.name in store and view.name not in tables]
     due = [view for view in held if tables.keys() & view.tables]
@@ -161,6 +168,9 @@ def with_views(
     for name, write in writes.items():
         if isinstance(write, Write):
             writes[name] = patch_of(write, TABLES[name].key) if as_patches else write.rows
+        elif isinstance(write, Append) and name in TABLES and store.is_patched(name):
+            added = write.rows.read(store.spark) if isinstance(write.rows, Dataset) else write.rows
+            writes[name] = Patch(TABLES[name].key, added)
     for view_writes in concurrently(store.spark, follow, due):
         writes.update(view_writes)
     if LIMIT_VIEW.name in tables and LIMIT_CONFLICTS in store:

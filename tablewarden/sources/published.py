@@ -42,6 +42,10 @@ class PublishedStore(Store):
         super().commit(tables, counters)
         self._refresh(tables)
 
+    def is_patched(self, name: str) -> bool:
+        """Tell whether a table is there, and has changes that are kept beside its files."""
+        return name in self and self._table(name).patch is not None
+
     def folders(self, name: str) -> Dataset:
         """Return a table as plain folders. Only a patched or scattered one has to be copied."""
         table = self._table(name)

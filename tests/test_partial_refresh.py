@@ -92,6 +92,20 @@ def test_joined_view_follows_the_writes_of_other_jobs(spark, odd_dir, out_dir):
         assert_views_equal_a_rebuild(Store(spark, out_dir))
 
 
+def test_inserts_after_a_patch_leave_the_table_in_its_files(spark, odd_dir, out_dir):
+    run = with_all_views(spark, odd_dir, out_dir)
+    gone = run.table(OWNER_VIEW).first().device_id
+    parts_rewritten(run, "device", Statement("delete", f"device_id = {gone}"))
+    before = run.table("device")
+    JOBS["view_insert_normalize"](spark, odd_dir, out_dir)
+
+    store = Store(spark, out_dir)
+    assert any(path.endswith(input_path(odd_dir, "device")) for path in store.paths)
+    assert before.exceptAll(store.read("device")).isEmpty()
+    assert store.read("device").count() > before.count()
+    assert_views_equal_a_rebuild(store)
+
+
 def test_views_of_empty_tables_take_their_first_rows(spark, empty_dir, odd_dir, out_dir):
     with_all_views(spark, empty_dir, out_dir)
     JOBS["view_insert_normalize"](spark, odd_dir, out_dir)
