@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tablewarden.operators.graphs import connected_components
 from tablewarden.operators.relational import lookup, matching, missing, union_all, with_match
 from tablewarden.plans.ordered import BEFORE_ALL
-from tablewarden.plans.staging import LoopState, stage
+from tablewarden.plans.skew import fits_broadcast
+from tablewarden.plans.staging import LoopState, stage, stage_counted
 
 # Claims that this many parallel passes fail to halve hang on each other in long chains.
 SLOW_PASSES = 3
-# If a pass leaves so few, walking them as one group takes less time than another pass.
+# Walking so few contested claims as one group takes less time than a pass.
 FEW_CLAIMS = 20_000
 
 _AT = "struct(claimant, step)"
@@ -43,17 +44,19 @@ def losing_claimants(claims: DataFrame, releases: DataFrame | None = None) -> Da
         never = "CAST(NULL AS struct<claimant: bigint, step: bigint>) AS until"
         claims = claims.selectExpr("*", "0L AS step", "claimant AS holder", never)
         claims = claims.withColumn("certain", F.lit(True))
-    else:
-        claims = _with_ends(stage(_line_up(claims)), releases)
     state = LoopState()
-    pending = state.advance(_line_up(claims))
-    size, slow_passes, losers = pending.count(), 0, [pending.select("claimant").limit(0)]
+    pending, size = stage_counted(_line_up(claims), state.advance)
+    losers = [pending.select("claimant").limit(0)]
+    few = size <= FEW_CLAIMS and (releases is None or fits_broadcast(releases))
+    if size and not few and releases is not None:
+        pending = state.advance(_line_up(state.advance(_with_ends(pending, releases))))
+    slow_passes = SLOW_PASSES if few else 0
     while size and slow_passes < SLOW_PASSES:
         settled = stage(_settle_heads(pending))
         losers.append(settled.filter("lost").select("claimant"))
         rest = lookup(pending, settled, "claimant").filter("lost IS NULL OR NOT (lost OR certain)")
-        pending = state.advance(_line_up(rest.drop("lost"), like=pending))
-        before, size = size, pending.count()
+        before = size
+        pending, size = stage_counted(_line_up(rest.drop("lost"), like=pending), state.advance)
         slow_passes += SLOW_PASSES if size == before or size <= FEW_CLAIMS else size > before / 2
     if size:
         if releases is not None:
@@ -85,7 +88,7 @@ def _with_ends(claims: DataFrame, releases: DataFrame) -> DataFrame:
     ended = lookup(claims, spans, "holder").withColumns({"until": until, "by": until["claimant"]})
     ended = with_match(ended, claims.selectExpr("claimant AS by"), "by", "open")
     certain = F.expr(f"until IS NULL OR (until != {_AT} AND (by = claimant OR NOT open))")
-    return stage(ended.select(*claims.columns, "until", certain.alias("certain")))
+    return ended.select(*claims.columns, "until", certain.alias("certain"))
 
 
 def _settle_heads(pending: DataFrame) -> DataFrame:

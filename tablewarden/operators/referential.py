@@ -215,14 +215,14 @@ def cascade(
     """Carry the removal of rows down to all their descendants.
 
     ``removed`` holds the rows that have gone, by table; those tables are left to the caller.
-    Each table below them is visited once, after all its parents. The keys that go are staged on
-    the way down, so that a small removal shuffles no table.
+    Each of ``tables`` below them is visited once, after all its parents. The keys that go are
+    staged on the way down, so that a small removal shuffles no table.
     """
     parents = {name: [link.parent for link in links if link.child == name] for name in tables}
     gone, writes = dict(removed), {}
     for name in TopologicalSorter(parents).static_order():
         reached = [link for link in links if link.child == name and link.parent in gone]
-        if reached and name not in removed:
+        if reached and name in tables and name not in removed:
             tests = [_Test(up.column, up.parent_keys(gone[up.parent]), "_found") for up in reached]
             marked = _marked(tables[name], tests)
             writes[name] = delete(marked, F.col(REMOVED)).select(tables[name].columns)

@@ -11,7 +11,8 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tablewarden.session import is_local, lent_settings
 from tablewarden.sources import files
@@ -69,6 +70,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
+def stage_counted(
+    rows: DataFrame, write: Callable[[DataFrame], DataFrame] = stage
+) -> tuple[DataFrame, int]:
+    """``write`` rows, and return them with their number, which the writing tasks observe."""
+    seen = Observation()
+    written = write(rows.observe(seen, F.count("*").alias("row_count")))
+    return written, seen.get["row_count"]
+
+
 def stage_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
     """``stage`` what ``work`` returns, and free all that it has staged or shuffled on the way."""
     folder = scratch_folder(spark, "stage")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
+from itertools import compress
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +17,14 @@ from tablewarden.functions.statements import assigns, is_op, once_each
 from tablewarden.operators import referential, screening
 from tablewarden.operators.all_or_nothing import reject_whole_transactions
 from tablewarden.operators.keys import Keyed, assign_keys
+from tablewarden.operators.mutations import CHANGE_TYPE
 from tablewarden.operators.open_transactions import carry_over
 from tablewarden.operators.referential import Action
-from tablewarden.operators.relational import distinct_keys, lookup, union_all, with_match
+from tablewarden.operators.relational import distinct_keys, latest, lookup, union_all, with_match
 from tablewarden.operators.replay import Effects, replay, with_presence
 from tablewarden.operators.spec import TableSpec
-from tablewarden.plans.staging import stage, staging_scope
+from tablewarden.plans.skew import fits_broadcast
+from tablewarden.plans.staging import concurrently, stage, stage_counted, staging_scope
 from tablewarden.smarthome import model
 from tablewarden.smarthome.account_writes import LIMITS
 from tablewarden.smarthome.device_writes import AUDIT_TABLE, WRITABLE
@@ -30,9 +35,10 @@ from tablewarden.smarthome.onboarding import known_senders
 from tablewarden.smarthome.quotas import admit_requests
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
+from tablewarden.smarthome.view_upkeep import patch_if_large, patch_of
 from tablewarden.sources import files
 from tablewarden.sources.feeds import unseen
-from tablewarden.sources.store import Append, TableWrite
+from tablewarden.sources.store import Append, Patch, TableWrite
 
 # A statement must get past the guards of the key, the owner's email and the parameters.
 _DEVICE_GUARDS = (*model.DEVICE_GUARDS["halves_view"], *model.DEVICE_GUARDS["joined_view"])
@@ -45,11 +51,25 @@ def _outcomes(rows: DataFrame, position: str, op: str, key: str) -> DataFrame:
 
 
 def _aftermath(run: Run, removed: Mapping[str, DataFrame]) -> dict[str, TableWrite]:
-    """Return the audit of removed devices, and the other tables without what hung on the rows."""
-    keys = {name: stage(distinct_keys(removed[name], model.TABLES[name].key)) for name in removed}
-    writes = referential.cascade(run.model_tables(), model.RELATIONSHIPS, keys)
+    """Return the audit of removed devices, and the other tables without what hung on the rows.
+
+    A table below parents that lose no row is left out. So is a large one whose key columns show
+    that it loses none itself.
+    """
+
+    def keys_of(name: str) -> tuple[DataFrame, int]:
+        return stage_counted(distinct_keys(removed[name], model.TABLES[name].key))
+
+    def is_due(name: str) -> bool:
+        return fits_broadcast(below[name]) or not writes[name].deleted.isEmpty()
+
+    below = {name: rows for name, rows in run.model_tables().items() if name not in removed}
+    counted = zip(removed, concurrently(run.spark, keys_of, removed))
+    gone = {name: keys for name, (keys, count) in counted if count}
+    writes = referential.cascade(below, model.RELATIONSHIPS, gone)
+    due = compress(writes, concurrently(run.spark, is_due, writes))
     audit = Append(model.deletion_audit(removed["device"]))
-    return {AUDIT_TABLE: audit, **{name: write.rows for name, write in writes.items()}}
+    return {AUDIT_TABLE: audit, **{name: writes[name].rows for name in due}}
 
 
 def _draw_missing_keys(run: Run, feed: DataFrame, spec: TableSpec) -> Keyed:
@@ -93,6 +113,34 @@ def _signed(run: Run, rows: DataFrame) -> DataFrame:
     return rows.drop("creator_id", "last_login_date").join(senders, "seq", "left")
 
 
+def _settle_accounts(run: Run, statements: DataFrame) -> tuple[DataFrame, dict[str, TableWrite]]:
+    """Return the verdicts on account statements, and the accounts if any of them has changed."""
+    accounts = run.table("account")
+    decided = _decide(statements, accounts, ACCOUNT, ["seq"]).drop("life")
+    applied = screening.accepted(decided)
+    opening = _signed(run, applied.filter(is_op("insert")))
+    applied = union_all([opening, applied.filter(~is_op("insert"))])
+    write = replay(accounts, applied, ACCOUNT.key, Effects.standard(LIMITS.names))
+    patch = patch_of(write, ACCOUNT.key)
+    rows, count = stage_counted(ACCOUNT.conform(patch.rows, CHANGE_TYPE))
+    changed = {"account": patch_if_large(accounts, replace(patch, rows=rows))} if count else {}
+    return decided, changed
+
+
+def _follow_closures(run: Run, closed: DataFrame) -> dict[str, TableWrite]:
+    """Return what the deletes of stored accounts, one for each, do to the tables below them."""
+    devices, action = run.table("device"), F.col("fk_action")
+    closures = closed.select("account_id", "seq", action)
+    freed, count = stage_counted(lookup(devices, closures, "account_id", "inner"))
+    goes = action == Action.CASCADE.value
+    tables = _aftermath(run, {"account": closed, "device": freed.filter(goes)})
+    if count:
+        heir = F.when(action == Action.SET_DEFAULT.value, model.DEFAULT_OWNER).cast("long")
+        patch = Patch(DEVICE.key, freed.withColumn("account_id", heir), removed=goes)
+        tables["device"] = patch_if_large(devices, patch)
+    return tables
+
+
 def _write_accounts(run: Run) -> None:
     accounts, devices = run.table("account"), run.table("device")
     feed, counters = unseen(run.input("account_change"), run.store, run.job)
@@ -102,7 +150,7 @@ def _write_accounts(run: Run) -> None:
     updates = screening.reject_invalid(updates, LIMITS, assigns)
 
     # Only stored accounts have devices. A delete that misses them may still meet an inserted one.
-    family, deletes = referential.run_deletes(
+    _, deletes = referential.run_deletes(
         accounts, devices, model.DEVICE_OWNER, feed.filter(is_op("delete")), "fk_action"
     )
     deletes = stage(deletes)
@@ -113,19 +161,12 @@ def _write_accounts(run: Run) -> None:
     )
     reopened = {name: F.when(~may_meet_another, F.col(name)) for name in ("status", "reason")}
     statements = union_all([inserts, updates, deletes.withColumns(reopened)])
-    decided = _decide(statements, accounts, ACCOUNT, ["seq"]).drop("life")
 
-    closed = screening.accepted(deletes)
-    cascading = closed.filter(F.col("fk_action") == Action.CASCADE.value)["account_id", "seq"]
-    lost = stage(lookup(devices, cascading, "account_id", "inner"))
-    applied = screening.accepted(decided)
-    opening = stage(_signed(run, applied.filter(is_op("insert"))))
-    applied = union_all([opening, applied.filter(~is_op("insert"))])
-    write = replay(accounts, applied, "account_id", Effects.standard(LIMITS.names))
-    tables = _aftermath(run, {"account": closed, "device": lost})
-    tables.update(account=ACCOUNT.conform(write.rows), device=family.children)
+    settle = partial(_settle_accounts, run, statements)
+    follow = partial(_follow_closures, run, screening.accepted(deletes))
+    (decided, changed), below = concurrently(run.spark, call, [settle, follow])
     report = _outcomes(decided, "seq", "op", "account_id")
-    run.commit(tables, {"account": last_key}, counters, screened=decided, report=report)
+    run.commit(changed | below, {"account": last_key}, counters, screened=decided, report=report)
 
 
 def _screen_writes(writes: DataFrame, ends: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -165,11 +206,12 @@ def _run_transactions(run: Run) -> None:
     edits = added.unionByName(applied.filter(is_op("update")))
     edited = replay(touched, edits, "life", Effects.standard(WRITABLE), order).rows
     deletes = applied.filter(is_op("delete")).select("life", "seq")
-    last_stood = stage(DEVICE.conform(edited.join(deletes, "life", "left"), "seq"))
+    last_stood, count = stage_counted(DEVICE.conform(edited.join(deletes, "life", "left"), "seq"))
 
     tables = _aftermath(run, {"device": last_stood.filter("seq IS NOT NULL")})
-    standing = last_stood.filter("seq IS NULL").drop("seq")
-    tables["device"] = union_all([devices.join(named, "device_id", "left_anti"), standing])
+    if count:
+        final = latest(last_stood.withColumn("stands", F.isnull("seq")), DEVICE.key, "stands")
+        tables["device"] = patch_if_large(devices, Patch(DEVICE.key, final, ~F.col("stands")))
     verdicts = union_all([decided, screening.rejected(writes)]).drop("life", "owned")
     report = _outcomes(verdicts, "seq", "op", "device_id")
     run.commit(tables | carried, {"device": last_key}, counters, screened=verdicts, report=report)
@@ -203,7 +245,8 @@ def full_write_replay(
     """Apply all four feeds to the whole model, and return what became of every single write.
 
     The feeds run one after another, each in its own order and in one commit, so a restart goes
-    on with the first feed that is missing.
+    on with the first feed that is missing. Large account and device tables are only patched, and
+    a large table that a feed doesn't change keeps its files.
 
     1. Account statements by seq: column rules, unique id and email, protected columns, and each
        delete under its own referential action. Rows that were orphans before are no children.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from tablewarden.operators import claims
 from tablewarden.smarthome.full_replay import full_write_replay
 from tablewarden.smarthome.inputs import FEED_SCHEMAS
+from tablewarden.smarthome.model import TABLES
 from tablewarden.sources.store import Store
 from tests import sequential
 from tests.support import (
@@ -19,7 +22,19 @@ from tests.support import (
 )
 
 
-def test_restarted_replay_equals_taking_the_writes_one_by_one(spark, data_dir, out_dir):
+@pytest.fixture
+def patched_tables(no_broadcast, monkeypatch):
+    """Make small tables count as large, and keep their patches however large those are."""
+    monkeypatch.setattr("tablewarden.sources.store.PATCH_SHARE", math.inf)
+
+
+@pytest.mark.parametrize(("tables", "large"), [("sample", False), ("odd", False), ("odd", True)])
+def test_restarted_replay_equals_taking_the_writes_one_by_one(
+    spark, request, out_dir, tables, large
+):
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    if large:
+        request.getfixturevalue("patched_tables")
     with stop_at_commit(4):
         full_write_replay(spark, data_dir, out_dir)
     outcomes = full_write_replay(spark, data_dir, out_dir)
@@ -113,3 +128,29 @@ def test_what_a_delete_frees_can_be_taken_again(spark, tmp_path, out_dir, monkey
     assert mapping(store.read("device"), "device_id", "chip_id") == {1: "C", 2: "B", 7: "A"}
     audited = store.read("device_audit").select("device_id", "chip_id")
     assert_same_rows(audited, [(1, "A"), (1, "C")])
+
+
+def test_large_tables_keep_their_files_unless_they_lose_a_link(
+    spark, tmp_path, out_dir, patched_tables
+):
+    # The emails and chips are made up.
+    folder = write_inputs(
+        tmp_path / "in",
+        account=[{"account_id": key, "email": f"{key}.ru"} for key in (1, 2, 3)],
+        device=[{"device_id": key, "chip_id": f"C{key}", "account_id": key} for key in (1, 2, 3)],
+        account_user=[{"user_id": 1, "account_id": 1}],
+        group_device=[{"group_id": 1, "device_id": 1}],
+        favourite=[{"user_id": 1, "device_id": key} for key in (1, 2)],
+        account_change=[
+            {"seq": 1, "op": "delete", "account_id": 2, "fk_action": "cascade"},
+            {"seq": 2, "op": "delete", "account_id": 3, "fk_action": "set_default"},
+        ],
+    )
+    full_write_replay(spark, folder, out_dir)
+
+    store = Store(spark, out_dir)
+    adopted = {path.rpartition("/")[2] for path in store.paths if folder in path}
+    assert adopted == {f"{name}.parquet" for name in TABLES if name != "favourite"}
+    assert values(store.read("account"), "account_id") == [1]
+    assert mapping(store.read("device"), "device_id", "account_id") == {1: 1, 3: 1}
+    assert values(store.read("favourite"), "device_id") == [1]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tablewarden.operators import graphs
 from tablewarden.operators.all_or_nothing import reject_whole_transactions
-from tablewarden.operators.claims import losing_claimants
+from tablewarden.operators.claims import FEW_CLAIMS, losing_claimants
 from tablewarden.operators.quota import admit_while_changing, within_quota
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.smarthome.model import DEVICE
@@ -139,7 +139,9 @@ def test_loser_blocks_nobody_along_a_chain_and_rows_are_staged_in_proportion(spa
     assert long <= 2.02 * short
 
 
-def test_transactions_that_free_and_take_values_equal_a_loop(spark):
+@pytest.mark.parametrize("few_claims", [0, FEW_CLAIMS])
+def test_transactions_that_free_and_take_values_equal_a_loop(spark, monkeypatch, few_claims):
+    monkeypatch.setattr("tablewarden.operators.claims.FEW_CLAIMS", few_claims)
     draw = random.Random(4)
     stored = {key: key for key in range(0, 400, 3)}
     table, statements, refused = dict(stored), [], []
