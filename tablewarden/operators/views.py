@@ -112,13 +112,15 @@ class JoinedView:
         last_keys: Mapping[str, int],
         as_of: date | None = None,
         bounded: bool = False,
+        narrow: bool = False,
     ) -> ViewInsert:
         """Split screened flat rows into new parents and new children.
 
         Rejected rows create nothing and keep null keys; they pass by all joins. ``last_keys``
         holds the last key issued for each of the two tables. ``rows`` is read several times:
         stage it if it is costly. Say ``bounded`` if a quota limits the rows of each label, which
-        spares the search for hot ones.
+        spares the search for hot ones. Say ``narrow`` if the accepted rows need only ``order`` and
+        the child's columns, so that no others are shuffled and staged with them.
         """
         parent, child, rows = self.parent, self.child, rows.drop(self.parent.key)
         taken = screening.accepted(rows)
@@ -128,6 +130,8 @@ class JoinedView:
         )
         side, label = owners.drop("_since", "_new"), self.label
         resolved = taken.join(side, label, "left") if bounded else lookup(taken, side, label)
+        if narrow:
+            resolved = resolved.select([n for n in resolved.columns if n in (order, *child.names)])
         keyed, last_child = assign_keys(resolved, child.key, order, last_keys[child.name])
         return ViewInsert(
             parent.conform(fill_absent(owners.filter("_new"), parent, as_of)),

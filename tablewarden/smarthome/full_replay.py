@@ -24,7 +24,13 @@ from tablewarden.operators.relational import distinct_keys, latest, lookup, unio
 from tablewarden.operators.replay import Effects, replay, with_presence
 from tablewarden.operators.spec import TableSpec
 from tablewarden.plans.skew import fits_broadcast
-from tablewarden.plans.staging import concurrently, stage, stage_counted, staging_scope
+from tablewarden.plans.staging import (
+    compact_files,
+    concurrently,
+    stage,
+    stage_counted,
+    staging_scope,
+)
 from tablewarden.smarthome import model
 from tablewarden.smarthome.account_writes import LIMITS
 from tablewarden.smarthome.device_writes import AUDIT_TABLE, WRITABLE
@@ -109,7 +115,7 @@ def _signed(run: Run, rows: DataFrame) -> DataFrame:
     """Give rows with a unique ``seq`` their sender as creator, and the day of that one's login."""
     if not files.exists(run.spark, input_path(run.data_dir, "write_sender")):
         return rows
-    senders = known_senders(run).select("sender.*")
+    senders = known_senders(run, among=rows).select("sender.*")
     return rows.drop("creator_id", "last_login_date").join(senders, "seq", "left")
 
 
@@ -118,7 +124,7 @@ def _settle_accounts(run: Run, statements: DataFrame) -> tuple[DataFrame, dict[s
     accounts = run.table("account")
     decided = _decide(statements, accounts, ACCOUNT, ["seq"]).drop("life")
     applied = screening.accepted(decided)
-    opening = _signed(run, applied.filter(is_op("insert")))
+    opening = stage(_signed(run, applied.filter(is_op("insert"))))
     applied = union_all([opening, applied.filter(~is_op("insert"))])
     write = replay(accounts, applied, ACCOUNT.key, Effects.standard(LIMITS.names))
     patch = patch_of(write, ACCOUNT.key)
@@ -171,8 +177,10 @@ def _write_accounts(run: Run) -> None:
 
 def _screen_writes(writes: DataFrame, ends: DataFrame, accounts: DataFrame) -> DataFrame:
     """Return each write once with its ``end_seq``, rejecting those that haven't committed."""
-    ended = lookup(writes, ends, "txn_id")
-    writes = with_match(ended, accounts, "account_id", "owned", unique=True, like=writes)
+    names_owner = F.isnotnull("account_id")
+    checked = with_match(writes.filter(names_owner), accounts, "account_id", "owned", unique=True)
+    others = writes.filter(~names_owner).withColumn("owned", F.lit(False))
+    writes = lookup(union_all([checked, others]), ends, "txn_id", like=writes)
     unreleased = {
         "open": F.isnull("end_seq"),
         "after_end": F.expr("seq > end_seq"),
@@ -229,11 +237,12 @@ def _import_devices(run: Run) -> None:
 def _admit_requests(run: Run, today: date) -> None:
     requests, counters = unseen(run.input("device_request"), run.store, run.job)
     stored = run.table("account"), run.table("device")
-    new = admit_requests(ACCOUNT_DEVICES, *stored, requests, run.last_keys(ACCOUNT, DEVICE), today)
+    last_keys = run.last_keys(ACCOUNT, DEVICE)
+    new = admit_requests(ACCOUNT_DEVICES, *stored, requests, last_keys, today, narrow=True)
     added = model.number_default_names(new.children)
     report = _outcomes(new.verdicts, "seq", "'insert'", "device_id")
     first = new.accepted.groupBy("account_id").agg(F.min("seq").alias("seq"))
-    opened = ACCOUNT.conform(_signed(run, new.parents.join(first, "account_id")))
+    opened = ACCOUNT.conform(_signed(run, stage(new.parents.join(first, "account_id"))))
     tables = {"account": Append(opened), "device": Append(added)}
     run.commit(tables, new.last_keys, counters, screened=new.verdicts, report=report)
 
@@ -276,7 +285,7 @@ def full_write_replay(
         run = Run(spark, data_dir, out_dir, f"full_write_replay/{phase}", feed)
         out_dir = run.store.root
         if run.pending:
-            with staging_scope(spark):
+            with staging_scope(spark), compact_files(spark):
                 apply(run)
         reports.append(run.report().select(F.lit(feed).alias("feed"), "*"))
     return union_all(reports)

@@ -12,15 +12,21 @@ from tablewarden.operators.defaults import fill_absent
 from tablewarden.operators.keys import assign_keys
 from tablewarden.operators.relational import lookup, matching, union_all
 from tablewarden.plans.skew import narrowed_to
+from tablewarden.plans.staging import stage
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_USER, BUSINESS_DAY
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
 from tablewarden.sources.store import Append
 
 
-def known_senders(run: Run) -> DataFrame:
-    """Return each ``seq`` that a known, logged-in user sent, with the ``sender`` of an account."""
+def known_senders(run: Run, among: DataFrame | None = None) -> DataFrame:
+    """Return each ``seq`` that a known, logged-in user sent, with the ``sender`` of an account.
+
+    With ``among``, users are looked up only for the writes in those rows.
+    """
     senders = run.input("write_sender").dropna()
+    if among is not None:
+        senders = stage(senders.join(among, "seq", "left_semi"))
     return matching(senders, run.table("app_user"), "user_id", unique=True).selectExpr(
         "seq", "struct(seq, user_id AS creator_id, login_date AS last_login_date) AS sender"
     )

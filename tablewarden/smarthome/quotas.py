@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.statements import assigns, first_deletes
 from tablewarden.operators import screening
 from tablewarden.operators.quota import EXCEEDED, HELD, LIMIT, admit_while_changing, within_quota
-from tablewarden.operators.relational import child_counts, lookup
+from tablewarden.operators.relational import child_counts, lookup, union_all
 from tablewarden.operators.views import JoinedView, ViewInsert
 from tablewarden.plans.staging import stage
 from tablewarden.smarthome import model
@@ -60,12 +60,17 @@ def admit_requests(
     requests: DataFrame,
     last_keys: Mapping[str, int],
     today: date = BUSINESS_DAY,
+    narrow: bool = False,
 ) -> ViewInsert:
-    """Insert requests through a view, but for the invalid, duplicate and over-quota ones."""
+    """Insert requests through a view, but for the invalid, duplicate and over-quota ones.
+
+    ``JoinedView.insert`` explains ``narrow``.
+    """
     requests, usage = screen_requests(requests, devices), device_usage(accounts, devices)
     admitted = stage(within_quota(requests, usage, "email", "seq", DEFAULT_LIMIT))
-    new = view.insert(accounts, admitted, "seq", last_keys, today, bounded=True)
-    others = requests.join(admitted, "seq", "left_anti")
+    new = view.insert(accounts, admitted, "seq", last_keys, today, bounded=True, narrow=narrow)
+    excess = screening.accepted(requests).join(admitted, "seq", "left_anti")
+    others = union_all([excess, screening.rejected(requests)])
     return replace(new, rejected=screening.reject_where(others, F.lit(True), EXCEEDED))
 
 

@@ -7,17 +7,23 @@ import math
 import pytest
 
 from tablewarden.operators import claims
+from tablewarden.plans.staging import compact_files
 from tablewarden.smarthome.full_replay import full_write_replay
 from tablewarden.smarthome.inputs import FEED_SCHEMAS
-from tablewarden.smarthome.model import TABLES
+from tablewarden.smarthome.model import ACCOUNT_DEVICES, BUSINESS_DAY, TABLES
+from tablewarden.smarthome.onboarding import known_senders
+from tablewarden.smarthome.run import Run
+from tablewarden.sources.literals import from_rows
 from tablewarden.sources.store import Store
 from tests import sequential
 from tests.support import (
     assert_same_rows,
+    frame,
     load_inputs,
     mapping,
     stop_at_commit,
     values,
+    work_done,
     write_inputs,
 )
 
@@ -154,3 +160,24 @@ def test_large_tables_keep_their_files_unless_they_lose_a_link(
     assert values(store.read("account"), "account_id") == [1]
     assert mapping(store.read("device"), "device_id", "account_id") == {1: 1, 3: 1}
     assert values(store.read("favourite"), "device_id") == [1]
+
+
+def test_users_are_looked_up_only_for_the_writes_that_need_a_sender(spark, tmp_path, no_broadcast):
+    senders = [{"seq": n, "user_id": n % 2, "login_date": BUSINESS_DAY} for n in range(5000)]
+    folder = write_inputs(tmp_path, write_sender=senders, app_user=[{"user_id": 1}])
+    writes = frame(spark, "seq bigint", [(3,), (4,), (-1,)])
+    with work_done(spark) as work:
+        assert values(known_senders(Run(spark, folder, None, "signing"), writes), "seq") == [3]
+    assert work["shuffled_rows"] < 1.1 * len(senders)
+
+
+def test_narrow_insert_stages_only_device_columns_in_compact_files(spark):
+    # The email and chip are made up.
+    requests = frame(spark, "seq bigint, email string, chip_id string", [(7, "a.ru", "A")])
+    accounts, last_keys = from_rows(spark, TABLES["account"], []), {"account": 3, "device": 5}
+    with compact_files(spark):
+        new = ACCOUNT_DEVICES.insert(accounts, requests, "seq", last_keys, narrow=True)
+    assert new.accepted.columns == ["seq", "chip_id", "account_id", "device_id"]
+    assert_same_rows(new.accepted, [(7, "A", 4, 6)])
+    assert mapping(new.parents, "account_id", "email") == {4: "a.ru"}
+    assert all(path.endswith(".zstd.parquet") for path in new.accepted.inputFiles())
