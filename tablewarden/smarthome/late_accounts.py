@@ -22,7 +22,6 @@ from tablewarden.sources.datasets import write_split
 from tablewarden.sources.store import Append
 from tablewarden.streaming.awaiting import EXPIRED, LATE, OUTCOME, PARENT, AwaitingJoin
 from tablewarden.streaming.merged import Batch, Feed, MergedStream
-from tablewarden.streaming.repeats import first_deliveries
 from tablewarden.streaming.runner import BatchEffect
 
 WAIT_HOURS = 72.0
@@ -30,7 +29,7 @@ WAIT_HOURS = 72.0
 # An account and when it opens. Without a time it has been open all along.
 OPENINGS = Feed("account_id bigint, email string, opened_at timestamp")
 
-_REQUESTS = Feed(SCHEMAS["device_request"], partial(first_deliveries, row_id="seq"))
+_REQUESTS = Feed(SCHEMAS["device_request"], row_id="seq")
 
 
 class RequestRouter:

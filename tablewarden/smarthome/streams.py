@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,14 +58,18 @@ def _follow(
     handle: Callable[[DataFrame], BatchEffect],
     output: str,
     prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
-    output_mode: str = "append",
+    row_id: str | None = None,
 ) -> DataFrame:
-    """Stream a feed through ``prepare``, commit what ``handle`` makes of it, and read a table."""
+    """Stream a feed through ``prepare``, commit what ``handle`` makes of it, and read a table.
+
+    With a ``row_id``, ``handle`` gets only the ``first_deliveries`` of each batch.
+    """
     spark, store = run.spark, run.store
 
     def with_upkeep(batch: DataFrame) -> BatchEffect:
+        batch, ids = first_deliveries(batch, row_id, store, run.job) if row_id else (batch, {})
         effect = handle(batch)
-        return BatchEffect(with_views(store, effect.tables, as_patches=True), effect.counters)
+        return BatchEffect(with_views(store, effect.tables, as_patches=True) | ids, effect.counters)
 
     if inbox is None:
         stored = run.inputs(feed)
@@ -76,7 +79,7 @@ def _follow(
         name, deliveries = f"{run.job}/inbox", [{feed: inbox}]
     for folders in deliveries:
         arriving = read_inbox(spark, folders[feed], SCHEMAS[feed], whole=inbox is None)
-        drain(prepare(arriving), store, name, with_upkeep, output_mode)
+        drain(prepare(arriving), store, name, with_upkeep)
     if output not in store:
         # A stream that has seen no file runs no batch, yet its tables should be there to read.
         effect = with_upkeep(prepare(no_rows(spark, SCHEMAS[feed])))
@@ -100,7 +103,7 @@ def stream_request_routing(
     tables = {name: f"requests/{name}" for name in (*model.EMAIL_ENDINGS, "rejects")}
 
     def route(batch: DataFrame) -> BatchEffect:
-        routed = ACCOUNT_FRAGMENTS.route(stage(batch))
+        routed = ACCOUNT_FRAGMENTS.route(batch)
         emails = distinct_keys(run.table("account"), "email")
         routed = screening.reject_orphans(routed, emails, REQUEST_SENDER)
         target = choose(screening.is_accepted(), F.col(FRAGMENT), "rejects")
@@ -108,8 +111,7 @@ def stream_request_routing(
         parts = write_split(routed, run.store.folder("requests"), FRAGMENT, [*tables])
         return BatchEffect({table: Append(parts[name]) for name, table in tables.items()})
 
-    once = partial(first_deliveries, row_id="seq")
-    _follow(run, "device_request", inbox, route, tables["rejects"], once)
+    _follow(run, "device_request", inbox, route, tables["rejects"], row_id="seq")
     routed = ACCOUNT_FRAGMENTS.union({name: run.table(table) for name, table in tables.items()})
     return routed.select("seq", "email", "chip_id", FRAGMENT, screening.REASON)
 
@@ -125,16 +127,19 @@ def stream_daily_request_counts(
     """
     run = Run(spark, data_dir, out_dir, "stream_daily_request_counts")
 
-    def count(requests: DataFrame) -> DataFrame:
+    def label(requests: DataFrame) -> DataFrame:
         day = utc_date(F.col("sent_at")).alias("sent_date")
         fragment = ACCOUNT_FRAGMENTS.label("unrouted").alias(FRAGMENT)
-        each = first_deliveries(requests.select("seq", day, fragment), "seq")
-        return each.groupBy("sent_date", FRAGMENT).agg(F.count("*").alias("request_count"))
+        return requests.select("seq", day, fragment)
 
-    def publish(counts: DataFrame) -> BatchEffect:
-        return BatchEffect({"daily_requests": counts})
+    def publish(batch: DataFrame) -> BatchEffect:
+        counts = batch.selectExpr("sent_date", FRAGMENT, "1L AS request_count")
+        if "daily_requests" in run.store:
+            counts = counts.unionByName(run.table("daily_requests"))
+        total = F.sum("request_count").alias("request_count")
+        return BatchEffect({"daily_requests": counts.groupBy("sent_date", FRAGMENT).agg(total)})
 
-    return _follow(run, "device_request", inbox, publish, "daily_requests", count, "complete")
+    return _follow(run, "device_request", inbox, publish, "daily_requests", label, row_id="seq")
 
 
 @job

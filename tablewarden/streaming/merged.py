@@ -17,6 +17,7 @@ from tablewarden.sources.feeds import content_name, position_counter, unseen
 from tablewarden.sources.literals import no_rows
 from tablewarden.sources.store import Store, TableWrite
 from tablewarden.streaming.inbox import deliver
+from tablewarden.streaming.repeats import first_deliveries
 from tablewarden.streaming.runner import BatchEffect, drain, read_inbox, stream_folder
 
 Batch = Mapping[str, DataFrame]
@@ -24,10 +25,14 @@ Handler = Callable[[Batch], BatchEffect]
 
 
 class Feed(NamedTuple):
-    """The declared schema of some arriving files, and what to make of their stream."""
+    """The declared schema of some arriving files, and what to make of their stream.
+
+    With a ``row_id``, only the ``first_deliveries`` of its rows are handed over.
+    """
 
     schema: str
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    row_id: str | None = None
 
 
 @dataclass(frozen=True)
@@ -65,8 +70,16 @@ class MergedStream:
             return rows.select(F.struct("*").alias(label))
 
         def split(batch: DataFrame) -> BatchEffect:
-            rows = stage(batch)
-            return handle({f: rows.filter(F.isnotnull(f)).select(f"{f}.*") for f in self.feeds})
+            staged, parts, delivered = stage(batch), {}, {}
+            for label, feed in self.feeds.items():
+                rows = staged.filter(F.isnotnull(label)).select(f"{label}.*")
+                if feed.row_id:
+                    reader = f"{self.job}/{label}"
+                    rows, ids = first_deliveries(rows, feed.row_id, self.store, reader)
+                    delivered.update(ids)
+                parts[label] = rows
+            effect = handle(parts)
+            return BatchEffect({**effect.tables, **delivered}, effect.counters)
 
         drain(union_all(arriving(*entry) for entry in self.feeds.items()), self.store, name, split)
 

@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A row that is resent without end is shared among this many tasks.
-PIECES = 256
+from tablewarden.plans.skew import narrowed_to
+from tablewarden.plans.staging import stage
+from tablewarden.sources.store import Append, Store, TableWrite
+
+
+class Deliveries(NamedTuple):
+    """The new ``rows`` of a batch, staged, and what to commit together with their effect."""
+
+    rows: DataFrame
+    tables: dict[str, TableWrite]
 
 
-def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
-    """Pass on the first row with each never-null ``row_id``, which Spark's state then remembers.
+def first_deliveries(batch: DataFrame, row_id: str, store: Store, reader: str) -> Deliveries:
+    """Pass on one row for each ``row_id``, null included, that ``reader`` hasn't committed yet.
 
-    Unlike its batch form, a streaming ``dropDuplicates`` shuffles every copy. So a first one drops
-    the copies within each piece of the input, and the second sees only one row per piece.
+    The ids are kept for good in a table of the store, since a repeat may come however late. Spark's
+    own state would cost a lookup and a write in a growing database for every single row. Here a
+    batch is joined to the ids within its range, and its copies are merged before the shuffle.
     """
-    pieces = stream.withColumn("_piece", F.spark_partition_id() % PIECES)
-    return pieces.dropDuplicates([row_id, "_piece"]).drop("_piece").dropDuplicates([row_id])
+    table, rows = f"delivered/{reader}", batch.dropDuplicates([row_id])
+    if table in store:
+        earlier, is_null = store.read(table), F.isnull(row_id)
+        low, high, nulls = batch.agg(F.min(row_id), F.max(row_id), F.count_if(is_null)).first()
+        if nulls and not earlier.filter(is_null).isEmpty():
+            rows = rows.filter(~is_null)
+        near = narrowed_to(earlier.filter(F.col(row_id).between(low, high)), batch, [row_id])
+        rows = rows.join(near, row_id, "left_anti")
+    rows = stage(rows.selectExpr([f"`{name}`" for name in batch.columns]))
+    return Deliveries(rows, {table: Append(rows.select(row_id))})

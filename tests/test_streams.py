@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
 from tablewarden.smarthome import JOBS, expected_sql
 from tablewarden.sources.store import Append, Store
+from tablewarden.streaming.repeats import first_deliveries
 from tablewarden.streaming.runner import BATCH_BYTES_SETTING, BatchEffect, apply_once
 from tests.support import (
     assert_matches_sql,
+    frame,
     load_inputs,
     rows_in,
     stop_at_commit,
     values,
     write_input,
+    write_inputs,
 )
 
 SQL = expected_sql()
@@ -102,3 +106,30 @@ def test_lost_checkpoint_is_an_error_rather_than_a_skipped_batch(spark, out_dir)
     with pytest.raises(RuntimeError, match="checkpoint"):
         apply(spark.range(2), 0)
     assert store.read("seen").count() == 4
+
+
+@pytest.mark.parametrize("name", ["stream_daily_request_counts", "stream_request_routing"])
+def test_repeats_are_dropped_without_a_state_store(spark, tmp_path, out_dir, name):
+    # The email is made up.
+    requests = [{"seq": seq, "email": "a.ru"} for seq in (1, 9, 9, 5, 1, 0, 5)]
+    folder, inbox = write_inputs(tmp_path / "in", device_request=requests), tmp_path / "inbox"
+    inbox.mkdir()
+    for number, rows in enumerate([requests[:3], requests[3:]]):
+        write_input(inbox / f"{number}.parquet", "device_request", rows)
+        result = JOBS[name](spark, folder, out_dir, inbox=str(inbox))
+    assert_matches_sql(result, SQL[name], folder)
+    assert not list(Path(out_dir).rglob("checkpoint/state"))
+    assert values(Store(spark, out_dir).read(f"delivered/{name}"), "seq") == [0, 1, 5, 9]
+
+
+def test_an_id_counts_as_delivered_once_it_is_committed(spark, out_dir):
+    def deliver(*ids: int | None, commit: bool = True) -> list:
+        rows, tables = first_deliveries(frame(spark, "id bigint", zip(ids)), "id", store, "ids")
+        if commit:
+            store.commit(tables)
+        return values(rows, "id")
+
+    store = Store(spark, out_dir)
+    assert deliver(3, 3) == [3]
+    assert deliver(None, None, 2, 3, commit=False) == deliver(None, 2, 3) == [None, 2]
+    assert deliver(None) == []
