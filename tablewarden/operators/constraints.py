@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,13 @@ from tablewarden.functions.conditions import first_match
 from tablewarden.functions.text import folded
 from tablewarden.operators.relational import Keys, as_list, lookup, missing, union_all
 from tablewarden.operators.spec import Field, ForeignKey, TableSpec
+from tablewarden.plans.skew import pieces_per_key
 
 RULE = "rule"
 
+# Spark sizes tasks by compressed bytes, but ids take many times that space while they are counted.
+IDS_PER_TASK = 500_000
+
 
 def broken_rules(field: Field) -> dict[str, Column]:
     """Return, by rule name, the condition under which a column's value breaks it.
@@ -92,23 +97,37 @@ def orphans(children: DataFrame, parents: DataFrame, link: ForeignKey) -> DataFr
 def audit_relationships(tables: Mapping[str, DataFrame], links: Iterable[ForeignKey]) -> DataFrame:
     """List orphan ids of every link, and childless parents of the mandatory ones.
 
-    Children are counted per id first, and one join per link then finds both kinds.
+    One count of children and parents per link and id finds both kinds. The ids are dealt to tasks
+    by their number, so the memory of a task doesn't grow with the tables. The few hot ones are
+    counted where they lie instead.
     """
-    findings = []
-    for link in links:
-        held = tables[link.child].groupBy(F.col(link.column).alias("id")).count().dropna()
+    links, keys = list(links), ["link", "id"]
+
+    def ids_of(number: int, link: ForeignKey) -> DataFrame:
+        held = tables[link.child].selectExpr(f"`{link.column}` AS id", "false AS stored").dropna()
         parents = tables[link.parent].selectExpr(f"`{link.parent_column}` AS id", "true AS stored")
-        paired = held.join(parents, "id", "full" if link.mandatory else "left")
-        findings.append(
-            paired.filter("stored IS NULL OR count IS NULL").select(
-                F.lit(link.child).alias("child_table"),
-                F.lit(link.parent).alias("parent_table"),
-                F.expr("IF(stored, 'childless', 'orphan')").alias(RULE),
-                "id",
-                F.expr("coalesce(count, 1L) AS row_count"),
-            )
-        )
-    return union_all(findings)
+        return union_all([held, parents]).withColumn("link", F.lit(number))
+
+    def of_link(field: str) -> Column:
+        return F.lit([getattr(link, field) for link in links])[F.col("link")]
+
+    ids = union_all(ids_of(*numbered) for numbered in enumerate(links))
+    needed = math.ceil(ids.count() / IDS_PER_TASK)
+    tasks = max(needed, ids.sparkSession.sparkContext.defaultParallelism)
+    pieces = pieces_per_key(ids, keys) if needed > 1 else None
+    is_hot = F.expr(f"{pieces or 1} > 1")
+    counts = F.count_if("stored").alias("parents"), F.count_if(~F.col("stored")).alias("children")
+    parts = ids.filter(~is_hot).repartition(tasks, *keys), ids.filter(is_hot)
+    counted = union_all(part.groupBy(keys).agg(*counts) for part in parts)
+    faulty = counted.filter(F.expr("parents = 0") | (F.expr("children = 0") & of_link("mandatory")))
+    rules = "IF(parents = 0, array('orphan'), array_repeat('childless', int(parents)))"
+    return faulty.select(
+        of_link("child").alias("child_table"),
+        of_link("parent").alias("parent_table"),
+        F.explode(F.expr(rules)).alias(RULE),
+        "id",
+        F.expr("greatest(children, 1L) AS row_count"),
+    )
 
 
 def null_profile(rows: DataFrame) -> DataFrame:

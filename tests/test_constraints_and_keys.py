@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -112,3 +113,19 @@ def test_uuids_are_well_formed_and_distinct(spark, derived_from, version):
     assert len(set(first)) == 99
     assert all(str(uuid.UUID(key)) == key and uuid.UUID(key).version == version for key in first)
     assert (first == second) == (derived_from is not None)
+
+
+def test_audit_counts_more_ids_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(constraints, "IDS_PER_TASK", 100)
+    tasks = 4 * spark.sparkContext.defaultParallelism + 20
+    owners = [*range(25 * tasks), *[7] * 25 * tasks, *[-1] * (25 * tasks - 6), -2, -2, None]
+    accounts = [*range(25 * tasks), -3, -4, -4, None]
+    tables = {
+        name: frame(spark, "account_id bigint", zip(ids))
+        for name, ids in (("device", owners), ("account", accounts))
+    }
+    found = constraints.audit_relationships(tables, [replace(DEVICE_OWNER, mandatory=True)])
+    assert f"hashpartitioning(link, id, {tasks}), REPARTITION_BY_NUM" in plan(found)
+    childless = [("childless", key, 1) for key in (-3, -4, -4, None)]
+    orphans = [("orphan", -1, 25 * tasks - 6), ("orphan", -2, 2)]
+    assert_same_rows(found, [("device", "account", *row) for row in childless + orphans])
