@@ -13,7 +13,8 @@ from tablewarden.functions.text import matches
 from tablewarden.operators import mutations, screening
 from tablewarden.operators.relational import union_all, with_match
 from tablewarden.operators.views import ViewInsert
-from tablewarden.plans.staging import concurrently, stage
+from tablewarden.plans.skew import SHARED_SALT, with_shared_salt
+from tablewarden.plans.staging import compact_files, concurrently, stage
 from tablewarden.smarthome import model
 from tablewarden.smarthome.model import ACCOUNT, ACCOUNT_DEVICES, BUSINESS_DAY, DEVICE
 from tablewarden.smarthome.registry import job
@@ -129,6 +130,27 @@ def view_delete_devices(
     return per_owner.groupBy(known, "email").agg(*sums)
 
 
+def _write_lifecycle(run: Run, today: date) -> None:
+    view, accounts, devices = ACCOUNT_DEVICES, run.table("account"), run.table("device")
+    requests = screen_requests(run.input("device_request"), devices)
+    last_keys = last_keys_clear_of(run, devices)
+    new = view.insert(accounts, requests, "seq", last_keys, today, narrow=True)
+
+    deletes = first_deletes(run.input("account_change"), "account_id")
+    closing = accounts.join(deletes, "account_id")
+    accounts = accounts.unionByName(new.parents)
+    grown = devices.unionByName(model.number_default_names(new.children))
+    grown = with_shared_salt(grown, ["account_id"])
+    devices = mutations.delete_matching(grown, closing, "account_id").rows
+
+    in_ru = matches(F.col("email"), model.EMAIL_ENDINGS["ru"])
+    for assignments in LIFECYCLE_UPDATES:
+        with run.refusals.attempt(f"assign {', '.join(assignments)} through the view"):
+            devices = view.update(accounts, devices, in_ru, assignments, like=grown).rows
+    tables = {"account": Append(new.parents), "device": devices.drop(SHARED_SALT)}
+    run.commit(tables, new.last_keys, screened=requests)
+
+
 @job
 def joined_view_lifecycle(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = BUSINESS_DAY
@@ -139,23 +161,8 @@ def joined_view_lifecycle(
     stay. Devices of ``.ru`` accounts are renamed. Updates of email and power are refused.
     """
     run = Run(spark, data_dir, out_dir, "joined_view_lifecycle", "device_request", "account_change")
-    view = ACCOUNT_DEVICES
     if run.pending:
-        accounts, devices = run.table("account"), run.table("device")
-        requests = screen_requests(run.input("device_request"), devices)
-        new = view.insert(accounts, requests, "seq", last_keys_clear_of(run, devices), today)
-
-        deletes = first_deletes(run.input("account_change"), "account_id")
-        closing = accounts.join(deletes, "account_id")
-        accounts = accounts.unionByName(new.parents)
-        grown = devices.unionByName(model.number_default_names(new.children))
-        devices = mutations.delete_matching(grown, closing, "account_id").rows
-
-        in_ru = matches(F.col("email"), model.EMAIL_ENDINGS["ru"])
-        for assignments in LIFECYCLE_UPDATES:
-            with run.refusals.attempt(f"assign {', '.join(assignments)} through the view"):
-                devices = view.update(accounts, devices, in_ru, assignments, like=grown).rows
-        tables = {"account": Append(new.parents), "device": devices}
-        run.commit(tables, new.last_keys, screened=requests)
-    shown = view.read(run.table("account"), run.table("device"))
+        with compact_files(spark):
+            _write_lifecycle(run, today)
+    shown = ACCOUNT_DEVICES.read(run.table("account"), run.table("device"))
     return shown.select("chip_id", "email", "device_name", "device_type", "powered_by")

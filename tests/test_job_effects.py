@@ -27,6 +27,7 @@ from tests.support import (
     plan,
     stop_at_commit,
     values,
+    work_done,
     write_input,
     write_inputs,
 )
@@ -330,3 +331,16 @@ def test_every_job_is_listed_in_the_help_and_the_documentation():
     listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     usage = cli.build_parser().format_help()
     assert [name for name in JOBS if name not in usage or f"`{name}`" not in listing] == []
+
+
+def test_view_delete_and_update_share_a_shuffle_despite_a_hot_owner(spark, tmp_path, no_broadcast):
+    accounts = [{"account_id": key, "email": f"{key}.ru"} for key in (0, 1)]
+    devices = [{"device_id": n, "chip_id": f"C{n}", "account_id": n % 3} for n in range(9000)]
+    closing = [{"seq": 1, "op": "delete", "account_id": 1}]
+    folder = write_inputs(tmp_path, account=accounts, device=devices, account_change=closing)
+    with work_done(spark) as work:
+        shown = JOBS["joined_view_lifecycle"](spark, folder)
+    # Once for the check of chips, and once for both writes.
+    assert work["shuffled_rows"] < 2.5 * len(devices)
+    renamed = {row["chip_id"]: "favourite device" for row in devices[::3]}
+    assert mapping(shown, "chip_id", "device_name") == renamed
