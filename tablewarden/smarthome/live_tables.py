@@ -15,7 +15,7 @@ from tablewarden.operators.moves import replay_with_moves
 from tablewarden.operators.quota import HELD, LIMIT
 from tablewarden.operators.relational import earliest, lookup, matching, union_all
 from tablewarden.operators.replay import Effects, replay
-from tablewarden.plans.staging import concurrently, stage
+from tablewarden.plans.staging import compact_files, concurrently, stage
 from tablewarden.smarthome.inputs import SCHEMAS
 from tablewarden.smarthome.model import DEFAULT_LIMIT
 from tablewarden.smarthome.quotas import device_usage, limit_changes
@@ -55,17 +55,18 @@ def _decide(run: Run, in_step: bool, batch: Batch) -> BatchEffect:
     due, early, counters = in_order(batch, store, run.job, in_step)
     deletes = stage(first_deletes(due["device_change"], "device_id"))
     freed = stage(lookup(store.read(_HOLDINGS, for_batch=deletes), deletes, "device_id", "inner"))
+    by_account = union_all([freed, limit_changes(due["account_change"])])
     events = [
         once_each(due["device_request"].dropna(subset="email")),
-        lookup(freed, emails, "account_id", "inner"),
-        lookup(limit_changes(due["account_change"]), emails, "account_id", "inner"),
+        lookup(by_account, emails, "account_id", "inner"),
     ]
-    requests, releases, limits = events = concurrently(run.spark, stage, events)
+    requests, others = events = concurrently(run.spark, stage, events)
+    releases, limits = others.filter("device_id IS NOT NULL"), others.filter("device_id IS NULL")
     named = union_all(rows.select("email") for rows in events)
     usage = stage(matching(store.read(_USAGE, for_batch=named), named, "email"))
 
     changes = usage, releases, limits, "email", DEFAULT_LIMIT
-    decided = requests.join(quota.admit_while_changing(requests, *changes).drop("email"), SEQ)
+    decided = requests.join(quota.admit_while_changing(requests, *changes, by_seq=True), SEQ)
     decided = screening.reject_where(decided, ~F.col("admitted"), quota.EXCEEDED)
     decided = decided.withColumn("verdict", choose(F.col("admitted"), "admitted", "rejected"))
     parts = write_split(decided, store.folder("live_quota"), "verdict", [*_DECISIONS])
@@ -94,17 +95,18 @@ def stream_live_quota(
     feed then wait for it. Returns the requests decided so far, with the count and limit they found.
     """
     run = Run(spark, data_dir, out_dir, "stream_live_quota")
-    if _USAGE not in run.store:
-        _start_quota(run)
-    stream = MergedStream(run.store, run.job, _QUOTA_FEEDS)
-    if inbox is None:
-        stream.backfill(run.inputs(*_QUOTA_FEEDS), SEQ, partial(_decide, run, in_step))
-    else:
-        # Batches of bounded size cut each feed at a place of its own.
-        whole = spark.conf.get(BATCH_BYTES_SETTING, None) is None
-        stream.follow(inbox, partial(_decide, run, in_step and whole))
-    if _DECISIONS["admitted"] not in run.store or (in_step and is_holding(run.store, run.job)):
-        stream.idle(partial(_decide, run, in_step))
+    with compact_files(spark):
+        if _USAGE not in run.store:
+            _start_quota(run)
+        stream = MergedStream(run.store, run.job, _QUOTA_FEEDS)
+        if inbox is None:
+            stream.backfill(run.inputs(*_QUOTA_FEEDS), SEQ, partial(_decide, run, in_step))
+        else:
+            # Batches of bounded size cut each feed at a place of its own.
+            whole = spark.conf.get(BATCH_BYTES_SETTING, None) is None
+            stream.follow(inbox, partial(_decide, run, in_step and whole))
+        if _DECISIONS["admitted"] not in run.store or (in_step and is_holding(run.store, run.job)):
+            stream.idle(partial(_decide, run, in_step))
     return union_all(map(run.table, _DECISIONS.values())).selectExpr(
         SEQ, "email", f"{HELD} AS devices_before", f"{LIMIT} AS devices_limit", "admitted"
     )

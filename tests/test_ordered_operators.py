@@ -16,7 +16,7 @@ from tablewarden.operators.quota import admit_while_changing, within_quota
 from tablewarden.operators.replay import Effects, replay
 from tablewarden.smarthome.model import DEVICE
 from tests import sequential
-from tests.support import assert_same_rows, frame, mapping, plan, rows_staged_by, values
+from tests.support import assert_same_rows, frame, mapping, plan, rows_staged_by, values, work_done
 
 pytestmark = pytest.mark.usefixtures("no_shortcut_for_few_claims")
 
@@ -162,3 +162,20 @@ def test_transactions_that_free_and_take_values_equal_a_loop(spark, monkeypatch,
     held = frame(spark, "id bigint, chip bigint", stored.items())
     decided = reject_whole_transactions(feed, "txn", ["id", "chip"], held)
     assert values(decided.filter("reason IS NOT NULL").select("txn").distinct(), "txn") == refused
+
+
+def test_quota_by_seq_decides_alike_without_moving_long_owner_names(spark):
+    draw = random.Random(4)
+    owners = [draw.randbytes(100).hex() for _ in range(1500)]
+    events = [(draw.choice([owners[0], draw.choice(owners)]), seq) for seq in range(4000)]
+    inputs = (
+        frame(spark, "owner string, seq bigint", events),
+        frame(spark, "owner string, held bigint, quota int", [(o, 1, 2) for o in owners[::2]]),
+        frame(spark, "owner string, seq bigint", events[::13]),
+        frame(spark, "owner string, seq bigint, quota int", [(*e, e[1] % 4) for e in events[::17]]),
+    )
+    with work_done(spark) as named_work:
+        named = admit_while_changing(*inputs, "owner", 1).drop("owner").collect()
+    with work_done(spark) as work:
+        assert_same_rows(admit_while_changing(*inputs, "owner", 1, by_seq=True), named)
+    assert work["shuffled_bytes"] < 0.7 * named_work["shuffled_bytes"]
