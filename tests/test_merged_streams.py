@@ -143,3 +143,12 @@ def test_request_waits_until_its_account_opens_or_its_time_is_up(spark, tmp_path
     store = Store(spark, out_dir)
     assert mapping(store.read(f"{name}/com"), "seq", "account_id") == {2: 21}
     assert values(store.read(f"rejects/{name}"), "seq") == [3, 4, 5, 6, 7]
+
+
+def test_waiting_request_that_is_resent_needs_no_state_store(spark, empty_dir, out_dir, inbox):
+    name, sent = "stream_requests_await_inserts", datetime(2025, 3, 1, tzinfo=UTC)
+    for seqs in ([1, 9, 9], [5, 1]):
+        inbox.deliver(device_request=[{"seq": n, "email": "a.ru", "sent_at": sent} for n in seqs])
+        JOBS[name](spark, empty_dir, out_dir, inbox=inbox.folder)
+    assert values(Store(spark, out_dir).read(f"waiting/{name}"), "seq") == [1, 5, 9]
+    assert not list(Path(out_dir).rglob("checkpoint/state"))
