@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -18,8 +19,8 @@ from tablewarden.smarthome.inputs import SCHEMAS
 from tablewarden.smarthome.model import ACCOUNT_FRAGMENTS, EMAIL_ENDINGS
 from tablewarden.smarthome.registry import job
 from tablewarden.smarthome.run import Run
-from tablewarden.sources.datasets import write_split
-from tablewarden.sources.store import Append
+from tablewarden.sources.datasets import schema_text, write_split
+from tablewarden.sources.store import Append, TableWrite
 from tablewarden.streaming.awaiting import EXPIRED, LATE, OUTCOME, PARENT, AwaitingJoin
 from tablewarden.streaming.merged import Batch, Feed, MergedStream
 from tablewarden.streaming.runner import BatchEffect
@@ -95,17 +96,35 @@ class RequestRouter:
         requests = screening.reject_where(requests, F.isnull("sent_at"), "untimed")
         step = self._join.step(self._store, batch["openings"], screening.accepted(requests), ended)
 
-        decided = screening.reject_where(step.decided, F.col(OUTCOME) == EXPIRED, "expired")
+        judged = screening.reject_where(step.judged, F.col(OUTCOME) == EXPIRED, "expired")
+        judged = union_all([judged, screening.rejected(requests)])
+        tables = self._write(judged, waiting_schema=schema_text(requests))
+        return BatchEffect(tables | step.tables, step.counters)
+
+    def _write(self, judged: DataFrame, waiting_schema: str) -> dict[str, TableWrite]:
+        """Write each request once: to its fragment, to the rejects or to those that wait on."""
+        accepted = screening.is_accepted()
+        waits = accepted & F.isnull(OUTCOME)
         routed = choose(F.col(OUTCOME) == LATE, "routed_late", "routed")
-        decided = union_all([decided, screening.rejected(requests)]).withColumns({
-            screening.STATUS: F.coalesce(screening.STATUS, routed),
+        # The write sorts its rows by target, and a number sorts much faster than a name.
+        numbers = {name: number for number, name in enumerate([*self._tables, "waiting"])}
+        target = F.when(waits, numbers["waiting"]).when(~accepted, numbers["rejects"])
+        for name in EMAIL_ENDINGS:
+            target = target.when(F.col(FRAGMENT) == name, numbers[name])
+        rows = judged.withColumns({
+            screening.STATUS: F.coalesce(screening.STATUS, F.when(~waits, routed)),
             "account_id": F.col(PARENT)["account_id"],
-            FRAGMENT: choose(screening.is_accepted(), F.col(FRAGMENT), "rejects"),
-        })
-        folder = self._store.folder(self._job)
-        parts = write_split(decided.drop(OUTCOME, PARENT), folder, FRAGMENT, [*self._tables])
-        tables = {table: Append(parts[name]) for name, table in self._tables.items()}
-        return BatchEffect(tables | step.tables, step.counters)
+            "target": target,
+        }).drop(OUTCOME, PARENT)
+
+        labels = [*map(str, numbers.values())]
+        written = write_split(rows, self._store.folder(self._job), "target", labels)
+        parts = dict(zip(numbers, written.values()))
+        decided_schema = schema_text(rows.drop("target", FRAGMENT))
+        tables = {self._join.waiting_table: replace(parts["waiting"], schema=waiting_schema)}
+        for name, table in self._tables.items():
+            tables[table] = Append(replace(parts[name], schema=decided_schema))
+        return tables
 
 
 def _inserted_accounts(changes: DataFrame) -> DataFrame:

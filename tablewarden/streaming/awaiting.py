@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.conditions import first_match, holds
-from tablewarden.operators.relational import lookup, missing, union_all
-from tablewarden.plans.staging import stage
+from tablewarden.operators.relational import lookup, union_all
+from tablewarden.plans.skew import hashed_for, narrowed_to
 from tablewarden.sources.store import Append, Store, TableWrite
 
 PARENT = "parent"
@@ -25,9 +25,13 @@ ON_TIME, LATE, EXPIRED = "on_time", "late", "expired"
 
 
 class Step(NamedTuple):
-    """The children that a batch has ``decided``, and the state to commit together with them."""
+    """The children that a batch has ``judged``, and the state to commit together with them.
 
-    decided: DataFrame
+    Those without an outcome wait on, and must replace the ``waiting_table`` in the same commit.
+    Reading ``judged`` runs the join, so write the waiting and the decided in one pass.
+    """
+
+    judged: DataFrame
     tables: dict[str, TableWrite]
     counters: dict[str, int]
 
@@ -65,21 +69,21 @@ class AwaitingJoin:
         details = parents.drop(self.key, self.parent_time).columns
         first = F.min(F.struct(self.parent_time, *details)).alias(PARENT)
         new = parents.dropna(subset=self.key).groupBy(self.key).agg(first)
-        earlier = store.read(known) if known in store else new.limit(0)
-        added = store.write(known, missing(new, earlier, self.key, unique=True))
+        if known in store:
+            taken = narrowed_to(store.read(known).select(self.key), parents, [self.key])
+            new = new.join(hashed_for(taken, parents), self.key, "left_anti")
+        added = store.write(known, new)
         new = added.read(store.spark)
+        so_far = union_all([store.read(known), new]) if known in store else new
 
-        paired = [lookup(children, union_all([earlier, new]), self.key)]
+        paired = [lookup(children, hashed_for(so_far, children), self.key)]
         if self.waiting_table in store:
             paired.append(lookup(store.read(self.waiting_table), new, self.key))
         latest = F.greatest(F.max(F.unix_micros(self.parent_time)), F.lit(store.counter(mark)))
         watermark = parents.agg(latest).first()[0]
-        judged = stage(self._judged(union_all(paired), watermark, ended))
-
-        waiting = judged.filter(F.isnull(OUTCOME)).drop(OUTCOME, PARENT)
         return Step(
-            judged.filter(F.isnotnull(OUTCOME)),
-            {known: Append(added), self.waiting_table: waiting},
+            self._judged(union_all(paired), watermark, ended),
+            {known: Append(added)},
             {} if watermark is None else {mark: watermark},
         )
 

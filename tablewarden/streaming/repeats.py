@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.plans.skew import narrowed_to
+from tablewarden.operators.relational import union_all
+from tablewarden.operators.sketches import BloomTable
+from tablewarden.plans.skew import fits_broadcast, narrowed_to
 from tablewarden.plans.staging import stage
 from tablewarden.sources.store import Append, Store, TableWrite
 
+# The largest Bloom filter that is broadcast: 40 MiB, for twelve million repeated ids.
+MAX_FILTER_BLOCKS = 2**20
+
 
 class Deliveries(NamedTuple):
-    """The new ``rows`` of a batch, staged, and what to commit together with their effect."""
+    """The new ``rows`` of a batch, and what to commit together with their effect.
+
+    Reading the rows scans the batch again, but shuffles nothing.
+    """
 
     rows: DataFrame
     tables: dict[str, TableWrite]
@@ -25,14 +34,42 @@ def first_deliveries(batch: DataFrame, row_id: str, store: Store, reader: str) -
     The ids are kept for good in a table of the store, since a repeat may come however late. Spark's
     own state would cost a lookup and a write in a growing database for every single row. Here a
     batch is joined to the ids within its range, and its copies are merged before the shuffle.
+
+    A large batch first counts its bare ids with those, and shuffles only rows whose id may repeat.
     """
-    table, rows = f"delivered/{reader}", batch.dropDuplicates([row_id])
-    if table in store:
-        earlier, is_null = store.read(table), F.isnull(row_id)
-        low, high, nulls = batch.agg(F.min(row_id), F.max(row_id), F.count_if(is_null)).first()
-        if nulls and not earlier.filter(is_null).isEmpty():
-            rows = rows.filter(~is_null)
-        near = narrowed_to(earlier.filter(F.col(row_id).between(low, high)), batch, [row_id])
-        rows = rows.join(near, row_id, "left_anti")
-    rows = stage(rows.selectExpr([f"`{name}`" for name in batch.columns]))
+    table, ids = f"delivered/{reader}", batch.select(row_id)
+    earlier = _ids_near(store.read(table), batch, row_id) if table in store else ids.limit(0)
+    doubtful, single = batch, []
+    if not fits_broadcast(batch):
+        repeated = stage(_repeated_ids(ids, earlier, row_id))
+        earlier = repeated.filter("_delivered").select(row_id)
+        summary = BloomTable.build(repeated, row_id)
+        if summary.block_count <= MAX_FILTER_BLOCKS:
+            summary = replace(summary, blocks=F.broadcast(stage(summary.blocks)))
+            tested = summary.test(batch, row_id, "_doubtful")
+            doubtful = tested.filter("_doubtful").drop("_doubtful")
+            single = [tested.filter("NOT _doubtful").drop("_doubtful")]
+
+    same_id = F.col(row_id).eqNullSafe(F.col("_earlier"))
+    merged = doubtful.dropDuplicates([row_id]).join(earlier.toDF("_earlier"), same_id, "left_anti")
+    rows = union_all([stage(merged), *single])
     return Deliveries(rows, {table: Append(rows.select(row_id))})
+
+
+def _repeated_ids(ids: DataFrame, earlier: DataFrame, row_id: str) -> DataFrame:
+    """Return the ``ids`` that come twice or came ``earlier``, the latter as ``_delivered``."""
+    together = union_all([ids, earlier.withColumn("_delivered", F.lit(True))])
+    counts = together.groupBy(row_id).agg(
+        F.count("*").alias("_copies"), F.bool_or("_delivered").alias("_delivered")
+    )
+    # A hash depends on the type, which the union may have widened.
+    as_in_batch = F.col(row_id).cast(ids.schema[row_id].dataType)
+    return counts.filter("_copies > 1").select(as_in_batch, "_delivered")
+
+
+def _ids_near(stored: DataFrame, batch: DataFrame, row_id: str) -> DataFrame:
+    """Return at least the ``stored`` ids that occur in a batch, and none beyond its range."""
+    is_null = F.isnull(row_id)
+    low, high, nulls = batch.agg(F.min(row_id), F.max(row_id), F.count_if(is_null)).first()
+    in_range = F.col(row_id).between(low, high)
+    return narrowed_to(stored.filter(in_range | is_null if nulls else in_range), batch, [row_id])

@@ -13,6 +13,7 @@ from tablewarden.operators import moves
 from tablewarden.operators.replay import Effects
 from tablewarden.smarthome import JOBS
 from tablewarden.smarthome.inputs import read_inputs
+from tablewarden.sources import files
 from tablewarden.sources.store import Store
 from tablewarden.streaming.runner import BATCH_BYTES_SETTING
 from tests import sequential
@@ -21,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     load_inputs,
     mapping,
+    rows_in,
     stop_at_commit,
     values,
     write_input,
@@ -152,3 +154,31 @@ def test_waiting_request_that_is_resent_needs_no_state_store(spark, empty_dir, o
         JOBS[name](spark, empty_dir, out_dir, inbox=inbox.folder)
     assert values(Store(spark, out_dir).read(f"waiting/{name}"), "seq") == [1, 5, 9]
     assert not list(Path(out_dir).rglob("checkpoint/state"))
+
+
+def test_large_batch_of_requests_is_staged_once_on_the_way_to_its_tables(
+    spark, tmp_path, out_dir, inbox, no_broadcast, monkeypatch
+):
+    name, sent = "stream_requests_await_inserts", datetime(2025, 3, 1, tzinfo=UTC)
+    emails = ["old.ru", "old.com", "old.org", "new.ru"]
+    accounts = [{"account_id": key, "email": emails[key]} for key in (0, 1)]
+    folder = write_inputs(tmp_path / "in", account=accounts)
+    requests = [{"seq": n, "email": emails[n % 4], "sent_at": sent} for n in range(1000)]
+    inbox.deliver(device_request=requests + requests[:8])
+    staged = []
+    monkeypatch.setattr(files, "remove_now", lambda _, path: staged.append(path))
+    JOBS[name](spark, folder, out_dir, inbox=inbox.folder)
+    assert rows_in(staged) < 1.1 * len(requests)
+
+    expected = {
+        f"{name}/ru": {"status": "routed", "reason": None, "account_id": 0},
+        f"{name}/com": {"status": "routed", "reason": None, "account_id": 1},
+        f"rejects/{name}": {"status": "unrouted", "reason": "unrouted", "account_id": None},
+        f"waiting/{name}": {"fragment": "ru", "status": None, "reason": None},
+    }
+    (feed,) = read_inputs(spark, folder, "device_request")
+    for first, (table, added) in enumerate(expected.items()):
+        rows = Store(spark, out_dir).read(table)
+        assert rows.columns == [*feed.columns, *added]
+        wanted = [(seq, *added.values()) for seq in range(first, 1000, 4)]
+        assert_same_rows(rows.select("seq", *added), wanted)

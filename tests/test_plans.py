@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablewarden.plans import skew
 from tablewarden.plans.ordered import Running, number_rows, with_preceding
-from tablewarden.plans.skew import join_many_to_one, narrowed_to, pieces_per_key
+from tablewarden.plans.skew import hashed_for, join_many_to_one, narrowed_to, pieces_per_key
 from tablewarden.plans.staging import LoopState, concurrently, shared_folder, stage, staging_scope
 from tablewarden.sources import files
 from tests.support import assert_same_rows, frame, mapping, plan, values
@@ -49,6 +50,15 @@ def test_small_batch_filters_a_large_table_without_shuffling_it(spark):
     assert narrowed_to(table, table, ["key"]) is table
 
 
+def test_side_is_hashed_only_while_its_shares_are_small(spark, skewed, no_broadcast, monkeypatch):
+    side = spark.range(500).selectExpr("id AS key", "-id AS value")
+    joined = join_many_to_one(skewed, hashed_for(side, skewed), ["key"])
+    assert "ShuffledHashJoin" in plan(joined)
+    assert_same_rows(joined, skewed.join(side, "key", "left"))
+    monkeypatch.setattr(skew, "HASHED_BYTES_PER_PARTITION", 100)
+    assert hashed_for(side, skewed) is side
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_one(spark, skewed, no_broadcast, how):
     side = spark.range(500).selectExpr("id AS key", "id * 2 AS double")

@@ -9,6 +9,7 @@ import pytest
 
 from tablewarden.smarthome import JOBS, expected_sql
 from tablewarden.sources.store import Append, Store
+from tablewarden.streaming import repeats
 from tablewarden.streaming.repeats import first_deliveries
 from tablewarden.streaming.runner import BATCH_BYTES_SETTING, BatchEffect, apply_once
 from tests.support import (
@@ -16,6 +17,7 @@ from tests.support import (
     frame,
     load_inputs,
     rows_in,
+    rows_staged_by,
     stop_at_commit,
     values,
     write_input,
@@ -133,3 +135,27 @@ def test_an_id_counts_as_delivered_once_it_is_committed(spark, out_dir):
     assert deliver(3, 3) == [3]
     assert deliver(None, None, 2, 3, commit=False) == deliver(None, 2, 3) == [None, 2]
     assert deliver(None) == []
+
+
+def test_large_batch_stages_only_the_rows_that_may_repeat(spark, out_dir, no_broadcast):
+    batch = frame(spark, "note string, id bigint", [("a", n) for n in [*range(1000), 5, 5, 7]])
+    store = Store(spark, out_dir)
+    assert rows_staged_by(spark, lambda: first_deliveries(batch, "id", store, "ids")) < 20
+
+
+@pytest.mark.parametrize("filter_blocks", [0, 1000])
+def test_large_batch_drops_the_same_repeats_with_and_without_a_filter(
+    spark, out_dir, no_broadcast, monkeypatch, filter_blocks
+):
+    def deliver(dtype: str, *ids: int | None) -> list:
+        batch = frame(spark, f"place int, id {dtype}", enumerate(ids))
+        rows, tables = first_deliveries(batch, "id", store, "ids")
+        store.commit(tables)
+        assert rows.dtypes == batch.dtypes
+        return values(rows, "id")
+
+    monkeypatch.setattr(repeats, "MAX_FILTER_BLOCKS", filter_blocks)
+    store = Store(spark, out_dir)
+    assert deliver("bigint", 1, 3, 3, 9, None, None) == [None, 1, 3, 9]
+    assert deliver("int", None, 1, 2, 3, 3, 4, 4) == [2, 4]
+    assert values(store.read("delivered/ids"), "id") == [None, 1, 2, 3, 4, 9]
